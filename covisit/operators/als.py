@@ -78,16 +78,16 @@ def implicit_factors(
     """
     spark = visits.sparkSession
     matrix = VisitMatrix(visits)
-    if matrix.is_empty:
+    if not matrix.n_visits:
         return spark.createDataFrame([], USER_FACTOR_SCHEMA), spark.createDataFrame([], FACTOR_SCHEMA)
-    n_visits, n_moments = visits.count(), rank * (rank + 3) // 2
+    n_visits, n_moments = matrix.n_visits, rank * (rank + 3) // 2
     vectors, start, _ = singular_vectors(matrix, rank, ROUGH)
     gram = np.diag(np.arange(rank) < start.shape[1]).astype(float)
     start = np.pad(start, ((0, 0), (0, rank - start.shape[1])))
     sweep = _Sweep(lambda rows: rows @ start, _LeastSquares(gram))
     state, explained = Iterate("item-moments"), 0.0
     for _ in range(MAX_SWEEPS):
-        vectors = state.advance(matrix.sweep(vectors, sweep.send, sweep.respond, lambda _, sums: sums))
+        vectors = state.checkpoint(matrix.sweep(vectors, sweep.send, sweep.respond, lambda _, sums: sums))
         user_gram = matrix.total(vectors, lambda rows: rows[:, n_moments:].sum(axis=0))
         items = _LeastSquares(_symmetric(user_gram, rank)).solve
 

@@ -3,7 +3,7 @@
 The right singular vectors are the leading eigenvectors of A'A, found by block Lanczos with thick
 restarts (Wu and Simon, 2000; Zhou and Saad, 2008). MLlib's `computeSVD` keeps all factors in one
 process and reads the data once per vector. Here the factors stay in a table, a pass advances a
-whole block of vectors, and only their inner products, 80 x 80 numbers at rank 9, are collected.
+whole block of vectors, and only the small matrix of their inner products is collected.
 """
 
 from __future__ import annotations
@@ -31,7 +31,6 @@ CONVERGED = 1e-10
 ROUGH = 0.03
 
 MAX_PASSES = 300
-_SPARE_VECTORS = 11
 # Items that no chain of users links to the leading factors have rows of zeros; what the
 # iteration leaves in such rows is shorter than this.
 _NOISE_LENGTH = 1e-12
@@ -114,16 +113,21 @@ def _orthonormalizer(overlap: np.ndarray) -> np.ndarray:
     return scale[:, None] * vectors[:, independent] / np.sqrt(values[independent])
 
 
+def _block_width(rank: int, n_visits: int) -> int:
+    """Spare vectors save passes but add work to each, so smaller matrices get more of them."""
+    return rank + min(max(5, 1_000_000 // n_visits), 40)
+
+
 def singular_vectors(
     matrix: VisitMatrix, rank: int, tolerance: float
 ) -> tuple[DataFrame, np.ndarray, np.ndarray]:
     """Item vectors X, coefficients C such that XC are the factors, and the singular values."""
-    width = rank + _SPARE_VECTORS
+    width = _block_width(rank, matrix.n_visits)
     state = Iterate("singular-vectors")
     vectors = matrix.random_vectors(width)
     estimate = _Estimate(np.zeros(0), np.zeros(0), np.zeros((width, 0)), np.eye(width))
     for passes in range(1, MAX_PASSES + 1):
-        vectors = state.advance(matrix.sweep(vectors, estimate.send, unchanged, estimate.update))
+        vectors = state.checkpoint(matrix.sweep(vectors, estimate.send, unchanged, estimate.update))
         estimate = estimate.improved(matrix.total(vectors, lambda rows: rows.T @ rows))
         if estimate.is_within(tolerance, rank):
             logger.info("decomposition reached %g after %d passes", tolerance, passes)
@@ -138,7 +142,7 @@ def truncated_svd(
 ) -> FactorModel:
     """Each item's entries in the top `min(rank, items)` right singular vectors; signs are free."""
     matrix = VisitMatrix(visits)
-    if matrix.is_empty:
+    if not matrix.n_visits:
         return FactorModel(visits.sparkSession.createDataFrame([], FACTOR_SCHEMA), [])
     vectors, coefficients, values = singular_vectors(matrix, rank, tolerance)
 

@@ -26,11 +26,13 @@ from covisit.operators.arrays import as_lists, packed, rebatched, to_matrix
 from covisit.operators.baskets import baskets
 from covisit.operators.skew import oversized_groups, with_tiles
 from covisit.scratch import materialize_measured
+from covisit.session import concurrently
 
 VISITS_PER_SHARD = 250_000
 ITEMS_PER_USER_PIECE = 20_000
 ROWS_PER_ITEM_BLOCK = 50_000
 MAX_COLLECTED_SUMS = 128
+_VISITS_WORTH_A_TASK = 15_000
 
 # Maps a matrix to one with as many rows, treating each row on its own.
 RowMap = Callable[[np.ndarray], np.ndarray]
@@ -54,15 +56,22 @@ class VisitMatrix:
     """
 
     def __init__(self, visits: DataFrame):
+        spark = visits.sparkSession
         rows = visits.select("user_id", item_key())
-        large = oversized_groups(rows, ["user_id"], ITEMS_PER_USER_PIECE)
+        self.n_visits, large = concurrently(
+            spark, visits.count, lambda: oversized_groups(rows, ["user_id"], ITEMS_PER_USER_PIECE)
+        )
+        n_partitions = max(
+            math.ceil(self.n_visits / VISITS_PER_SHARD),
+            min(spark.sparkContext.defaultParallelism, 1 + self.n_visits // _VISITS_WORTH_A_TASK),
+        )
         tiled = with_tiles(rows, large, ["user_id"], ["item"], ITEMS_PER_USER_PIECE)
         users = baskets(tiled, ["user_id", "n_tiles", "tile"], F.col("item"))
         middle_item = F.expr("members[size(members) div 2]")
         shards = (
             users.where("n_tiles = 1")
             .select("user_id", "members")
-            .orderBy(middle_item, "user_id")
+            .repartitionByRange(n_partitions, middle_item, "user_id")
             .mapInArrow(_pack_shards, _SHARD)
             .withColumn("shard", F.monotonically_increasing_id())
         )
@@ -81,7 +90,6 @@ class VisitMatrix:
         self._shards, n_shards, n_messages = materialize_measured(
             shards, "visit-matrix", F.count("*"), F.sum(F.size("items"))
         )
-        self.is_empty = not n_shards
         self._n_blocks = max(n_shards, math.ceil((n_messages or 0) / ROWS_PER_ITEM_BLOCK))
 
     def random_vectors(self, width: int) -> DataFrame:
@@ -178,7 +186,7 @@ class VisitMatrix:
 
 def _pack_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pack baskets into shards, each a compressed sparse row matrix in a single row."""
-    for users in rebatched(batches, VISITS_PER_SHARD, lambda batch: len(batch["members"].flatten())):
+    for users in rebatched(batches, 2 * VISITS_PER_SHARD, lambda batch: len(batch["members"].flatten())):
         members = users["members"].combine_chunks()
         items, columns, visitors = np.unique(
             members.flatten().to_numpy(), return_inverse=True, return_counts=True

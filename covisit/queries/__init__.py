@@ -4,3 +4,23 @@ Each takes `(spark, sf_dir)` and returns a DataFrame. Those that run a job write
 the session's scratch folder. Where plain SQL can state a result, a constant `<QUERY>_SQL` beside
 the query does so in DuckDB's dialect, and the tests hold the query to it.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of this package."""
+    modules = (importlib.import_module(found.name) for found in pkgutil.iter_modules(__path__, f"{__name__}."))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters) == ["spark", "sf_dir"]
+    }

@@ -32,15 +32,19 @@ def _checkpoint_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _remove_at_exit(spark: SparkSession, own_path: str) -> None:
+    system, location = filesystem.resolve(spark, own_path)
+    system.deleteOnExit(location)
+
+
 def _application_folder(spark: SparkSession) -> str:
     """A folder made for this application alone, and removed when the application ends."""
     with _folders_lock:
         parent = _checkpoint_folder(spark)
         if parent not in _folders:
             _folders[parent] = f"{parent}/covisit-{uuid.uuid4().hex}"
-            system, location = filesystem.resolve(spark, _folders[parent])
-            system.mkdirs(location)
-            system.deleteOnExit(location)
+            filesystem.make_folder(spark, _folders[parent])
+            _remove_at_exit(spark, _folders[parent])
         return _folders[parent]
 
 
@@ -71,10 +75,7 @@ class Iterate:
         spark = rows.sparkSession
         path = new_path(spark, self._purpose)
         rows.write.parquet(path)
-        if self._path:
-            system, location = filesystem.resolve(spark, self._path)
-            system.delete(location, True)
-        self._path = path
+        self._supersede(spark, path)
         return spark.read.schema(rows.schema).parquet(path)
 
     def advance_measured(self, rows: DataFrame, *measures: Column) -> tuple:
@@ -84,3 +85,19 @@ class Iterate:
         table = self.advance(rows.observe(observation, *named))
         values = observation.get
         return table, *(values[f"m{n}"] for n in range(len(measures)))
+
+    def checkpoint(self, rows: DataFrame) -> DataFrame:
+        """Like `advance`, but quicker for packed numbers; Spark does not learn the result's size."""
+        spark = rows.sparkSession
+        _application_folder(spark)
+        state = rows.checkpoint()
+        path = state._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+        _remove_at_exit(spark, path)
+        self._supersede(spark, path)
+        return state
+
+    def _supersede(self, spark: SparkSession, path: str) -> None:
+        previous, self._path = self._path, path
+        if previous:
+            system, location = filesystem.resolve(spark, previous)
+            system.delete(location, True)
