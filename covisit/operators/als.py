@@ -12,9 +12,11 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from covisit.operators.svd import FACTOR_SCHEMA, ROUGH, singular_vectors
+from covisit.operators.lanczos import ROUGH, singular_vectors
+from covisit.operators.svd import FACTOR_SCHEMA
 from covisit.operators.visit_matrix import RowMap, VisitMatrix
 from covisit.scratch import Iterate
+from covisit.session import small_table
 from covisit.settings import FACTOR_RANK
 
 USER_FACTOR_SCHEMA = "user_id string, factors array<double>"
@@ -77,28 +79,39 @@ def implicit_factors(
     `tolerance` times the loss of all-zero factors.
     """
     spark = visits.sparkSession
-    matrix = VisitMatrix(visits)
-    if not matrix.n_visits:
-        return spark.createDataFrame([], USER_FACTOR_SCHEMA), spark.createDataFrame([], FACTOR_SCHEMA)
-    n_visits, n_moments = matrix.n_visits, rank * (rank + 3) // 2
-    vectors, start, _ = singular_vectors(matrix, rank, ROUGH)
-    gram = np.diag(np.arange(rank) < start.shape[1]).astype(float)
-    start = np.pad(start, ((0, 0), (0, rank - start.shape[1])))
-    sweep = _Sweep(lambda rows: rows @ start, _LeastSquares(gram))
-    state, explained = Iterate("item-moments"), 0.0
-    for _ in range(MAX_SWEEPS):
-        vectors = state.checkpoint(matrix.sweep(vectors, sweep.send, sweep.respond, lambda _, sums: sums))
-        user_gram = matrix.total(vectors, lambda rows: rows[:, n_moments:].sum(axis=0))
-        items = _LeastSquares(_symmetric(user_gram, rank)).solve
-
-        def fit(rows: np.ndarray) -> np.ndarray:
-            # At the optimum, the loss is that of zero factors times (1 - mean score of a visit).
-            factors = items(rows)
-            return np.append(factors.T @ factors, (factors * rows[:, :rank]).sum() / n_visits)
-
-        totals = matrix.total(vectors, fit)
-        sweep = _Sweep(items, _LeastSquares(totals[:-1].reshape(rank, rank)))
-        gain, explained = totals[-1] - explained, totals[-1]
-        if gain < tolerance:
-            break
-    return matrix.user_factors(vectors, sweep.send, sweep.users.solve), matrix.item_factors(vectors, sweep.items)
+    with VisitMatrix(visits) as matrix:
+        if not matrix.n_visits:
+            return small_table(spark, [], USER_FACTOR_SCHEMA), small_table(spark, [], FACTOR_SCHEMA)
+        vectors, sweep = _start(matrix, rank)
+        state, explained = Iterate("item-moments"), 0.0
+        for _ in range(MAX_SWEEPS):
+            vectors = state.checkpoint(matrix.sweep(vectors, sweep.send, sweep.respond, lambda _, sums: sums))
+            before = explained
+            sweep, explained = _fit_items(matrix, vectors, rank)
+            if explained - before < tolerance:
+                users = matrix.user_factors(vectors, sweep.send, sweep.users.solve)
+                return users, matrix.item_factors(vectors, sweep.items)
+    raise ArithmeticError(f"the factors did not settle in {MAX_SWEEPS} sweeps")
+
+
+def _start(matrix: VisitMatrix, rank: int) -> tuple[DataFrame, _Sweep]:
+    """Rough singular vectors as the first item factors, padded with zeros if there are too few."""
+    vectors, coefficients, values = singular_vectors(matrix, rank, ROUGH)
+    padded = np.pad(coefficients, ((0, 0), (0, rank - len(values))))
+    gram = np.diag(np.arange(rank) < len(values)).astype(float)
+    return vectors, _Sweep(lambda rows: rows @ padded, _LeastSquares(gram))
+
+
+def _fit_items(matrix: VisitMatrix, reports: DataFrame, rank: int) -> tuple[_Sweep, float]:
+    """The next sweep from the users' summed reports, and the share of the loss that is explained."""
+    n_moments = rank * (rank + 3) // 2
+    user_gram = matrix.total(reports, lambda rows: rows[:, n_moments:].sum(axis=0))
+    items = _LeastSquares(_symmetric(user_gram, rank)).solve
+
+    def gram_and_scores(rows: np.ndarray) -> np.ndarray:
+        factors = items(rows)
+        return np.append(factors.T @ factors, (factors * rows[:, :rank]).sum())
+
+    # At the optimum, the loss is that of zero factors times (1 - mean score of a visit).
+    totals = matrix.total(reports, gram_and_scores)
+    return _Sweep(items, _LeastSquares(totals[:-1].reshape(rank, rank))), totals[-1] / matrix.n_visits

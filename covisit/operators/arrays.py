@@ -8,22 +8,9 @@ import numpy as np
 import pyarrow as pa
 
 
-def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long vectors, packed or as lists, with one row per vector."""
-    if isinstance(column, pa.ChunkedArray):
-        return np.vstack([to_matrix(chunk) for chunk in column.chunks if len(chunk)])
-    if pa.types.is_nested(column.type):
-        return column.flatten().to_numpy().reshape(len(column), -1)
-    size = len(column[0].as_buffer())
-    numbers = np.frombuffer(column.buffers()[2], count=len(column) * size // 8, offset=column.offset * size)
-    return numbers.reshape(len(column), -1)
-
-
-def packed(matrix: np.ndarray) -> pa.Array:
-    """Each row as raw bytes, which Spark shuffles and stores much faster than an array."""
-    rows = pa.binary(8 * matrix.shape[1])
-    data = pa.py_buffer(np.ascontiguousarray(matrix, np.float64))
-    return pa.Array.from_buffers(rows, len(matrix), [None, data]).cast(pa.binary())
+def to_matrix(column: pa.ChunkedArray) -> np.ndarray:
+    """A non-empty column of equally long arrays, with one row per array."""
+    return column.combine_chunks().flatten().to_numpy().reshape(len(column), -1)
 
 
 def as_lists(matrix: np.ndarray) -> pa.Array:
@@ -31,6 +18,18 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 
+def as_one_list(values: np.ndarray | pa.Array) -> pa.Array:
+    """A column of a single row that holds all the values."""
+    return pa.ListArray.from_arrays([0, len(values)], values)
+
+
+def single_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Each row as a table of its own; meant for rows that are large."""
+    for batch in batches:
+        for at in range(len(batch)):
+            yield pa.Table.from_batches([batch.slice(at, 1)])
+
+
 def rebatched(
     batches: Iterable[pa.RecordBatch], limit: int, weigh: Callable[[pa.RecordBatch], int] = len
 ) -> Iterator[pa.Table]:

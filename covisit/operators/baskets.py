@@ -7,23 +7,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from covisit.operators.skew import oversized_groups, with_tiles
+from covisit.operators.skew import finest_first, oversized_groups, with_tiles
 from covisit.session import shuffle_partitions
 
 BASKET_SIZE = 1024
 
 
-def baskets(rows: DataFrame, owner: Sequence[str], member: Column) -> DataFrame:
-    """The sorted `members` of each owner. The caller makes sure that no owner has too many.
+def baskets(rows: DataFrame, owner: Sequence[str], member: Column, large: DataFrame | None, size: int) -> DataFrame:
+    """The sorted `members` of each owner, in one row per `tile` of about `size` for the `large` ones.
 
     Collecting lists before the shuffle would not shrink it, so plain rows are shuffled.
     """
-    return (
-        rows.select(*owner, member.alias("member"))
-        .repartition(*owner)
-        .groupBy(*owner)
-        .agg(F.expr("sort_array(collect_list(member)) AS members"))
-    )
+    tiled = with_tiles(rows.select(*owner, member.alias("member")), large, owner, "member", size)
+    spread = tiled.repartition(*owner) if large is None else tiled.repartition(*owner, "tile")
+    members = F.sort_array(F.collect_list("member")).alias("members")
+    return spread.groupBy(*finest_first(owner), "n_tiles", "tile").agg(members)
 
 
 def large_baskets(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame | None:
@@ -31,9 +29,7 @@ def large_baskets(rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame | Non
     return oversized_groups(rows, [*scope, "user_id"], BASKET_SIZE)
 
 
-def member_pairs(
-    rows: DataFrame, member: Sequence[str], scope: Sequence[str], large: DataFrame | None
-) -> DataFrame:
+def member_pairs(rows: DataFrame, member: Sequence[str], scope: Sequence[str], large: DataFrame | None) -> DataFrame:
     """One row for every two members that a user has within a scope, the lower member first.
 
     `rows` are distinct `(*scope, user_id, *member)`; in the result the member columns end in
@@ -41,9 +37,7 @@ def member_pairs(
     their own, so the pairs of a crawler are formed all over the cluster. Callers aggregate the
     pairs in the stage that forms them: they are never shuffled one by one.
     """
-    owner = [*scope, "user_id"]
-    tiled = with_tiles(rows, large, owner, member, BASKET_SIZE)
-    tiles = baskets(tiled, [*owner, "n_tiles", "tile"], F.struct(*member))
+    tiles = baskets(rows, [*scope, "user_id"], F.struct(*member), large, BASKET_SIZE)
     pairs = (
         tiles.where("size(members) > 1")
         .selectExpr(*scope, "members", "posexplode(members) AS (at, a)")
@@ -73,9 +67,7 @@ def _pairs_across(tiles: DataFrame, scope: Sequence[str]) -> DataFrame:
     )
 
 
-def common_users(
-    rows: DataFrame, member: Sequence[str], scope: Sequence[str], large: DataFrame | None
-) -> DataFrame:
+def common_users(rows: DataFrame, member: Sequence[str], scope: Sequence[str], large: DataFrame | None) -> DataFrame:
     """The distinct `member_pairs`, each with the number of users that it has, `n_common`."""
     pairs = member_pairs(rows, member, scope, large)
     return pairs.groupBy(*pairs.columns).agg(F.count("*").alias("n_common"))

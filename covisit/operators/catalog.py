@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from covisit.functions.ids import ITEM
 from covisit.functions.vectors import is_finite_vector, unit_vector
-from covisit.operators.cell_search import Search
-from covisit.operators.neighbours import best_matches
+from covisit.operators.neighbours import best_matches, large_groups
 from covisit.operators.numbering import numbered
+from covisit.operators.scoring import Search
 from covisit.operators.skew import oversized_groups, salted_join
 from covisit.operators.visits import visitor_counts
 
@@ -43,9 +43,10 @@ def feature_vectors(listings: DataFrame, unit: bool) -> DataFrame:
 
 def similar_listings(listings: DataFrame, search: Search) -> DataFrame:
     """Each listing's best matches in its city: by cosine for a `unit` search, else by dot product."""
-    vectors = feature_vectors(listings.where("city_id IS NOT NULL"), search.unit)
+    listings = listings.where("city_id IS NOT NULL")
+    vectors = feature_vectors(listings, search.unit)
     asking = vectors.selectExpr("city_id", "listing_id AS id", "vector", "true AS asks")
-    return best_matches(asking, ["city_id"], search).selectExpr(
+    return best_matches(asking, ["city_id"], search, large_groups(listings, ["city_id"])).selectExpr(
         "id AS listing_id", "list_rank", "city_id", "rec_id AS rec_listing_id", "score"
     )
 

@@ -1,16 +1,16 @@
-"""Top-n dot products within groups that are too large for one task.
+"""Top-n dot products within groups that are too large to copy to a task.
 
-The group's distinct vectors are sorted so that like ones are adjacent, and cut into cells of
-bounded size. Each vector first scores one promising cell, which gives it a *floor*: a score that
-n candidates already reach. It then walks down a shallow tree of bounding boxes and scores only
-the cells that could beat the floor. Every step is a shuffle by cell, and cells in high demand are
-copied to several tasks.
+The group's distinct vectors, its *points*, are sorted so that like ones are adjacent, and cut into
+cells of bounded size. Each point first scores one promising cell, which gives it a *floor*: a
+score that n candidates already reach. It then walks down a shallow tree of bounding boxes and
+scores only the cells that could beat the floor. Every step is a shuffle by cell, and cells in high
+demand are copied to several tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,141 +21,26 @@ from pyspark.sql.types import StructType
 from covisit.functions.vectors import aggregate_vector, vector_length
 from covisit.operators.arrays import to_matrix
 from covisit.operators.numbering import numbered
-from covisit.operators.skew import into_lanes, salted_join, top_per_group
+from covisit.operators.scoring import Search
+from covisit.operators.skew import hot_keys, into_lanes, salted_join, top_per_group
 from covisit.scratch import materialize, materialize_measured
 
-CELL_SIZE = 2048
+CELL_SIZE = 4096
 TREE_FAN_OUT = 256
-PROBES_PER_TASK = 20_000
-_SCORES_AT_ONCE = 1 << 18
-
-
-@dataclass(frozen=True)
-class Search:
-    """What to look for: the `n` best of vectors with `size` numbers.
-
-    Scores are rounded to `decimals` before they are compared, if that is given. `unit` says that
-    all vectors have length 1 or 0. For those, a `reach` below 1 makes the search approximate: it
-    skips cells farther away than that share of the distance to the n-th neighbour found first.
-    """
-
-    n: int
-    size: int
-    decimals: int | None = None
-    unit: bool = False
-    reach: float = 1.0
-
-    @property
-    def slack(self) -> float:
-        """How far below a score another may lie and still tie with it."""
-        return 0.0 if self.decimals is None else 10.0**-self.decimals
-
-    def best(
-        self,
-        queries: np.ndarray,
-        candidates: np.ndarray,
-        n: int,
-        own: np.ndarray | None = None,
-        floors: np.ndarray | None = None,
-    ) -> list[np.ndarray]:
-        """Query row, candidate row, rank and score of each query's `n` best; ties to earlier rows.
-
-        A query never gets its `own` candidate row, nor scores below its floor.
-        """
-        found = [(np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.int32), np.zeros(0))]
-        for part in _slices(len(queries), len(candidates)):
-            scores = queries[part] @ candidates.T
-            if own is not None:
-                scores[np.arange(len(scores)), own[part]] = -np.inf
-            cut = _lower_bound_of_best(scores, n)
-            if floors is not None:
-                cut = np.maximum(cut, floors[part])
-            passing = np.flatnonzero(scores >= cut[:, None] - self.slack)
-            query, candidate = np.divmod(passing, len(candidates))
-            score = scores.ravel()[passing]
-            score = (score if self.decimals is None else score.round(self.decimals)) + 0.0
-            order = np.lexsort((-score, query))
-            rank = np.arange(1, len(query) + 1) - np.searchsorted(query, query)
-            top = order[rank <= n]
-            ranks = rank[rank <= n].astype(np.int32)
-            found.append((query[top] + part.start, candidate[top], ranks, score[top]))
-        return [np.concatenate(column) for column in zip(*found)]
-
-    def reachable(self, queries: np.ndarray, floors: np.ndarray, boxes: pa.Table) -> np.ndarray:
-        """For each query and box, whether a vector in the box could reach the query's floor.
-
-        With the query stretched to the box's `radius` r, any x in the box has
-        2 q.x = r² + |x|² - |q - x|² <= 2 r² - distance(q, box)².
-        """
-        low, high = to_matrix(boxes["low"]), to_matrix(boxes["high"])
-        radius = np.maximum(boxes["radius"].to_numpy(), np.finfo(float).tiny)
-        low, high = (low / radius[:, None]).T, (high / radius[:, None]).T
-        lengths = np.hypot.reduce(queries, axis=1, keepdims=True, initial=0)
-        directions = queries / np.maximum(lengths, np.finfo(float).tiny)
-        answers = []
-        for part in _slices(len(queries), len(radius)):
-            squared_distance = sum(
-                np.maximum(np.maximum(lo - x[:, None], x[:, None] - hi), 0) ** 2
-                for x, lo, hi in zip(directions[part].T, low, high)
-            )
-            ceiling = lengths[part] * radius * (1 + 1e-12 - squared_distance / (2 * self.reach**2))
-            answers.append(ceiling >= floors[part, None] - self.slack)
-        return np.vstack(answers)
-
-
-def _slices(n_queries: int, n_candidates: int) -> Iterator[slice]:
-    step = max(1, _SCORES_AT_ONCE // n_candidates)
-    return (slice(start, start + step) for start in range(0, n_queries, step))
-
-
-def _lower_bound_of_best(scores: np.ndarray, n: int) -> np.ndarray:
-    """Per row, a finite score that its `n` best reach: the n-th best of the maxima of 8n runs."""
-    lowest = np.full(len(scores), np.finfo(float).min)
-    if scores.shape[1] <= n:
-        return lowest
-    run = max(1, scores.shape[1] // (8 * n))
-    maxima = np.maximum.reduceat(scores, np.arange(0, scores.shape[1], run), axis=1)
-    return np.maximum(np.partition(maxima, -n, axis=1)[:, -n], lowest)
+PROBES_PER_TASK = 50_000
 
 
 def search_cells(vectors: DataFrame, group: list[str], search: Search) -> DataFrame:
     """`neighbours.best_matches` for groups of any size."""
     # One more than asked for is searched, since a vector may find itself.
-    wanted = search.n + 1
+    wider = replace(search, n=search.n + 1)
     vectors = materialize(vectors, "large-groups")
-    points, last_cell = _points_in_cells(vectors, group, search, wanted)
-    cells = points.select(*group, F.col("cell").alias("node"), "vector", F.explode("ids").alias("id"))
-    queries = points.where("asks").select(*group, "point", "vector", "cell")
-    score_schema = queries.selectExpr(*group, "point", "0L AS rec_id", "0D AS score").schema
-
-    def score(probes: pa.Table, cell: pa.Table) -> dict:
-        cell = cell.sort_by("id")
-        asking, offered = to_matrix(probes["vector"]), to_matrix(cell["vector"])
-        query, candidate, _, scores = search.best(asking, offered, wanted, floors=probes["floor"].to_numpy())
-        found = {"rec_id": cell["id"].take(candidate), "score": scores}
-        return {key: probes[key].take(query) for key in [*group, "point"]} | found
-
-    def descend(probes: pa.Table, boxes: pa.Table) -> dict:
-        open_boxes = search.reachable(to_matrix(probes["vector"]), probes["floor"].to_numpy(), boxes)
-        query, box = np.nonzero(open_boxes)
-        moved = {key: probes[key].take(query) for key in probes.column_names if key != "lane"}
-        return moved | {"node": boxes["child"].take(box)}
-
-    # Unit vectors start with their own cell, others with the cell of the longest vectors.
-    queries = queries.withColumn("cell", F.expr("cell" if search.unit else "0L"))
-    opening = queries.selectExpr("*", "cell AS node", "double('-inf') AS floor")
-    first = materialize(_meet(opening, cells, group, score, score_schema), "first-scores")
-    floor = F.expr(f"if(count(*) < {wanted}, double('-inf'), min(score)) AS floor")
-    probes = queries.join(first.groupBy("point").agg(floor), "point").selectExpr("*", "0L AS node")
-    for boxes in _box_levels(points, group, search.size, last_cell):
-        probes = _meet(materialize(probes, "probes"), boxes, group, descend, probes.schema)
-    others = _meet(materialize(probes.where("node != cell"), "probes"), cells, group, score, score_schema)
-
+    points, last_cell = _points_in_cells(vectors, group, wider)
     matches = (
-        top_per_group(first.unionByName(others), ["point"], [F.desc("score"), "rec_id"], wanted)
+        top_per_group(_contenders(points, group, wider, last_cell), ["point"], [F.desc("score"), "rec_id"], wider.n)
         .groupBy("point")
         .agg(F.expr("sort_array(collect_list(struct(list_rank, rec_id, score))) AS matches"))
-        .join(queries, "point")
+        .join(points.select(*group, "point", "vector"), "point")
     )
     not_itself = f"slice(filter(matches, m -> m.rec_id != id), 1, {search.n})"
     return (
@@ -165,17 +50,15 @@ def search_cells(vectors: DataFrame, group: list[str], search: Search) -> DataFr
     )
 
 
-def _points_in_cells(
-    vectors: DataFrame, group: list[str], search: Search, wanted: int
-) -> tuple[DataFrame, int]:
+def _points_in_cells(vectors: DataFrame, group: list[str], search: Search) -> tuple[DataFrame, int]:
     """Each distinct vector with its `point` number and `cell`, and the highest cell number.
 
-    Copies of a vector always tie, so only the `wanted` lowest `ids` among them can be a match.
+    Copies of a vector always tie, so only the n lowest `ids` among them can be a match.
     """
     distinct = (
-        top_per_group(vectors, [*group, "vector", "asks"], ["id"], wanted)
+        top_per_group(vectors, [*group, "asks", "vector"], ["id"], search.n)
         .groupBy(*group, "vector")
-        .agg(F.expr("max(asks) AS asks"), F.expr(f"slice(sort_array(collect_list(id)), 1, {wanted}) AS ids"))
+        .agg(F.expr("max(asks) AS asks"), F.expr(f"slice(sort_array(collect_list(id)), 1, {search.n}) AS ids"))
         .withColumn("length", vector_length("vector"))
         .withColumn("place", _z_order(search.size) if search.unit else -F.col("length"))
     )
@@ -183,7 +66,7 @@ def _points_in_cells(
     starts = ordered.groupBy(*group).agg(F.min("point").alias("start"))
     cell = F.expr(f"(point - start) div {CELL_SIZE}")
     points = salted_join(ordered, starts, group).withColumn("cell", cell)
-    return materialize_measured(points, "points", F.max("cell"))
+    return materialize_measured(points, "points", F.expr("coalesce(max(cell), 0)"))
 
 
 def _z_order(size: int) -> Column:
@@ -195,6 +78,23 @@ def _z_order(size: int) -> Column:
     return F.expr(f"transform(array({grid}), cells -> aggregate(sequence(0, {bits * used - 1}), 0L, {digits}))[0]")
 
 
+def _contenders(points: DataFrame, group: list[str], search: Search, last_cell: int) -> DataFrame:
+    """Rows `(point, rec_id, score)` that include the best matches of every asking point."""
+    cells = points.select(*group, F.col("cell").alias("node"), "vector", F.explode("ids").alias("id"))
+    # Unit vectors start with their own cell, others with the cell of the longest vectors.
+    first_cell = F.col("cell") if search.unit else F.lit(0).cast("bigint")
+    queries = points.where("asks").select(*group, "point", "vector", first_cell.alias("first_cell"))
+    opening = queries.selectExpr("*", "first_cell AS node", "double('-inf') AS floor")
+    first = materialize(_score(opening, cells, group, search), "first-scores")
+
+    floor = F.expr(f"if(count(*) < {search.n}, double('-inf'), min(score)) AS floor")
+    probes = queries.join(first.groupBy("point").agg(floor), "point").selectExpr("*", "0L AS node")
+    for boxes in _box_levels(points, group, search.size, last_cell):
+        probes = _descend(materialize(probes, "probes"), boxes, group, search)
+    remaining = materialize(probes.where("node != first_cell"), "probes")
+    return first.unionByName(_score(remaining, cells, group, search))
+
+
 def _box_levels(points: DataFrame, group: list[str], size: int, last_cell: int) -> list[DataFrame]:
     """The tree over the cells, top level first: the bounding box of each `child` of a `node`."""
     level = points.selectExpr(*group, "cell AS node", "vector AS low", "vector AS high", "length AS radius")
@@ -210,18 +110,44 @@ def _box_levels(points: DataFrame, group: list[str], size: int, last_cell: int)
     return levels
 
 
+def _score(probes: DataFrame, cells: DataFrame, group: list[str], search: Search) -> DataFrame:
+    """Each probe's best matches within the cell that it names."""
+
+    def score(asking: pa.Table, cell: pa.Table) -> pa.Table:
+        cell = cell.sort_by("id")
+        floors = asking["floor"].to_numpy()
+        matches = search.best(to_matrix(asking["vector"]), to_matrix(cell["vector"]), floors=floors)
+        point, rec_id = asking["point"].take(matches.query), cell["id"].take(matches.candidate)
+        return pa.table({"point": point, "rec_id": rec_id, "score": matches.score})
+
+    return _meet(probes, cells, group, score, "point bigint, rec_id bigint, score double")
+
+
+def _descend(probes: DataFrame, boxes: DataFrame, group: list[str], search: Search) -> DataFrame:
+    """Move each probe from its node to those of the node's children that could beat its floor."""
+
+    def descend(asking: pa.Table, children: pa.Table) -> pa.Table:
+        bounds = to_matrix(children["low"]), to_matrix(children["high"]), children["radius"].to_numpy()
+        probe, child = np.nonzero(search.reachable(to_matrix(asking["vector"]), asking["floor"].to_numpy(), *bounds))
+        return asking.drop_columns(["node", "lane"]).take(probe).append_column("node", children["child"].take(child))
+
+    return _meet(probes, boxes, group, descend, probes.schema)
+
+
 def _meet(
     probes: DataFrame,
     nodes: DataFrame,
     group: list[str],
-    compare: Callable[[pa.Table, pa.Table], dict],
-    schema: StructType,
+    compare: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: StructType | str,
 ) -> DataFrame:
     """Bring bounded batches of probes together with the rows of the node that they ask for."""
     keys = [*group, "node"]
-    probes, nodes = into_lanes(probes, nodes, keys, F.xxhash64("point"), PROBES_PER_TASK)
+    probes, nodes = into_lanes(probes, nodes, keys, hot_keys(probes, keys, PROBES_PER_TASK), F.xxhash64("point"))
+    # Both sides may stem from one table, and a cogroup cannot tell their columns apart unless renamed.
+    nodes = nodes.toDF(*nodes.columns)
 
     def apply(asking: pa.Table, offered: pa.Table) -> pa.Table:
-        return pa.table(compare(asking, offered) if len(asking) else {})
+        return compare(asking, offered) if len(asking) else pa.table({})
 
     return probes.groupBy(*keys, "lane").cogroup(nodes.groupBy(*keys, "lane")).applyInArrow(apply, schema)

@@ -11,20 +11,31 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covisit.functions.ids import item_key
 from covisit.operators.baskets import common_users, large_baskets, mirrored
 from covisit.operators.skew import oversized_groups, salted_join, top_per_group
-from covisit.operators.visits import with_visitor_counts
+from covisit.operators.visits import visitor_counts
 from covisit.scratch import materialize
-from covisit.session import concurrently
+from covisit.session import concurrently, fits_broadcast
 
 _NO_COHORT = -1
+_MEMBER = ["item", "visitors"]
 _PAIR = ["item_a", "visitors_a", "item_b", "visitors_b"]
 
 
+def jaccard() -> Column:
+    """The similarity of a pair with `n_common`, `visitors_a` and `visitors_b`."""
+    return F.expr("n_common / (visitors_a + visitors_b - n_common)")
+
+
+def most_similar(pairs: DataFrame, owner: Sequence[str], partner: str, n: int) -> DataFrame:
+    """Each owner's `n` best directed pairs by `jaccard`, with their `list_rank`; ties to the lower partner."""
+    return top_per_group(pairs.withColumn("jaccard", jaccard()), owner, [F.desc("jaccard"), partner], n)
+
+
 @dataclass(frozen=True)
 class CoVisits:
     """The links between the items of each scope.
@@ -46,53 +57,59 @@ class CoVisits:
         scope = list(scope)
         owner, item = [*scope, "user_id"], [*scope, "item"]
         keyed = visits.select(*owner, item_key())
-        counted, heavy = concurrently(
+        items, heavy = concurrently(
             visits.sparkSession,
-            lambda: with_visitor_counts(keyed, item),
+            lambda: materialize(visitor_counts(keyed, item), "visitor-counts"),
             lambda: oversized_groups(keyed, owner, heavy_above),
         )
         if heavy is None:
-            pairs = common_users(counted, ["item", "visitors"], scope, None)
-            return cls(scope, mirrored(pairs.withColumn("n_heavy", F.lit(0)), ["item", "visitors"]))
+            pairs = common_users(salted_join(keyed, items, item), _MEMBER, scope, None)
+            return cls(scope, mirrored(pairs.withColumn("n_heavy", F.lit(0)), _MEMBER))
 
-        marked = materialize(counted.join(heavy, owner, "left"), "marked-visits")
-        crawled = marked.where("n_rows IS NOT NULL")
-        cohorts = _cohorts(crawled, scope)
+        crawled = materialize(salted_join(keyed, heavy, owner, "left_semi"), "crawled-visits")
+        items = _with_cohorts(items, crawled, scope)
+        cohorts = items.where(F.col("cohort") != _NO_COHORT)
         overlaps = _overlaps(crawled, cohorts, scope)
-        ordinary = salted_join(
-            marked.where("n_rows IS NULL"), cohorts.drop("visitors"), item, "left"
-        ).fillna({"cohort": _NO_COHORT})
-        pairs = common_users(ordinary, ["item", "visitors", "cohort"], scope, None)
+
+        ordinary = salted_join(salted_join(keyed, heavy, owner, "left_anti"), items, item)
+        pairs = common_users(ordinary, [*_MEMBER, "cohort"], scope, None)
+        if not fits_broadcast(overlaps):
+            pairs = materialize(pairs, "pairs")
         pairs = (
-            salted_join(materialize(pairs, "pairs"), overlaps, [*scope, "cohort_a", "cohort_b"], "left")
+            salted_join(pairs, overlaps, [*scope, "cohort_a", "cohort_b"], "left")
             .fillna({"n_heavy": 0})
             .selectExpr(*scope, *_PAIR, "n_common + n_heavy AS n_common", "n_heavy")
         )
-        return cls(scope, mirrored(pairs, ["item", "visitors"]), cohorts, overlaps)
+        return cls(scope, mirrored(pairs, _MEMBER), cohorts, overlaps)
+
+    def best_partners(self, n: int) -> DataFrame:
+        """For each `item_a`, the `n` most similar `item_b` with `list_rank`, `n_common` and `jaccard`."""
+        item = [*self.scope, "item_a"]
+        pairs = self.direct.drop("n_heavy")
+        if self.cohorts is not None:
+            # A direct pair may come again with only its heavy users counted, so the best n are
+            # among the first 2n rows. The steps that follow reuse this one's shuffle.
+            shortlist = most_similar(pairs.unionByName(self._best_heavy_links(n)), item, "item_b", 2 * n)
+            pairs = shortlist.groupBy(*self.scope, *_PAIR).agg(F.max("n_common").alias("n_common"))
+        return most_similar(pairs, item, "item_b", n)
 
-    def contenders(self, n: int) -> DataFrame:
-        """Directed pairs with their `n_common`, among them each item's `n` best by Jaccard.
+    def _best_heavy_links(self, n: int) -> DataFrame:
+        """The pairs that could be among an item's `n` best through heavy users alone.
 
-        Where only heavy users are shared, the items of a cohort rank by fewest visitors, then by
-        number. So its first n + 1 items (one may be the asking item) beat all its others.
+        Counted so, the items of a cohort rank by fewest visitors, then by number. Its first n + 1
+        items, of which one may be the asking item, therefore beat all its others.
         """
-        direct = self.direct.drop("n_heavy")
-        if self.cohorts is None:
-            return direct
         scope = self.scope
 
         def side(items: DataFrame, name: str) -> DataFrame:
-            columns = (f"{column} AS {column}_{name}" for column in ("cohort", "item", "visitors"))
-            return items.selectExpr(*scope, *columns)
+            return items.selectExpr(*scope, *(f"{column} AS {column}_{name}" for column in ["cohort", *_MEMBER]))
 
-        leaders = top_per_group(self.cohorts, [*scope, "cohort"], ["visitors", "item"], n + 1)
-        offers = salted_join(self.overlaps, side(leaders, "b"), [*scope, "cohort_b"])
-        crawled = salted_join(side(self.cohorts, "a"), offers, [*scope, "cohort_a"])
+        leaders = materialize(top_per_group(self.cohorts, [*scope, "cohort"], ["visitors", "item"], n + 1), "leaders")
+        offers = materialize(salted_join(self.overlaps, side(leaders, "b"), [*scope, "cohort_b"]), "offers")
         return (
-            crawled.selectExpr(*scope, *_PAIR, "n_heavy AS n_common")
-            .unionByName(direct)
-            .groupBy(*scope, *_PAIR)
-            .agg(F.max("n_common").alias("n_common"))
+            salted_join(side(self.cohorts, "a"), offers, [*scope, "cohort_a"])
+            .where("item_a != item_b")
+            .selectExpr(*scope, *_PAIR, "n_heavy AS n_common")
         )
 
     def partner_counts(self) -> DataFrame:
@@ -104,9 +121,7 @@ class CoVisits:
             return [f"{weight} AS partners", f"if({same_city}, {weight}, 0) AS same_city_partners"]
 
         sums = [F.sum(column).alias(column) for column in ("partners", "same_city_partners")]
-        counts = self.direct.where("n_heavy = 0").selectExpr(
-            *scope, "item_a AS item", *tally("item_a", "item_b", "1L")
-        )
+        counts = self.direct.where("n_heavy = 0").selectExpr(*scope, "item_a AS item", *tally("item_a", "item_b", "1L"))
         if self.cohorts is not None:
             sizes = self.cohorts.groupBy(*scope, F.col("cohort").alias("cohort_b")).count()
             others = "count - int(cohort_a = cohort_b)"
@@ -116,12 +131,12 @@ class CoVisits:
                 .groupBy(*scope, "cohort")
                 .agg(*sums)
             )
-            crawled = salted_join(self.cohorts, reach, [*scope, "cohort"])
+            crawled = salted_join(self.cohorts, materialize(reach, "cohort-reach"), [*scope, "cohort"])
             counts = counts.unionByName(crawled.select(*counts.columns))
         return counts.groupBy(*scope, "item").agg(*sums)
 
 
-def _cohorts(crawled: DataFrame, scope: list[str]) -> DataFrame:
+def _with_cohorts(items: DataFrame, crawled: DataFrame, scope: list[str]) -> DataFrame:
     """Group each city's items by a 128-bit fingerprint of their heavy users.
 
     A cohort is named after its lowest item, so its name tells its city too.
@@ -130,16 +145,16 @@ def _cohorts(crawled: DataFrame, scope: list[str]) -> DataFrame:
         "struct(shiftright(item, 32) AS city, bit_xor(xxhash64(1, user_id)) AS high,"
         " bit_xor(xxhash64(2, user_id)) AS low) AS fingerprint"
     )
-    items = materialize(crawled.groupBy(*scope, "item", "visitors").agg(fingerprint), "fingerprints")
-    names = items.groupBy(*scope, "fingerprint").agg(F.min("item").alias("cohort"))
-    named = salted_join(items, names, [*scope, "fingerprint"]).drop("fingerprint")
-    return materialize(named, "cohorts")
+    marked = crawled.groupBy(*scope, "item").agg(fingerprint)
+    names = marked.groupBy(*scope, "fingerprint").agg(F.min("item").alias("cohort"))
+    named = salted_join(marked, names, [*scope, "fingerprint"]).drop("fingerprint")
+    return materialize(items.join(named, [*scope, "item"], "left").fillna({"cohort": _NO_COHORT}), "cohorts")
 
 
 def _overlaps(crawled: DataFrame, cohorts: DataFrame, scope: list[str]) -> DataFrame:
     """The heavy users that two cohorts share, in both directions and for each cohort itself."""
     namesakes = crawled.join(cohorts.where("item = cohort"), [*scope, "item"])
-    members = materialize(namesakes.select(*scope, "user_id", "cohort"), "cohort-users")
+    members = namesakes.select(*scope, "user_id", "cohort")
     between = common_users(members, ["cohort"], scope, large_baskets(members, scope))
     within = (
         members.groupBy(*scope, "cohort")

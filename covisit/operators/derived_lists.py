@@ -65,6 +65,18 @@ def popular_items(visits: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     )
 
 
+def popularity_lists(items: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
+    """For each of the `items`, the `n` others of its city that have the most `visitors`."""
+    leaders = (
+        top_per_group(items, ["city"], [F.desc("visitors"), "project"], n + 1)
+        .groupBy("city")
+        .agg(F.expr("sort_array(collect_list(struct(list_rank, project))).project AS leaders"))
+    )
+    others = F.posexplode(F.slice(F.array_remove("leaders", F.col("project")), 1, n)).alias("at", "rec_project")
+    placed = salted_join(items, leaders, ["city"]).select(*ITEM, others)
+    return placed.selectExpr(*ITEM, "at + 1 AS list_rank", "rec_project")
+
+
 def list_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The items whose `recs` differ between two editions; a missing list counts as empty."""
     return (

@@ -7,9 +7,9 @@ Cases are counted from basket sizes and hits are found from the lists, so none i
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from covisit.functions.ids import ITEM
@@ -32,6 +32,12 @@ def hits(lists: DataFrame, held_out: DataFrame, keep: Sequence[str] = ()) -> Dat
     )
 
 
+def count_cases(held_out: DataFrame) -> int:
+    """The number of cases in all cities together."""
+    sizes = held_out.groupBy("city", "user_id").agg(F.count("*").alias("n"))
+    return sizes.selectExpr("coalesce(sum(n * (n - 1)), 0)").first()[0]
+
+
 def case_counts(lists: DataFrame, held_out: DataFrame) -> DataFrame:
     """Per city with a case: `n_cases`, and `n_covered`, those whose project a has a list."""
     heads = lists.where("list_rank = 1").select(*ITEM, "list_rank")
@@ -63,10 +69,11 @@ def holdout_scores(lists: DataFrame, held_out: DataFrame) -> DataFrame:
 def with_rank_features(lists: DataFrame, visits: DataFrame) -> DataFrame:
     """List entries with the `RANK_FEATURES`: their similarity and both projects' popularity."""
     counts = materialize(visitor_counts(visits), "visitor-counts")
-    for project, side in (("project", "a"), ("rec_project", "b")):
+    described = lists
+    for project, side in (("rec_project", "b"), ("project", "a")):
         popularity = counts.selectExpr("city", f"project AS {project}", f"ln(visitors) AS log_users_{side}")
-        lists = lists.join(popularity, ["city", project])
-    return lists.withColumn("intercept", F.lit(1.0))
+        described = salted_join(described, popularity, ["city", project], like=lists)
+    return described.withColumn("intercept", F.lit(1.0))
 
 
 def ranking_examples(lists: DataFrame, visits: DataFrame, held_out: DataFrame) -> DataFrame:
@@ -79,6 +86,18 @@ def ranking_examples(lists: DataFrame, visits: DataFrame, held_out: DataFrame) -
     )
 
 
+def reranked(lists: DataFrame, visits: DataFrame, weights: Mapping[str, float]) -> DataFrame:
+    """The same lists ordered by the `chance` of a hit that the weights give each entry."""
+    margin = sum(F.col(feature) * weights[feature] for feature in RANK_FEATURES)
+    likeliest_first = Window.partitionBy(*ITEM).orderBy(F.desc("chance"), "rec_project")
+    return (
+        with_rank_features(lists, visits)
+        .withColumns({"jaccard_rank": F.col("list_rank"), "chance": 1 / (1 + F.exp(-margin))})
+        .withColumn("list_rank", F.row_number().over(likeliest_first))
+        .select(*ITEM, "list_rank", "rec_project", "jaccard_rank", "chance")
+    )
+
+
 def exposure(lists: DataFrame, visits: DataFrame) -> DataFrame:
     """Each visited item's `visitors`, `times_listed`, `times_first` and `best_rank`."""
     shown = lists.groupBy("city", F.col("rec_project").alias("project")).agg(

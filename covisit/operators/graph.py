@@ -104,7 +104,7 @@ def pagerank(items: DataFrame, lists: DataFrame, tolerance: float = 0.002) -> Da
         " pmod(xxhash64(e.rec_project), n_tiles) = tile AS inside)"
     )
     nodes = (
-        with_tiles(items, large, ["city"], ["project"], ITEMS_PER_WALK_BLOCK)
+        with_tiles(items, large, ["city"], "project", ITEMS_PER_WALK_BLOCK)
         .join(lists, ITEM, "left")
         .selectExpr("*", "aggregate(entries, 0D, (total, e) -> total + e.jaccard) AS total")
         .selectExpr(*ITEM, "tile", f"transform(entries, e -> {step}) AS steps")

@@ -7,15 +7,17 @@ chose. `score` is the factor score in either case, so it need not fall along the
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covisit.functions.ids import ITEM
 from covisit.functions.vectors import dot, unit_vector
-from covisit.operators.cell_search import Search
-from covisit.operators.neighbours import best_matches
+from covisit.operators.neighbours import best_matches, large_groups
+from covisit.operators.scoring import Search
 from covisit.operators.similarity import covisit_lists
-from covisit.operators.skew import salted_join
+from covisit.operators.skew import finest_first, salted_join
 from covisit.operators.svd import FactorModel, truncated_svd
 from covisit.operators.visits import item_pairing
 from covisit.scratch import materialize
@@ -23,102 +25,134 @@ from covisit.session import concurrently
 from covisit.settings import Settings
 
 
-def with_factor_score(
-    pairs: DataFrame, factors: DataFrame, size: int, a: str = "project", b: str = "rec_project"
-) -> DataFrame:
-    """Add the dot product of the factors of two projects of a city as `score`.
+@dataclass(frozen=True)
+class Candidates:
+    """What co-visits decide, before any factors are looked at.
 
-    `factors` should be a stored table: Spark then broadcasts it if it is small, and otherwise
-    splits the join partition of a project that is in very many pairs.
+    `lists` are co-visit lists of up to `n` entries. `items` are all that may be recommended; they
+    say whether each `gets_list` itself, and whether co-visits already made that list `full`.
     """
-    scored = pairs
-    for project in (a, b):
-        side = factors.selectExpr("city", f"project AS {project}", f"factors AS {project}_factors")
-        scored = scored.join(side, ["city", project])
-    return scored.select(*pairs.columns, dot(f"{a}_factors", f"{b}_factors", size).alias("score"))
 
-
-def fill_lists(lists: DataFrame, items: DataFrame, search: Search) -> DataFrame:
-    """Complete co-visit `lists` to a recommendation table.
-
-    `items` are the candidates `(city, project, factors, asks)`; those that ask get a row, even if
-    they are alone in their city. A co-visited project always outranks the others, so only short
-    lists search the factors. A short list holds all of its item's partners, so the n best by
-    factors, less those partners, are enough to fill it.
-    """
-    full = lists.where(F.col("list_rank") == search.n).select(*ITEM, F.lit(True).alias("full"))
-    items = materialize(items.join(full, ITEM, "left"), "candidates")
-    vectors = items.selectExpr("city", "project AS id", "factors AS vector", "asks AND full IS NULL AS asks")
-    number = items.schema["project"].dataType.simpleString()
-    closest = best_matches(vectors, ["city"], search).selectExpr(
-        "city",
-        f"{number}(id) AS project",
-        f"list_rank + {search.n} AS list_rank",
-        f"{number}(rec_id) AS rec_project",
-        "0D AS jaccard",
-        "score",
-    )
-    covisited = with_factor_score(lists.drop("n_common"), items, search.size)
-    if search.decimals is not None:
-        covisited = covisited.withColumn("score", F.round("score", search.decimals))
-    entry = "struct(list_rank, struct(rec_project, jaccard, score) AS entry)"
-    first_mention = "(e, at) -> array_position(offers.rec_project, e.rec_project) = at + 1"
-    return (
-        covisited.unionByName(closest)
-        .unionByName(items.where("asks").select(*ITEM), allowMissingColumns=True)
-        .repartition(*ITEM)
-        .groupBy(*ITEM)
-        .agg(F.expr(f"sort_array(collect_list({entry}) FILTER (WHERE list_rank > 0)).entry AS offers"))
-        .selectExpr(*ITEM, f"slice(filter(offers, {first_mention}), 1, {search.n}) AS entries")
-    )
-
-
-def rank_with_model(
-    lists: DataFrame, model: FactorModel, items: DataFrame, settings: Settings
-) -> DataFrame:
-    """`fill_lists` for `items` `(city, project, asks)` with a trained model."""
-    factors, unit = model.factors, settings.similarity == "cosine"
-    if unit:
-        factors = factors.withColumn("factors", unit_vector("factors"))
-    return fill_lists(lists, items.join(factors, ITEM), Search(settings.list_length, model.rank, unit=unit))
-
-
-def recommend(
-    visits: DataFrame,
-    settings: Settings = Settings(),
-    include_unpaired: bool = False,
-    catalog: DataFrame | None = None,
-) -> DataFrame:
-    """Train on a stored table of distinct visits and return the recommendation table.
-
-    Items that share no user with any other get a list only with `include_unpaired`. Given a
-    `catalog` of distinct items, others neither get a list nor appear in one, but their visits
-    still shape the factors.
-    """
-
-    def lists() -> DataFrame:
-        offered = visits if catalog is None else visits_to(visits, catalog)
-        return materialize(covisit_lists(offered, settings.list_length), "lists")
-
-    def candidates() -> DataFrame:
-        items = item_pairing(visits).select(*ITEM, (F.col("paired") | include_unpaired).alias("asks"))
-        return materialize(items if catalog is None else items.join(catalog, ITEM, "left_semi"), "items")
-
-    parts = concurrently(visits.sparkSession, lists, lambda: truncated_svd(visits, settings.rank), candidates)
-    return rank_with_model(*parts, settings)
+    n: int
+    lists: DataFrame
+    items: DataFrame
+    large_cities: DataFrame | None
+
+    @classmethod
+    def of(cls, visits: DataFrame, items: DataFrame, n: int) -> Candidates:
+        """Rank `items` `(city, project, gets_list, ...)` by the `visits` to them."""
+        lists = materialize(covisit_lists(visits, n).drop("n_common"), "lists")
+        full = lists.where(F.col("list_rank") == n).select(*ITEM, F.lit(True).alias("full"))
+        items = materialize(items.join(full, ITEM, "left").fillna({"full": False}), "candidates")
+        return cls(n, lists, items, large_groups(items, ["city"]))
+
+    def filled(self, factors: DataFrame, search: Search) -> DataFrame:
+        """The recommendation table, given a stored table `(city, project, factors)`.
+
+        An item that gets a list has a row even if it is alone in its city. A co-visited project
+        always outranks the others, so only short lists search the factors. A short list holds all
+        of its item's partners, so the n best by factors, less those partners, are enough to fill it.
+        """
+        covisited = with_factor_score(self.lists, factors, search.size)
+        if search.decimals is not None:
+            covisited = covisited.withColumn("score", F.round("score", search.decimals))
+        entry = "struct(list_rank, struct(rec_project, jaccard, score) AS entry)"
+        first_mention = "(e, at) -> array_position(offers.rec_project, e.rec_project) = at + 1"
+        return (
+            covisited.unionByName(self._closest(factors, search))
+            .unionByName(self.items.where("gets_list AND NOT full").select(*ITEM), allowMissingColumns=True)
+            .repartition(*ITEM)
+            .groupBy(*finest_first(ITEM))
+            .agg(F.expr(f"sort_array(collect_list({entry}) FILTER (WHERE list_rank > 0)).entry AS offers"))
+            .selectExpr(*ITEM, f"slice(filter(offers, {first_mention}), 1, {self.n}) AS entries")
+        )
+
+    def _closest(self, factors: DataFrame, search: Search) -> DataFrame:
+        """The best by factors for each short list, ranked after all that co-visits can fill."""
+        vectors = self.items.join(factors, ITEM).selectExpr(
+            "city", "project AS id", "factors AS vector", "gets_list AND NOT full AS asks"
+        )
+        number = self.items.schema["project"].dataType
+        return best_matches(vectors, ["city"], search, self.large_cities).select(
+            "city",
+            F.col("id").cast(number).alias("project"),
+            (F.col("list_rank") + self.n).alias("list_rank"),
+            F.col("rec_id").cast(number).alias("rec_project"),
+            F.lit(0.0).alias("jaccard"),
+            "score",
+        )
+
+
+@dataclass(frozen=True)
+class Recommender:
+    """The co-visit candidates and the factor model of one table of visits."""
+
+    candidates: Candidates
+    model: FactorModel
+
+    @classmethod
+    def train(
+        cls,
+        visits: DataFrame,
+        settings: Settings = Settings(),
+        include_unpaired: bool = False,
+        catalog: DataFrame | None = None,
+    ) -> Recommender:
+        """Learn from a stored table of distinct visits; both halves run side by side.
+
+        Items that share no user with any other get a list only with `include_unpaired`. Given a
+        `catalog` of distinct items, others neither get a list nor appear in one, but their visits
+        still shape the factors.
+        """
+
+        def candidates() -> Candidates:
+            items = item_pairing(visits).withColumn("gets_list", F.col("paired") | include_unpaired)
+            if catalog is None:
+                return Candidates.of(visits, items, settings.list_length)
+            listed = items.join(catalog, ITEM, "left_semi")
+            return Candidates.of(_visits_to(visits, catalog), listed, settings.list_length)
+
+        return cls(*concurrently(visits.sparkSession, candidates, lambda: truncated_svd(visits, settings.rank)))
+
+    def with_rank(self, rank: int) -> Recommender:
+        """The recommender that training with fewer factors would have given."""
+        return replace(self, model=self.model.truncated(rank))
+
+    def recommendations(self, similarity: str = "dot") -> DataFrame:
+        """The recommendation table, with factors compared by their `dot` product or `cosine`."""
+        factors, unit = self.model.factors, similarity == "cosine"
+        if unit:
+            factors = factors.withColumn("factors", unit_vector("factors"))
+        return self.candidates.filled(factors, Search(self.candidates.n, self.model.rank, unit=unit))
+
+
+def recommend(visits: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """Train on a stored table of distinct visits and return the recommendation table."""
+    return Recommender.train(visits, settings).recommendations(settings.similarity)
 
 
 def recommend_by_features(visits: DataFrame, catalog: DataFrame, search: Search) -> DataFrame:
-    """Recommend among a `catalog` `(city, project, factors)`, whether visited or not."""
-    lists = materialize(covisit_lists(visits_to(visits, catalog), search.n), "lists")
-    return fill_lists(lists, catalog.withColumn("asks", F.lit(True)), search)
+    """Recommend among a stored `catalog` `(city, project, factors)`, whether visited or not."""
+    items = catalog.select(*ITEM, F.lit(True).alias("gets_list"))
+    return Candidates.of(_visits_to(visits, catalog), items, search.n).filled(catalog, search)
 
 
-def visits_to(visits: DataFrame, items: DataFrame) -> DataFrame:
+def _visits_to(visits: DataFrame, items: DataFrame) -> DataFrame:
     """The visits to some items. The Jaccard similarity of two of them needs no other visits."""
     return materialize(salted_join(visits, items.select(*ITEM), ITEM, "left_semi"), "chosen-visits")
 
 
+def with_factor_score(
+    pairs: DataFrame, factors: DataFrame, size: int, a: str = "project", b: str = "rec_project"
+) -> DataFrame:
+    """Add the dot product of the factors of two projects of a city to stored `pairs`, as `score`."""
+    scored = pairs
+    for project in (b, a):
+        side = factors.selectExpr("city", f"project AS {project}", f"factors AS {project}_factors")
+        scored = salted_join(scored, side, ["city", project], like=pairs)
+    return scored.select(*pairs.columns, dot(f"{a}_factors", f"{b}_factors", size).alias("score"))
+
+
 def as_rows(recommendations: DataFrame) -> DataFrame:
     """One row per entry: `(city, project, list_rank, rec_project, jaccard, score)`."""
     placed = recommendations.selectExpr(*ITEM, "posexplode(entries) AS (at, entry)")

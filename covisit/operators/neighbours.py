@@ -1,7 +1,8 @@
-"""For every vector, the best others of its group by dot product, without forming all pairs.
+"""For every vector, the best others of its group by dot product, without emitting all pairs.
 
-A group of bounded size is ranked by one matrix product inside one task, and only the winners
-leave that task. A larger group goes through `cell_search`, which is just as exact.
+A group of a few megabytes is ranked by matrix products inside tasks, and only the winners leave
+them; where that is too much work for one task, the group is copied to several that share it out.
+A larger group goes through `cell_search`, which skips most pairs and is just as exact.
 """
 
 from __future__ import annotations
@@ -14,36 +15,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covisit.operators.arrays import to_matrix
-from covisit.operators.cell_search import Search, search_cells
-from covisit.operators.skew import oversized_groups
+from covisit.operators.cell_search import search_cells
+from covisit.operators.scoring import Search
+from covisit.operators.skew import oversized_groups, salted_join
+from covisit.session import shuffle_partitions
 
-MAX_GROUP_IN_ONE_TASK = 8192
+# Up to the first size a group is ranked by one task, and up to the second by several.
+MAX_GROUP_IN_ONE_TASK = 16_384
+MAX_COPIED_GROUP = 100_000
 
 
-def best_matches(vectors: DataFrame, group: Sequence[str], search: Search) -> DataFrame:
+def large_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame | None:
+    """The groups that `best_matches` cannot leave to one task; None if there are none."""
+    return oversized_groups(rows, group, MAX_GROUP_IN_ONE_TASK)
+
+
+def best_matches(vectors: DataFrame, group: Sequence[str], search: Search, large: DataFrame | None) -> DataFrame:
     """Rank the other vectors of the group for each row that `asks`; ties go to the lower id.
 
-    `vectors` are `(*group, id, vector, asks)` with finite vectors of equal size, and are read
-    more than once. Returns `(*group, id, list_rank, rec_id, score)`.
+    `vectors` are `(*group, id, vector, asks)` with finite vectors of equal size, and `large` are
+    their `large_groups`. Returns `(*group, id, list_rank, rec_id, score)`.
     """
     group = list(group)
     vectors = vectors.select(*group, F.col("id").cast("bigint"), "vector", "asks")
+    if large is None:
+        return _rank_groups(vectors, group, search)
+
+    sized = salted_join(vectors, large, group, "left").fillna({"n_rows": 1})
+    is_huge = F.col("n_rows") > MAX_COPIED_GROUP
+    matches = _rank_groups(_shared_out(sized.where(~is_huge), group), [*group, "lane"], search).drop("lane")
+    if large.where(is_huge).isEmpty():
+        return matches
+    return matches.unionByName(search_cells(sized.where(is_huge).drop("n_rows"), group, search))
+
 
-    def rank_group(rows: pa.Table) -> pa.Table:
+def _shared_out(vectors: DataFrame, group: list[str]) -> DataFrame:
+    """Copy each group of `n_rows` into lanes of equal work. A row `asks` in only one of them."""
+    n_lanes = F.ceil((F.col("n_rows") / MAX_GROUP_IN_ONE_TASK) ** 2)
+    copies = vectors.withColumn("lane", F.explode(F.sequence(F.lit(0), n_lanes - 1)))
+    asks = F.col("asks") & (F.pmod(F.xxhash64("id"), n_lanes) == F.col("lane"))
+    lanes = copies.select(*group, "lane", "id", "vector", asks.alias("asks"))
+    return lanes.repartition(shuffle_partitions(vectors.sparkSession), *group, "lane")
+
+
+def _rank_groups(vectors: DataFrame, group: list[str], search: Search) -> DataFrame:
+    def rank(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("id")
         matrix = to_matrix(rows["vector"])
         asking = np.flatnonzero(rows["asks"].to_numpy())
-        query, candidate, rank, score = search.best(matrix[asking], matrix, search.n, own=asking)
-        found = {"list_rank": rank, "rec_id": rows["id"].take(candidate), "score": score}
-        return pa.table({key: rows[key].take(asking[query]) for key in [*group, "id"]} | found)
+        matches = search.best(matrix[asking], matrix, own=asking)
+        found = {"list_rank": matches.rank, "rec_id": rows["id"].take(matches.candidate), "score": matches.score}
+        return pa.table({key: rows[key].take(asking[matches.query]) for key in [*group, "id"]} | found)
 
-    def rank_whole(rows: DataFrame) -> DataFrame:
-        schema = rows.selectExpr(*group, "id", "0 AS list_rank", "id AS rec_id", "0D AS score").schema
-        return rows.groupBy(*group).applyInArrow(rank_group, schema)
-
-    large = oversized_groups(vectors, group, MAX_GROUP_IN_ONE_TASK)
-    if large is None:
-        return rank_whole(vectors)
-    return rank_whole(vectors.join(large, group, "left_anti")).unionByName(
-        search_cells(vectors.join(large, group, "left_semi"), group, search)
-    )
+    schema = vectors.selectExpr(*group, "id", "0 AS list_rank", "id AS rec_id", "0D AS score").schema
+    return vectors.groupBy(*group).applyInArrow(rank, schema)

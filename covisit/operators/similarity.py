@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covisit.functions.ids import ITEM, city_and_project, item_key
 from covisit.operators import baskets
 from covisit.operators.baskets import common_users, large_baskets, member_pairs
-from covisit.operators.covisits import CoVisits
-from covisit.operators.skew import top_per_group
+from covisit.operators.covisits import CoVisits, jaccard
+from covisit.operators.skew import finest_first
 from covisit.operators.visits import with_visitor_counts
 from covisit.session import concurrently
 from covisit.settings import LIST_LENGTH
@@ -26,14 +26,7 @@ HEAVY_IN_CITY = 256
 PAIR = ["city_a", "project_a", "city_b", "project_b"]
 
 
-def jaccard() -> Column:
-    """The similarity of a pair with `n_common`, `visitors_a` and `visitors_b`."""
-    return F.expr("n_common / (visitors_a + visitors_b - n_common)")
-
-
-def similar_pairs(
-    visits: DataFrame, member: Sequence[str] = ITEM, scope: Sequence[str] = ()
-) -> DataFrame:
+def similar_pairs(visits: DataFrame, member: Sequence[str] = ITEM, scope: Sequence[str] = ()) -> DataFrame:
     """Every two members of a scope that share a user, with their counts and `jaccard`.
 
     Members are items unless other columns are named. The lower member's columns end in `_a`.
@@ -46,30 +39,21 @@ def similar_pairs(
     return common_users(counted, [*member, "visitors"], scope, large).withColumn("jaccard", jaccard())
 
 
-def covisit_lists(
-    visits: DataFrame, n: int = LIST_LENGTH, scope: Sequence[str] = ()
-) -> DataFrame:
+def covisit_lists(visits: DataFrame, n: int = LIST_LENGTH, scope: Sequence[str] = ()) -> DataFrame:
     """Each item's `n` most similar items of its city, ties to the lower project.
 
     Returns `(*scope, city, project, list_rank, rec_project, n_common, jaccard)`. Each value of
     the `scope` columns is a log of its own. Pairs across cities are never formed.
     """
-    pairs = CoVisits.of(visits, [*scope, "city"], HEAVY_IN_CITY).contenders(n)
-    projects = city_and_project("item_a")[1], city_and_project("item_b", "rec_{}")[1]
-    return rank_partners(pairs.select("*", *projects), n, scope)
-
-
-def rank_partners(pairs: DataFrame, n: int = LIST_LENGTH, scope: Sequence[str] = ()) -> DataFrame:
-    """Turn directed, counted pairs of `project` and `rec_project` into `covisit_lists`."""
-    scored = pairs.select(*scope, *ITEM, "rec_project", "n_common", jaccard().alias("jaccard"))
-    ranked = top_per_group(scored, [*scope, *ITEM], [F.desc("jaccard"), "rec_project"], n)
-    return ranked.select(*scope, *ITEM, "list_rank", "rec_project", "n_common", "jaccard")
+    best = CoVisits.of(visits, [*scope, "city"], HEAVY_IN_CITY).best_partners(n)
+    _, rec_project = city_and_project("item_b", "rec_{}")
+    return best.select(*scope, *city_and_project("item_a"), "list_rank", rec_project, "n_common", "jaccard")
 
 
-def gather_lists(lists: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def gather_lists(lists: DataFrame) -> DataFrame:
     """One row per list, with its `entries` `(list_rank, rec_project, jaccard)` in order."""
-    entries = "sort_array(collect_list(struct(list_rank, rec_project, jaccard))) AS entries"
-    return lists.groupBy(*scope, *ITEM).agg(F.expr(entries))
+    entries = F.sort_array(F.collect_list(F.struct("list_rank", "rec_project", "jaccard")))
+    return lists.groupBy(*finest_first(ITEM)).agg(entries.alias("entries")).select(*ITEM, "entries")
 
 
 def partner_counts(visits: DataFrame) -> DataFrame:

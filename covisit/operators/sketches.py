@@ -90,4 +90,5 @@ def frequent_words(words: DataFrame, one_in: int = 1000) -> DataFrame:
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("n"))
         .selectExpr("n", f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (word, n_estimate)")
         .where(F.col("n_estimate") * one_in >= F.col("n"))
+        .drop("n")
     )

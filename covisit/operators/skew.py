@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from covisit.scratch import materialize_measured
-from covisit.session import shuffle_partitions
+from covisit.session import fits_broadcast, shuffle_partitions
 
 ROWS_PER_LANE = 100_000
 
@@ -24,9 +24,7 @@ def oversized_groups(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFr
     return table if found else None
 
 
-def with_tiles(
-    rows: DataFrame, large: DataFrame | None, keys: Sequence[str], member: Sequence[str], size: int
-) -> DataFrame:
+def with_tiles(rows: DataFrame, large: DataFrame | None, keys: Sequence[str], member: str, size: int) -> DataFrame:
     """Deal the rows of each `large` group into `n_tiles` tiles of about `size` rows, by `member`.
 
     Every other group is one `tile`.
@@ -34,29 +32,35 @@ def with_tiles(
     if large is None:
         return rows.selectExpr("*", "1L AS n_tiles", "0L AS tile")
     return (
-        rows.join(large, list(keys), "left")
+        salted_join(rows, large, keys, "left")
         .select(*rows.columns, F.expr(f"coalesce(ceil(n_rows / {size}), 1) AS n_tiles"))
-        .withColumn("tile", F.pmod(F.xxhash64(*member), F.col("n_tiles")))
+        .withColumn("tile", F.pmod(F.xxhash64(member), F.col("n_tiles")))
     )
 
 
-def into_lanes(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt: Column, rows_per_lane: int
-) -> tuple[DataFrame, DataFrame]:
-    """Add a `lane` to both sides of a join or cogroup. Reads `rows` once to find the hot keys.
-
-    The `rows` of a hot key are dealt over several lanes by `salt`, and the key's part of `table`
-    is copied into each. All other keys have one lane.
-    """
+def hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_lane: int) -> DataFrame | None:
+    """The keys whose rows need several `lanes`, as a broadcast table; None if there are none."""
     large = oversized_groups(rows, keys, rows_per_lane)
     if large is None:
-        return rows.selectExpr("*", "0L AS lane"), table.selectExpr("*", "0L AS lane")
+        return None
     most_lanes = 8 * shuffle_partitions(rows.sparkSession)
-    hot = F.broadcast(
+    return F.broadcast(
         large.orderBy(F.desc("n_rows"), *keys)
         .limit(MAX_HOT_KEYS)
         .selectExpr(*keys, f"least(ceil(n_rows / {rows_per_lane}), {most_lanes}) AS lanes")
     )
+
+
+def into_lanes(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: DataFrame | None, salt: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Add a `lane` to both sides of a join or cogroup.
+
+    The `rows` of a `hot` key are dealt over its lanes by `salt`, and the key's part of `table` is
+    copied into each. All other keys have one lane.
+    """
+    if hot is None:
+        return rows.selectExpr("*", "0L AS lane"), table.selectExpr("*", "0L AS lane")
     lanes = F.coalesce("lanes", F.lit(1))
     one_lane = F.pmod(salt, lanes).alias("lane")
     every_lane = F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane")
@@ -67,20 +71,30 @@ def into_lanes(
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", like: DataFrame | None = None
 ) -> DataFrame:
-    """Look up `table` for `rows` of which many may share a key, or be copies of each other."""
-    dealt, copied = into_lanes(rows, table, keys, F.spark_partition_id(), ROWS_PER_LANE)
+    """Look up `table` for `rows` of which many may share a key, or be copies of each other.
+
+    A table that Spark will broadcast needs no salt, since the rows then stay where they are.
+    Otherwise the hot keys are found by reading `rows`, or `like`: a cheaper table with the same keys.
+    """
+    if fits_broadcast(table):
+        return rows.join(table, list(keys), how)
+    hot = hot_keys(rows if like is None else like, keys, ROWS_PER_LANE)
+    dealt, copied = into_lanes(rows, table, keys, hot, F.spark_partition_id())
     return dealt.join(copied, [*keys, "lane"], how).drop("lane")
 
 
-def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int
-) -> DataFrame:
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
     """The first `n` rows of each group, numbered from 1 as `list_rank`.
 
     Spark applies the limit before the shuffle as well (for n up to 1000), so even a huge group
     sends at most `n` rows from each task.
     """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    position = F.row_number().over(Window.partitionBy(*finest_first(keys)).orderBy(*order))
     return rows.withColumn("list_rank", position).where(F.col("list_rank") <= n)
+
+
+def finest_first(keys: Sequence[str]) -> list[str]:
+    """Keys that run from coarse to fine, reversed: Spark sorts fastest when the first key decides."""
+    return list(reversed(keys))

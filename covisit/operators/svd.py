@@ -1,14 +1,7 @@
-"""Item factors by truncated singular value decomposition of the visit matrix A.
-
-The right singular vectors are the leading eigenvectors of A'A, found by block Lanczos with thick
-restarts (Wu and Simon, 2000; Zhou and Saad, 2008). MLlib's `computeSVD` keeps all factors in one
-process and reads the data once per vector. Here the factors stay in a table, a pass advances a
-whole block of vectors, and only the small matrix of their inner products is collected.
-"""
+"""Item factors by truncated singular value decomposition of the 0/1 user-by-item matrix."""
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,20 +10,15 @@ from pyspark.sql import functions as F
 
 from covisit.functions.ids import ITEM
 from covisit.functions.vectors import aggregate_vector
+from covisit.operators.lanczos import CONVERGED, singular_vectors
 from covisit.operators.skew import salted_join
-from covisit.operators.visit_matrix import VisitMatrix, unchanged
-from covisit.scratch import Iterate, materialize
+from covisit.operators.visit_matrix import VisitMatrix
+from covisit.scratch import materialize
+from covisit.session import small_table
 from covisit.settings import FACTOR_RANK
 
-logger = logging.getLogger(__name__)
-
 FACTOR_SCHEMA = "city int, project int, factors array<double>"
 
-# Bounds on |A'Av - s²v| / s² for each singular value s and its vector v.
-CONVERGED = 1e-10
-ROUGH = 0.03
-
-MAX_PASSES = 300
 # Items that no chain of users links to the leading factors have rows of zeros; what the
 # iteration leaves in such rows is shorter than this.
 _NOISE_LENGTH = 1e-12
@@ -54,97 +42,12 @@ class FactorModel:
         return FactorModel(factors, self.singular_values[:rank])
 
 
-@dataclass(frozen=True)
-class _Estimate:
-    """What one pass tells. Item vectors are rows `[best vectors | new block | A'A new block]`.
-
-    Multiplying them by `best` gives the improved vectors for `eigenvalues`, and by `next_block`
-    the directions to explore next.
-    """
-
-    eigenvalues: np.ndarray
-    residuals: np.ndarray
-    best: np.ndarray
-    next_block: np.ndarray
-
-    def send(self, rows: np.ndarray) -> np.ndarray:
-        return rows @ self.next_block
-
-    def update(self, rows: np.ndarray, products: np.ndarray) -> np.ndarray:
-        return np.hstack([rows @ self.best, rows @ self.next_block, products])
-
-    def improved(self, inner: np.ndarray) -> _Estimate:
-        """The Rayleigh-Ritz step, from the inner products of the columns that `update` made."""
-        kept, width = len(self.eigenvalues), self.next_block.shape[1]
-        size = kept + width
-        inner = inner.reshape(size + width, -1)
-        overlap, coupling, energy = inner[:size, :size], inner[:size, size:], inner[size:, size:]
-
-        projected = np.diag(np.pad(self.eigenvalues, (0, width)))
-        projected[:, kept:], projected[kept:] = coupling, coupling.T
-        basis = _orthonormalizer(overlap)
-        values, vectors = np.linalg.eigh(basis.T @ projected @ basis)
-        values, best = values[::-1][: 2 * width], (basis @ vectors)[:, ::-1][:, : 2 * width]
-
-        # The next block is the part of the products outside the basis. Directions below rounding
-        # level are not stretched to full length, so the next step can tell and drop them.
-        inside = basis @ basis.T @ coupling
-        squares, directions = np.linalg.eigh(energy - coupling.T @ inside)
-        noise = max(1e-14 * np.trace(energy), (1e-14 * values[0]) ** 2)
-        lengths = np.sqrt(np.maximum(squares, noise))
-        return _Estimate(
-            eigenvalues=values,
-            residuals=np.linalg.norm((directions * lengths).T @ best[kept:], axis=0),
-            best=np.pad(best, ((0, width), (0, 0))),
-            next_block=np.vstack([-inside, np.eye(width)]) @ (directions / lengths),
-        )
-
-    def is_within(self, tolerance: float, rank: int) -> bool:
-        allowed = np.maximum(tolerance * self.eigenvalues, 1e-13 * self.eigenvalues[0])
-        return bool((self.residuals <= allowed)[:rank].all())
-
-
-def _orthonormalizer(overlap: np.ndarray) -> np.ndarray:
-    """Coefficients that make columns with these inner products orthonormal, less dependent ones."""
-    lengths = np.sqrt(np.diag(overlap))
-    scale = (lengths > 1e-6) / np.maximum(lengths, 1e-6)
-    values, vectors = np.linalg.eigh(overlap * np.outer(scale, scale))
-    independent = values > 1e-8
-    return scale[:, None] * vectors[:, independent] / np.sqrt(values[independent])
-
-
-def _block_width(rank: int, n_visits: int) -> int:
-    """Spare vectors save passes but add work to each, so smaller matrices get more of them."""
-    return rank + min(max(5, 1_000_000 // n_visits), 40)
-
-
-def singular_vectors(
-    matrix: VisitMatrix, rank: int, tolerance: float
-) -> tuple[DataFrame, np.ndarray, np.ndarray]:
-    """Item vectors X, coefficients C such that XC are the factors, and the singular values."""
-    width = _block_width(rank, matrix.n_visits)
-    state = Iterate("singular-vectors")
-    vectors = matrix.random_vectors(width)
-    estimate = _Estimate(np.zeros(0), np.zeros(0), np.zeros((width, 0)), np.eye(width))
-    for passes in range(1, MAX_PASSES + 1):
-        vectors = state.checkpoint(matrix.sweep(vectors, estimate.send, unchanged, estimate.update))
-        estimate = estimate.improved(matrix.total(vectors, lambda rows: rows.T @ rows))
-        if estimate.is_within(tolerance, rank):
-            logger.info("decomposition reached %g after %d passes", tolerance, passes)
-            squares = estimate.eigenvalues[:rank]
-            values = np.sqrt(np.where(squares > 1e-12 * squares[0], squares, 0))
-            return vectors, estimate.best[:, :rank], values
-    raise ArithmeticError(f"the decomposition did not converge in {MAX_PASSES} passes")
-
-
-def truncated_svd(
-    visits: DataFrame, rank: int = FACTOR_RANK, tolerance: float = CONVERGED
-) -> FactorModel:
+def truncated_svd(visits: DataFrame, rank: int = FACTOR_RANK, tolerance: float = CONVERGED) -> FactorModel:
     """Each item's entries in the top `min(rank, items)` right singular vectors; signs are free."""
-    matrix = VisitMatrix(visits)
-    if not matrix.n_visits:
-        return FactorModel(visits.sparkSession.createDataFrame([], FACTOR_SCHEMA), [])
-    vectors, coefficients, values = singular_vectors(matrix, rank, tolerance)
+    with VisitMatrix(visits) as matrix:
+        if not matrix.n_visits:
+            return FactorModel(small_table(visits.sparkSession, [], FACTOR_SCHEMA), [])
+        vectors, coefficients, values = singular_vectors(matrix, rank, tolerance)
 
     def finish(rows: np.ndarray) -> np.ndarray:
         factors = rows @ coefficients

@@ -2,11 +2,12 @@
 
 Factor models need the same *sweep* again and again: add up the vectors of each user's items, let
 the user respond with a vector, and add up the responses of each item's users. Here a sweep takes
-two shuffles, and neither users nor items ever have to fit one machine:
+two shuffles of vectors, while the matrix stays in place. Neither users nor items ever have to fit
+one machine:
 
-* Users are packed into shards of bounded size, those of the same city together. An item's vector
-  goes once to each shard that needs it, and one partial sum comes back. So a project with a third
-  of all visits costs one row per shard.
+* Users are packed into shards of bounded size, those of the same city together, and items are
+  hashed into blocks. An item's vector goes once to each shard that needs it, and one partial sum
+  comes back. So a project with a third of all visits costs one vector per shard.
 * A user with too many items for one shard is split over several, whose sums are added up in an
   extra step that involves only those shards.
 """
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -22,27 +24,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covisit.functions.ids import city_and_project, item_key
-from covisit.operators.arrays import as_lists, packed, rebatched, to_matrix
+from covisit.operators.arrays import as_lists, rebatched, single_rows, to_matrix
 from covisit.operators.baskets import baskets
-from covisit.operators.skew import oversized_groups, with_tiles
-from covisit.scratch import materialize_measured
+from covisit.operators.matrix_parts import (
+    BLOCK,
+    MESSAGE,
+    SHARD,
+    field,
+    item_sums,
+    new_block,
+    new_shard,
+    to_blocks,
+    to_shards,
+    user_sums,
+    vectors_of,
+    with_vectors,
+)
+from covisit.operators.skew import oversized_groups
+from covisit.scratch import materialize
 from covisit.session import concurrently
 
-VISITS_PER_SHARD = 250_000
-ITEMS_PER_USER_PIECE = 20_000
-ROWS_PER_ITEM_BLOCK = 50_000
+VISITS_PER_SHARD = 500_000
+VISITS_PER_BLOCK = 125_000
+ITEMS_PER_USER_PIECE = 100_000
 MAX_COLLECTED_SUMS = 128
-_VISITS_WORTH_A_TASK = 15_000
+_VISITS_WORTH_A_TASK = 30_000
 
 # Maps a matrix to one with as many rows, treating each row on its own.
 RowMap = Callable[[np.ndarray], np.ndarray]
 
-_SHARD = (
-    "users array<string>, lengths array<int>, columns array<int>, "
-    "items array<bigint>, visitors array<bigint>"
-)
-_VECTORS = "item bigint, shards array<bigint>, vector binary"
-
 
 def unchanged(rows: np.ndarray) -> np.ndarray:
     """The response that makes a sweep the plain product with A'A."""
@@ -50,57 +60,57 @@ def unchanged(rows: np.ndarray) -> np.ndarray:
 
 
 class VisitMatrix:
-    """The matrix of a table of distinct visits.
+    """The matrix of a table of distinct visits; use it in a `with` block.
 
-    Its methods pass around *item vectors*: a DataFrame with one row per item.
+    Its methods pass around *item vectors*: a DataFrame of blocks, as `matrix_parts` defines them.
     """
 
     def __init__(self, visits: DataFrame):
         spark = visits.sparkSession
-        rows = visits.select("user_id", item_key())
         self.n_visits, large = concurrently(
-            spark, visits.count, lambda: oversized_groups(rows, ["user_id"], ITEMS_PER_USER_PIECE)
-        )
-        n_partitions = max(
-            math.ceil(self.n_visits / VISITS_PER_SHARD),
-            min(spark.sparkContext.defaultParallelism, 1 + self.n_visits // _VISITS_WORTH_A_TASK),
+            spark, visits.count, lambda: oversized_groups(visits, ["user_id"], ITEMS_PER_USER_PIECE)
         )
-        tiled = with_tiles(rows, large, ["user_id"], ["item"], ITEMS_PER_USER_PIECE)
-        users = baskets(tiled, ["user_id", "n_tiles", "tile"], F.col("item"))
-        middle_item = F.expr("members[size(members) div 2]")
+        busy_cores = min(spark.sparkContext.defaultParallelism, 1 + self.n_visits // _VISITS_WORTH_A_TASK)
+        n_partitions = max(busy_cores, math.ceil(self.n_visits / VISITS_PER_SHARD))
+        self._n_blocks = max(busy_cores, math.ceil(self.n_visits / VISITS_PER_BLOCK))
+        self._has_split_users = large is not None
+        self._shards = materialize(self._packed(visits, large, n_partitions), "visit-matrix")
+        # What sweeps need of the shards. Should an executor lose its part, it is read again from the table.
+        self._resident = self._shards.select("id", "lengths", "columns", "peers").repartition(n_partitions, "id")
+
+    def __enter__(self) -> Self:
+        self._resident.persist()
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._resident.unpersist()
+
+    def _packed(self, visits: DataFrame, large: DataFrame | None, n_partitions: int) -> DataFrame:
+        """The shards. Each piece of a split user is a shard of its own, with a negative `id`."""
+        n_blocks = self._n_blocks
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for some in rebatched(batches, 2 * VISITS_PER_SHARD, lambda batch: len(batch["members"].flatten())):
+                yield from new_shard(some, n_blocks).to_batches()
+
+        users = baskets(visits, ["user_id"], item_key(), large, ITEMS_PER_USER_PIECE)
         shards = (
             users.where("n_tiles = 1")
             .select("user_id", "members")
-            .repartitionByRange(n_partitions, middle_item, "user_id")
-            .mapInArrow(_pack_shards, _SHARD)
-            .withColumn("shard", F.monotonically_increasing_id())
-        )
-        self._has_split_users = large is not None
-        if self._has_split_users:
-            # Each piece of a split user is a shard of its own, marked by a negative number.
-            pieces = users.where("n_tiles > 1").selectExpr(
-                "array(user_id) AS users",
-                "array(size(members)) AS lengths",
-                "sequence(0, size(members) - 1) AS columns",
-                "members AS items",
-                "array_repeat(1L, size(members)) AS visitors",
-                "-1 - monotonically_increasing_id() AS shard",
-            )
-            shards = shards.unionByName(pieces)
-        self._shards, n_shards, n_messages = materialize_measured(
-            shards, "visit-matrix", F.count("*"), F.sum(F.size("items"))
+            .repartitionByRange(n_partitions, F.expr("members[size(members) div 2]"), "user_id")
+            .mapInArrow(pack, SHARD)
+            .withColumn("id", F.monotonically_increasing_id())
         )
-        self._n_blocks = max(n_shards, math.ceil((n_messages or 0) / ROWS_PER_ITEM_BLOCK))
+        if not self._has_split_users:
+            return shards
+        pieces = _map_rows(users.where("n_tiles > 1"), lambda piece: new_shard(piece, n_blocks), SHARD)
+        return shards.unionByName(pieces.withColumn("id", -1 - F.monotonically_increasing_id()))
 
     def random_vectors(self, width: int) -> DataFrame:
-        """Reproducible random item vectors, longer for popular items, as leading factors are."""
-        uniform = f"transform(sequence(1, {width}), n -> xxhash64(item, n) / pow(2, 63))"
-        return (
-            self._shards.selectExpr("shard", "inline(arrays_zip(items, visitors)) AS (item, visitors)")
-            .groupBy("item")
-            .agg(F.expr("collect_list(shard) AS shards"), F.expr("least(sum(visitors), 1000) AS weight"))
-            .selectExpr("item", "shards", f"transform({uniform}, x -> x * weight) AS vector")
-        )
+        """Random item vectors, longer for the well-connected items on which leading factors rest."""
+        per_item = F.inline(F.arrays_zip("peers", "items", "weights")).alias("block", "item", "weight")
+        uses = self._shards.select(F.col("id").alias("shard"), per_item)
+        return uses.groupBy("block").applyInArrow(lambda rows: new_block(rows, width), BLOCK)
 
     def sweep(
         self,
@@ -111,134 +121,94 @@ class VisitMatrix:
     ) -> DataFrame:
         """The item vectors `update(X, A' respond(A send(X)))`, where X are the given ones."""
 
-        def through_users(shard: pa.Table, sent: pa.Table) -> pa.Table:
-            lengths, columns = _field(shard, "lengths"), _field(shard, "columns")
-            responses = respond(_user_sums(shard, sent))
-            sums = np.array([np.bincount(columns, np.repeat(y, lengths)) for y in responses.T])
-            return pa.table({"item": _field(shard, "items"), "vector": packed(sums.T)})
+        def through_users(shard: pa.Table, messages: pa.Table) -> pa.Table:
+            return to_blocks(shard, respond(user_sums(shard, messages)))
 
-        def receive(own: pa.Table, returned: pa.Table) -> pa.Table:
-            own = own.sort_by("item")
-            places = np.searchsorted(own["item"].to_numpy(), returned["item"].to_numpy())
-            sums = np.array([np.bincount(places, y) for y in to_matrix(returned["vector"]).T])
-            updated = packed(update(to_matrix(own["vector"]), sums.T))
-            shards = own["shards"].cast(pa.list_(pa.int64()))
-            return pa.table({"item": own["item"], "shards": shards, "vector": updated})
+        def through_piece(shard: pa.Table, response: pa.Table) -> pa.Table:
+            return to_blocks(shard, to_matrix(response["factors"]))
+
+        def receive(block: pa.Table, messages: pa.Table) -> pa.Table:
+            return with_vectors(block, update(vectors_of(block), item_sums(block, messages)))
 
         sent = _sent(vectors, send)
-        returned = _in_shards(
-            self._shards.drop("users"), sent, "shard >= 0", through_users, "item bigint, vector binary"
-        )
+        returned = _deliver(*_of_whole_users(sent, self._resident), through_users, MESSAGE)
         if self._has_split_users:
-            pieces = self._split_responses(sent, respond).join(self._shards, "shard")
-            returned = returned.unionByName(pieces.selectExpr("explode(items) AS item", "vector"))
-        block = f"pmod(xxhash64(item), {self._n_blocks}) AS block"
-        return (
-            vectors.selectExpr("*", block)
-            .groupBy("block")
-            .cogroup(returned.selectExpr("*", block).groupBy("block"))
-            .applyInArrow(receive, _VECTORS)
-        )
+            responses, pieces = self._split_responses(sent, respond), self._resident.where("id < 0")
+            returned = returned.unionByName(_deliver(responses, pieces, through_piece, MESSAGE))
+        return _deliver(returned, vectors, receive, BLOCK)
 
     def total(self, vectors: DataFrame, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """The sum of a small, additive `measure` over all blocks of item vectors, flattened."""
         sums = _sum_per_partition(vectors, measure)
         if self._n_blocks > MAX_COLLECTED_SUMS:
-            regrouped = sums.repartition(MAX_COLLECTED_SUMS, F.xxhash64("vector"))
-            sums = _sum_per_partition(regrouped, lambda rows: rows.sum(axis=0))
-        return sum(np.frombuffer(row.vector) for row in sums.collect())
+            regrouped = sums.repartition(MAX_COLLECTED_SUMS, F.spark_partition_id())
+            sums = _sum_per_partition(regrouped, unchanged)
+        return sum(np.frombuffer(row.vectors) for row in sums.collect())
 
     def item_factors(self, vectors: DataFrame, finish: RowMap) -> DataFrame:
         """`finish(X)` as a table `(city, project, factors)`."""
-        factors = _mapped(vectors.drop("shards"), finish, as_lists, "item bigint, vector array<double>")
-        return factors.select(*city_and_project(), F.col("vector").alias("factors"))
+
+        def unpack(block: pa.Table) -> pa.Table:
+            return pa.table({"item": field(block, "items"), "factors": as_lists(finish(vectors_of(block)))})
+
+        return _map_rows(vectors, unpack, "item bigint, factors array<double>").select(*city_and_project(), "factors")
 
     def user_factors(self, vectors: DataFrame, send: RowMap, respond: RowMap) -> DataFrame:
         """`respond(A send(X))` as a table `(user_id, factors)`."""
         sent = _sent(vectors, send)
-        users = self._responses(sent, "shard >= 0", respond).drop("shard")
+        users = _responses(*_of_whole_users(sent, self._shards), respond)
         if self._has_split_users:
-            split = self._split_responses(sent, respond).dropDuplicates(["user_id"])
-            users = users.unionByName(split.drop("shard"))
-        factors = _mapped(users, unchanged, as_lists, "user_id string, vector array<double>")
-        return factors.withColumnRenamed("vector", "factors")
-
-    def _responses(self, sent: DataFrame, which: str, respond: RowMap) -> DataFrame:
-        def per_user(shard: pa.Table, sent: pa.Table) -> pa.Table:
-            users = shard["users"][0].values
-            vectors = packed(respond(_user_sums(shard, sent)))
-            origin = pa.repeat(shard["shard"][0], len(users))
-            return pa.table({"shard": origin, "user_id": users, "vector": vectors})
-
-        schema = "shard bigint, user_id string, vector binary"
-        return _in_shards(self._shards, sent, which, per_user, schema)
+            users = users.unionByName(self._split_responses(sent, respond).dropDuplicates(["user_id"]))
+        return users.select("user_id", "factors")
 
     def _split_responses(self, sent: DataFrame, respond: RowMap) -> DataFrame:
-        """The response of each split user, once for each of the user's shards."""
+        """The response of each split user, addressed to each of the user's shards."""
 
         def combine(pieces: pa.Table) -> pa.Table:
-            response = respond(to_matrix(pieces["vector"]).sum(axis=0, keepdims=True))
-            return pieces.set_column(2, "vector", packed(np.repeat(response, len(pieces), axis=0)))
-
-        pieces = self._responses(sent, "shard < 0", unchanged)
-        return pieces.groupBy("user_id").applyInArrow(combine, pieces.schema)
+            response = respond(to_matrix(pieces.sort_by("recipient")["factors"]).sum(axis=0, keepdims=True))
+            return pieces.drop_columns("factors").append_column("factors", as_lists(response.repeat(len(pieces), 0)))
 
+        sums = _responses(sent.where("recipient < 0"), self._shards.where("id < 0"), unchanged)
+        return sums.groupBy("user_id").applyInArrow(combine, sums.schema)
 
-def _pack_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pack baskets into shards, each a compressed sparse row matrix in a single row."""
-    for users in rebatched(batches, 2 * VISITS_PER_SHARD, lambda batch: len(batch["members"].flatten())):
-        members = users["members"].combine_chunks()
-        items, columns, visitors = np.unique(
-            members.flatten().to_numpy(), return_inverse=True, return_counts=True
-        )
-        fields = {
-            "users": users["user_id"].combine_chunks(),
-            "lengths": members.value_lengths(),
-            "columns": columns.astype(np.int32),
-            "items": items,
-            "visitors": visitors,
-        }
-        yield pa.record_batch(
-            {name: pa.ListArray.from_arrays([0, len(field)], field) for name, field in fields.items()}
-        )
 
+def _map_rows(rows: DataFrame, expand: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in single_rows(batches):
+            yield from expand(row).to_batches()
 
-def _field(shard: pa.Table, name: str) -> np.ndarray:
-    return shard[name][0].values.to_numpy().astype(np.int64)
+    return rows.mapInArrow(apply, schema)
 
 
-def _user_sums(shard: pa.Table, sent: pa.Table) -> np.ndarray:
-    lengths, columns = _field(shard, "lengths"), _field(shard, "columns")
-    starts = np.cumsum(lengths) - lengths
-    by_item = to_matrix(sent["vector"])[np.argsort(sent["item"].to_numpy())]
-    return np.array([np.add.reduceat(x[columns], starts) for x in by_item.T.copy()]).T
+def _sent(vectors: DataFrame, send: RowMap) -> DataFrame:
+    return _map_rows(vectors, lambda block: to_shards(block, send(vectors_of(block))), MESSAGE)
 
 
-def _mapped(rows: DataFrame, change: RowMap, encode: Callable, schema: str) -> DataFrame:
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = encode(change(to_matrix(batch["vector"])))
-            yield batch.drop_columns("vector").append_column("vector", vectors)
+def _of_whole_users(sent: DataFrame, shards: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return sent.where("recipient >= 0"), shards.where("id >= 0")
 
-    return rows.mapInArrow(apply, schema)
 
+def _deliver(
+    messages: DataFrame, recipients: DataFrame, handle: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Call `handle` with each shard or block and the messages that are addressed to it."""
+    by_id = recipients.alias("recipients").groupBy("id")
+    return by_id.cogroup(messages.groupBy("recipient")).applyInArrow(handle, schema)
 
-def _sent(vectors: DataFrame, send: RowMap) -> DataFrame:
-    messages = _mapped(vectors, send, packed, _VECTORS)
-    return messages.selectExpr("explode(shards) AS shard", "item", "vector")
 
+def _responses(sent: DataFrame, shards: DataFrame, respond: RowMap) -> DataFrame:
+    def per_user(shard: pa.Table, messages: pa.Table) -> pa.Table:
+        factors = as_lists(respond(user_sums(shard, messages)))
+        home = pa.repeat(shard["id"][0], len(factors))
+        return pa.table({"recipient": home, "user_id": shard["users"][0].values, "factors": factors})
 
-def _in_shards(
-    shards: DataFrame, sent: DataFrame, which: str, apply: Callable, schema: str
-) -> DataFrame:
-    chosen = shards.drop("visitors").where(which).groupBy("shard")
-    return chosen.cogroup(sent.where(which).groupBy("shard")).applyInArrow(apply, schema)
+    return _deliver(sent, shards, per_user, "recipient bigint, user_id string, factors array<double>")
 
 
-def _sum_per_partition(rows: DataFrame, measure: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+def _sum_per_partition(blocks: DataFrame, measure: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(measure(to_matrix(batch["vector"])) for batch in batches)
+        total = sum(measure(vectors_of(block)) for block in single_rows(batches))
         if isinstance(total, np.ndarray):
-            yield pa.record_batch({"vector": packed(total.reshape(1, -1))})
+            yield from with_vectors(pa.table({}), total.reshape(1, -1)).to_batches()
 
-    return rows.select("vector").mapInArrow(add_up, "vector binary")
+    return blocks.select("width", "vectors").mapInArrow(add_up, "width int, vectors binary")

@@ -95,7 +95,7 @@ def visitor_counts(visits: DataFrame, keys: Sequence[str] = ITEM) -> DataFrame:
 
 def with_visitor_counts(visits: DataFrame, keys: Sequence[str] = ITEM) -> DataFrame:
     """Every visit with the number of `visitors` of its item; hot items are salted."""
-    return salted_join(visits, visitor_counts(visits, keys), keys)
+    return salted_join(visits, materialize(visitor_counts(visits, keys), "visitor-counts"), keys)
 
 
 def item_pairing(visits: DataFrame) -> DataFrame:

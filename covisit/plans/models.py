@@ -9,7 +9,7 @@ from covisit.operators.als import USER_FACTOR_SCHEMA
 from covisit.operators.numbering import DICTIONARY_SCHEMA, new_dictionary_entries
 from covisit.operators.segments import Centres
 from covisit.operators.svd import FACTOR_SCHEMA, FactorModel, fold_in, truncated_svd, user_profiles
-from covisit.session import concurrently
+from covisit.session import concurrently, small_table
 from covisit.settings import FACTOR_RANK
 from covisit.sources.versioned import VersionedTable
 
@@ -95,7 +95,7 @@ class ModelFolder:
         return dict(sorted(self.table("segment_centres").read().collect()))
 
     def _save_mapping(self, name: str, mapping: dict) -> DataFrame:
-        return self.table(name).replace(self._spark.createDataFrame(list(mapping.items()), _SCHEMAS[name]))
+        return self.table(name).replace(small_table(self._spark, mapping.items(), _SCHEMAS[name]))
 
 
 def _edition(model: FactorModel) -> str:

@@ -1,10 +1,9 @@
-"""Choose the recommender's parameters by replaying it against held-out days."""
+"""Choose the recommender's method and parameters by replaying it against held-out days."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 from functools import partial, reduce
 from itertools import product
 
@@ -12,16 +11,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from covisit.functions.ids import ITEM
-from covisit.operators.evaluation import case_counts, hits
-from covisit.operators.hybrid import as_rows, rank_with_model
-from covisit.operators.similarity import covisit_lists
-from covisit.operators.svd import truncated_svd
-from covisit.operators.visits import item_pairing, visit_table
+from covisit.operators.derived_lists import popularity_lists, two_hop_entries
+from covisit.operators.evaluation import count_cases, hits
+from covisit.operators.hybrid import Recommender, as_rows
+from covisit.operators.similarity import gather_lists
+from covisit.operators.visits import visit_table
 from covisit.scratch import materialize
-from covisit.session import concurrently
+from covisit.session import concurrently, small_table
 from covisit.settings import FACTOR_RANK, LIST_LENGTH, SIMILARITIES, WINDOW_DAYS, DayWindow, Settings
 
-_VARIANT = ["window_days", "factor_rank", "similarity"]
+_ENTRY = [*ITEM, "list_rank", "rec_project"]
 
 
 @dataclass(frozen=True)
@@ -34,26 +33,6 @@ class Grid:
     similarities: Sequence[str] = SIMILARITIES
 
 
-def _replay(log: DataFrame, window: DayWindow, grid: Grid) -> DataFrame:
-    """The longest lists of every rank and similarity, from one training on one window."""
-    spark, longest = log.sparkSession, max(grid.list_lengths)
-    visits = visit_table(log.where(window.holds()))
-    lists, model, items = concurrently(
-        spark,
-        lambda: materialize(covisit_lists(visits, longest), "lists"),
-        lambda: truncated_svd(visits, max(grid.ranks)),
-        lambda: materialize(item_pairing(visits).selectExpr(*ITEM, "paired AS asks"), "items"),
-    )
-
-    def variant(rank: int, similarity: str) -> DataFrame:
-        settings = Settings(len(window.days), rank, longest, similarity)
-        labels = dict(zip(_VARIANT, map(F.lit, (settings.window_days, rank, similarity))))
-        return as_rows(rank_with_model(lists, model.truncated(rank), items, settings)).withColumns(labels)
-
-    steps = (partial(variant, *choice) for choice in product(grid.ranks, grid.similarities))
-    return reduce(DataFrame.unionByName, concurrently(spark, *steps))
-
-
 def search_parameters(log: DataFrame, held_out: DayWindow, grid: Grid = Grid()) -> DataFrame:
     """Score every combination on the `held_out` days, after training on the days just before.
 
@@ -62,25 +41,68 @@ def search_parameters(log: DataFrame, held_out: DayWindow, grid: Grid = Grid())
     combination follows its `mrr`, which weighs late hits little; ties go to the cheaper one.
     """
     spark = log.sparkSession
-    windows = (DayWindow.ending(held_out.first - timedelta(1), days) for days in grid.window_days)
     later, *replays = concurrently(
         spark,
         lambda: visit_table(log.where(held_out.holds())),
-        *(partial(_replay, log, window, grid) for window in windows),
+        *(partial(_replay, log, DayWindow.before(held_out.first, days), grid) for days in grid.window_days),
     )
-    lists = materialize(reduce(DataFrame.unionByName, replays), "replayed-lists")
-    n_cases = case_counts(lists.limit(0), later).agg(F.sum("n_cases")).first()[0] or 0
-    by_place = hits(lists, later, _VARIANT).groupBy(*_VARIANT, "list_rank").agg(F.sum("n_hits").alias("n"))
-
-    combinations = spark.createDataFrame(
-        list(product(grid.window_days, grid.ranks, grid.list_lengths, grid.similarities)),
+    combinations = small_table(
+        spark,
+        product(grid.window_days, grid.ranks, grid.list_lengths, grid.similarities),
         "window_days int, factor_rank int, list_length int, similarity string",
     )
+    return _placed(combinations, reduce(DataFrame.unionByName, replays), later)
+
+
+def _replay(log: DataFrame, window: DayWindow, grid: Grid) -> DataFrame:
+    """The longest lists of every rank and similarity, from one training on one window."""
+    largest = Settings(len(window.days), max(grid.ranks), max(grid.list_lengths))
+    recommender = Recommender.train(visit_table(log.where(window.holds())), largest)
+
+    def variant(rank: int, similarity: str) -> DataFrame:
+        labels = {"window_days": largest.window_days, "factor_rank": rank, "similarity": similarity}
+        entries = as_rows(recommender.with_rank(rank).recommendations(similarity)).select(*_ENTRY)
+        return entries.withColumns({name: F.lit(label) for name, label in labels.items()})
+
+    steps = (partial(variant, *choice) for choice in product(grid.ranks, grid.similarities))
+    return reduce(DataFrame.unionByName, concurrently(log.sparkSession, *steps))
+
+
+def compare_methods(log: DataFrame, held_out: DayWindow, settings: Settings = Settings()) -> DataFrame:
+    """Score the `hybrid` recommender on the `held_out` days beside three cheaper methods.
+
+    They are the city's most `popular` projects, `covisit` lists alone, and those lists filled with
+    neighbours of neighbours (`two_hop`).
+    """
+    spark, n = log.sparkSession, settings.list_length
+    training = DayWindow.before(held_out.first, settings.window_days)
+    visits, later = concurrently(spark, *(partial(visit_table, log.where(w.holds())) for w in (training, held_out)))
+    recommender = Recommender.train(visits, settings)
+    covisited = recommender.candidates.lists
+    further = two_hop_entries(materialize(gather_lists(covisited), "lists"), n)
+    methods = {
+        "popular": popularity_lists(recommender.candidates.items, n),
+        "covisit": covisited,
+        "two_hop": covisited.unionByName(further, allowMissingColumns=True),
+        "hybrid": as_rows(recommender.recommendations(settings.similarity)),
+    }
+    labelled = (lists.select(F.lit(method).alias("method"), *_ENTRY) for method, lists in methods.items())
+    variants = small_table(spark, ((method, n) for method in methods), "method string, list_length int")
+    return _placed(variants, reduce(DataFrame.unionByName, labelled), later)
+
+
+def _placed(variants: DataFrame, lists: DataFrame, later: DataFrame) -> DataFrame:
+    """The few `variants` with the accuracy of their `lists`, cut to `list_length`, and their `place`."""
+    labels = [column for column in variants.columns if column != "list_length"]
+    lists, n_cases = concurrently(
+        later.sparkSession, lambda: materialize(lists, "replayed-lists"), lambda: count_cases(later)
+    )
+    by_rank = hits(lists, later, labels).groupBy(*labels, "list_rank").agg(F.sum("n_hits").alias("n"))
     shown = "FILTER (WHERE list_rank <= list_length)"
-    best_first = Window.orderBy(F.round("mrr", 12).desc(), *combinations.columns)
+    best_first = Window.orderBy(F.round("mrr", 12).desc(), *variants.columns)
     return (
-        combinations.join(by_place, _VARIANT, "left")
-        .groupBy(*combinations.columns)
+        variants.join(by_rank, labels, "left")
+        .groupBy(*variants.columns)
         .agg(
             F.expr(f"{n_cases}L AS n_cases"),
             F.expr(f"coalesce(sum(n) {shown}, 0) AS n_hits"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from covisit.functions.vectors import is_finite_vector, unit_vector, vector_length
 from covisit.operators import catalog
 from covisit.operators.catalog import FEATURE_SIZE
-from covisit.operators.cell_search import Search
+from covisit.operators.scoring import Search
 from covisit.operators.segments import segment_vectors
 from covisit.operators.visits import distinct_visits
 from covisit.plans.models import ModelFolder

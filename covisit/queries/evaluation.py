@@ -9,7 +9,7 @@ from covisit.operators.audience import city_coverage
 from covisit.operators.logistic import fit_logistic
 from covisit.operators.similarity import covisit_lists
 from covisit.plans.models import ModelFolder
-from covisit.plans.tuning import search_parameters
+from covisit.plans.tuning import compare_methods, search_parameters
 from covisit.queries.common import (
     COVISITS_SQL,
     RUN_DATE,
@@ -84,11 +84,27 @@ SELECT city, count(*) AS n_items, count(*) FILTER (anywhere > 0) AS n_lists,
 FROM partners GROUP BY city"""
 
 
+def _learn_weights(models: ModelFolder, lists: DataFrame, visits: DataFrame, held_out: DataFrame) -> DataFrame:
+    examples = materialize(evaluation.ranking_examples(lists, visits, held_out), "examples")
+    return models.save_rank_weights(fit_logistic(examples, evaluation.RANK_FEATURES))
+
+
 def learned_rank_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn from the next day's views how to weigh similarity against popularity, and save it."""
-    examples = materialize(evaluation.ranking_examples(*_night_and_next_day(spark, sf_dir)), "examples")
-    weights = fit_logistic(examples, evaluation.RANK_FEATURES)
-    return ModelFolder(spark, new_path(spark, "models")).save_rank_weights(weights)
+    return _learn_weights(ModelFolder(spark, new_path(spark, "models")), *_night_and_next_day(spark, sf_dir))
+
+
+def learned_rank_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The night's co-visit lists reordered by the saved weights, beside their order by similarity."""
+    lists, visits, held_out = _night_and_next_day(spark, sf_dir)
+    models = ModelFolder(spark, new_path(spark, "models"))
+    _learn_weights(models, lists, visits, held_out)
+    return evaluation.reranked(lists, visits, models.load_rank_weights())
+
+
+def ranking_method_comparison(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The recommender against cheaper methods on the last two days: is the factor model worth its cost?"""
+    return compare_methods(access_log(spark, sf_dir), HELD_OUT_DAYS)
 
 
 def recommender_parameter_search(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,13 +12,14 @@ from covisit.functions.ids import item_id
 from covisit.functions.vectors import unit_vector, vector_length
 from covisit.operators.als import implicit_factors
 from covisit.operators.hybrid import with_factor_score
+from covisit.operators.lanczos import ROUGH
 from covisit.operators.similarity import similar_pairs
-from covisit.operators.svd import ROUGH, truncated_svd
+from covisit.operators.svd import truncated_svd
 from covisit.operators.visits import visit_table
 from covisit.plans.models import ModelFolder
 from covisit.queries.common import access_log, stored_visits
 from covisit.scratch import materialize, new_path
-from covisit.session import concurrently
+from covisit.session import concurrently, small_table
 from covisit.settings import DayWindow
 
 FOLD_IN_TRAINING = DayWindow.ending(date(2024, 3, 3))
@@ -50,8 +51,9 @@ def svd_spectrum(spark: SparkSession, sf_dir: str) -> DataFrame:
     values = model.singular_values[:n_users]
     shares = [min(value**2 / n_visits, 1.0) for value in values]
     totals = [min(total, 1.0) for total in accumulate(shares)]
-    return spark.createDataFrame(
-        list(zip(range(1, len(values) + 1), values, shares, totals)),
+    return small_table(
+        spark,
+        zip(range(1, len(values) + 1), values, shares, totals),
         "component int, singular_value double, energy_share double, cumulative_share double",
     )
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from covisit.functions.ids import ITEM
 from covisit.functions.store_format import store_key
 from covisit.operators import catalog, derived_lists
-from covisit.operators.cell_search import Search
-from covisit.operators.hybrid import as_rows, list_columns, recommend, recommend_by_features
+from covisit.operators.hybrid import Recommender, as_rows, list_columns, recommend, recommend_by_features
+from covisit.operators.scoring import Search
 from covisit.operators.similarity import covisit_lists, gather_lists
-from covisit.operators.visits import distinct_visits, item_pairing, with_status
+from covisit.operators.visits import distinct_visits, with_status
 from covisit.plans.backfill import backfill
 from covisit.plans.nightly import run_counts, run_nightly, tally_rows
 from covisit.queries.common import (
@@ -26,6 +26,7 @@ from covisit.queries.common import (
 )
 from covisit.queries.logs import raw_log_folders
 from covisit.scratch import materialize, new_path
+from covisit.session import concurrently
 from covisit.settings import LIST_LENGTH, DayWindow, Settings
 from covisit.sources.tables import read_table
 
@@ -76,8 +77,8 @@ def hybrid_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def recommend_all_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A list for every visited project, including those that share no user with another."""
-    visits = stored_visits(spark, sf_dir)
-    lists = recommend(visits, include_unpaired=True).join(item_pairing(visits), ITEM)
+    recommender = Recommender.train(stored_visits(spark, sf_dir), include_unpaired=True)
+    lists = recommender.recommendations().join(recommender.candidates.items, ITEM)
     return lists.select(*ITEM, "paired", *list_columns("recs", "scores", "n_recs", "jaccard_recs"))
 
 
@@ -90,15 +91,18 @@ def recommend_cosine(spark: SparkSession, sf_dir: str) -> DataFrame:
 def recommend_listed_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lists in which projects without a listing neither get a list nor appear."""
     listed = catalog.listed_items(read_table(spark, sf_dir, "listings"))
-    lists = recommend(stored_visits(spark, sf_dir), catalog=listed)
+    lists = Recommender.train(stored_visits(spark, sf_dir), catalog=listed).recommendations()
     return lists.select(*ITEM, *list_columns("recs", "n_recs", "jaccard_recs"))
 
 
 def recommend_with_listing_features(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ranking with catalogue features as factors, which covers never-visited projects too."""
-    features = catalog.item_features(read_table(spark, sf_dir, "listings"))
-    search = Search(LIST_LENGTH, catalog.FEATURE_SIZE, decimals=9)
-    return as_rows(recommend_by_features(stored_visits(spark, sf_dir), features, search))
+    visits, features = concurrently(
+        spark,
+        lambda: stored_visits(spark, sf_dir),
+        lambda: materialize(catalog.item_features(read_table(spark, sf_dir, "listings")), "item-features"),
+    )
+    return as_rows(recommend_by_features(visits, features, Search(LIST_LENGTH, catalog.FEATURE_SIZE, decimals=9)))
 
 
 RECOMMEND_WITH_LISTING_FEATURES_SQL = f"""{COVISITS_SQL},

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -15,12 +18,16 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Ids compress so well that few bytes are much work: let small inputs use all cores too.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Jobs repeat the same stages, whose generated code should be compiled only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
-def build_session(
-    name: str, master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and partition counts normally come from spark-submit."""
     builder = SparkSession.builder.appName(name).config(map=_SESSION_SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
@@ -31,6 +38,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows as a DataFrame. Passed through Arrow, they have a known size and need no Python task."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is below `spark.sql.autoBroadcastJoinThreshold`, going by the size of its files."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any], at_once: int = 4) -> list[Any]:
     """Run independent steps side by side, so that one's short stages fill another's idle cores."""
     inherit = inheritable_thread_target(spark)

@@ -79,7 +79,8 @@ class LogFolders:
         return literal.replace(r"\*", "([0-9]{8})", 1).replace(r"\*", r"(?:\1)")
 
     def _dated(self, text: DataFrame) -> DataFrame:
-        day = F.regexp_extract("_metadata.file_path", f"/{self._pattern}/", 1)
+        as_in_urls = self._pattern.replace(re.escape(" "), "%20")
+        day = F.regexp_extract("_metadata.file_path", f"/{as_in_urls}/", 1)
         return text.select(F.to_date(day, "yyyyMMdd").alias("log_date"), F.col("value").alias("raw_line"))
 
 

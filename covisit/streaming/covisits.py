@@ -13,12 +13,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from covisit.functions.ids import ITEM
 from covisit.operators.baskets import mirrored
-from covisit.operators.similarity import gather_lists, pair_count_changes, rank_partners
+from covisit.operators.covisits import most_similar
+from covisit.operators.similarity import gather_lists, pair_count_changes
 from covisit.operators.visits import VISIT, project_views, visitor_counts
 from covisit.plans.publishing import COVISIT_STORE_SCHEMA, covisit_payload
 from covisit.plans.sliding_window import pair_count_table
 from covisit.scratch import Iterate
 from covisit.session import concurrently
+from covisit.settings import LIST_LENGTH
 from covisit.sources.versioned import CountTable, KeyedTable, VersionedTable
 from covisit.streaming.running import StreamJob, once_per_batch
 from covisit.streaming.views import VISIT_SCHEMA
@@ -117,7 +119,7 @@ class StoreRefresh(PairCounts):
             .groupBy(*ITEM, "visitors_a", "rec_project")
             .agg(F.sum("n_common").alias("n_common"))
         )
-        return rank_partners(counted.join(offered, ["city", "rec_project"]))
+        return most_similar(counted.join(offered, ["city", "rec_project"]), ITEM, "rec_project", LIST_LENGTH)
 
     def result(self) -> DataFrame:
         return self._store.read()
