@@ -84,7 +84,10 @@ class Site:
 
     @cached_property
     def pair_counts(self) -> Counter:
-        return +Counter({(*a, *b): len(self.audience[a] & self.audience[b]) for a, b in combinations(self.items, 2)})
+        baskets = defaultdict(list)
+        for user, *item in sorted(self.visits):
+            baskets[user].append(item)
+        return Counter((*a, *b) for basket in baskets.values() for a, b in combinations(basket, 2))
 
     @cached_property
     def paired(self) -> set[Item]:
@@ -97,7 +100,7 @@ class Site:
     @cached_property
     def svd(self) -> tuple[np.ndarray, np.ndarray]:
         """The singular values, padded to one per item, and the right singular vectors as columns."""
-        _, values, vectors = np.linalg.svd(self.matrix)
+        _, values, vectors = np.linalg.svd(self.matrix, full_matrices=len(self.users) < len(self.items))
         return np.pad(values, (0, len(vectors) - len(values))), vectors.T
 
     def factors(self, rank: int = 9) -> dict[Item, np.ndarray]:
@@ -111,6 +114,63 @@ class Site:
         scored = ((b[1], self.jaccard(a, b)) for b in others)
         return sorted((entry for entry in scored if entry[1]), key=lambda entry: (-entry[1], entry[0]))[:n]
 
+    def components(self) -> list[tuple]:
+        """Each item with the lowest item and the size of its component."""
+        linked = {item: {item} for item in self.items}
+        for pair in self.pair_counts:
+            smaller, larger = sorted((linked[pair[:2]], linked[pair[2:]]), key=len)
+            if smaller is not larger:
+                larger |= smaller
+                linked.update(dict.fromkeys(smaller, larger))
+        return [(*item, *min(linked[item]), len(linked[item])) for item in self.items]
+
+    def pagerank(self) -> np.ndarray:
+        """The walk's long-run probabilities times the number of items."""
+        n, place = len(self.items), {item: at for at, item in enumerate(self.items)}
+        moves = np.zeros((n, n))
+        for item in self.items:
+            entries = self.covisit_list(item)
+            for project, jaccard in entries:
+                moves[place[item], place[item[0], project]] = 0.85 * jaccard / sum(j for _, j in entries)
+        moves += (1 - moves.sum(axis=1, keepdims=True)) / n
+        return np.linalg.matrix_power(moves, 256).sum(axis=0)
+
+    def cases(self) -> Counter:
+        """For each `(item, other project of its city)`, the users who visited both."""
+        near = {pair: n for pair, n in self.pair_counts.items() if pair[0] == pair[2]}
+        return Counter({((c, x), y): n for (c, a, _, b), n in near.items() for x, y in ((a, b), (b, a))})
+
+    def check_strong_pairs(self, rows: list[tuple]) -> None:
+        """Assert that rows `(*pair, estimate)` cover the pairs of similarity 0.25 with close estimates."""
+        true = {pair: self.jaccard(pair[:2], pair[2:]) for pair in self.pair_counts}
+        found = {row[:4]: row[4] for row in rows}
+        assert len(found) == len(rows)
+        assert {pair for pair, jaccard in true.items() if jaccard == 1} <= found.keys() <= true.keys()
+        assert np.mean([pair in found for pair, jaccard in true.items() if jaccard >= 0.25]) >= 0.9
+        assert all(true[pair] >= 0.1 and abs(estimate - true[pair]) <= 0.15 for pair, estimate in found.items())
+
+    def check_singular_vectors(self, factors: np.ndarray) -> None:
+        """Assert that the columns are orthonormal vectors of the leading singular values."""
+        rank = min(9, len(self.items))
+        squares = self.svd[0][:rank] ** 2
+        np.testing.assert_allclose(factors.T @ factors, np.eye(rank), atol=1e-9)
+        np.testing.assert_allclose(self.matrix.T @ (self.matrix @ factors), factors * squares, atol=1e-9 * squares[0])
+
+    def check_implicit_factors(self, users: np.ndarray, items: np.ndarray) -> None:
+        """Assert that neither the plain decomposition nor refitting one side lowers the weighted loss."""
+        visited, weights = self.matrix, 1 + 10 * self.matrix
+
+        def loss(scores: np.ndarray) -> float:
+            return (weights * (visited - scores) ** 2).sum()
+
+        def refit(targets: np.ndarray, other: np.ndarray) -> np.ndarray:
+            roots = np.sqrt(1 + 10 * targets)
+            return np.array([np.linalg.lstsq(other * w[:, None], y * w)[0] for y, w in zip(targets, roots)])
+
+        leading = self.svd[1][:, :9]
+        rivals = visited @ leading @ leading.T, refit(visited, items) @ items.T, users @ refit(visited.T, users).T
+        assert loss(users @ items.T) <= min(map(loss, rivals)) + 0.01 * loss(0 * visited)
+
     def check_list(self, item, recs, scores=None, *, n=10, rank=9, unit=False, among=None) -> None:
         """Assert that `recs` are the item's hybrid list, up to swaps of all but equal factor scores."""
         among = [b for b in (self.items if among is None else among) if b[0] == item[0] and b != item]
@@ -119,7 +179,8 @@ class Site:
         assert len(set(recs)) == len(recs) == min(n, len(among))
         assert set(recs) <= {b[1] for b in among}
 
-        factors, close = self.factors(rank), {"rel": 1e-6, "abs": 1e-10}
+        factors = {b: x for b, x in self.factors(rank).items() if b[0] == item[0]}
+        close = {"rel": 1e-6, "abs": 1e-10}
         if unit:
             factors = {b: x / np.linalg.norm(x) for b, x in factors.items() if np.linalg.norm(x) >= 1e-8}
             close = {"abs": 1e-5}

@@ -9,6 +9,7 @@ import pytest
 from covisit.operators import baskets, cell_search, graph, neighbours, similarity, skew, visit_matrix
 from covisit.session import build_session
 from tests import sample_site
+from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")
@@ -16,8 +17,10 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
+        # Tiny jobs end before the optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = build_session("covisit tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -41,19 +44,32 @@ def empty_tables(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def tiny_limits(monkeypatch):
+def tiny_limits(spark, monkeypatch):
     """Lower every size limit, so that a few rows take the paths that are meant for huge groups."""
     for module, name, value in [
         (skew, "ROWS_PER_LANE", 40),
         (baskets, "BASKET_SIZE", 4),
         (similarity, "HEAVY_IN_CITY", 4),
         (neighbours, "MAX_GROUP_IN_ONE_TASK", 20),
+        (neighbours, "MAX_COPIED_GROUP", 50),
         (cell_search, "CELL_SIZE", 16),
         (cell_search, "TREE_FAN_OUT", 6),
         (cell_search, "PROBES_PER_TASK", 100),
         (visit_matrix, "VISITS_PER_SHARD", 100),
+        (visit_matrix, "VISITS_PER_BLOCK", 60),
         (visit_matrix, "ITEMS_PER_USER_PIECE", 10),
         (visit_matrix, "MAX_COLLECTED_SUMS", 2),
+        (graph, "EDGES_PER_CONTRACTION", 20),
         (graph, "ITEMS_PER_WALK_BLOCK", 20),
     ]:
         monkeypatch.setattr(module, name, value)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.execution.arrow.maxRecordsPerBatch": "20"}
+    with session_settings(spark, settings):
+        yield
+
+
+@pytest.fixture(params=["usual limits", "tiny limits"])
+def any_limits(request):
+    """Run a test on the usual paths, and again on those for huge groups."""
+    if request.param == "tiny limits":
+        request.getfixturevalue("tiny_limits")

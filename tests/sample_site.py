@@ -104,7 +104,7 @@ ODD_ROWS = {
         (None, None, "1", FIRST_DAY),
         (None, "7", "10000788", DAY),
         ("odd", "7", " 10000788", DAY),
-        *(("odd", "7", f"2000070{rest}", DAY) for rest in ("-0", "+012", "-9223372036854775808", "9223372036854775808")),
+        *(("odd", "7", f"2000070{rest}", DAY) for rest in ("-0", "+012", -(2**63), 2**63)),
         ("odd", "0" * 30 + "7", "1é😀\nxy" + "0" * 30 + "88", DAY),
         *(view(user, 7, 88, channel=None) for user in ("", " ", "0", "Odd", "odd ", "ü" * 300)),
         *(view("", city, project, channel="web") for city, project in ((0, 0), (0, 1), (2**31 - 1, 2**31 - 1))),

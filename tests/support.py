@@ -2,22 +2,69 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import sys
+from collections.abc import Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from itertools import count
+from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from covisit import queries
+from covisit.session import small_table
+from covisit.sources.versioned import VersionedTable
 from tests.sample_site import arrow_table
 
+# The SQL that stands beside a query, by the query's name.
+STATEMENTS = {
+    name: statement
+    for name, query in queries.by_name().items()
+    if (statement := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
+}
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+class Stopped(Exception):
+    """Stands for a job that dies at the worst moment."""
+
+
+@contextmanager
+def stopping_in(folder: str, after_writes: int = 0) -> Iterator[None]:
+    """Expect the job within to die halfway through a write to a table whose path ends in `folder`."""
+    next_folder, attempts = VersionedTable._next_folder, count()
+
+    def leave_debris(table: VersionedTable, kind: str, label: str) -> str:
+        path = next_folder(table, kind, label)
+        if table.root.endswith(folder) and next(attempts) == after_writes:
+            Path(path).mkdir(parents=True)
+            Path(path, "part-0.parquet").write_text("a file that was cut off")
+            raise Stopped(f"stopped in {folder}")
+        return path
+
+    with patch.object(VersionedTable, "_next_folder", leave_debris), pytest.raises(Exception, match="stopped in"):
+        yield
+
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
-    fields = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
+    return small_table(spark, rows, schema)
 
 
 def table_frame(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
@@ -40,7 +87,7 @@ def run_queries(spark: SparkSession, folder: str, names: Iterable[str], fetch: s
     def run(name: str):
         return getattr(available[name](spark, folder), fetch)()
 
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(run, name) for name in names}
 
 

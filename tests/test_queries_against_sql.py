@@ -2,20 +2,14 @@
 
 from __future__ import annotations
 
-import sys
-
 import duckdb
 import pytest
 
 from covisit import queries
 from tests.sample_site import SCHEMAS
-from tests.support import assert_same_table, run_queries
+from tests.support import STATEMENTS, assert_same_table, run_queries
 
-STATEMENTS = {
-    name: statement
-    for name, query in queries.by_name().items()
-    if (statement := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
-}
+FIXED_SIZES = {"learned_rank_weights": 4, "ranking_method_comparison": 4, "recommender_parameter_search": 16}
 
 
 def expected(folder: str, name: str):
@@ -48,4 +42,4 @@ def test_query_copes_with_empty_tables(results_without_rows, empty_tables, name)
     if name in STATEMENTS:
         assert_same_table(result, expected(empty_tables, name))
     else:
-        assert result.num_rows == {"learned_rank_weights": 4, "recommender_parameter_search": 16}.get(name, 0)
+        assert result.num_rows == FIXED_SIZES.get(name, 0)
