@@ -1,48 +1,47 @@
-"""JSON parsing that accepts one complete value and nothing else."""
+"""JSON parsing that accepts one complete value and nothing else.
+
+`from_json` stops reading after the first value, and wraps or unwraps arrays to fit. So a text is
+parsed as the first of two array elements. The second, which holds a marker, is reached only if the
+text was exactly one value of the right kind.
+"""
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-
-def _parse_whole(text: Column, schema: str, marker: str, slot: str | int) -> Column:
-    """`from_json` stops reading after the first value, and wraps or unwraps arrays to fit.
-
-    So the text is parsed as the first of two array elements. The second, a marker that holds the
-    text's checksum in `slot`, is reached only if the text was exactly one value of the right kind.
-    """
-    checksum = F.hash(text).cast("string")
-    opening, closing = marker.split("?")
-    framed = F.concat(F.lit("["), text, F.lit(f",{opening}"), checksum, F.lit(f"{closing}]"))
-
-    def first_if_whole(values: Column) -> Column:
-        end = F.get(values, 1)
-        found = F.get(end, slot) if isinstance(slot, int) else end[slot]
-        return F.when((F.size(values) == 2) & (found.cast("string") == checksum), F.get(values, 0))
-
-    parsed = F.from_json(framed, f"array<{schema}>", _STANDARD_JSON)
-    return F.transform(F.array(parsed), first_if_whole)[0]
+_MARKER = "covisit:end-of-text"
 
 
 def json_object(text: Column, fields: list[str]) -> Column:
     """The top-level `fields` of a JSON object, as a struct of strings; null for any other text."""
     schema = f"struct<{', '.join(f'{name}: string' for name in fields)}>"
-    return _parse_whole(text, schema, f'{{"{fields[0]}":"?"}}', fields[0])
+    return _parse_whole(text, schema, {fields[0]: _MARKER}, lambda end: end[fields[0]])
 
 
 def json_array(text: Column) -> Column:
     """The elements of a JSON array, as variants; null for any other text."""
-    return _parse_whole(text, "array<variant>", "[?]", 0)
+    return _parse_whole(text, "array<variant>", [_MARKER], lambda end: F.get(end, 0).cast("string"))
+
+
+def _parse_whole(text: Column, schema: str, end: dict | list, marker_in: Callable[[Column], Column]) -> Column:
+    def first_if_whole(values: Column) -> Column:
+        return F.when((F.size(values) == 2) & (marker_in(F.get(values, 1)) == _MARKER), F.get(values, 0))
+
+    framed = F.concat(F.lit("["), text, F.lit(f",{json.dumps(end)}]"))
+    # Passing the parsed value to a lambda parses it once, however often the lambda looks at it.
+    return F.transform(F.array(F.from_json(framed, f"array<{schema}>", _STANDARD_JSON)), first_if_whole)[0]
 
 
 def json_field(value: Column, path: str, kind: str) -> Column:
     """A variant's `string`, `int` or `double` at `path`; null where JSON has another type."""
-    stored_as = {"string": "STRING", "int": "BIGINT", "double": "BIGINT|DECIMAL|DOUBLE"}[kind]
+    stored_as = {"string": ["STRING"], "int": ["BIGINT"], "double": ["BIGINT", "DECIMAL", "DOUBLE"]}[kind]
     found = F.schema_of_variant(F.try_variant_get(value, path, "variant"))
-    return F.when(found.rlike(f"^({stored_as})"), F.try_variant_get(value, path, kind))
+    return F.when(F.substring_index(found, "(", 1).isin(stored_as), F.try_variant_get(value, path, kind))
 
 
 def evaluated_once(value: Column) -> Column:

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from covisit.operators.lanczos import ROUGH, singular_vectors
 from covisit.operators.svd import FACTOR_SCHEMA
 from covisit.operators.visit_matrix import RowMap, VisitMatrix
-from covisit.scratch import Iterate
 from covisit.session import small_table
 from covisit.settings import FACTOR_RANK
 
@@ -69,6 +68,11 @@ class _Sweep:
         moments = _moments(self.users.solve(sums))
         return np.hstack([moments, moments[:, len(self.users.gram) :] / sums[:, -1:]])
 
+    def user_gram(self, reports: np.ndarray) -> np.ndarray:
+        """Some items' part in the upper triangle of the inner products of all users' factors."""
+        rank = len(self.users.gram)
+        return reports[:, -(rank * (rank + 1) // 2) :].sum(axis=0)
+
 
 def implicit_factors(
     visits: DataFrame, rank: int = FACTOR_RANK, tolerance: float = 0.005
@@ -83,11 +87,11 @@ def implicit_factors(
         if not matrix.n_visits:
             return small_table(spark, [], USER_FACTOR_SCHEMA), small_table(spark, [], FACTOR_SCHEMA)
         vectors, sweep = _start(matrix, rank)
-        state, explained = Iterate("item-moments"), 0.0
+        explained = 0.0
         for _ in range(MAX_SWEEPS):
-            vectors = state.checkpoint(matrix.sweep(vectors, sweep.send, sweep.respond, lambda _, sums: sums))
+            vectors, user_gram = matrix.sweep(vectors, sweep.send, sweep.respond, lambda _, sums: sums, sweep.user_gram)
             before = explained
-            sweep, explained = _fit_items(matrix, vectors, rank)
+            sweep, explained = _fit_items(matrix, vectors, _symmetric(user_gram, rank))
             if explained - before < tolerance:
                 users = matrix.user_factors(vectors, sweep.send, sweep.users.solve)
                 return users, matrix.item_factors(vectors, sweep.items)
@@ -102,11 +106,9 @@ def _start(matrix: VisitMatrix, rank: int) -> tuple[DataFrame, _Sweep]:
     return vectors, _Sweep(lambda rows: rows @ padded, _LeastSquares(gram))
 
 
-def _fit_items(matrix: VisitMatrix, reports: DataFrame, rank: int) -> tuple[_Sweep, float]:
+def _fit_items(matrix: VisitMatrix, reports: DataFrame, user_gram: np.ndarray) -> tuple[_Sweep, float]:
     """The next sweep from the users' summed reports, and the share of the loss that is explained."""
-    n_moments = rank * (rank + 3) // 2
-    user_gram = matrix.total(reports, lambda rows: rows[:, n_moments:].sum(axis=0))
-    items = _LeastSquares(_symmetric(user_gram, rank)).solve
+    rank, items = len(user_gram), _LeastSquares(user_gram).solve
 
     def gram_and_scores(rows: np.ndarray) -> np.ndarray:
         factors = items(rows)

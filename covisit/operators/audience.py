@@ -39,6 +39,7 @@ def rolling_visitors(views: DataFrame, window_days: int = WINDOW_DAYS) -> DataFr
         .selectExpr(*ITEM, f"inline({gaps})")
         .groupBy(*ITEM, "day")
         .agg(F.expr(f"array({newcomers}) AS newcomers"))
+        .repartition(*ITEM)
         .selectExpr(*ITEM, "day", "posexplode(newcomers) AS (at, n)")
         .groupBy(F.expr("date_add(day, at + 1) AS run_date"), *ITEM)
         .agg(F.sum("n").alias("visitors"), F.count("*").cast("int").alias("active_days"))

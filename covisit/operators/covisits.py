@@ -18,9 +18,14 @@ from covisit.functions.ids import item_key
 from covisit.operators.baskets import common_users, large_baskets, mirrored
 from covisit.operators.skew import oversized_groups, salted_join, top_per_group
 from covisit.operators.visits import visitor_counts
-from covisit.scratch import materialize
+from covisit.scratch import materialize, materialize_measured
 from covisit.session import concurrently, fits_broadcast
 
+# Among large users, the heavy ones are the foremost of each scope and all that reach a share of the
+# very largest. Results don't depend on this choice.
+FOREMOST_USERS = 8
+HEAVY_SHARE = 1 / 16
+
 _NO_COHORT = -1
 _MEMBER = ["item", "visitors"]
 _PAIR = ["item_a", "visitors_a", "item_b", "visitors_b"]
@@ -53,26 +58,31 @@ class CoVisits:
 
     @classmethod
     def of(cls, visits: DataFrame, scope: Sequence[str], heavy_above: int) -> CoVisits:
-        """Link the items; users with more than `heavy_above` of them in a scope are heavy."""
+        """Link the items; only users with more than `heavy_above` of them in a scope can be heavy."""
         scope = list(scope)
         owner, item = [*scope, "user_id"], [*scope, "item"]
         keyed = visits.select(*owner, item_key())
-        items, heavy = concurrently(
+        items, large = concurrently(
             visits.sparkSession,
             lambda: materialize(visitor_counts(keyed, item), "visitor-counts"),
             lambda: oversized_groups(keyed, owner, heavy_above),
         )
-        if heavy is None:
-            pairs = common_users(salted_join(keyed, items, item), _MEMBER, scope, None)
-            return cls(scope, mirrored(pairs.withColumn("n_heavy", F.lit(0)), _MEMBER))
+        if large is not None:
+            return cls._by_cohorts(keyed, items, large, scope)
+        pairs = common_users(salted_join(keyed, items, item), _MEMBER, scope, None)
+        return cls(scope, mirrored(pairs.withColumn("n_heavy", F.lit(0)), _MEMBER))
 
-        crawled = materialize(salted_join(keyed, heavy, owner, "left_semi"), "crawled-visits")
+    @classmethod
+    def _by_cohorts(cls, visits: DataFrame, items: DataFrame, large: DataFrame, scope: list[str]) -> CoVisits:
+        owner = [*scope, "user_id"]
+        heavy, other_large = _choose_heavy(large, scope)
+        crawled = materialize(salted_join(visits, heavy, owner, "left_semi"), "crawled-visits")
         items = _with_cohorts(items, crawled, scope)
         cohorts = items.where(F.col("cohort") != _NO_COHORT)
         overlaps = _overlaps(crawled, cohorts, scope)
 
-        ordinary = salted_join(salted_join(keyed, heavy, owner, "left_anti"), items, item)
-        pairs = common_users(ordinary, [*_MEMBER, "cohort"], scope, None)
+        ordinary = salted_join(salted_join(visits, heavy, owner, "left_anti"), items, [*scope, "item"], like=visits)
+        pairs = common_users(ordinary, [*_MEMBER, "cohort"], scope, other_large)
         if not fits_broadcast(overlaps):
             pairs = materialize(pairs, "pairs")
         pairs = (
@@ -96,18 +106,19 @@ class CoVisits:
     def _best_heavy_links(self, n: int) -> DataFrame:
         """The pairs that could be among an item's `n` best through heavy users alone.
 
-        Counted so, the items of a cohort rank by fewest visitors, then by number. Its first n + 1
-        items, of which one may be the asking item, therefore beat all its others.
+        Counted so, all partners that share equally many heavy users with an item rank by fewest
+        visitors, then by number. The first n + 1, of which one may be the item itself, beat the rest.
         """
         scope = self.scope
 
         def side(items: DataFrame, name: str) -> DataFrame:
             return items.selectExpr(*scope, *(f"{column} AS {column}_{name}" for column in ["cohort", *_MEMBER]))
 
-        leaders = materialize(top_per_group(self.cohorts, [*scope, "cohort"], ["visitors", "item"], n + 1), "leaders")
-        offers = materialize(salted_join(self.overlaps, side(leaders, "b"), [*scope, "cohort_b"]), "offers")
+        leaders = top_per_group(self.cohorts, [*scope, "cohort"], ["visitors", "item"], n + 1)
+        linked = salted_join(self.overlaps, side(leaders, "b"), [*scope, "cohort_b"])
+        offers = top_per_group(linked, [*scope, "n_heavy", "cohort_a"], ["visitors_b", "item_b"], n + 1)
         return (
-            salted_join(side(self.cohorts, "a"), offers, [*scope, "cohort_a"])
+            salted_join(side(self.cohorts, "a"), materialize(offers, "offers"), [*scope, "cohort_a"])
             .where("item_a != item_b")
             .selectExpr(*scope, *_PAIR, "n_heavy AS n_common")
         )
@@ -136,6 +147,19 @@ class CoVisits:
         return counts.groupBy(*scope, "item").agg(*sums)
 
 
+def _choose_heavy(large: DataFrame, scope: list[str]) -> tuple[DataFrame, DataFrame | None]:
+    """Divide the `large` users into the heavy ones and the others, if there are any.
+
+    Many lesser crawlers would cut a great one's items into so many cohorts that pairing those
+    costs more than pairing their own items does.
+    """
+    n_large, largest = large.agg(F.count("*"), F.max("n_rows")).first()
+    foremost = top_per_group(large, scope, [F.desc("n_rows"), "user_id"], FOREMOST_USERS).drop("list_rank")
+    chosen = foremost.unionByName(large.where(F.col("n_rows") > HEAVY_SHARE * largest)).distinct()
+    heavy, n_heavy = materialize_measured(chosen, "heavy-users", F.count("*"))
+    return heavy, large.subtract(heavy) if n_heavy < n_large else None
+
+
 def _with_cohorts(items: DataFrame, crawled: DataFrame, scope: list[str]) -> DataFrame:
     """Group each city's items by a 128-bit fingerprint of their heavy users.
 

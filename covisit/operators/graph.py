@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from covisit.functions.ids import ITEM, city_and_project, item_key
 from covisit.operators.arrays import rebatched
 from covisit.operators.skew import oversized_groups, salted_join, with_tiles
-from covisit.scratch import Iterate, materialize, materialize_measured
+from covisit.scratch import Iterate, materialize, materialize_measured, measured
 
 EDGES_PER_CONTRACTION = 1_000_000
 ITEMS_PER_WALK_BLOCK = 100_000
@@ -117,7 +117,7 @@ def pagerank(items: DataFrame, lists: DataFrame, tolerance: float = 0.002) -> Da
         solved = fed.groupBy("city", "tile").applyInArrow(
             _solve_block, "city int, project int, inflow double, score double"
         )
-        scores, mean = solutions.advance_measured(solved, F.avg("score"))
+        scores, mean = measured(solutions.advance, solved, F.avg("score"))
         if large is None:
             break
         arriving = (
@@ -129,7 +129,7 @@ def pagerank(items: DataFrame, lists: DataFrame, tolerance: float = 0.002) -> Da
             .groupBy(*ITEM)
             .agg(F.sum("inflow").alias("inflow"), F.expr("abs(sum(inflow - assumed)) AS error"))
         )
-        inflow, error = inflows.advance_measured(arriving, F.max("error"))
+        inflow, error = measured(inflows.advance, arriving, F.max("error"))
         if error <= tolerance:
             break
         fed = nodes.join(inflow.drop("error"), ITEM)

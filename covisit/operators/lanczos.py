@@ -13,18 +13,31 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from covisit.operators.visit_matrix import VisitMatrix, unchanged
-from covisit.scratch import Iterate
 
 logger = logging.getLogger(__name__)
 
-# Bounds on |A'Av - s²v| / s² for each singular value s and its vector v.
-CONVERGED = 1e-10
-ROUGH = 0.03
+
+class Accuracy(NamedTuple):
+    """When to stop: each residual |A'Av - s²v| has to be within `tolerance` times a gap.
+
+    That is the gap from s² to the first eigenvalue left out, which makes `tolerance` a bound on the
+    error of factor scores. It counts as at least `least_gap` times s², so that ties can end too.
+    """
+
+    tolerance: float
+    least_gap: float = 1.0
+
+
+CONVERGED = Accuracy(1e-10, least_gap=0.01)
+# The error of a singular value is about the square of its vector's, so fewer passes do for those.
+VALUES_ONLY = Accuracy(1e-6)
+ROUGH = Accuracy(0.03)
 
 MAX_PASSES = 300
 
@@ -33,23 +46,46 @@ _ROUNDING = 1e-13
 _ZERO_EIGENVALUE = 1e-12
 
 
-def singular_vectors(matrix: VisitMatrix, rank: int, tolerance: float) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+def singular_vectors(matrix: VisitMatrix, rank: int, accuracy: Accuracy) -> tuple[DataFrame, np.ndarray, np.ndarray]:
     """Item vectors X, coefficients C such that XC are the factors, and the singular values."""
     width = _block_width(rank, matrix.n_visits)
-    state = Iterate("singular-vectors")
-    vectors, estimate = matrix.random_vectors(width), _Estimate.initial(width)
+    vectors, estimate = _iterate(matrix, matrix.random_vectors(width), np.eye(width), rank, accuracy)
+    if estimate.is_drowned(rank, accuracy):
+        # The first pass mixed the dominant vector into all others, and its rounding errors stayed.
+        # Starting again from vectors that are already apart sheds them.
+        vectors, estimate = _iterate(matrix, vectors, estimate.best[:, :width], rank, accuracy)
+    return vectors, estimate.best[:, :rank], estimate.singular_values[:rank]
+
+
+def _iterate(
+    matrix: VisitMatrix, vectors: DataFrame, first_block: np.ndarray, rank: int, accuracy: Accuracy
+) -> tuple[DataFrame, _Estimate]:
+    estimate = _Estimate(np.zeros(0), np.zeros(0), best=first_block[:, :0], next_block=first_block)
     for passes in range(1, MAX_PASSES + 1):
-        vectors = state.checkpoint(matrix.sweep(vectors, estimate.send, unchanged, estimate.update))
-        earlier, estimate = estimate, estimate.improved(matrix.total(vectors, lambda rows: rows.T @ rows))
-        if estimate.is_final(rank, tolerance, earlier):
-            logger.info("decomposition reached %.1e after %d passes", estimate.error(rank), passes)
-            return vectors, estimate.best[:, :rank], estimate.singular_values[:rank]
+        vectors, inner = _next_pass(matrix, vectors, estimate.best, estimate.next_block)
+        earlier, estimate = estimate, estimate.improved(inner)
+        if estimate.is_final(rank, accuracy, earlier):
+            logger.info("decomposition settled after %d passes", passes)
+            return vectors, estimate
     raise ArithmeticError(f"the decomposition did not converge in {MAX_PASSES} passes")
 
 
+def _next_pass(
+    matrix: VisitMatrix, vectors: DataFrame, best: np.ndarray, next_block: np.ndarray
+) -> tuple[DataFrame, np.ndarray]:
+    """The items' next rows, and the inner products of their columns."""
+    return matrix.sweep(
+        vectors,
+        send=lambda rows: rows @ next_block,
+        respond=unchanged,
+        update=lambda rows, products: np.hstack([rows @ best, rows @ next_block, products]),
+        measure=lambda rows: rows.T @ rows,
+    )
+
+
 def _block_width(rank: int, n_visits: int) -> int:
     """Spare vectors save passes but add work to each, so smaller matrices get more of them."""
-    return rank + min(max(5, 1_500_000 // n_visits), 60)
+    return rank + min(max(5, 3_000_000 // n_visits), 60)
 
 
 @dataclass(frozen=True)
@@ -65,24 +101,13 @@ class _Estimate:
     best: np.ndarray
     next_block: np.ndarray
 
-    @classmethod
-    def initial(cls, width: int) -> _Estimate:
-        """No best vectors yet; the random rows are the first block."""
-        return cls(np.zeros(0), np.zeros(0), np.zeros((width, 0)), np.eye(width))
-
     @property
     def singular_values(self) -> np.ndarray:
         is_positive = self.eigenvalues > _ZERO_EIGENVALUE * self.eigenvalues.max(initial=0)
         return np.sqrt(np.where(is_positive, self.eigenvalues, 0))
 
-    def send(self, rows: np.ndarray) -> np.ndarray:
-        return rows @ self.next_block
-
-    def update(self, rows: np.ndarray, products: np.ndarray) -> np.ndarray:
-        return np.hstack([rows @ self.best, rows @ self.next_block, products])
-
     def improved(self, inner: np.ndarray) -> _Estimate:
-        """The Rayleigh-Ritz step, from the inner products of the columns that `update` made."""
+        """The Rayleigh-Ritz step, from the inner products that the next pass gives."""
         kept, width = len(self.eigenvalues), self.next_block.shape[1]
         size = kept + width
         inner = inner.reshape(size + width, -1)
@@ -95,29 +120,39 @@ class _Estimate:
         values, vectors = np.linalg.eigh(basis.T @ projected @ basis)
         values, best = values[::-1][: 2 * width], (basis @ vectors)[:, ::-1][:, : 2 * width]
 
-        # The next block is the part of the products outside the basis. Directions below rounding
-        # level are not stretched to full length, so the next step can tell and drop them.
+        # The next block is the part of the products outside the basis. Directions below the rounding
+        # level of their own products are not stretched to full length, so the next step drops them.
         inside = basis @ basis.T @ coupling
-        squares, directions = np.linalg.eigh(energy - coupling.T @ inside)
-        noise = max(1e-14 * np.trace(energy), (1e-14 * values[0]) ** 2)
-        lengths = np.sqrt(np.maximum(squares, noise))
+        scale = np.maximum(np.sqrt(np.diag(energy)), 1e-7 * values[0])[:, None]
+        squares, directions = np.linalg.eigh((energy - coupling.T @ inside) / scale / scale.T)
+        lengths = np.sqrt(np.maximum(squares, _ROUNDING))
         return _Estimate(
             eigenvalues=values,
-            residuals=np.linalg.norm((directions * lengths).T @ best[kept:], axis=0),
+            residuals=np.linalg.norm((scale * directions * lengths).T @ best[kept:], axis=0),
             best=np.pad(best, ((0, width), (0, 0))),
-            next_block=np.vstack([-inside, np.eye(width)]) @ (directions / lengths),
+            next_block=np.vstack([-inside, np.eye(width)]) @ (directions / lengths / scale),
         )
 
-    def error(self, rank: int) -> float:
-        """The largest residual of a leading vector, relative to its eigenvalue if that is not 0."""
-        values = self.singular_values[:rank]
-        return (self.residuals[:rank][values > 0] / values[values > 0] ** 2).max(initial=0)
+    def _allowed(self, rank: int, accuracy: Accuracy) -> np.ndarray:
+        """The residual that each leading vector may have; 0 for a singular value of 0."""
+        squares = self.singular_values**2
+        gaps = squares[:rank] - squares[rank:].max(initial=0)
+        return accuracy.tolerance * np.maximum(gaps, accuracy.least_gap * squares[:rank])
+
+    def _excess(self, rank: int, accuracy: Accuracy) -> float:
+        allowed = self._allowed(rank, accuracy)
+        return (self.residuals[:rank][allowed > 0] / allowed[allowed > 0]).max(initial=0)
+
+    def is_final(self, rank: int, accuracy: Accuracy, earlier: _Estimate) -> bool:
+        """Whether the accuracy is met, or else only rounding is left and passes no longer help."""
+        close = self.residuals[:rank] <= np.maximum(self._allowed(rank, accuracy), _ROUNDING * self.eigenvalues[0])
+        still_gaining = 1 < self._excess(rank, accuracy) < 0.9 * earlier._excess(rank, accuracy)
+        return bool(close.all()) and not still_gaining
 
-    def is_final(self, rank: int, tolerance: float, earlier: _Estimate) -> bool:
-        """Whether the tolerance is met, or else only rounding is left and passes no longer help."""
-        allowed = np.maximum(tolerance * self.eigenvalues, _ROUNDING * self.eigenvalues[0])
-        still_gaining = tolerance < self.error(rank) < 0.9 * earlier.error(rank)
-        return bool((self.residuals <= allowed)[:rank].all()) and not still_gaining
+    def is_drowned(self, rank: int, accuracy: Accuracy) -> bool:
+        """Whether rounding at the scale of the largest eigenvalue may exceed the tolerance of another."""
+        squares = self.singular_values[:rank] ** 2
+        return bool(_ROUNDING * squares[0] > accuracy.tolerance * squares[squares > 0][-1])
 
 
 def _orthonormalizer(overlap: np.ndarray) -> np.ndarray:
@@ -126,4 +161,6 @@ def _orthonormalizer(overlap: np.ndarray) -> np.ndarray:
     scale = (lengths > 1e-6) / np.maximum(lengths, 1e-6)
     values, vectors = np.linalg.eigh(overlap * np.outer(scale, scale))
     independent = values > 1e-8
-    return scale[:, None] * vectors[:, independent] / np.sqrt(values[independent])
+    mixed = vectors[:, independent] / np.sqrt(values[independent])
+    # Rotated to triangular form, a dominant first column stays apart from the others.
+    return scale[:, None] * np.linalg.qr(mixed.T, mode="r").T

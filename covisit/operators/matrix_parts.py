@@ -15,10 +15,7 @@ import pyarrow as pa
 
 from covisit.operators.arrays import as_one_list
 
-SHARD = (
-    "users array<string>, lengths array<int>, columns array<int>, "
-    "items array<bigint>, peers array<bigint>, weights array<double>"
-)
+SHARD = "users array<string>, lengths array<int>, columns array<int>, items array<bigint>, peers array<bigint>"
 BLOCK = "id bigint, items array<bigint>, peers array<bigint>, routes array<int>, width int, vectors binary"
 MESSAGE = "sender bigint, recipient bigint, vectors binary"
 
@@ -27,37 +24,43 @@ _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def new_shard(baskets: pa.Table, n_blocks: int) -> pa.Table:
-    """Pack rows `(user_id, members)`. An item's weight is the shard's part of its row sum in A'A."""
+    """Pack rows `(user_id, members)`."""
     members = baskets["members"].combine_chunks()
-    lengths = members.value_lengths().to_numpy()
     items, columns = np.unique(members.flatten().to_numpy(), return_inverse=True)
     blocks = ((items.astype(np.uint64) * _HASH_FACTOR) >> np.uint64(32)).astype(np.int64) % n_blocks
     order = np.argsort(blocks, kind="stable")
-    columns = np.argsort(order).astype(np.int32)[columns]
     fields = {
         "users": baskets["user_id"].combine_chunks(),
-        "lengths": lengths,
-        "columns": columns,
+        "lengths": members.value_lengths(),
+        "columns": np.argsort(order).astype(np.int32)[columns],
         "items": items[order],
         "peers": blocks[order],
-        "weights": np.bincount(columns, np.repeat(lengths, lengths)),
     }
     return pa.table({name: as_one_list(values) for name, values in fields.items()})
 
 
-def new_block(uses: pa.Table, width: int) -> pa.Table:
-    """A block from its rows `(block, shard, item, weight)`, with reproducible random vectors.
+def introductions(shard: pa.Table) -> pa.Table:
+    """A shard's first messages. They do name their items, and carry its part of their row sums in A'A."""
+    _, starts = np.unique(field(shard, "peers"), return_index=True)
+    items = pa.array(np.split(field(shard, "items"), starts[1:]))
+    return to_blocks(shard, field(shard, "lengths")[:, None]).append_column("items", items)
 
-    Their columns are made orthonormal: a dominant item would leave them all but parallel, and the
-    rounding errors of such a start are never made up for.
+
+def new_block(messages: pa.Table, width: int) -> pa.Table:
+    """A block from the `introductions` that it gets, with reproducible random vectors.
+
+    These are longer for the well-connected items on which leading factors rest. Their columns are
+    made orthonormal: a dominant item would leave them all but parallel, and the rounding errors of
+    such a start are never made up for.
     """
-    uses = uses.sort_by([("shard", "ascending"), ("item", "ascending")])
-    items, routes = np.unique(uses["item"].to_numpy(), return_inverse=True)
-    fields = {"items": items, "peers": uses["shard"].to_numpy(), "routes": routes.astype(np.int32)}
-    block = pa.table({"id": uses["block"][:1]} | {name: as_one_list(values) for name, values in fields.items()})
-    weights = np.bincount(routes, uses["weight"].to_numpy())
-    uniform = np.random.default_rng(uses["block"][0].as_py()).uniform(-1, 1, (len(items), width))
-    left, _, right = np.linalg.svd(uniform * weights[:, None], full_matrices=False)
+    messages = messages.sort_by("sender")
+    named = messages["items"].combine_chunks()
+    items, routes = np.unique(named.flatten().to_numpy(), return_inverse=True)
+    peers = np.repeat(messages["sender"].to_numpy(), named.value_lengths())
+    lists = {"items": items, "peers": peers, "routes": routes.astype(np.int32)}
+    block = pa.table({"id": messages["recipient"][:1]} | {name: as_one_list(values) for name, values in lists.items()})
+    uniform = np.random.default_rng(block["id"][0].as_py()).uniform(-1, 1, (len(items), width))
+    left, _, right = np.linalg.svd(uniform * item_sums(block, messages), full_matrices=False)
     return with_vectors(block, left @ right)
 
 
@@ -84,15 +87,12 @@ def to_shards(block: pa.Table, vectors: np.ndarray) -> pa.Table:
 
 def user_sums(shard: pa.Table, messages: pa.Table) -> np.ndarray:
     """For each user of a shard, the sum of the vectors that their items sent."""
-    lengths, columns = field(shard, "lengths"), field(shard, "columns")
-    starts = np.cumsum(lengths) - lengths
-    return np.array([np.add.reduceat(x[columns], starts) for x in _contents(shard, messages).T.copy()]).T
+    return _per_user(shard, _contents(shard, messages))
 
 
 def to_blocks(shard: pa.Table, responses: np.ndarray) -> pa.Table:
     """The messages that bring each item the summed `responses` of its users in this shard."""
-    lengths, columns = field(shard, "lengths"), field(shard, "columns")
-    return _messages(shard, np.array([np.bincount(columns, np.repeat(y, lengths)) for y in responses.T]).T)
+    return _messages(shard, _per_item(shard, responses))
 
 
 def item_sums(block: pa.Table, messages: pa.Table) -> np.ndarray:
@@ -101,6 +101,17 @@ def item_sums(block: pa.Table, messages: pa.Table) -> np.ndarray:
     return np.array([np.bincount(routes, y) for y in _contents(block, messages).T]).T
 
 
+def _per_user(shard: pa.Table, item_vectors: np.ndarray) -> np.ndarray:
+    lengths, columns = field(shard, "lengths"), field(shard, "columns")
+    starts = np.cumsum(lengths) - lengths
+    return np.array([np.add.reduceat(x[columns], starts) for x in item_vectors.T.copy()]).T
+
+
+def _per_item(shard: pa.Table, user_vectors: np.ndarray) -> np.ndarray:
+    lengths, columns = field(shard, "lengths"), field(shard, "columns")
+    return np.array([np.bincount(columns, np.repeat(y, lengths)) for y in user_vectors.T]).T
+
+
 def _messages(sender: pa.Table, vectors: np.ndarray) -> pa.Table:
     recipients, starts = np.unique(field(sender, "peers"), return_index=True)
     contents = [part.tobytes() for part in np.split(vectors, starts[1:])]

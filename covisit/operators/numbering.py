@@ -77,6 +77,7 @@ def user_rows(visits: DataFrame) -> DataFrame:
     items, n_items = item_indices(visits)
     return (
         salted_join(visits, items, ITEM)
+        .repartition("user_id")
         .groupBy("user_id")
         .agg(F.expr("sort_array(collect_list(item_idx)) AS item_idxs"), F.count("*").alias("n_items"))
         .withColumn("vector_size", F.lit(n_items).cast("bigint"))

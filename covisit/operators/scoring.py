@@ -10,6 +10,8 @@ import numpy as np
 
 _SCORES_AT_ONCE = 1 << 18
 _MIN_QUERIES_AT_ONCE = 16
+_MAX_RUN_LENGTH = 16
+_LOWEST = np.finfo(float).min
 _TINY = np.finfo(float).tiny
 
 
@@ -54,27 +56,39 @@ class Search:
         A query never gets its `own` candidate row, nor scores below its floor.
         """
         eligible = _first_copies(candidates, self.n + 1)
-        offered = candidates[eligible].T
+        run_length = int(np.clip(len(eligible) // (8 * self.n), 1, _MAX_RUN_LENGTH))
+        offered = np.pad(candidates[eligible].T, ((0, 0), (0, -len(eligible) % run_length)))
+        buffer = np.empty((min(len(queries), _queries_at_once(len(eligible))), offered.shape[1]))
         found = [Matches()]
         for part in _slices(len(queries), len(eligible)):
-            scores = queries[part] @ offered
+            scores = np.matmul(queries[part], offered, out=buffer[: len(queries[part])])
+            scores[:, len(eligible) :] = -np.inf
             # A vector of zeros ties with everything, so only the first few can be its matches.
             scores[~queries[part].any(axis=1), self.n + 1 :] = -np.inf
             if own is not None:
                 _bar(scores, eligible, own[part])
-            cut = _lower_bound_of_best(scores, self.n)
-            matches = self._ranked(scores, cut if floors is None else np.maximum(cut, floors[part]))
+            matches = self._ranked(scores, run_length, _LOWEST if floors is None else floors[part])
             found.append(matches._replace(query=matches.query + part.start, candidate=eligible[matches.candidate]))
         return Matches(*map(np.concatenate, zip(*found)))
 
-    def _ranked(self, scores: np.ndarray, cut: np.ndarray) -> Matches:
-        """Sort only the few scores that reach their row's `cut`."""
-        passing = np.flatnonzero(scores >= cut[:, None] - self.slack)
-        query, candidate = np.divmod(passing, scores.shape[1])
-        score = scores.ravel()[passing]
+    def _ranked(self, scores: np.ndarray, run_length: int, floors: np.ndarray | float) -> Matches:
+        """Sort only the few scores of each row that can be among its best.
+
+        A row is dealt into runs. Its n best scores reach the n-th best of the runs' maxima, so all
+        other runs are dismissed by their maximum.
+        """
+        runs = scores.reshape(len(scores), run_length, -1)
+        maxima = runs.max(axis=1)
+        nth = max(maxima.shape[1] - self.n, 0)
+        cut = np.maximum(np.partition(maxima, nth, axis=1)[:, nth], floors).clip(min=_LOWEST) - self.slack
+        query, run = np.divmod(np.flatnonzero(maxima >= cut[:, None]), maxima.shape[1])
+        passing, place = np.divmod(np.flatnonzero(runs[query, :, run] >= cut[query, None]), run_length)
+        query, candidate = query[passing], place * maxima.shape[1] + run[passing]
+
+        score = scores[query, candidate]
         score = (score if self.decimals is None else score.round(self.decimals)) + 0.0
         rank = (np.arange(1, len(query) + 1) - np.searchsorted(query, query)).astype(np.int32)
-        top = np.lexsort((-score, query))[rank <= self.n]
+        top = np.lexsort((candidate, -score, query))[rank <= self.n]
         return Matches(query[top], candidate[top], rank[rank <= self.n], score[top])
 
     def reachable(
@@ -100,8 +114,12 @@ class Search:
         return np.vstack(answers)
 
 
+def _queries_at_once(n_candidates: int) -> int:
+    return max(_MIN_QUERIES_AT_ONCE, _SCORES_AT_ONCE // n_candidates)
+
+
 def _slices(n_queries: int, n_candidates: int) -> Iterator[slice]:
-    step = max(_MIN_QUERIES_AT_ONCE, _SCORES_AT_ONCE // n_candidates)
+    step = _queries_at_once(n_candidates)
     return (slice(start, start + step) for start in range(0, n_queries, step))
 
 
@@ -118,13 +136,3 @@ def _bar(scores: np.ndarray, candidates: np.ndarray, barred: np.ndarray) -> None
     columns = np.minimum(np.searchsorted(candidates, barred), len(candidates) - 1)
     rows = np.flatnonzero(candidates[columns] == barred)
     scores[rows, columns[rows]] = -np.inf
-
-
-def _lower_bound_of_best(scores: np.ndarray, n: int) -> np.ndarray:
-    """Per row, a finite score that its `n` best reach: the n-th best of the maxima of 8n runs."""
-    lowest = np.full(len(scores), np.finfo(float).min)
-    if scores.shape[1] <= n:
-        return lowest
-    run = max(1, scores.shape[1] // (8 * n))
-    maxima = np.maximum.reduceat(scores, np.arange(0, scores.shape[1], run), axis=1)
-    return np.maximum(np.partition(maxima, -n, axis=1)[:, -n], lowest)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from covisit.functions.vectors import aggregate_vector
+from covisit.functions.vectors import aggregate_vector, vector_length
+from covisit.operators.arrays import to_matrix
 
 # The centre of each segment, by its number.
 Centres = dict[int, list[float]]
@@ -16,46 +19,70 @@ MAX_STEPS = 100
 _SAME_POINT = 1e-12
 
 
-def _distance_to(centre: list[float]) -> str:
-    return f"sqrt({' + '.join(f'pow(vector[{at}] - ({x!r}D), 2)' for at, x in enumerate(centre))})"
+def segment_vectors(rows: DataFrame, k: int, unsettled_share: float = 0.01, seed: int = 1) -> tuple[DataFrame, Centres]:
+    """Give the stored `rows` a `segment` and the `distance` to its centre; also return the centres.
+
+    MLlib finds the segments. Further steps then make sure that each centre is the mean of exactly
+    its members, that at most `unsettled_share` of the rows have a nearer centre, and that no
+    segment stays empty while another holds different vectors.
+    """
+    first = rows.first()
+    if first is None:
+        return rows.selectExpr("*", "0 AS segment", "0D AS distance"), {}
+    size = len(first.vector)
+    assigned = _first_assignment(rows, k, seed)
+    centres, _ = _means_and_moves(assigned, F.col("segment"), size)
+    for _ in range(MAX_STEPS):
+        result = _with_distance(assigned, centres)
+        outlier = result.orderBy(F.desc("distance"), "vector").first() if len(centres) < k else None
+        opens_segment = outlier is not None and outlier.distance > _SAME_POINT
+        if opens_segment:
+            centres[min(set(range(k)) - set(centres))] = outlier.vector
+        nearest = nearest_segment(centres)
+        means, unsettled = _means_and_moves(assigned, nearest, size)
+        if unsettled <= unsettled_share and not opens_segment:
+            return result, centres
+        assigned, centres = rows.withColumn("segment", nearest), means
+    raise ArithmeticError(f"the segments did not settle in {MAX_STEPS} steps")
+
+
+def _first_assignment(rows: DataFrame, k: int, seed: int) -> DataFrame:
+    # The model's own centres are not fetched. In Spark 4.1, the first MLlib object that passes to
+    # Python silently cuts short any `collect` that another thread is running at that moment.
+    features = rows.withColumn("features", array_to_vector("vector"))
+    model = KMeans(k=k, seed=seed, maxIter=40, tol=0.008, predictionCol="segment").fit(features)
+    return model.transform(features).drop("features")
 
 
 def nearest_segment(centres: Centres) -> Column:
     """The segment whose centre is nearest to the row's `vector`."""
-    options = (f"struct({_distance_to(c)} AS distance, {n} AS segment)" for n, c in centres.items())
-    return F.expr(f"array_min(array({', '.join(options)})).segment")
+    numbers, points = np.array(list(centres), np.int32), np.array(list(centres.values()))
 
+    @F.arrow_udf("int")
+    def nearest(vectors: pa.Array) -> pa.Array:
+        offsets = to_matrix(pa.chunked_array([vectors]))[:, None] - points
+        return pa.array(numbers[(offsets**2).sum(axis=2).argmin(axis=1)])
 
-def distance_to_centre(centres: Centres) -> Column:
-    """The distance from the row's `vector` to the centre of its `segment`."""
-    cases = " ".join(f"WHEN {n} THEN {_distance_to(centre)}" for n, centre in centres.items())
-    return F.expr(f"CASE segment {cases} END")
+    return nearest("vector")
 
 
-def segment_vectors(
-    rows: DataFrame, k: int, unsettled_share: float = 0.01, seed: int = 1
-) -> tuple[DataFrame, Centres]:
-    """Give the stored `rows` a `segment` and the `distance` to its centre; also return the centres.
+def _means_and_moves(assigned: DataFrame, target: Column, size: int) -> tuple[Centres, float]:
+    """The means if every row went to its `target` segment, and the share of rows that would move."""
+    segments = (
+        assigned.withColumn("target", target)
+        .groupBy("target")
+        .agg(
+            aggregate_vector("avg", "vector", size).alias("mean"),
+            F.expr("count_if(segment != target) AS arrivals"),
+            F.count("*").alias("members"),
+        )
+        .collect()
+    )
+    means = {segment.target: segment.mean for segment in sorted(segments)}
+    return means, sum(segment.arrivals for segment in segments) / sum(segment.members for segment in segments)
 
-    MLlib finds the centres. Further steps then make sure that each centre is the mean of exactly
-    its members, that at most `unsettled_share` of the rows have a nearer centre, and that no
-    segment stays empty while another holds different vectors.
-    """
-    if rows.isEmpty():
-        return rows.selectExpr("*", "0 AS segment", "0D AS distance"), {}
-    model = KMeans(k=k, seed=seed, tol=0.01).fit(rows.select(array_to_vector("vector").alias("features")))
-    centres = {n: centre.tolist() for n, centre in enumerate(model.clusterCenters())}
-    for _ in range(MAX_STEPS):
-        assigned = rows.withColumn("segment", nearest_segment(centres))
-        mean = aggregate_vector("avg", "vector", len(model.clusterCenters()[0]))
-        centres = dict(sorted(assigned.groupBy("segment").agg(mean).collect()))
-        assigned = assigned.withColumn("distance", distance_to_centre(centres))
-        unsettled, (farthest, outlier) = assigned.agg(
-            F.avg((nearest_segment(centres) != F.col("segment")).cast("int")),
-            F.max(F.struct("distance", "vector")),
-        ).first()
-        if len(centres) < k and farthest > _SAME_POINT:
-            centres[min(set(range(k)) - set(centres))] = outlier
-        elif unsettled <= unsettled_share:
-            return assigned, centres
-    raise ArithmeticError(f"the segments did not settle in {MAX_STEPS} steps")
+
+def _with_distance(assigned: DataFrame, centres: Centres) -> DataFrame:
+    own_centre = F.map_from_arrays(F.lit(list(centres)), F.lit(list(centres.values())))[F.col("segment")]
+    offsets = assigned.withColumn("offsets", F.zip_with("vector", own_centre, lambda x, centre: x - centre))
+    return offsets.select(*assigned.columns, vector_length("offsets").alias("distance"))

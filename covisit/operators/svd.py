@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from covisit.functions.ids import ITEM
 from covisit.functions.vectors import aggregate_vector
-from covisit.operators.lanczos import CONVERGED, singular_vectors
+from covisit.operators.lanczos import CONVERGED, Accuracy, singular_vectors
 from covisit.operators.skew import salted_join
 from covisit.operators.visit_matrix import VisitMatrix
 from covisit.scratch import materialize
@@ -42,12 +42,12 @@ class FactorModel:
         return FactorModel(factors, self.singular_values[:rank])
 
 
-def truncated_svd(visits: DataFrame, rank: int = FACTOR_RANK, tolerance: float = CONVERGED) -> FactorModel:
+def truncated_svd(visits: DataFrame, rank: int = FACTOR_RANK, accuracy: Accuracy = CONVERGED) -> FactorModel:
     """Each item's entries in the top `min(rank, items)` right singular vectors; signs are free."""
     with VisitMatrix(visits) as matrix:
         if not matrix.n_visits:
             return FactorModel(small_table(visits.sparkSession, [], FACTOR_SCHEMA), [])
-        vectors, coefficients, values = singular_vectors(matrix, rank, tolerance)
+        vectors, coefficients, values = singular_vectors(matrix, rank, accuracy)
 
     def finish(rows: np.ndarray) -> np.ndarray:
         factors = rows @ coefficients

@@ -31,6 +31,7 @@ from covisit.operators.matrix_parts import (
     MESSAGE,
     SHARD,
     field,
+    introductions,
     item_sums,
     new_block,
     new_shard,
@@ -41,17 +42,18 @@ from covisit.operators.matrix_parts import (
     with_vectors,
 )
 from covisit.operators.skew import oversized_groups
-from covisit.scratch import materialize
-from covisit.session import concurrently
+from covisit.scratch import Iterate, materialize, materialize_measured, measured
 
 VISITS_PER_SHARD = 500_000
 VISITS_PER_BLOCK = 125_000
 ITEMS_PER_USER_PIECE = 100_000
 MAX_COLLECTED_SUMS = 128
-_VISITS_WORTH_A_TASK = 30_000
+_VISITS_WORTH_A_TASK = 50_000
 
 # Maps a matrix to one with as many rows, treating each row on its own.
 RowMap = Callable[[np.ndarray], np.ndarray]
+# Maps a matrix to a few numbers that are sums over its rows.
+Measure = Callable[[np.ndarray], np.ndarray]
 
 
 def unchanged(rows: np.ndarray) -> np.ndarray:
@@ -66,17 +68,18 @@ class VisitMatrix:
     """
 
     def __init__(self, visits: DataFrame):
-        spark = visits.sparkSession
-        self.n_visits, large = concurrently(
-            spark, visits.count, lambda: oversized_groups(visits, ["user_id"], ITEMS_PER_USER_PIECE)
-        )
-        busy_cores = min(spark.sparkContext.defaultParallelism, 1 + self.n_visits // _VISITS_WORTH_A_TASK)
+        large = oversized_groups(visits, ["user_id"], ITEMS_PER_USER_PIECE)
+        users = baskets(visits, ["user_id"], item_key(), large, ITEMS_PER_USER_PIECE)
+        users, self.n_visits = materialize_measured(users, "baskets", F.expr("coalesce(sum(size(members)), 0)"))
+        cores = visits.sparkSession.sparkContext.defaultParallelism
+        busy_cores = min(cores, 1 + self.n_visits // _VISITS_WORTH_A_TASK)
         n_partitions = max(busy_cores, math.ceil(self.n_visits / VISITS_PER_SHARD))
         self._n_blocks = max(busy_cores, math.ceil(self.n_visits / VISITS_PER_BLOCK))
         self._has_split_users = large is not None
-        self._shards = materialize(self._packed(visits, large, n_partitions), "visit-matrix")
+        self._shards = materialize(self._packed(users, n_partitions), "visit-matrix")
         # What sweeps need of the shards. Should an executor lose its part, it is read again from the table.
         self._resident = self._shards.select("id", "lengths", "columns", "peers").repartition(n_partitions, "id")
+        self._state = Iterate("item-vectors")
 
     def __enter__(self) -> Self:
         self._resident.persist()
@@ -85,7 +88,7 @@ class VisitMatrix:
     def __exit__(self, *failure: object) -> None:
         self._resident.unpersist()
 
-    def _packed(self, visits: DataFrame, large: DataFrame | None, n_partitions: int) -> DataFrame:
+    def _packed(self, users: DataFrame, n_partitions: int) -> DataFrame:
         """The shards. Each piece of a split user is a shard of its own, with a negative `id`."""
         n_blocks = self._n_blocks
 
@@ -93,7 +96,6 @@ class VisitMatrix:
             for some in rebatched(batches, 2 * VISITS_PER_SHARD, lambda batch: len(batch["members"].flatten())):
                 yield from new_shard(some, n_blocks).to_batches()
 
-        users = baskets(visits, ["user_id"], item_key(), large, ITEMS_PER_USER_PIECE)
         shards = (
             users.where("n_tiles = 1")
             .select("user_id", "members")
@@ -107,10 +109,9 @@ class VisitMatrix:
         return shards.unionByName(pieces.withColumn("id", -1 - F.monotonically_increasing_id()))
 
     def random_vectors(self, width: int) -> DataFrame:
-        """Random item vectors, longer for the well-connected items on which leading factors rest."""
-        per_item = F.inline(F.arrays_zip("peers", "items", "weights")).alias("block", "item", "weight")
-        uses = self._shards.select(F.col("id").alias("shard"), per_item)
-        return uses.groupBy("block").applyInArrow(lambda rows: new_block(rows, width), BLOCK)
+        """Item vectors to start an iteration from."""
+        messages = _map_rows(self._shards, introductions, f"{MESSAGE}, items array<bigint>")
+        return messages.groupBy("recipient").applyInArrow(lambda received: new_block(received, width), BLOCK)
 
     def sweep(
         self,
@@ -118,8 +119,12 @@ class VisitMatrix:
         send: RowMap,
         respond: RowMap,
         update: Callable[[np.ndarray, np.ndarray], np.ndarray],
-    ) -> DataFrame:
-        """The item vectors `update(X, A' respond(A send(X)))`, where X are the given ones."""
+        measure: Measure,
+    ) -> tuple[DataFrame, np.ndarray]:
+        """The item vectors `update(X, A' respond(A send(X)))`, and the `total` of `measure` over them.
+
+        The result is checkpointed, and takes the place of the previous sweep's.
+        """
 
         def through_users(shard: pa.Table, messages: pa.Table) -> pa.Table:
             return to_blocks(shard, respond(user_sums(shard, messages)))
@@ -128,17 +133,23 @@ class VisitMatrix:
             return to_blocks(shard, to_matrix(response["factors"]))
 
         def receive(block: pa.Table, messages: pa.Table) -> pa.Table:
-            return with_vectors(block, update(vectors_of(block), item_sums(block, messages)))
+            updated = update(vectors_of(block), item_sums(block, messages))
+            return with_vectors(block, updated).append_column("measure", [[measure(updated).tobytes()]])
 
         sent = _sent(vectors, send)
         returned = _deliver(*_of_whole_users(sent, self._resident), through_users, MESSAGE)
         if self._has_split_users:
             responses, pieces = self._split_responses(sent, respond), self._resident.where("id < 0")
             returned = returned.unionByName(_deliver(responses, pieces, through_piece, MESSAGE))
-        return _deliver(returned, vectors, receive, BLOCK)
+        swept = _deliver(returned, vectors, receive, f"{BLOCK}, measure binary")
+        if self._n_blocks > MAX_COLLECTED_SUMS:
+            swept = self._state.checkpoint(swept.drop("measure"))
+            return swept, self.total(swept, measure)
+        swept, measures = measured(self._state.checkpoint, swept, F.collect_list("measure"))
+        return swept.drop("measure"), sum(map(np.frombuffer, sorted(measures)))
 
-    def total(self, vectors: DataFrame, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-        """The sum of a small, additive `measure` over all blocks of item vectors, flattened."""
+    def total(self, vectors: DataFrame, measure: Measure) -> np.ndarray:
+        """The sum of a `measure` over all blocks of item vectors, flattened."""
         sums = _sum_per_partition(vectors, measure)
         if self._n_blocks > MAX_COLLECTED_SUMS:
             regrouped = sums.repartition(MAX_COLLECTED_SUMS, F.spark_partition_id())
@@ -205,7 +216,7 @@ def _responses(sent: DataFrame, shards: DataFrame, respond: RowMap) -> DataFrame
     return _deliver(sent, shards, per_user, "recipient bigint, user_id string, factors array<double>")
 
 
-def _sum_per_partition(blocks: DataFrame, measure: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+def _sum_per_partition(blocks: DataFrame, measure: Measure) -> DataFrame:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(measure(vectors_of(block)) for block in single_rows(batches))
         if isinstance(total, np.ndarray):

@@ -12,7 +12,7 @@ from covisit.functions.ids import item_id
 from covisit.functions.vectors import unit_vector, vector_length
 from covisit.operators.als import implicit_factors
 from covisit.operators.hybrid import with_factor_score
-from covisit.operators.lanczos import ROUGH
+from covisit.operators.lanczos import ROUGH, VALUES_ONLY
 from covisit.operators.similarity import similar_pairs
 from covisit.operators.svd import truncated_svd
 from covisit.operators.visits import visit_table
@@ -36,16 +36,15 @@ def svd_item_factors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def approx_svd_factors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Nearly optimal factors from the first few passes of the decomposition."""
-    return truncated_svd(stored_visits(spark, sf_dir), tolerance=ROUGH).factors
+    return truncated_svd(stored_visits(spark, sf_dir), accuracy=ROUGH).factors
 
 
 def svd_spectrum(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of the visit matrix each factor explains, to judge the chosen rank."""
     visits = stored_visits(spark, sf_dir)
-    # The error of a singular value is about the square of its vector's, so fewer passes do.
     model, (n_users, n_visits) = concurrently(
         spark,
-        lambda: truncated_svd(visits, tolerance=1e-6),
+        lambda: truncated_svd(visits, accuracy=VALUES_ONLY),
         visits.agg(F.count_distinct("user_id"), F.count("*")).first,
     )
     values = model.singular_values[:n_users]

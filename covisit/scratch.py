@@ -10,6 +10,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -60,7 +61,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 def materialize_measured(rows: DataFrame, purpose: str, *measures: Column) -> tuple:
     """Like `materialize`, followed by the values of aggregates taken during the write."""
-    return Iterate(purpose).advance_measured(rows, *measures)
+    return measured(Iterate(purpose).advance, rows, *measures)
+
+
+def measured(store: Callable[[DataFrame], DataFrame], rows: DataFrame, *measures: Column) -> tuple:
+    """`store(rows)`, followed by the values of aggregates that are taken on the way, at no extra pass."""
+    observation = Observation()
+    table = store(rows.observe(observation, *(measure.alias(f"m{n}") for n, measure in enumerate(measures))))
+    values = observation.get
+    return table, *(values[f"m{n}"] for n in range(len(measures)))
 
 
 class Iterate:
@@ -74,18 +83,11 @@ class Iterate:
         """Write the next state and return it; the previous state cannot be read afterwards."""
         spark = rows.sparkSession
         path = new_path(spark, self._purpose)
-        rows.write.parquet(path)
+        # Without dictionaries, a table's size on disk says more about its size in memory.
+        rows.write.option("parquet.enable.dictionary", "false").parquet(path)
         self._supersede(spark, path)
         return spark.read.schema(rows.schema).parquet(path)
 
-    def advance_measured(self, rows: DataFrame, *measures: Column) -> tuple:
-        """Like `advance`, followed by the values of aggregates taken during the write."""
-        observation = Observation()
-        named = [measure.alias(f"m{n}") for n, measure in enumerate(measures)]
-        table = self.advance(rows.observe(observation, *named))
-        values = observation.get
-        return table, *(values[f"m{n}"] for n in range(len(measures)))
-
     def checkpoint(self, rows: DataFrame) -> DataFrame:
         """Like `advance`, but quicker for packed numbers; Spark does not learn the result's size."""
         spark = rows.sparkSession

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from covisit.operators import baskets, cell_search, graph, neighbours, similarity, skew, visit_matrix
+from covisit.operators import baskets, cell_search, covisits, graph, neighbours, similarity, skew, visit_matrix
 from covisit.session import build_session
 from tests import sample_site
 from tests.support import session_settings
@@ -50,6 +50,8 @@ def tiny_limits(spark, monkeypatch):
         (skew, "ROWS_PER_LANE", 40),
         (baskets, "BASKET_SIZE", 4),
         (similarity, "HEAVY_IN_CITY", 4),
+        (covisits, "FOREMOST_USERS", 2),
+        (covisits, "HEAVY_SHARE", 0.5),
         (neighbours, "MAX_GROUP_IN_ONE_TASK", 20),
         (neighbours, "MAX_COPIED_GROUP", 50),
         (cell_search, "CELL_SIZE", 16),

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis.extra.numpy import arrays
+from hypothesis.strategies import integers, just, nothing, tuples
 
 from covisit.operators.neighbours import best_matches, large_groups
 from covisit.operators.scoring import Search
@@ -55,3 +58,16 @@ def test_a_shorter_reach_fills_every_list_with_nearly_the_best(spark, tiny_limit
     true_scores = [np.dot(vectors[city, id_], vectors[city, other]) for city, id_, _, other, _ in found]
     assert [row[4] for row in found] == pytest.approx(true_scores)
     assert np.mean([mine[4] >= ideal[4] - 1e-6 for mine, ideal in zip(found, best)]) >= 0.9
+
+
+@given(
+    arrays(np.int8, tuples(integers(1, 200), just(2)), elements=integers(-3, 3), fill=nothing()),
+    integers(1, 12),
+)
+@settings(deadline=None, database=None)
+def test_one_task_ranks_like_a_stable_sort_however_many_scores_tie(vectors, n):
+    matrix, rows = vectors.astype(float), np.arange(len(vectors))
+    ranked = np.argsort(-matrix @ matrix.T, axis=1, kind="stable")
+    expected = [(row, other) for row in rows for other in ranked[row][ranked[row] != row][:n]]
+    matches = Search(n, 2).best(matrix, matrix, own=rows)
+    assert list(zip(matches.query, matches.candidate)) == expected

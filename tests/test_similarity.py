@@ -35,7 +35,8 @@ def test_lists_hold_the_most_similar_projects_of_the_city(spark, any_limits, n):
     assert rows_of(covisit_lists(visit_frame(spark, SITE.visits), n)) == expected_lists(SITE, n)
 
 
-def test_each_scope_is_a_log_of_its_own(spark, tiny_limits):
+def test_each_scope_is_a_log_of_its_own_however_many_users_are_heavy(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "HEAVY_IN_CITY", 2)
     sites = {"APP": Site(random_visits(seed=2)), "WEB": SITE}
     visits = [(channel, *visit) for channel, site in sites.items() for visit in site.visits]
     lists = covisit_lists(frame(spark, "channel string, user_id string, city int, project int", visits), 3, ["channel"])
