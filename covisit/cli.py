@@ -19,7 +19,7 @@ from covisit.plans.publishing import expire_stale_keys
 from covisit.plans.word_count import count_lines_table, run_word_count
 from covisit.session import build_session
 from covisit.settings import FACTOR_RANK, LIST_LENGTH, SIMILARITIES, WINDOW_DAYS, DayWindow, Settings
-from covisit.sources.key_value import store_table
+from covisit.sources.key_value import redis_connector, send_to_server, store_table
 from covisit.sources.log_folders import FOLDER_TEMPLATE, LogFolders, MissingLogFolders, log_records
 from covisit.sources.tables import read_table
 from covisit.streaming.views import LogIngest
@@ -32,6 +32,7 @@ _OPTIONS = {
     "--input": {"required": True, "help": "text file, folder or glob"},
     "--output": {"required": True, "help": "folder for the results"},
     "--store": {"required": True, "help": "the key/value table, such as <nightly output>/store"},
+    "--url": {"required": True, "help": "the Redis server, such as redis://host:6379/0"},
     "--run-date": {"required": True, "help": "the run uses the days before this one", **_DAY},
     "--run-dates": {"required": True, "nargs": 2, "help": "first and last run date", **_DAY},
     "--days": {"nargs": "+", "help": "the days to load (default: all)", **_DAY},
@@ -74,6 +75,11 @@ def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps(dict(outcomes.groupBy("outcome").count().collect())))
 
 
+def _send(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Set every key of the key/value table in a Redis server."""
+    send_to_server(store_table(spark, args.store).read(), redis_connector(args.url))
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load log folders into clean and quarantine tables."""
     CleanLog(spark, args.output).load(_folders(spark, args), args.days)
@@ -101,6 +107,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], S
     "nightly": (_nightly, ["--run-date", *_LOG, "--output", "--skip-missing", *_SETTINGS]),
     "backfill": (_backfill, ["--run-dates", "--tables", "--output", *_SETTINGS]),
     "expire": (_expire, ["--run-date", *_LOG, "--store", "--window-days"]),
+    "send": (_send, ["--store", "--url"]),
     "ingest": (_ingest, [*_LOG, "--output", "--days"]),
     "follow-log": (_follow_log, [*_LOG, "--output", "--files-per-batch", "--every"]),
     "word-count": (_word_count, ["--input", "--output"]),

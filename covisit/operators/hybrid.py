@@ -7,7 +7,7 @@ chose. `score` is the factor score in either case, so it need not fall along the
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,6 +89,7 @@ class Recommender:
 
     candidates: Candidates
     model: FactorModel
+    similarity: str
 
     @classmethod
     def train(
@@ -112,15 +113,16 @@ class Recommender:
             listed = items.join(catalog, ITEM, "left_semi")
             return Candidates.of(_visits_to(visits, catalog), listed, settings.list_length)
 
-        return cls(*concurrently(visits.sparkSession, candidates, lambda: truncated_svd(visits, settings.rank)))
+        halves = concurrently(visits.sparkSession, candidates, lambda: truncated_svd(visits, settings.rank))
+        return cls(*halves, settings.similarity)
 
-    def with_rank(self, rank: int) -> Recommender:
-        """The recommender that training with fewer factors would have given."""
-        return replace(self, model=self.model.truncated(rank))
+    def variant(self, rank: int, similarity: str) -> Recommender:
+        """What training with fewer factors or the other similarity would have given."""
+        return Recommender(self.candidates, self.model.truncated(rank), similarity)
 
-    def recommendations(self, similarity: str = "dot") -> DataFrame:
-        """The recommendation table, with factors compared by their `dot` product or `cosine`."""
-        factors, unit = self.model.factors, similarity == "cosine"
+    def recommendations(self) -> DataFrame:
+        """The recommendation table."""
+        factors, unit = self.model.factors, self.similarity == "cosine"
         if unit:
             factors = factors.withColumn("factors", unit_vector("factors"))
         return self.candidates.filled(factors, Search(self.candidates.n, self.model.rank, unit=unit))
@@ -128,7 +130,7 @@ class Recommender:
 
 def recommend(visits: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """Train on a stored table of distinct visits and return the recommendation table."""
-    return Recommender.train(visits, settings).recommendations(settings.similarity)
+    return Recommender.train(visits, settings).recommendations()
 
 
 def recommend_by_features(visits: DataFrame, catalog: DataFrame, search: Search) -> DataFrame:

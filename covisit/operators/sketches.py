@@ -87,6 +87,8 @@ def frequent_words(words: DataFrame, one_in: int = 1000) -> DataFrame:
     return (
         words.groupBy((F.spark_partition_id() % _MERGE_LANES).alias("lane"))
         .agg(F.expr(f"approx_top_k_accumulate(word, {tracked}) AS sketch"), F.count("*").alias("n"))
+        # Without a group, an empty partition would yield an empty merge, on which Spark fails.
+        .groupBy(F.lit("all"))
         .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("n"))
         .selectExpr("n", f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (word, n_estimate)")
         .where(F.col("n_estimate") * one_in >= F.col("n"))

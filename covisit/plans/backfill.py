@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from covisit.operators.hybrid import recommend
 from covisit.operators.visits import VISIT, project_views
-from covisit.scratch import materialize
+from covisit.scratch import materialize, short_lived
 from covisit.session import concurrently
 from covisit.settings import DayWindow, Settings
 from covisit.sources.versioned import VersionedTable
@@ -36,8 +36,9 @@ def backfill(
     def run(run_date: date, dated_visits: DataFrame) -> None:
         window = windows[run_date]
         in_window = F.exists("days", lambda day: day.between(window.first, window.last))
-        visits = materialize(dated_visits.where(in_window).select(*VISIT), "visits")
-        snapshots[run_date].replace(recommend(visits, settings))
+        with short_lived(spark):
+            visits = materialize(dated_visits.where(in_window).select(*VISIT), "visits")
+            snapshots[run_date].replace(recommend(visits, settings))
         logger.info("snapshot of %s written", run_date)
 
     if open_dates:

@@ -20,8 +20,6 @@ from covisit.scratch import materialize
 from covisit.session import concurrently, small_table
 from covisit.settings import FACTOR_RANK, LIST_LENGTH, SIMILARITIES, WINDOW_DAYS, DayWindow, Settings
 
-_ENTRY = [*ITEM, "list_rank", "rec_project"]
-
 
 @dataclass(frozen=True)
 class Grid:
@@ -61,8 +59,7 @@ def _replay(log: DataFrame, window: DayWindow, grid: Grid) -> DataFrame:
 
     def variant(rank: int, similarity: str) -> DataFrame:
         labels = {"window_days": largest.window_days, "factor_rank": rank, "similarity": similarity}
-        entries = as_rows(recommender.with_rank(rank).recommendations(similarity)).select(*_ENTRY)
-        return entries.withColumns({name: F.lit(label) for name, label in labels.items()})
+        return _labelled(as_rows(recommender.variant(rank, similarity).recommendations()), labels)
 
     steps = (partial(variant, *choice) for choice in product(grid.ranks, grid.similarities))
     return reduce(DataFrame.unionByName, concurrently(log.sparkSession, *steps))
@@ -84,19 +81,23 @@ def compare_methods(log: DataFrame, held_out: DayWindow, settings: Settings = Se
         "popular": popularity_lists(recommender.candidates.items, n),
         "covisit": covisited,
         "two_hop": covisited.unionByName(further, allowMissingColumns=True),
-        "hybrid": as_rows(recommender.recommendations(settings.similarity)),
+        "hybrid": as_rows(recommender.recommendations()),
     }
-    labelled = (lists.select(F.lit(method).alias("method"), *_ENTRY) for method, lists in methods.items())
+    labelled = concurrently(spark, *(partial(_labelled, lists, {"method": name}) for name, lists in methods.items()))
     variants = small_table(spark, ((method, n) for method in methods), "method string, list_length int")
     return _placed(variants, reduce(DataFrame.unionByName, labelled), later)
 
 
+def _labelled(lists: DataFrame, labels: dict[str, int | str]) -> DataFrame:
+    """The entries of some lists as a stored table, with a constant column for each label."""
+    constants = (F.lit(value).alias(name) for name, value in labels.items())
+    return materialize(lists.select(*constants, *ITEM, "list_rank", "rec_project"), "replayed-lists")
+
+
 def _placed(variants: DataFrame, lists: DataFrame, later: DataFrame) -> DataFrame:
     """The few `variants` with the accuracy of their `lists`, cut to `list_length`, and their `place`."""
     labels = [column for column in variants.columns if column != "list_length"]
-    lists, n_cases = concurrently(
-        later.sparkSession, lambda: materialize(lists, "replayed-lists"), lambda: count_cases(later)
-    )
+    n_cases = count_cases(later)
     by_rank = hits(lists, later, labels).groupBy(*labels, "list_rank").agg(F.sum("n_hits").alias("n"))
     shown = "FILTER (WHERE list_rank <= list_length)"
     best_first = Window.orderBy(F.round("mrr", 12).desc(), *variants.columns)

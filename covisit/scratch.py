@@ -10,7 +10,9 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -18,6 +20,7 @@ from covisit.sources import filesystem
 
 _folders: dict[str, str] = {}
 _folders_lock = threading.Lock()
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
@@ -33,6 +36,11 @@ def _checkpoint_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _remove(spark: SparkSession, own_path: str) -> None:
+    system, location = filesystem.resolve(spark, own_path)
+    system.delete(location, True)
+
+
 def _remove_at_exit(spark: SparkSession, own_path: str) -> None:
     system, location = filesystem.resolve(spark, own_path)
     system.deleteOnExit(location)
@@ -50,8 +58,20 @@ def _application_folder(spark: SparkSession) -> str:
 
 
 def new_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path on shared storage that lasts as long as the application."""
-    return f"{_application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """An unused path on shared storage that lasts as long as the application, or a `short_lived` step."""
+    return f"{_step_folder.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables of a step when it ends, so that a job of many steps does not pile them up."""
+    folder = new_path(spark, "step")
+    outer = _step_folder.set(folder)
+    try:
+        yield
+    finally:
+        _step_folder.reset(outer)
+        _remove(spark, folder)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -101,5 +121,4 @@ class Iterate:
     def _supersede(self, spark: SparkSession, path: str) -> None:
         previous, self._path = self._path, path
         if previous:
-            system, location = filesystem.resolve(spark, previous)
-            system.delete(location, True)
+            _remove(spark, previous)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -54,5 +55,5 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any], at_once: int =
     """Run independent steps side by side, so that one's short stages fill another's idle cores."""
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inherit(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inherit(step)) for step in steps]
         return [step.result() for step in running]

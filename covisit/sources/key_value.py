@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing
+from functools import partial
 from itertools import islice
 from typing import Protocol
 
@@ -29,6 +30,15 @@ def store_table(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, root, STORE_SCHEMA, ["store_key"])
 
 
+def redis_connector(url: str) -> Callable[[], StoreClient]:
+    """How to connect to the Redis server at a URL; needs the optional `redis` package, also on executors."""
+    try:
+        import redis
+    except ImportError as missing:
+        raise ImportError("sending to Redis needs the redis package: install covisit[redis]") from missing
+    return partial(redis.from_url, url)
+
+
 def send_to_server(pairs: DataFrame, connect: Callable[[], StoreClient], keys_per_request: int = 1000) -> None:
     """Set every key, over one connection per partition. A retried task sets the same values again."""
 

@@ -15,10 +15,11 @@ from covisit.functions.ids import ITEM
 from covisit.operators.baskets import mirrored
 from covisit.operators.covisits import most_similar
 from covisit.operators.similarity import gather_lists, pair_count_changes
+from covisit.operators.skew import salted_join
 from covisit.operators.visits import VISIT, project_views, visitor_counts
 from covisit.plans.publishing import COVISIT_STORE_SCHEMA, covisit_payload
 from covisit.plans.sliding_window import pair_count_table
-from covisit.scratch import Iterate
+from covisit.scratch import materialize
 from covisit.session import concurrently
 from covisit.settings import LIST_LENGTH
 from covisit.sources.versioned import CountTable, KeyedTable, VersionedTable
@@ -35,20 +36,20 @@ class PairCounts(StreamJob):
         super().__init__(spark, root)
         self._visits = VersionedTable(spark, f"{root}/visits", VISIT_SCHEMA)
         self._pairs = pair_count_table(spark, f"{root}/pair_counts")
-        self._arriving, self._moves = Iterate("arriving-visits"), Iterate("moves")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return project_views(stream).writeStream.foreachBatch(once_per_batch(self._visits, self._absorb))
 
     def _absorb(self, views: DataFrame, label: str) -> None:
         """The visits are saved last: until then, a repeated batch finds the same ones to be new."""
-        arriving = self._arriving.advance(views.distinct())
-        known = self._visits.read().join(arriving.select("user_id").distinct(), "user_id", "left_semi")
-        moves = self._moves.advance(
+        arriving = materialize(views.distinct(), "arriving-visits")
+        known = salted_join(self._visits.read(), arriving.select("user_id").distinct(), ["user_id"], "left_semi")
+        moves = materialize(
             known.selectExpr("*", "0 AS change")
             .unionByName(arriving.selectExpr("*", "1 AS change"))
             .groupBy(*VISIT)
-            .agg(F.min("change").alias("change"))
+            .agg(F.min("change").alias("change")),
+            "moves",
         )
         self._apply(moves, label)
         self._visits.append(moves.where("change = 1"), label)
@@ -73,7 +74,6 @@ class StoreRefresh(PairCounts):
         super().__init__(spark, root)
         self._visitors = CountTable(spark, f"{root}/visitors", "city int, project int, visitors bigint", ITEM)
         self._store = KeyedTable(spark, f"{root}/store", COVISIT_STORE_SCHEMA, ["store_key"])
-        self._audiences, self._stale = Iterate("audiences"), Iterate("stale-lists")
         self._initial = initial
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -98,7 +98,7 @@ class StoreRefresh(PairCounts):
         if not self._visitors.has(label):
             self._visitors.merge(gained, label)
         marks = gained.selectExpr(*ITEM, "true AS grew")
-        return self._audiences.advance(self._visitors.read().join(marks, ITEM, "left"))
+        return materialize(self._visitors.read().join(marks, ITEM, "left"), "audiences")
 
     def _reranked(self, audiences: DataFrame) -> DataFrame:
         """The lists of the items that gained a visitor and of their partners; no other can change."""
@@ -108,18 +108,19 @@ class StoreRefresh(PairCounts):
         )
         offered = audiences.selectExpr("city", "project AS rec_project", "visitors AS visitors_b", "grew")
         touched = (
-            partners.join(offered.where("grew"), ["city", "rec_project"], "left_semi")
+            salted_join(partners, offered.where("grew"), ["city", "rec_project"], "left_semi")
             .select(*ITEM)
             .unionByName(audiences.where("grew").select(*ITEM))
             .distinct()
         )
-        stale = self._stale.advance(audiences.join(touched, ITEM).selectExpr(*ITEM, "visitors AS visitors_a"))
+        stale = materialize(audiences.join(touched, ITEM).selectExpr(*ITEM, "visitors AS visitors_a"), "stale-lists")
         counted = (
-            partners.join(stale, ITEM)
+            salted_join(partners, stale, ITEM)
             .groupBy(*ITEM, "visitors_a", "rec_project")
             .agg(F.sum("n_common").alias("n_common"))
         )
-        return most_similar(counted.join(offered, ["city", "rec_project"]), ITEM, "rec_project", LIST_LENGTH)
+        pairs = salted_join(counted, offered, ["city", "rec_project"], like=partners)
+        return most_similar(pairs, ITEM, "rec_project", LIST_LENGTH)
 
     def result(self) -> DataFrame:
         return self._store.read()

@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from covisit.scratch import new_path
+from covisit.scratch import new_path, short_lived
 from covisit.sources import filesystem
 from covisit.sources.versioned import VersionedTable
 
@@ -58,9 +58,7 @@ class StreamJob(ABC):
         return self.result()
 
 
-def once_per_batch(
-    table: VersionedTable, write: Callable[[DataFrame, str], None]
-) -> Callable[[DataFrame, int], None]:
+def once_per_batch(table: VersionedTable, write: Callable[[DataFrame, str], None]) -> Callable[[DataFrame, int], None]:
     """A `foreachBatch` function that calls `write(batch, label)` unless `table` has that label."""
 
     def handle(batch: DataFrame, number: int) -> None:
@@ -69,7 +67,8 @@ def once_per_batch(
             # Running a repeated batch is what rebuilds Spark's own state for it.
             batch.write.format("noop").mode("append").save()
         else:
-            write(batch, label)
+            with short_lived(batch.sparkSession):
+                write(batch, label)
 
     return handle
 

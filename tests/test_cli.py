@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import sys
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -49,6 +51,16 @@ def test_nightly_exits_with_an_error_that_names_the_missing_folders(run, log_roo
     assert "20240302/accesslog_20240302" in capsys.readouterr().err
 
 
+def test_send_passes_the_store_to_the_client_of_the_url(spark, run, tmp_path, monkeypatch):
+    def from_url(url: str) -> SimpleNamespace:
+        return SimpleNamespace(mset=lambda pairs: (tmp_path / "sent").write_text(f"{url} {pairs}"), close=lambda: None)
+
+    monkeypatch.setitem(sys.modules, "redis", SimpleNamespace(from_url=from_url))
+    store_table(spark, f"{tmp_path}/store").replace(table_frame(spark, "rec_store", [("key", "[]")]))
+    run(f"send --store {tmp_path}/store --url redis://store.invalid")
+    assert (tmp_path / "sent").read_text() == "redis://store.invalid {'key': '[]'}"
+
+
 def test_backfill_writes_a_snapshot_per_run_date(run, tmp_path):
     tables = write_tables(tmp_path, {"access_log": LOG})
     run(f"backfill --run-dates 2024-02-22 2024-02-23 --tables {tables} --output {tmp_path}/out")

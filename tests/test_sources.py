@@ -10,7 +10,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from covisit.scratch import Iterate, materialize, new_path
+from covisit.scratch import Iterate, materialize, new_path, short_lived
+from covisit.session import concurrently
 from covisit.sources import filesystem, versioned
 from covisit.sources.key_value import send_to_server
 from covisit.sources.log_folders import LogFolders, MissingLogFolders
@@ -108,3 +109,11 @@ def test_a_loop_keeps_only_its_latest_state(spark):
     second = state.advance(first.selectExpr("2 * id AS id"))
     assert rows_of(second) == [(0,), (2,), (4,)]
     assert not any(filesystem.exists(spark, file) for file in first.inputFiles())
+
+
+def test_a_short_lived_step_frees_its_own_tables_and_no_others(spark):
+    earlier = materialize(spark.range(3), "numbers")
+    with short_lived(spark):
+        (own,) = concurrently(spark, lambda: materialize(earlier, "numbers"))
+    later = materialize(earlier, "numbers")
+    assert [filesystem.exists(spark, table.inputFiles()[0]) for table in (earlier, own, later)] == [True, False, True]
