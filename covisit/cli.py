@@ -20,7 +20,7 @@ from covisit.plans.word_count import count_lines_table, run_word_count
 from covisit.session import build_session
 from covisit.settings import FACTOR_RANK, LIST_LENGTH, SIMILARITIES, WINDOW_DAYS, DayWindow, Settings
 from covisit.sources.key_value import redis_connector, send_to_server, store_table
-from covisit.sources.log_folders import FOLDER_TEMPLATE, LogFolders, MissingLogFolders, log_records
+from covisit.sources.log_folders import FOLDER_TEMPLATE, LogFolders, MissingLogFolders, folder_sizes, log_records
 from covisit.sources.tables import read_table
 from covisit.streaming.views import LogIngest
 
@@ -57,6 +57,14 @@ def _settings(args: argparse.Namespace) -> Settings:
     return Settings(args.window_days, args.rank, args.list_length, args.similarity)
 
 
+def _audit_log(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print, for each day that a run needs, how much its folder holds."""
+    window = DayWindow.before(args.run_date, args.window_days)
+    lines = _folders(spark, args).read_lines(window.days, skip_missing=True)
+    for day in sorted(folder_sizes(lines, window, args.folder_template).collect()):
+        print(json.dumps(day.asDict(), default=str))
+
+
 def _nightly(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train on the days before a run date and publish the lists."""
     run = run_nightly(_folders(spark, args), args.run_date, args.output, _settings(args), args.skip_missing)
@@ -104,6 +112,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], Sequence[str]]] = {
+    "audit-log": (_audit_log, ["--run-date", *_LOG, "--window-days"]),
     "nightly": (_nightly, ["--run-date", *_LOG, "--output", "--skip-missing", *_SETTINGS]),
     "backfill": (_backfill, ["--run-dates", "--tables", "--output", *_SETTINGS]),
     "expire": (_expire, ["--run-date", *_LOG, "--store", "--window-days"]),

@@ -79,11 +79,9 @@ def _lowest_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
 
 def _between_leaders(stars: DataFrame, leaders: DataFrame) -> DataFrame:
     """The edges that remain when both ends of every star edge are replaced by their leaders."""
+    to_roots = stars.join(leaders, "node").selectExpr("leader AS a", "root").distinct()
     return (
-        stars.join(leaders, "node")
-        .selectExpr("leader AS a", "root AS node")
-        .distinct()
-        .join(leaders, "node")
+        salted_join(to_roots, leaders.withColumnRenamed("node", "root"), ["root"], like=stars)
         .where("a != leader")
         .selectExpr("least(a, leader) AS a", "greatest(a, leader) AS b")
         .distinct()

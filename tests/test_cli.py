@@ -38,6 +38,14 @@ def run(spark, capsys):
     return printed_by
 
 
+def test_the_audit_shows_which_days_are_missing(run, log_root):
+    days = map(json.loads, run(f"audit-log --run-date 2024-03-03 --window-days 2 --log-root {log_root}").splitlines())
+    assert [(day["folder"], day["n_lines"], day["present"]) for day in days] == [
+        ("20240301/accesslog_20240301/", 2, True),
+        ("20240302/accesslog_20240302/", 0, False),
+    ]
+
+
 def test_nightly_publishes_lists_that_expire_later(spark, run, log_root, tmp_path):
     night, store = f"--run-date 2024-03-02 --log-root {log_root}", store_table(spark, f"{tmp_path}/store")
     assert json.loads(run(f"nightly {night} --output {tmp_path} --skip-missing --rank 1"))["n_lists"] == 2

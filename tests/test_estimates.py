@@ -11,7 +11,7 @@ from covisit.operators.logistic import fit_logistic
 from covisit.operators.segments import nearest_segment, segment_vectors
 from covisit.plans.models import ModelFolder
 from tests.brute_force import Site
-from tests.support import frame, rows_of, visit_frame
+from tests.support import frame, rows_of, session_settings, visit_frame
 
 
 def test_visitor_sketches_stay_small_and_count_returning_users_once(spark):
@@ -39,6 +39,13 @@ def test_frequent_words_stand_out_from_a_vocabulary_larger_than_the_sketch(spark
     assert dict(sketches.frequent_words(words).collect()) == pytest.approx({"": 210_000, "barely": 700}, abs=315)
 
 
+@pytest.mark.parametrize("n", [0, 5])
+def test_word_sketches_merge_across_empty_partitions(spark, n):
+    words = spark.range(n, numPartitions=1).selectExpr("'only' AS word").repartition(3, "word")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert rows_of(sketches.frequent_words(words)) == ([("only", n)] if n else [])
+
+
 @pytest.mark.parametrize("n_distinct", [1, 4, 10])
 def test_rare_vectors_get_segments_beside_many_copies_of_one(spark, tmp_path, n_distinct):
     vectors = [[np.cos(angle), np.sin(angle)] for angle in 0.001 * np.arange(n_distinct) ** 3]
