@@ -16,6 +16,7 @@ from tests.support import session_settings
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.driver.memory": "4g",
         # Tiny jobs end before the optimising compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
