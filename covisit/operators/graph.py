@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covisit.functions.ids import ITEM, city_and_project, item_key
-from covisit.operators.arrays import rebatched
+from covisit.operators.components import connected_components
 from covisit.operators.skew import oversized_groups, salted_join, with_tiles
-from covisit.scratch import Iterate, materialize, materialize_measured, measured
+from covisit.scratch import Iterate, materialize, measured
 
-EDGES_PER_CONTRACTION = 1_000_000
 ITEMS_PER_WALK_BLOCK = 100_000
 DAMPING = 0.85
 
@@ -22,72 +19,17 @@ DAMPING = 0.85
 def item_components(visits: DataFrame) -> DataFrame:
     """Each item with the lowest item and the size of its component; shared users link items.
 
-    A user's items are linked as a star, not pairwise. Each step contracts whatever is connected
-    within a partition and merges the results by random priority, so the number of steps grows
-    with the logarithm of the graph's size, not with the length of its chains.
+    A user's items are linked as a star, not pairwise.
     """
     keyed = visits.select("user_id", item_key())
     hubs = keyed.groupBy("user_id").agg(F.min("item").alias("b"))
-    edges = salted_join(keyed, hubs, ["user_id"]).selectExpr("item AS a", "b").distinct()
-    merges: list[DataFrame] = []
-    while True:
-        stars = materialize(_local_stars(edges, seed=len(merges)), "stars")
-        leaders = stars.groupBy("node").agg(F.min_by("root", "priority").alias("leader"))
-        merges.append(materialize(leaders, "merges"))
-        edges, remaining = materialize_measured(_between_leaders(stars, merges[-1]), "edges", F.count("*"))
-        if not remaining:
-            break
-
-    labels = merges.pop()
-    for earlier in reversed(merges):
-        later = labels.selectExpr("node AS leader", "leader AS final")
-        followed = salted_join(earlier, later, ["leader"], "left")
-        labels = materialize(followed.selectExpr("node", "coalesce(final, leader) AS leader"), "labels")
+    labels = connected_components(salted_join(keyed, hubs, ["user_id"]).selectExpr("item AS a", "b").distinct())
     components = labels.groupBy("leader").agg(F.min("node").alias("root"), F.count("*").alias("component_size"))
     return salted_join(labels, components, ["leader"]).select(
         *city_and_project("node"), *city_and_project("root", "root_{}"), "component_size"
     )
 
 
-def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
-    """Replace each chunk of edges by rows `(node, root, priority)` that connect the same nodes."""
-
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in rebatched(batches, EDGES_PER_CONTRACTION):
-            nodes, priorities = (
-                np.concatenate([chunk[name.format(end)].to_numpy() for end in "ab"])
-                for name in ("{}", "priority_{}")
-            )
-            # The hash of a bigint is one-to-one, so a priority stands for its node.
-            priorities, first, ends = np.unique(priorities, return_index=True, return_inverse=True)
-            roots = _lowest_connected(*ends.reshape(2, -1), len(first))
-            nodes = nodes[first]
-            yield pa.record_batch({"node": nodes, "root": nodes[roots], "priority": priorities[roots]})
-
-    ranked = edges.selectExpr("a", "b", *(f"xxhash64({seed}, {end}) AS priority_{end}" for end in "ab"))
-    return ranked.mapInArrow(contract, "node bigint, root bigint, priority bigint")
-
-
-def _lowest_connected(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
-    roots = np.arange(n_nodes)
-    while (roots[a] != roots[b]).any():
-        np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return roots
-
-
-def _between_leaders(stars: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The edges that remain when both ends of every star edge are replaced by their leaders."""
-    to_roots = stars.join(leaders, "node").selectExpr("leader AS a", "root").distinct()
-    return (
-        salted_join(to_roots, leaders.withColumnRenamed("node", "root"), ["root"], like=stars)
-        .where("a != leader")
-        .selectExpr("least(a, leader) AS a", "greatest(a, leader) AS b")
-        .distinct()
-    )
-
-
 def pagerank(items: DataFrame, lists: DataFrame, tolerance: float = 0.002) -> DataFrame:
     """The `score`, averaging 1, of a walk over `items` that follows gathered co-visit `lists`.
 

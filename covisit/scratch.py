@@ -16,8 +16,12 @@ from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from covisit.session import session_settings
 from covisit.sources import filesystem
 
+# Without this, Spark keeps a finished query's shuffle files until the next garbage collection.
+_PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _folders: dict[str, str] = {}
 _folders_lock = threading.Lock()
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
@@ -74,6 +78,19 @@ def short_lived(spark: SparkSession) -> Iterator[None]:
         _remove(spark, folder)
 
 
+def result_only(spark: SparkSession, purpose: str, step: Callable[[], DataFrame]) -> DataFrame:
+    """Store what a step returns, and free the other scratch tables and the shuffle files that it made."""
+    path = new_path(spark, purpose)
+    with short_lived(spark), session_settings(spark, _PROMPT_SHUFFLE_CLEANUP):
+        return _stored(step(), path)
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    # Without dictionaries, a table's size on disk says more about its size in memory.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write `rows` to a scratch table and return that table."""
     return Iterate(purpose).advance(rows)
@@ -103,10 +120,9 @@ class Iterate:
         """Write the next state and return it; the previous state cannot be read afterwards."""
         spark = rows.sparkSession
         path = new_path(spark, self._purpose)
-        # Without dictionaries, a table's size on disk says more about its size in memory.
-        rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+        state = _stored(rows, path)
         self._supersede(spark, path)
-        return spark.read.schema(rows.schema).parquet(path)
+        return state
 
     def checkpoint(self, rows: DataFrame) -> DataFrame:
         """Like `advance`, but quicker for packed numbers; Spark does not learn the result's size."""

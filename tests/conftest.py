@@ -6,10 +6,19 @@ import os
 
 import pytest
 
-from covisit.operators import baskets, cell_search, covisits, graph, neighbours, similarity, skew, visit_matrix
-from covisit.session import build_session
+from covisit.operators import (
+    baskets,
+    cell_search,
+    components,
+    covisits,
+    graph,
+    neighbours,
+    similarity,
+    skew,
+    visit_matrix,
+)
+from covisit.session import build_session, session_settings
 from tests import sample_site
-from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")
@@ -62,7 +71,7 @@ def tiny_limits(spark, monkeypatch):
         (visit_matrix, "VISITS_PER_BLOCK", 60),
         (visit_matrix, "ITEMS_PER_USER_PIECE", 10),
         (visit_matrix, "MAX_COLLECTED_SUMS", 2),
-        (graph, "EDGES_PER_CONTRACTION", 20),
+        (components, "EDGES_PER_CONTRACTION", 20),
         (graph, "ITEMS_PER_WALK_BLOCK", 20),
     ]:
         monkeypatch.setattr(module, name, value)

@@ -10,8 +10,9 @@ from covisit.operators import sketches
 from covisit.operators.logistic import fit_logistic
 from covisit.operators.segments import nearest_segment, segment_vectors
 from covisit.plans.models import ModelFolder
+from covisit.session import session_settings
 from tests.brute_force import Site
-from tests.support import frame, rows_of, session_settings, visit_frame
+from tests.support import frame, rows_of, visit_frame
 
 
 def test_visitor_sketches_stay_small_and_count_returning_users_once(spark):

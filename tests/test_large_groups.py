@@ -14,9 +14,10 @@ from covisit.operators.hybrid import list_columns, recommend
 from covisit.operators.numbering import numbered
 from covisit.operators.similarity import gather_lists
 from covisit.operators.skew import salted_join
+from covisit.session import session_settings
 from tests.brute_force import Site
 from tests.sample_site import random_visits
-from tests.support import frame, rows_of, session_settings, table_frame, visit_frame
+from tests.support import frame, rows_of, table_frame, visit_frame
 
 SITE = Site(random_visits(seed=8))
 

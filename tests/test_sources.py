@@ -11,14 +11,14 @@ from unittest.mock import Mock
 import pytest
 
 from covisit.scratch import Iterate, materialize, new_path, short_lived
-from covisit.session import concurrently
+from covisit.session import concurrently, session_settings
 from covisit.sources import filesystem, versioned
 from covisit.sources.key_value import send_to_server
 from covisit.sources.log_folders import LogFolders, MissingLogFolders
 from covisit.sources.text_files import read_text, write_text
 from covisit.sources.versioned import CountTable, KeyedTable, VersionedTable
 from tests.sample_site import DAY
-from tests.support import frame, rows_of, session_settings, stopping_in, table_frame
+from tests.support import frame, rows_of, stopping_in, table_frame
 
 NEXT_DAY, QUIET_DAY, MISSING_DAY = (DAY + timedelta(days) for days in (1, 2, 3))
 SCHEMA = "key string, n bigint"
