@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -53,15 +54,18 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
 
 def decoded(ids: pa.Array, model: PieceModel) -> list[str | None]:
     """Run the machine backwards, where each id has one path: join the surfaces and drop the dummy prefix."""
-    flat = ids.flatten()
+    surfaces, flat = pa.array(model.surfaces).take(ids.flatten()), ids.flatten().to_numpy()
     bounds = np.r_[0, np.cumsum(ids.value_lengths().fill_null(0))]
-    surfaces = pa.ListArray.from_arrays(bounds, pa.array(model.surfaces).take(flat), mask=ids.is_null())
-    flat, piece_ids, texts = flat.to_numpy(), set(model.ids.values()), []
-    for joined, begin in zip(pc.binary_join(surfaces, b"").to_pylist(), bounds):
-        if joined and model.dummy_prefix and joined.startswith(b" "):
-            opening = next(token for token in flat[begin:] if model.surfaces[token])
-            joined = joined[1:] if opening in piece_ids else joined
-        texts.append(None if joined is None else _as_text(joined))
+    # A control id has no surface, but bytes on its two sides do not join into a character.
+    cuts = np.union1d(bounds, np.flatnonzero(pc.equal(surfaces, b"")))
+    runs = list(map(_as_text, pc.binary_join(pa.ListArray.from_arrays(cuts, surfaces), b"").to_pylist()))
+    piece_ids, texts = set(model.ids.values()), []
+    for (first, after), is_null in zip(pairwise(np.searchsorted(cuts, bounds)), ids.is_null().to_pylist()):
+        text = "".join(runs[first:after])
+        if model.dummy_prefix and text.startswith(" "):
+            opening = next(token for token in flat[cuts[first] :] if model.surfaces[token])
+            text = text[1:] if opening in piece_ids else text
+        texts.append(None if is_null else text)
     return texts
 
 
