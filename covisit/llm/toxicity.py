@@ -23,7 +23,7 @@ WORD = re.compile(r"\w+")
 # A cue marks tokens as toxic if this share of the documents that hold it are toxic, and if that is
 # at least exp(MIN_EVIDENCE) times likelier than under the sample's share of toxic text.
 MIN_PRECISION = 0.75
-MIN_EVIDENCE = 8.0
+MIN_EVIDENCE = 9.0
 
 # How a sample is divided between clean and toxic documents.
 _SAMPLE_SHARES = {0: 0.75, 1: 0.25}
@@ -123,7 +123,8 @@ def _toxic_cues(sample: DataFrame, usual_share: float) -> list[str]:
     """The cues that toxic documents hold far more often than chance would have it.
 
     A word with the same two neighbours is credited to one document only. Otherwise the near
-    copies of one toxic text would make all its rare words look toxic.
+    copies of one toxic text would make all its rare words look toxic. A document weighs more if it
+    has the cue in several contexts, but only by their logarithm, since words come in bursts.
     """
     in_context = "(word, at) -> struct(word, xxhash64(get(words, at - 1), get(words, at + 1)) AS context)"
     evidence = (
@@ -134,9 +135,10 @@ def _toxic_cues(sample: DataFrame, usual_share: float) -> list[str]:
         .groupBy("context", "word", "toxic")
         .agg(F.min("draw").alias("draw"))
         .select("draw", "toxic", F.explode(F.array_distinct(_cues(F.col("word")))).alias("cue"))
-        .distinct()
+        .groupBy("cue", "draw", "toxic")
+        .agg(F.expr("decimal(10 + 10 * ln(count(*))) / 10 AS weight"))
         .groupBy("cue")
-        .agg(F.count("*").alias("n"), F.avg("toxic").alias("share"))
+        .agg(F.expr("double(sum(weight)) AS n"), F.expr("double(sum(weight * toxic)) / double(sum(weight)) AS share"))
         .where(f"share >= {max(MIN_PRECISION, usual_share)} AND {evidence} >= {MIN_EVIDENCE}")
     )
     return [row.cue for row in found.collect()]
