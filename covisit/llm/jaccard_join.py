@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -188,39 +189,34 @@ class _Index:
             .selectExpr("signature", "centre.text_no", "centre.size", "centre.room", "centre.leader")
         )
         leaders = connected_components(self.verified(members, materialize(centres, "centres")))
-        n_pivots = PIVOT_GROWTH
-        while True:
-            members, n_open, n_waiting = materialize_measured(
-                _with_pivots(members, leaders, n_pivots), "members", F.count("*"), F.count_if(F.col("is_waiting"))
+        for n_pivots in (PIVOT_GROWTH**step for step in count(1)):
+            led = members.drop("leader").join(leaders.toDF("text_no", "leader"), "text_no", "left")
+            members = materialize(led.withColumn("leader", F.coalesce("leader", "text_no")), "members")
+            outsiders, n_outsiders, n_waiting = materialize_measured(
+                _outsiders(members, n_pivots), "outsiders", F.count("*"), F.count_if(~F.col("is_pivot"))
             )
-            if n_open:
-                links = self.verified(members, members.where("is_pivot"))
-                leaders = connected_components(links.select("a", "b").union(leaders))
+            pivots = outsiders.where("is_pivot")
+            if n_outsiders:
+                leaders = connected_components(self.verified(members, pivots).select("a", "b").union(leaders))
             if not n_waiting:
                 return leaders.toDF("text_no", "leader")
-            members, n_pivots = members.where("NOT is_pivot"), n_pivots * PIVOT_GROWTH
+            unfinished = outsiders.where("NOT is_pivot").select("signature").distinct()
+            members = salted_join(members, unfinished, ["signature"], "left_semi")
+            members = members.join(pivots, ["signature", "text_no"], "left_anti")
 
 
-def _with_pivots(members: DataFrame, leaders: DataFrame, n_pivots: int) -> DataFrame:
-    """The members of signatures that span several groups.
+def _outsiders(members: DataFrame, n_pivots: int) -> DataFrame:
+    """The members outside their signature's largest group; about `n_pivots` of each signature are marked `is_pivot`.
 
-    Of those outside a signature's largest group about `n_pivots` are marked `is_pivot`, and the
-    others `is_waiting`. The draw goes by text, so that a text is done with in all its signatures at once.
+    The draw goes by text, so that a text is done with in all its signatures at once.
     """
-    led = materialize(
-        members.select("signature", "text_no", "size", "room")
-        .join(leaders.toDF("text_no", "leader"), "text_no", "left")
-        .withColumn("leader", F.coalesce("leader", "text_no")),
-        "led-members",
-    )
     divided = (
-        led.groupBy("signature", "leader")
+        members.groupBy("signature", "leader")
         .count()
         .groupBy("signature")
         .agg(F.max_by("leader", "count").alias("largest"), F.expr("sum(count) - max(count) AS n_outside"))
         .where("n_outside > 0")
     )
-    drawn = f"pmod(xxhash64(text_no, {n_pivots}), {2**32}) / {2**32} * n_outside < {n_pivots}"
-    return salted_join(led, materialize(divided, "divided"), ["signature"]).selectExpr(
-        *led.columns, f"leader != largest AND {drawn} AS is_pivot", f"leader != largest AND NOT {drawn} AS is_waiting"
-    )
+    drawn = F.expr(f"pmod(xxhash64(text_no, {n_pivots}), {2**32}) / {2**32} * n_outside < {n_pivots}")
+    outside = salted_join(members, materialize(divided, "divided"), ["signature"]).where("leader != largest")
+    return outside.select(*members.columns, drawn.alias("is_pivot"))
