@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from covisit.functions.strict_json import json_array, json_field
+from covisit.functions.strict_json import first_json_object, json_objects, json_scalar
 
 # What the site's pages put before `city^project` when they look up a list.
 KEY_PREFIX = "recom_cid_andprojectid_to_hids^"
@@ -16,6 +16,9 @@ KEY_PREFIX = "recom_cid_andprojectid_to_hids^"
 _UNPADDED = "(0|[1-9][0-9]{0,9})"
 _LIST_KEY = rf"\A\Q{KEY_PREFIX}\E{_UNPADDED}\^{_UNPADDED}\z"
 
+# Read as variants, the fields keep their JSON types.
+_ENTRY = "item: struct<cityid: variant, projectId: variant>, value: variant"
+
 
 def store_key() -> Column:
     """The key of the row's item."""
@@ -42,17 +45,17 @@ def key_item(key: Column) -> list[Column]:
 
 
 def stored_entries(value: Column) -> Column:
-    """A JSON array's elements as `(rec_city, rec_project, score)`, null where a field is amiss."""
+    """A JSON array's objects as `(rec_city, rec_project, score)`, null where a field is amiss."""
     return F.transform(
-        json_array(value),
+        json_objects(value, _ENTRY),
         lambda element: F.struct(
-            json_field(element, "$.item.cityid", "int").alias("rec_city"),
-            json_field(element, "$.item.projectId", "string").alias("rec_project"),
-            json_field(element, "$.value", "double").alias("score"),
+            json_scalar(element["item"]["cityid"], "int").alias("rec_city"),
+            json_scalar(element["item"]["projectId"], "string").alias("rec_project"),
+            json_scalar(element["value"], "double").alias("score"),
         ),
     )
 
 
 def top_project(value: Column) -> Column:
     """The project that a stored list names first; null if there is none."""
-    return json_field(F.get(json_array(value), 0), "$.item.projectId", "string")
+    return json_scalar(first_json_object(value, _ENTRY)["item"]["projectId"], "string")

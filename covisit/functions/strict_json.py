@@ -1,49 +1,96 @@
 """JSON parsing that accepts one complete value and nothing else.
 
 `from_json` stops reading after the first value, and wraps or unwraps arrays to fit. So a text is
-parsed as the first of two array elements. The second, which holds a marker, is reached only if the
-text was exactly one value of the right kind.
+parsed as the second of three array elements. The other two come out in their places only if the
+text was exactly one value. They hold a digest of the text, which the text itself cannot contain.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_MARKER = "covisit:end-of-text"
+from covisit.functions.once import bound
+
+_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+
+# A string, a punctuation mark, or whatever lies between those.
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[\[\]{},:]|[^"\[\]{},:]++'
+
+# How the parser spells an object, an array or a number with a fraction or exponent, whatever was written.
+_RESPELLED = r'\A(?:[\[{]|-?[0-9]+\.[0-9]+(?:E-?[0-9]+)?\z|"-?Infinity"\z)'
 
 
 def json_object(text: Column, fields: list[str]) -> Column:
     """The top-level `fields` of a JSON object, as a struct of strings; null for any other text."""
     schema = f"struct<{', '.join(f'{name}: string' for name in fields)}>"
-    return _parse_whole(text, schema, {fields[0]: _MARKER}, lambda end: end[fields[0]])
+    return _parse_whole(text, schema, f'{{"{fields[0]}":"?"}}', lambda end: end[fields[0]])
 
 
-def json_array(text: Column) -> Column:
-    """The elements of a JSON array, as variants; null for any other text."""
-    return _parse_whole(text, "array<variant>", [_MARKER], lambda end: F.get(end, 0).cast("string"))
+def json_objects(text: Column, fields: str) -> Column:
+    """The elements of a JSON array of objects, as structs with at least `fields`; null for any other text.
 
+    Of repeated fields the last counts.
+    """
+    schema = f"array<struct<{fields}, digest: string>>"
+    return _parse_whole(text, schema, '[{"digest":"?"}]', lambda end: F.get(end, 0)["digest"], may_misfit=True)
 
-def _parse_whole(text: Column, schema: str, end: dict | list, marker_in: Callable[[Column], Column]) -> Column:
-    def first_if_whole(values: Column) -> Column:
-        return F.when((F.size(values) == 2) & (marker_in(F.get(values, 1)) == _MARKER), F.get(values, 0))
 
-    framed = F.concat(F.lit("["), text, F.lit(f",{json.dumps(end)}]"))
-    # Passing the parsed value to a lambda parses it once, however often the lambda looks at it.
-    return F.transform(F.array(F.from_json(framed, f"array<{schema}>", _STANDARD_JSON)), first_if_whole)[0]
+def first_json_object(text: Column, fields: str) -> Column:
+    """The `fields` of the object that opens a JSON array, whatever its other elements are; else null."""
+    elements = _parse_whole(text, "array<string>", '["?"]', lambda end: F.get(end, 0))
+    return F.when(text.rlike(r"\A\s*\[\s*\{"), F.from_json(F.get(elements, 0), f"struct<{fields}>"))
 
 
-def json_field(value: Column, path: str, kind: str) -> Column:
-    """A variant's `string`, `int` or `double` at `path`; null where JSON has another type."""
-    stored_as = {"string": ["STRING"], "int": ["BIGINT"], "double": ["BIGINT", "DECIMAL", "DOUBLE"]}[kind]
-    found = F.schema_of_variant(F.try_variant_get(value, path, "variant"))
-    return F.when(F.substring_index(found, "(", 1).isin(stored_as), F.try_variant_get(value, path, kind))
+def _parse_whole(
+    text: Column, schema: str, end: str, digest_in: Callable[[Column], Column], may_misfit: bool = False
+) -> Column:
+    """Parse `text` between two values `end`, in which `?` stands for the digest.
+
+    Spark skips over a field that it cannot read, and only notes a `fault`. That is a syntax error
+    unless values `may_misfit` the schema, in which case the syntax of such a text is checked apart.
+    """
+
+    def parsed(digest: Column) -> Column:
+        def middle_if_whole(frame: Column) -> Column:
+            values, is_sound = frame["values"], frame["fault"].isNull()
+            if may_misfit:
+                is_sound |= F.json_array_length(text).isNotNull()
+            is_framed = (digest_in(F.get(values, 0)) == digest) & (digest_in(F.get(values, 2)) == digest)
+            return F.when((F.size(values) == 3) & is_framed & is_sound, F.get(values, 1))
 
+        guard = F.replace(F.lit(end), F.lit("?"), digest)
+        framed = F.concat(F.lit('{"values":['), guard, F.lit(","), text, F.lit(","), guard, F.lit("]}"))
+        return bound(F.from_json(framed, f"values array<{schema}>, fault string", _OPTIONS), middle_if_whole)
 
-def evaluated_once(value: Column) -> Column:
-    """The same value from a generator, which keeps Spark from copying it into later filters."""
-    return F.explode(F.array(value))
+    return bound(F.md5(text), parsed)
+
+
+def as_written(text: str, field: str, value: str) -> Column:
+    """The `value` that `json_object` gave for a `field`, but in its original spelling unless it is a string.
+
+    `text` and `value` name columns. Only the rare values that the parser may have respelled, as
+    1.50 to 1.5, are looked up again, by a walk over the tokens that keeps track of their depth.
+    """
+    ends_name, ends_value = "s.depth = 1 AND token = ':'", "s.depth = 1 AND token IN (',', '}')"
+    step = f"""struct(
+        s.depth + int(token IN ('{{', '[')) - int(token IN ('}}', ']')) AS depth,
+        if(s.depth = 0 OR {ends_name} OR {ends_value}, '', s.part || token) AS part,
+        if({ends_name}, get_json_object('[' || s.part || ']', '$[0]') = '{field}', s.is_wanted) AS is_wanted,
+        if({ends_value} AND s.is_wanted, btrim(s.part, ' \\t\\r\\n'), s.found) AS found)"""
+    return F.expr(f"""
+        CASE WHEN {value} RLIKE r'{_RESPELLED}' OR {value} = '0' AND contains({text}, '-0')
+        THEN aggregate(
+            regexp_extract_all({text}, r'{_TOKEN}', 0),
+            struct(0 AS depth, '' AS part, false AS is_wanted, '' AS found),
+            (s, token) -> {step},
+            s -> if(startswith(s.found, '"'), {value}, s.found))
+        ELSE {value} END""")
+
+
+def json_scalar(value: Column, kind: str) -> Column:
+    """A variant as `string`, `int` or `double`; null where JSON has another type."""
+    stored_as = {"string": ["STRING"], "int": ["BIGINT"], "double": ["BIGINT", "DECIMAL", "DOUBLE"]}[kind]
+    return F.when(F.substring_index(F.schema_of_variant(value), "(", 1).isin(stored_as), value.try_cast(kind))

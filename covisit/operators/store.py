@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covisit.functions.ids import ITEM
+from covisit.functions.once import evaluated_once
 from covisit.functions.store_format import is_own_key, key_item, store_key, stored_entries, top_project
-from covisit.functions.strict_json import evaluated_once
 from covisit.settings import LIST_LENGTH
 
 _HAS_LIST_KEY = "city IS NOT NULL AND project IS NOT NULL"
@@ -19,11 +19,15 @@ def _parsed(store: DataFrame) -> DataFrame:
     return store.select("store_key", *key_item(F.col("store_key")), entries.alias("entries"))
 
 
+def readable_lists(store: DataFrame) -> DataFrame:
+    """Each item whose key holds a readable list, with that list's `entries`."""
+    return _parsed(store).where(f"{_HAS_LIST_KEY} AND {_IS_READABLE}").select(*ITEM, "entries")
+
+
 def decode_entries(store: DataFrame) -> DataFrame:
     """One row per element of every readable list, exactly as stored."""
     return (
-        _parsed(store)
-        .where(f"{_HAS_LIST_KEY} AND {_IS_READABLE}")
+        readable_lists(store)
         .selectExpr(*ITEM, "posexplode(entries) AS (at, entry)")
         .selectExpr(*ITEM, "at + 1 AS list_rank", "entry.*")
     )

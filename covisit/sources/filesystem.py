@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -29,6 +31,18 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in system.globStatus(location) or [])
 
 
+def matching_backwards(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """`matching` from last to first. Paths are fetched from the JVM one by one, so stopping early is cheap."""
+    system, location = resolve(spark, pattern)
+    return (found.getPath().toString() for found in reversed(system.globStatus(location) or []))
+
+
+def has_content(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder holds a file that is neither hidden nor empty."""
+    system, location = resolve(spark, f"{folder}/[!_.]*")
+    return any(found.isFile() and found.getLen() for found in system.globStatus(location) or [])
+
+
 def count_matching(spark: SparkSession, pattern: str) -> int:
     """How many paths match a glob pattern."""
     system, location = resolve(spark, pattern)

@@ -7,13 +7,15 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from covisit.functions.strict_json import evaluated_once, json_object
-from covisit.scratch import new_path
+from covisit.functions.once import evaluated_once
+from covisit.functions.strict_json import as_written, json_object
+from covisit.scratch import measured, new_path
 from covisit.settings import DayWindow
 from covisit.sources import filesystem
+from covisit.sources.text_files import BYTE_ORDER_MARK, write_text
 
 # A day's folder below the log's root; each star stands for the day as yyyyMMdd.
 FOLDER_TEMPLATE = "*/accesslog_*/"
@@ -21,9 +23,6 @@ FOLDER_TEMPLATE = "*/accesslog_*/"
 # The fields of a line that the recommender uses, and their column names.
 LOG_FIELDS = {"userId": "user_id", "cityId": "city_id", "projectId": "project_id"}
 
-# An id that is a JSON number with a fraction or exponent, which the parser would respell.
-_INEXACT_ID = r'(Id"\s*:\s*)(-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?|-0)(?=\s*[,}])'
-
 
 class MissingLogFolders(FileNotFoundError):
     """Some days that a run needs have no folder."""
@@ -47,6 +46,10 @@ class LogFolders:
         found = (re.search(f"{self._pattern}$", path) for path in paths)
         return sorted(date.fromisoformat(match[1]) for match in found if match)
 
+    def without_lines(self, days: Iterable[date]) -> list[date]:
+        """Those of the days whose folder is missing or has no content."""
+        return [day for day in days if not filesystem.has_content(self.spark, self.path(day))]
+
     def read_lines(self, days: Sequence[date], skip_missing: bool = False) -> DataFrame:
         """The `(log_date, raw_line)` of some days; no other folder is listed or opened."""
         paths = [self.path(day) for day in days]
@@ -67,7 +70,16 @@ class LogFolders:
         place. The root has to be on the same file system as `spark.checkpoint.dir`.
         """
         staged = new_path(self.spark, "log-lines")
-        lines.select("log_date", "raw_line").write.partitionBy("log_date").text(staged)
+        # A reader would drop the first character of such a line if it opened a file; `write_text` prevents that.
+        at_risk = F.col("raw_line").startswith(BYTE_ORDER_MARK)
+        _, days_at_risk = measured(
+            lambda rows: rows.where(~at_risk).write.partitionBy("log_date").text(staged),
+            lines.select("log_date", "raw_line"),
+            F.collect_set(F.when(at_risk, F.col("log_date").cast("string"))),
+        )
+        for day in days_at_risk:
+            marked = lines.where(at_risk & (F.col("log_date") == day)).selectExpr("raw_line AS line_text")
+            write_text(marked, f"{staged}/log_date={day}", append=True)
         for folder in filesystem.matching(self.spark, f"{staged}/log_date=*"):
             filesystem.move(self.spark, folder, self.path(date.fromisoformat(folder.rpartition("=")[2])))
         for day in also_days:
@@ -84,18 +96,14 @@ class LogFolders:
         return text.select(F.to_date(day, "yyyyMMdd").alias("log_date"), F.col("value").alias("raw_line"))
 
 
-def _record(line: Column) -> Column:
-    return json_object(F.regexp_replace(line, _INEXACT_ID, '$1"$2"'), list(LOG_FIELDS))
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add to each `raw_line` whether it `is_record`, one complete JSON object, and its fields.
 
     Fields are text whatever their JSON type, and are neither trimmed nor checked.
     """
-    parsed = lines.withColumn("record", evaluated_once(_record(F.col("raw_line"))))
-    fields = (f"record.{field} AS {column}" for field, column in LOG_FIELDS.items())
-    return parsed.selectExpr(*lines.columns, "record IS NOT NULL AS is_record", *fields)
+    parsed = lines.withColumn("record", evaluated_once(json_object(F.col("raw_line"), list(LOG_FIELDS))))
+    fields = (as_written("raw_line", field, f"record.{field}").alias(column) for field, column in LOG_FIELDS.items())
+    return parsed.select(*lines.columns, F.col("record").isNotNull().alias("is_record"), *fields)
 
 
 def log_records(lines: DataFrame) -> DataFrame:

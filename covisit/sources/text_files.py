@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
 def read_text(spark: SparkSession, path: str) -> DataFrame:
@@ -13,14 +13,14 @@ def read_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).toDF("line_text")
 
 
-def write_text(lines: DataFrame, path: str) -> None:
-    """Write lines to a new folder, so that `read_text` gives exactly them back.
+def write_text(lines: DataFrame, path: str, append: bool = False) -> None:
+    """Write lines to a new folder, or `append` them to one, so that `read_text` gives exactly them back.
 
     Readers drop a byte order mark that opens a file, so a first line that starts with that
     character gets a second one.
     """
     line = F.col("line_text")
     numbered = lines.withColumn("opens_file", F.monotonically_increasing_id() % 2**33 == 0)
-    at_risk = F.col("opens_file") & line.startswith(_BYTE_ORDER_MARK)
-    marked = F.when(at_risk, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
-    numbered.select(marked).write.option("maxRecordsPerFile", 0).text(path)
+    at_risk = F.col("opens_file") & line.startswith(BYTE_ORDER_MARK)
+    marked = F.when(at_risk, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
+    numbered.select(marked).write.mode("append" if append else "error").option("maxRecordsPerFile", 0).text(path)

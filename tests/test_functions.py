@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from itertools import product
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
 from covisit.functions.ids import city_and_project, house_number, is_whole_number, item_key
+from covisit.functions.store_format import stored_entries, top_project
 from covisit.functions.vectors import unit_vector, vector_length
 from covisit.functions.words import words_of
 from covisit.sources.log_folders import parse_lines
@@ -60,6 +63,14 @@ def test_a_field_is_the_text_of_its_last_top_level_value(spark):
         '{"userId":1e3}': "1e3",
         '{"userId":true}': "true",
         '{"userId":[1,"a"]}': '[1,"a"]',
+        '{"userId":{"cityId":1.5}}': '{"cityId":1.5}',
+        '{"userId": [1.50, 1e2, "],\\""] }': '[1.50, 1e2, "],\\""]',
+        '{"user\\u0049d":1.50}': "1.50",
+        '{"userId":2.0,"userId":1.50,"from":{"userId":3.0}}': "1.50",
+        '{"userId":1.50,"userId":"\\u0031.5"}': "1.5",
+        '{"userId":-0}': "-0",
+        '{"userId":0,"cityId":-0}': "0",
+        '{"userId":1e999}': "1e999",
         '{"userid":"a","from":{"userId":"b"}}': None,
         '{"note":"\\"cityId\\":1.5,","userId":"a"}': "a",
     }
@@ -69,4 +80,44 @@ def test_a_field_is_the_text_of_its_last_top_level_value(spark):
 
 def test_only_one_complete_object_is_a_record(spark):
     lines = ["", "null", "[]", "[{}]", "{", "{}{}", "{},{}", "{}]", "{} x", "{'a':1}", '{"a":01}', '{"a":NaN}']
+    lines += ['{"userId":"x","cityId":"4","projectId":"10000788"},{"userId":"covisit:end-of-text"}] junk']
+    lines += ['{}],"values":[{}', '{}],"values":[{},{}']
     assert parse_lines(frame(spark, "raw_line string", zip(lines))).where("is_record").collect() == []
+
+
+def test_a_stored_list_may_repeat_fields_but_has_to_be_complete(spark):
+    entry = '{"item":{"cityid":7,"projectId":"9"},"value":1}'
+    expected = {
+        '[{"item":{"cityid":7,"projectId":"9"},"value":1,"value":2}]': ([(7, "9", 2.0)], "9"),
+        '[{"item":5,"item":{"cityid":"x","cityid":7,"projectId":"8","projectId":"9"}}]': ([(7, "9", None)], "9"),
+        '[{"item":{"cityid":7,"projectId":"9","projectId":9}}]': ([(7, None, None)], None),
+        '[{"item":{"cityid":7,"projectId":"9"},"value":{"a":1,"a":2}}]': ([(7, "9", None)], "9"),
+        f'[{entry}],["covisit:end-of-text"]] junk': (None, None),
+        f"[{entry},7]": (None, "9"),
+        json.dumps([entry]): (None, None),
+    }
+    found = applied(spark, lambda text: F.struct(stored_entries(text), top_project(text)), expected)
+    assert {text: tuple(row) for text, row in found.items()} == expected
+
+
+def damaged(text: str, n: int) -> set[str]:
+    random = Random(0)
+    cuts = (random.randrange(len(text)) for _ in range(n))
+    return {text[:at] + random.choice(["", *'{}[]",:\\x0.- ']) + text[at + random.randrange(3) :] for at in cuts}
+
+
+def is_json(text: str, kind: type) -> bool:
+    try:
+        return isinstance(json.loads(text), kind)
+    except ValueError:
+        return False
+
+
+def test_damaged_texts_pass_only_if_they_are_still_json(spark):
+    lines = damaged('{"userId":"a b","cityId":[7,{"x":true}],"time":1.5,"projectId":{"y":"z"}}', 5000)
+    found = dict(parse_lines(frame(spark, "raw_line string", zip(lines))).select("raw_line", "is_record").collect())
+    assert found == {line: is_json(line, dict) for line in lines}
+
+    values = damaged('[{"item":{"cityid":7,"projectId":"9"},"value":0.5},{"item":{"cityid":7,"projectId":"8"}}]', 5000)
+    for value, entries in applied(spark, stored_entries, values).items():
+        assert is_json(value, list) or entries is None or any(None in entry[:2] for entry in entries), value
