@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from covisit.functions.ids import ITEM
 from covisit.functions.vectors import is_finite_vector, unit_vector
+from covisit.operators.curve_search import near_matches
 from covisit.operators.neighbours import best_matches, large_groups
 from covisit.operators.numbering import numbered
 from covisit.operators.scoring import Search
@@ -46,9 +47,17 @@ def similar_listings(listings: DataFrame, search: Search) -> DataFrame:
     listings = listings.where("city_id IS NOT NULL")
     vectors = feature_vectors(listings, search.unit)
     asking = vectors.selectExpr("city_id", "listing_id AS id", "vector", "true AS asks")
-    return best_matches(asking, ["city_id"], search, large_groups(listings, ["city_id"])).selectExpr(
-        "id AS listing_id", "list_rank", "city_id", "rec_id AS rec_listing_id", "score"
-    )
+    return _as_listings(best_matches(asking, ["city_id"], search, large_groups(listings, ["city_id"])))
+
+
+def nearly_most_similar_listings(listings: DataFrame, n: int) -> DataFrame:
+    """Like `similar_listings` by cosine, but approximate, at a cost that does not grow with the city."""
+    vectors = feature_vectors(listings.where("city_id IS NOT NULL"), unit=True).withColumnRenamed("listing_id", "id")
+    return _as_listings(near_matches(vectors, ["city_id"], Search(n, FEATURE_SIZE, decimals=13, unit=True)))
+
+
+def _as_listings(matches: DataFrame) -> DataFrame:
+    return matches.selectExpr("id AS listing_id", "list_rank", "city_id", "rec_id AS rec_listing_id", "score")
 
 
 def reconcile(visits: DataFrame, listings: DataFrame) -> DataFrame:

@@ -39,11 +39,11 @@ def best_matches(vectors: DataFrame, group: Sequence[str], search: Search, large
     group = list(group)
     vectors = vectors.select(*group, F.col("id").cast("bigint"), "vector", "asks")
     if large is None:
-        return _rank_groups(vectors, group, search)
+        return rank_groups(vectors, group, search)
 
     sized = salted_join(vectors, large, group, "left").fillna({"n_rows": 1})
     is_huge = F.col("n_rows") > MAX_COPIED_GROUP
-    matches = _rank_groups(_shared_out(sized.where(~is_huge), group), [*group, "lane"], search).drop("lane")
+    matches = rank_groups(_shared_out(sized.where(~is_huge), group), [*group, "lane"], search).drop("lane")
     if large.where(is_huge).isEmpty():
         return matches
     return matches.unionByName(search_cells(sized.where(is_huge).drop("n_rows"), group, search))
@@ -58,7 +58,9 @@ def _shared_out(vectors: DataFrame, group: list[str]) -> DataFrame:
     return lanes.repartition(shuffle_partitions(vectors.sparkSession), *group, "lane")
 
 
-def _rank_groups(vectors: DataFrame, group: list[str], search: Search) -> DataFrame:
+def rank_groups(vectors: DataFrame, group: list[str], search: Search) -> DataFrame:
+    """`best_matches` for groups that each fit a task."""
+
     def rank(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("id")
         matrix = to_matrix(rows["vector"])

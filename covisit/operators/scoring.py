@@ -29,15 +29,13 @@ class Search:
     """What to look for: the `n` best of vectors with `size` numbers.
 
     Scores are rounded to `decimals` before they are compared, if that is given. `unit` says that
-    all vectors have length 1 or 0. For those, a `reach` below 1 makes the search approximate: it
-    skips cells farther away than that share of the distance to the n-th neighbour found first.
+    all vectors have length 1 or 0.
     """
 
     n: int
     size: int
     decimals: int | None = None
     unit: bool = False
-    reach: float = 1.0
 
     @property
     def slack(self) -> float:
@@ -109,7 +107,7 @@ class Search:
                 np.maximum(np.maximum(lo - x[:, None], x[:, None] - hi), 0) ** 2
                 for x, lo, hi in zip(directions[part].T, low, high)
             )
-            ceiling = lengths[part] * radius * (1 + 1e-12 - squared_distance / (2 * self.reach**2))
+            ceiling = lengths[part] * radius * (1 + 1e-12 - squared_distance / 2)
             answers.append(ceiling >= floors[part, None] - self.slack)
         return np.vstack(answers)
 

@@ -18,7 +18,6 @@ from covisit.settings import LIST_LENGTH
 from covisit.sources.tables import read_table
 
 N_SEGMENTS = 10
-APPROXIMATE_REACH = 0.6
 
 
 def _listings(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,9 +116,8 @@ VECTOR_TOPN_COSINE_SQL = _best_listings_sql("list_cosine_similarity", "len([x FO
 
 
 def approx_vector_topn(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Near-best cosine neighbours; in a large city only the cells close to a listing are scored."""
-    search = Search(LIST_LENGTH, FEATURE_SIZE, unit=True, reach=APPROXIMATE_REACH)
-    return catalog.similar_listings(_listings(spark, sf_dir), search)
+    """Near-best cosine neighbours; each listing is scored only against a few cells of listings close to it."""
+    return catalog.nearly_most_similar_listings(_listings(spark, sf_dir), LIST_LENGTH)
 
 
 def listing_feature_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:

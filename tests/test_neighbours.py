@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis.extra.numpy import arrays
 from hypothesis.strategies import integers, just, nothing, tuples
 
+from covisit.operators.arrays import as_lists
+from covisit.operators.curve_search import in_cells, near_matches
 from covisit.operators.neighbours import best_matches, large_groups
 from covisit.operators.scoring import Search
 from tests.support import frame, rows_of
@@ -49,16 +52,34 @@ def test_search_is_exact_and_ties_go_to_the_lower_id(spark, any_limits, unit):
     assert found_by(spark, rows, Search(5, SIZE, decimals=9, unit=unit)) == all_pairs_ranking(rows, 5)
 
 
-def test_a_shorter_reach_fills_every_list_with_nearly_the_best(spark, tiny_limits):
-    rows = sample_vectors(unit=True, group_sizes=(2, 500))
-    found, best = found_by(spark, rows, Search(10, SIZE, unit=True, reach=0.6)), all_pairs_ranking(rows, 10)
+def test_the_approximate_search_fills_every_list_alike_under_any_limits(spark, request):
+    rows = [(*row[:3], True) for row in sample_vectors(unit=True, group_sizes=(1, 2, 35, 500)) if any(row[2])]
+    vectors = frame(spark, "city int, id bigint, vector array<double>", rows)
+    found = rows_of(near_matches(vectors, ["city"], Search(10, SIZE, decimals=9, unit=True), cell_size=32))
+    best = all_pairs_ranking(rows, 10)
     assert [row[:3] for row in found] == [row[:3] for row in best]
 
-    vectors = {(city, id_): vector for city, id_, vector, _ in rows}
-    true_scores = [np.dot(vectors[city, id_], vectors[city, other]) for city, id_, _, other, _ in found]
+    by_id = {(city, id_): vector for city, id_, vector, _ in rows}
+    true_scores = [np.dot(by_id[city, id_], by_id[city, other]) for city, id_, _, other, _ in found]
     assert [row[4] for row in found] == pytest.approx(true_scores)
     assert np.mean([mine[4] >= ideal[4] - 1e-6 for mine, ideal in zip(found, best)]) >= 0.9
 
+    request.getfixturevalue("tiny_limits")
+    assert rows_of(near_matches(vectors, ["city"], Search(10, SIZE, decimals=9, unit=True), cell_size=32)) == found
+
+
+def test_most_neighbours_in_a_large_city_are_found_from_a_small_share_of_its_pairs(spark):
+    units = np.random.default_rng(0).normal(size=(40_000, 9))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    table = pa.table({"city": pa.repeat(1, len(units)), "id": np.arange(len(units)), "vector": as_lists(units)})
+    placed = in_cells(spark.createDataFrame(table), ["city"], Search(10, 9, unit=True), n_curves=12, cell_size=256)
+    cells = placed.orderBy("id", "curve").select("cell").toArrow()["cell"].to_numpy().reshape(len(units), -1)
+
+    meets = (cells[:200, None] == cells).any(axis=2)
+    nearest = np.argsort(-units[:200] @ units.T, axis=1)[:, 1:11]
+    assert meets.sum(axis=1).max() <= 12 * 256
+    assert np.take_along_axis(meets, nearest, axis=1).mean() > 0.95
+
 
 @given(
     arrays(np.int8, tuples(integers(1, 200), just(2)), elements=integers(-3, 3), fill=nothing()),
