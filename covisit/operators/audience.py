@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from covisit.functions.ids import ITEM
-from covisit.operators.skew import oversized_groups
+from covisit.operators.skew import oversized_groups, salted_join
 from covisit.operators.visits import VISIT, item_pairing
 from covisit.scratch import materialize
 from covisit.settings import LIST_LENGTH, WINDOW_DAYS
@@ -20,7 +20,7 @@ def item_traffic(views: DataFrame) -> DataFrame:
 def without_heavy_users(visits: DataFrame, max_items: int) -> DataFrame:
     """The visits of the users who have at most `max_items` of them."""
     heavy = oversized_groups(visits, ["user_id"], max_items)
-    return visits if heavy is None else materialize(visits.join(heavy, "user_id", "left_anti"), "visits")
+    return visits if heavy is None else materialize(salted_join(visits, heavy, ["user_id"], "left_anti"), "visits")
 
 
 def rolling_visitors(views: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covisit.functions.ids import ITEM, city_and_project, item_key
 from covisit.operators.components import connected_components
-from covisit.operators.skew import oversized_groups, salted_join, with_tiles
-from covisit.scratch import Iterate, materialize, measured
+from covisit.operators.skew import salted_join
+from covisit.scratch import materialize, materialize_measured
 
-ITEMS_PER_WALK_BLOCK = 100_000
 DAMPING = 0.85
+MAX_STEPS = 320
+
+# Steps that run as one query, and share one shuffle of the edges.
+STEPS_PER_JOB = 8
 
 
 def item_components(visits: DataFrame) -> DataFrame:
@@ -30,60 +33,43 @@ def item_components(visits: DataFrame) -> DataFrame:
     )
 
 
-def pagerank(items: DataFrame, lists: DataFrame, tolerance: float = 0.002) -> DataFrame:
+def pagerank(items: DataFrame, lists: DataFrame, tolerance: float = 5e-7) -> DataFrame:
     """The `score`, averaging 1, of a walk over `items` that follows gathered co-visit `lists`.
 
-    Scores are proportional to the solution of x = 1 + DAMPING * P'x. Lists stay within a city, so
-    each city is solved in one task. A city too large for that is cut into blocks, which exchange
-    what flows between them until no equation is off by more than `tolerance`; that also bounds
-    the relative error of every x.
+    Scores are proportional to the solution of x = 1 + DAMPING * P'x, which is found by repeated
+    substitution. Lists stay within a city, so a city leaves the iteration as soon as none of its
+    equations is off by more than `tolerance`; that also bounds the relative error of every x.
     """
-    large = oversized_groups(items, ["city"], ITEMS_PER_WALK_BLOCK)
-    step = (
-        f"struct(e.rec_project AS target, {DAMPING}D * e.jaccard / total AS share,"
-        " pmod(xxhash64(e.rec_project), n_tiles) = tile AS inside)"
-    )
-    nodes = (
-        with_tiles(items, large, ["city"], "project", ITEMS_PER_WALK_BLOCK)
-        .join(lists, ITEM, "left")
+    links = f"transform(entries, e -> struct(e.rec_project AS target, {DAMPING}D * e.jaccard / total AS share))"
+    walking = materialize(
+        items.join(lists, ITEM, "left")
         .selectExpr("*", "aggregate(entries, 0D, (total, e) -> total + e.jaccard) AS total")
-        .selectExpr(*ITEM, "tile", f"transform(entries, e -> {step}) AS steps")
+        .selectExpr(*ITEM, f"coalesce({links}, array()) AS links", f"{1 / (1 - DAMPING)}D AS score"),
+        "walk",
     )
-    if large is not None:
-        nodes = materialize(nodes, "walk")
-    solutions, inflows = Iterate("walk-scores"), Iterate("walk-inflows")
-    fed = nodes.withColumn("inflow", F.lit(0.0))
-    while True:
-        solved = fed.groupBy("city", "tile").applyInArrow(
-            _solve_block, "city int, project int, inflow double, score double"
-        )
-        scores, mean = measured(solutions.advance, solved, F.avg("score"))
-        if large is None:
-            break
-        arriving = (
-            nodes.join(scores, ITEM)
-            .selectExpr("city", "score", "inline(steps)")
-            .where("NOT inside")
-            .selectExpr("city", "target AS project", "score * share AS inflow", "0D AS assumed")
-            .unionByName(scores.selectExpr(*ITEM, "0D AS inflow", "inflow AS assumed"))
-            .groupBy(*ITEM)
-            .agg(F.sum("inflow").alias("inflow"), F.expr("abs(sum(inflow - assumed)) AS error"))
-        )
-        inflow, error = measured(inflows.advance, arriving, F.max("error"))
+    settled = []
+    for _ in range(0, MAX_STEPS, STEPS_PER_JOB):
+        state, error = materialize_measured(_walked(walking), "walk", F.expr("coalesce(max(error), 0)"))
         if error <= tolerance:
-            break
-        fed = nodes.join(inflow.drop("error"), ITEM)
-    return scores.select(*ITEM, (F.col("score") / (mean or 1)).alias("score"))
+            all_cities = reduce(DataFrame.unionByName, settled, state).select(*ITEM, "score")
+            scores, mean = materialize_measured(all_cities, "scores", F.avg("score"))
+            return scores.select(*ITEM, (F.col("score") / (mean or 1)).alias("score"))
+        unsettled = state.where(F.col("error") > tolerance).select("city").distinct()
+        settled.append(salted_join(state, unsettled, ["city"], "left_anti"))
+        walking = salted_join(state, unsettled, ["city"], "left_semi")
+    raise ArithmeticError(f"the walk did not converge in {MAX_STEPS} steps")
 
 
-def _solve_block(block: pa.Table) -> pa.Table:
-    block = block.sort_by("project")
-    steps = block["steps"].combine_chunks()
-    target, share, inside = (field.to_numpy(zero_copy_only=False) for field in steps.flatten().flatten())
-    source, share = steps.value_parent_indices().to_numpy()[inside], share[inside]
-    target = np.searchsorted(block["project"].to_numpy(), target[inside])
-    score = moving = 1 + block["inflow"].to_numpy()
-    while moving.max() > 1e-9:
-        moving = np.bincount(target, share * moving[source], len(block))
-        score = score + moving
-    return block.select([*ITEM, "inflow"]).append_column("score", pa.array(score))
+def _walked(nodes: DataFrame) -> DataFrame:
+    """The nodes a few steps later, with the `error` that the last step corrected."""
+    # A link to itself that carries nothing keeps every node in the sums, and tells its score before the step.
+    edges = nodes.selectExpr(*ITEM, "inline(array_append(links, struct(project AS target, 0D AS share)))")
+    scores = nodes
+    for _ in range(STEPS_PER_JOB):
+        scores = (
+            edges.join(scores.select(*ITEM, "score"), ITEM)
+            .groupBy("city", "target")
+            .agg(F.expr("1 + sum(share * score)"), F.expr("max(score) FILTER (WHERE project = target)"))
+            .toDF(*ITEM, "score", "before")
+        )
+    return nodes.select(*ITEM, "links").join(scores.selectExpr(*ITEM, "score", "abs(score - before) AS error"), ITEM)

@@ -8,7 +8,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from covisit.operators import graph
+from covisit.operators import graph, skew
+from covisit.operators.audience import without_heavy_users
 from covisit.operators.catalog import joined_pages, listing_pages
 from covisit.operators.hybrid import list_columns, recommend
 from covisit.operators.numbering import numbered
@@ -73,9 +74,37 @@ def test_a_long_chain_is_one_component(spark, tiny_limits):
     assert rows_of(graph.item_components(visit_frame(spark, site.visits))) == site.components()
 
 
-def test_the_blocks_of_a_large_city_agree_on_pagerank(spark, monkeypatch):
-    monkeypatch.setattr(graph, "ITEMS_PER_WALK_BLOCK", 20)
-    entries = [(*a, place, *entry) for a in SITE.items for place, entry in enumerate(SITE.covisit_list(a), start=1)]
+def pagerank_of(spark, site: Site) -> list[float]:
+    entries = [(*a, place, *entry) for a in site.items for place, entry in enumerate(site.covisit_list(a), start=1)]
     lists = frame(spark, "city int, project int, list_rank int, rec_project int, jaccard double", entries)
-    scores = graph.pagerank(frame(spark, "city int, project int", SITE.items), gather_lists(lists))
-    assert [row[2] for row in rows_of(scores)] == pytest.approx(SITE.pagerank(), rel=0.005)
+    scores = graph.pagerank(frame(spark, "city int, project int", site.items), gather_lists(lists), tolerance=0.002)
+    return [row[2] for row in rows_of(scores)]
+
+
+def test_pagerank_is_the_same_under_usual_and_tiny_limits(spark, request):
+    usual = pagerank_of(spark, SITE)
+    assert usual == pytest.approx(SITE.pagerank(), rel=0.004)
+    request.getfixturevalue("tiny_limits")
+    assert pagerank_of(spark, SITE) == pytest.approx(usual, rel=1e-12)
+
+
+def test_pagerank_fails_rather_than_stop_early(spark, monkeypatch):
+    monkeypatch.setattr(graph, "MAX_STEPS", 1)
+    with pytest.raises(ArithmeticError):
+        pagerank_of(spark, SITE)
+
+
+def test_the_visits_of_a_crawler_are_dropped_in_several_lanes(spark, tiny_limits, monkeypatch):
+    lanes, into_lanes = [], skew.into_lanes
+
+    def recording(*arguments):
+        dealt, copied = into_lanes(*arguments)
+        lanes.extend(rows_of(dealt.where("user_id = 'crawler'").groupBy("lane").count()))
+        return dealt, copied
+
+    monkeypatch.setattr(skew, "into_lanes", recording)
+    visits = spark.range(0, 900, numPartitions=10).selectExpr(
+        "if(id % 3 = 0, 'crawler', string(id)) AS user_id", "1 AS city", "int(id) AS project"
+    )
+    assert without_heavy_users(visits, 50).count() == 600
+    assert max(n for _, n in lanes) <= 60
