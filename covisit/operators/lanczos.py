@@ -41,6 +41,9 @@ ROUGH = Accuracy(0.03)
 
 MAX_PASSES = 300
 
+# A block has this many vectors beyond those asked for. They save passes, but add work to each.
+SPARE_VECTORS = 15
+
 # As shares of the largest eigenvalue: what rounding may leave of a residual, and what counts as 0.
 _ROUNDING = 1e-13
 _ZERO_EIGENVALUE = 1e-12
@@ -48,7 +51,7 @@ _ZERO_EIGENVALUE = 1e-12
 
 def singular_vectors(matrix: VisitMatrix, rank: int, accuracy: Accuracy) -> tuple[DataFrame, np.ndarray, np.ndarray]:
     """Item vectors X, coefficients C such that XC are the factors, and the singular values."""
-    width = _block_width(rank, matrix.n_visits)
+    width = rank + SPARE_VECTORS
     vectors, estimate = _iterate(matrix, matrix.random_vectors(width), np.eye(width), rank, accuracy)
     if estimate.is_drowned(rank, accuracy):
         # The first pass mixed the dominant vector into all others, and its rounding errors stayed.
@@ -83,11 +86,6 @@ def _next_pass(
     )
 
 
-def _block_width(rank: int, n_visits: int) -> int:
-    """Spare vectors save passes but add work to each, so smaller matrices get more of them."""
-    return rank + min(max(5, 3_000_000 // n_visits), 60)
-
-
 @dataclass(frozen=True)
 class _Estimate:
     """What one pass tells.

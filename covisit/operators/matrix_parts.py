@@ -10,6 +10,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 
@@ -23,11 +25,28 @@ MESSAGE = "sender bigint, recipient bigint, vectors binary"
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def new_shard(baskets: pa.Table, n_blocks: int) -> pa.Table:
+class BlockLayout(NamedTuple):
+    """Which block holds an item: `cuts` divide the sorted items into ranges of `blocks_per_range` blocks each."""
+
+    cuts: np.ndarray
+    blocks_per_range: int
+
+    @property
+    def n_blocks(self) -> int:
+        """How many blocks there can be."""
+        return (len(self.cuts) + 1) * self.blocks_per_range
+
+    def blocks_of(self, items: np.ndarray) -> np.ndarray:
+        """Each item's block; within a range it goes by hash."""
+        hashes = ((items.astype(np.uint64) * _HASH_FACTOR) >> np.uint64(32)).astype(np.int64)
+        return np.searchsorted(self.cuts, items) * self.blocks_per_range + hashes % self.blocks_per_range
+
+
+def new_shard(baskets: pa.Table, layout: BlockLayout) -> pa.Table:
     """Pack rows `(user_id, members)`."""
     members = baskets["members"].combine_chunks()
     items, columns = np.unique(members.flatten().to_numpy(), return_inverse=True)
-    blocks = ((items.astype(np.uint64) * _HASH_FACTOR) >> np.uint64(32)).astype(np.int64) % n_blocks
+    blocks = layout.blocks_of(items)
     order = np.argsort(blocks, kind="stable")
     fields = {
         "users": baskets["user_id"].combine_chunks(),

@@ -5,9 +5,10 @@ the user respond with a vector, and add up the responses of each item's users. H
 two shuffles of vectors, while the matrix stays in place. Neither users nor items ever have to fit
 one machine:
 
-* Users are packed into shards of bounded size, those of the same city together, and items are
-  hashed into blocks. An item's vector goes once to each shard that needs it, and one partial sum
-  comes back. So a project with a third of all visits costs one vector per shard.
+* Users are packed into shards of bounded size, those of the same city together, and items into
+  blocks by sorted ranges, so a shard deals with few blocks. An item's vector goes once to each shard
+  that needs it, and one partial sum comes back. So a project with a third of all visits costs one
+  vector per shard.
 * A user with too many items for one shard is split over several, whose sums are added up in an
   extra step that involves only those shards.
 """
@@ -30,6 +31,7 @@ from covisit.operators.matrix_parts import (
     BLOCK,
     MESSAGE,
     SHARD,
+    BlockLayout,
     field,
     introductions,
     item_sums,
@@ -48,6 +50,8 @@ VISITS_PER_SHARD = 500_000
 VISITS_PER_BLOCK = 125_000
 ITEMS_PER_USER_PIECE = 100_000
 MAX_COLLECTED_SUMS = 128
+MAX_ITEM_RANGES = 50_000
+_SAMPLES_PER_RANGE = 16
 _VISITS_WORTH_A_TASK = 50_000
 
 # Maps a matrix to one with as many rows, treating each row on its own.
@@ -74,7 +78,7 @@ class VisitMatrix:
         cores = visits.sparkSession.sparkContext.defaultParallelism
         busy_cores = min(cores, 1 + self.n_visits // _VISITS_WORTH_A_TASK)
         n_partitions = max(busy_cores, math.ceil(self.n_visits / VISITS_PER_SHARD))
-        self._n_blocks = max(busy_cores, math.ceil(self.n_visits / VISITS_PER_BLOCK))
+        self._layout = _block_layout(users, self.n_visits, max(busy_cores, math.ceil(self.n_visits / VISITS_PER_BLOCK)))
         self._has_split_users = large is not None
         self._shards = materialize(self._packed(users, n_partitions), "visit-matrix")
         # What sweeps need of the shards. Should an executor lose its part, it is read again from the table.
@@ -90,11 +94,11 @@ class VisitMatrix:
 
     def _packed(self, users: DataFrame, n_partitions: int) -> DataFrame:
         """The shards. Each piece of a split user is a shard of its own, with a negative `id`."""
-        n_blocks = self._n_blocks
+        layout = self._layout
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for some in rebatched(batches, 2 * VISITS_PER_SHARD, lambda batch: len(batch["members"].flatten())):
-                yield from new_shard(some, n_blocks).to_batches()
+                yield from new_shard(some, layout).to_batches()
 
         shards = (
             users.where("n_tiles = 1")
@@ -105,7 +109,7 @@ class VisitMatrix:
         )
         if not self._has_split_users:
             return shards
-        pieces = _map_rows(users.where("n_tiles > 1"), lambda piece: new_shard(piece, n_blocks), SHARD)
+        pieces = _map_rows(users.where("n_tiles > 1"), lambda piece: new_shard(piece, layout), SHARD)
         return shards.unionByName(pieces.withColumn("id", -1 - F.monotonically_increasing_id()))
 
     def random_vectors(self, width: int) -> DataFrame:
@@ -142,7 +146,7 @@ class VisitMatrix:
             responses, pieces = self._split_responses(sent, respond), self._resident.where("id < 0")
             returned = returned.unionByName(_deliver(responses, pieces, through_piece, MESSAGE))
         swept = _deliver(returned, vectors, receive, f"{BLOCK}, measure binary")
-        if self._n_blocks > MAX_COLLECTED_SUMS:
+        if self._layout.n_blocks > MAX_COLLECTED_SUMS:
             swept = self._state.checkpoint(swept.drop("measure"))
             return swept, self.total(swept, measure)
         swept, measures = measured(self._state.checkpoint, swept, F.collect_list("measure"))
@@ -151,7 +155,7 @@ class VisitMatrix:
     def total(self, vectors: DataFrame, measure: Measure) -> np.ndarray:
         """The sum of a `measure` over all blocks of item vectors, flattened."""
         sums = _sum_per_partition(vectors, measure)
-        if self._n_blocks > MAX_COLLECTED_SUMS:
+        if self._layout.n_blocks > MAX_COLLECTED_SUMS:
             regrouped = sums.repartition(MAX_COLLECTED_SUMS, F.spark_partition_id())
             sums = _sum_per_partition(regrouped, unchanged)
         return sum(np.frombuffer(row.vectors) for row in sums.collect())
@@ -183,6 +187,18 @@ class VisitMatrix:
         return sums.groupBy("user_id").applyInArrow(combine, sums.schema)
 
 
+def _block_layout(users: DataFrame, n_visits: int, n_blocks: int) -> BlockLayout:
+    """Ranges of about equally many visits, from a sample that is drawn by hash and so is the same in every run."""
+    n_ranges = min(n_blocks, MAX_ITEM_RANGES)
+    if n_ranges == 1:
+        return BlockLayout(np.zeros(0, np.int64), n_blocks)
+    one_in = math.ceil(n_visits / (n_ranges * _SAMPLES_PER_RANGE))
+    drawn = users.selectExpr("user_id", "explode(members) AS item").where(f"xxhash64(user_id, item) % {one_in} = 0")
+    sample = np.sort(drawn.select("item").toArrow()["item"].to_numpy())
+    cuts = sample[np.arange(1, n_ranges) * len(sample) // n_ranges] if len(sample) else sample
+    return BlockLayout(np.unique(cuts), math.ceil(n_blocks / n_ranges))
+
+
 def _map_rows(rows: DataFrame, expand: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in single_rows(batches):

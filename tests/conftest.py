@@ -6,17 +6,7 @@ import os
 
 import pytest
 
-from covisit.operators import (
-    baskets,
-    cell_search,
-    components,
-    covisits,
-    graph,
-    neighbours,
-    similarity,
-    skew,
-    visit_matrix,
-)
+from covisit.operators import baskets, cell_search, components, covisits, neighbours, similarity, skew, visit_matrix
 from covisit.session import build_session, session_settings
 from tests import sample_site
 
@@ -71,8 +61,8 @@ def tiny_limits(spark, monkeypatch):
         (visit_matrix, "VISITS_PER_BLOCK", 60),
         (visit_matrix, "ITEMS_PER_USER_PIECE", 10),
         (visit_matrix, "MAX_COLLECTED_SUMS", 2),
+        (visit_matrix, "MAX_ITEM_RANGES", 3),
         (components, "EDGES_PER_CONTRACTION", 20),
-        (graph, "ITEMS_PER_WALK_BLOCK", 20),
     ]:
         monkeypatch.setattr(module, name, value)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.execution.arrow.maxRecordsPerBatch": "20"}

@@ -5,7 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from covisit.operators import visit_matrix
 from covisit.operators.als import implicit_factors
+from covisit.operators.lanczos import ROUGH
 from covisit.operators.svd import truncated_svd
 from covisit.plans.models import ModelFolder
 from tests.brute_force import Site
@@ -54,6 +56,22 @@ def test_a_dominant_project_does_not_drown_the_other_factors(spark):
     np.testing.assert_allclose(factors @ factors.T, expected @ expected.T, rtol=1e-4, atol=1e-10)
 
 
+def test_rough_factors_are_as_good_under_tiny_limits(spark, any_limits):
+    model = truncated_svd(visit_frame(spark, SITE.visits), accuracy=ROUGH)
+    assert model.singular_values == pytest.approx(SITE.svd[0][:9], rel=1e-3)
+
+
+def test_messages_grow_about_as_fast_as_shards(spark, monkeypatch):
+    monkeypatch.setattr(visit_matrix, "VISITS_PER_SHARD", 400)
+    monkeypatch.setattr(visit_matrix, "VISITS_PER_BLOCK", 100)
+    for n_shards in (5, 20):
+        visits = spark.range(400 * n_shards).selectExpr(
+            "string(id DIV 4) AS user_id", "int(id DIV 80) AS city", "int(id * 7 % 23) AS project"
+        )
+        blocks = visit_matrix.VisitMatrix(visits).random_vectors(1)
+        assert blocks.selectExpr("sum(size(array_distinct(peers)))").first()[0] <= 7 * n_shards
+
+
 def test_implicit_factors_are_a_local_optimum_that_beats_the_decomposition(spark, any_limits):
     users, items = map(rows_of, implicit_factors(visit_frame(spark, SITE.visits)))
     assert ([row[0] for row in users], [row[:2] for row in items]) == (SITE.users, SITE.items)
