@@ -36,19 +36,23 @@ def member_pairs(rows: DataFrame, member: Sequence[str], scope: Sequence[str], l
     `_a` and `_b`. The `large` baskets are cut into tiles, and every two tiles meet in a row of
     their own, so the pairs of a crawler are formed all over the cluster. Callers aggregate the
     pairs in the stage that forms them: they are never shuffled one by one.
+
+    If the first member column is the boolean `passive`, pairs of two passive members are not formed.
     """
+    is_active = "NOT {}.passive" if member[0] == "passive" else "true"
     tiles = baskets(rows, [*scope, "user_id"], F.struct(*member), large, BASKET_SIZE)
     pairs = (
         tiles.where("size(members) > 1")
         .selectExpr(*scope, "members", "posexplode(members) AS (at, a)")
+        .where(is_active.format("a"))
         .selectExpr(*scope, "a", "explode(slice(members, at + 2, size(members))) AS b")
     )
     if large is not None:
-        pairs = pairs.unionByName(_pairs_across(tiles.where("n_tiles > 1"), scope))
+        pairs = pairs.unionByName(_pairs_across(tiles.where("n_tiles > 1"), scope, is_active))
     return pairs.selectExpr(*scope, *(f"{side}.{c} AS {c}_{side}" for side in "ab" for c in member))
 
 
-def _pairs_across(tiles: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _pairs_across(tiles: DataFrame, scope: Sequence[str], is_active: str) -> DataFrame:
     owner = [*scope, "user_id"]
     every_tile = "explode(sequence(0, n_tiles - 1))"
     lower = tiles.selectExpr(*owner, "tile AS low", f"{every_tile} AS high", "members AS xs")
@@ -61,8 +65,9 @@ def _pairs_across(tiles: DataFrame, scope: Sequence[str]) -> DataFrame:
         lower.where("low < high")
         .join(upper, meeting)
         .repartition(width, *meeting)
-        .selectExpr(*scope, "ys", "explode(xs) AS x")
-        .selectExpr(*scope, "x", "explode(ys) AS y")
+        .selectExpr("*", f"filter(ys, y -> {is_active.format('y')}) AS active_ys")
+        .selectExpr(*scope, "ys", "active_ys", "explode(xs) AS x")
+        .selectExpr(*scope, "x", f"explode(if({is_active.format('x')}, ys, active_ys)) AS y")
         .selectExpr(*scope, "least(x, y) AS a", "greatest(x, y) AS b")
     )
 

@@ -66,13 +66,13 @@ def pair_count_changes(visits: DataFrame, same_city: bool = False) -> DataFrame:
     """By how much each pair's `n_common` moves when visits come and go.
 
     `visits` hold all visits of the users concerned, with a `change` of 1 (new), -1 (gone) or 0.
-    Changed visits sort first in a basket, so pairs of two unchanged ones are not even formed.
+    Pairs of two unchanged visits are not even formed.
     """
     scope = ["city"] if same_city else []
-    rows = visits.select(*scope, "user_id", F.expr("change = 0 AS steady"), "change", item_key())
+    rows = visits.select(*scope, "user_id", F.expr("change = 0 AS passive"), "change", item_key())
     return (
-        member_pairs(rows, ["steady", "change", "item"], scope, large_baskets(rows, scope))
-        .where("NOT steady_a AND change_a + change_b != 0")
+        member_pairs(rows, ["passive", "change", "item"], scope, large_baskets(rows, scope))
+        .where("change_a + change_b != 0")
         .groupBy(F.expr("least(item_a, item_b) AS low"), F.expr("greatest(item_a, item_b) AS high"))
         .agg(F.sum("change_a").alias("n_common"))
         .where("n_common != 0")

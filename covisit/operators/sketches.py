@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covisit.functions.ids import ITEM, city_and_project, item_key
 from covisit.operators.baskets import large_baskets, member_pairs
-from covisit.operators.skew import top_per_group
+from covisit.operators.skew import salted_join, top_per_group
 from covisit.scratch import materialize
 
 VISITOR_SKETCH_SCHEMA = "log_date date, city int, project int, sketch binary"
@@ -18,8 +16,8 @@ VISITOR_SKETCH_SCHEMA = "log_date date, city int, project int, sketch binary"
 VISITOR_SKETCH_BITS = 12
 # Users kept per item. Smaller audiences are compared exactly, larger ones within about 0.03.
 USER_SAMPLE_SIZE = 256
-# The chance that a pair right at the similarity threshold does not become a candidate.
-CANDIDATE_MISS_RATE = 0.01
+# Sampled audiences are held to this share of the similarity threshold, since their overlap varies by chance.
+_SAMPLING_MARGIN = 0.8
 _MERGE_LANES = 256
 
 
@@ -40,27 +38,12 @@ def strongly_similar_pairs(visits: DataFrame, threshold: float = 0.25) -> DataFr
     """Nearly all item pairs with a Jaccard similarity of `threshold`, and its `jaccard_estimate`.
 
     Each item is summarised by its users with the lowest hashes (a bottom-k sketch, Broder 1997).
-    The lowest hashes of two similar items almost surely include a shared user, so candidates
-    meet on those few users alone, however large the audiences are. The estimate is the share of
-    shared users among the lowest hashes of both items together.
+    The estimate is the share of shared users among the lowest hashes of both items together.
     """
-    prefix = math.ceil(math.log(CANDIDATE_MISS_RATE) / math.log(1 - min(threshold, 0.9)))
-    hashed = visits.select(item_key(), F.xxhash64("user_id").alias("user"))
-    sketches = materialize(
-        top_per_group(hashed, ["item"], ["user"], USER_SAMPLE_SIZE)
-        .groupBy("item")
-        .agg(F.expr("sort_array(collect_list(user)) AS users")),
-        "user-samples",
-    )
-    first_users = sketches.selectExpr("item", "size(users) AS n", f"explode(slice(users, 1, {prefix})) AS user_id")
-    pairs = (
-        member_pairs(first_users, ["item", "n"], [], large_baskets(first_users))
-        .where(F.least("n_a", "n_b") / F.greatest("n_a", "n_b") >= threshold)
-        .select("item_a", "item_b")
-        .distinct()
-    )
+    sketches = user_samples(visits)
+    pairs = candidates = materialize(candidate_pairs(sketches, threshold), "candidates")
     for side in "ab":
-        pairs = pairs.join(sketches.toDF(f"item_{side}", f"users_{side}"), f"item_{side}")
+        pairs = salted_join(pairs, sketches.toDF(f"item_{side}", f"users_{side}"), [f"item_{side}"], like=candidates)
     # Both sketches know every user up to the last hash of whichever is full first.
     known = ", ".join(f"get(users_{side}, {USER_SAMPLE_SIZE - 1})" for side in "ab")
     sizes = " + ".join(
@@ -73,7 +56,48 @@ def strongly_similar_pairs(visits: DataFrame, threshold: float = 0.25) -> DataFr
             *city_and_project("item_b", "{}_b"),
             F.expr(f"shared / ({sizes} - shared) AS jaccard_estimate"),
         )
-        .where(F.col("jaccard_estimate") >= 0.8 * threshold)
+        .where(F.col("jaccard_estimate") >= _SAMPLING_MARGIN * threshold)
+    )
+
+
+def user_samples(visits: DataFrame) -> DataFrame:
+    """A stored table of each `item` with the lowest hashes of its `users`, sorted."""
+    hashed = visits.select(item_key(), F.xxhash64("user_id").alias("user"))
+    lowest = top_per_group(hashed, ["item"], ["user"], USER_SAMPLE_SIZE)
+    return materialize(lowest.groupBy("item").agg(F.expr("sort_array(collect_list(user)) AS users")), "user-samples")
+
+
+def candidate_pairs(sketches: DataFrame, threshold: float) -> DataFrame:
+    """The pairs `(item_a, item_b)` whose samples could overlap enough, by a prefix filter.
+
+    Users are ordered from the fewest items to the most. At the first one that two items share, both
+    must have `room` left for the overlap that they need, and the smaller item needs a greater part
+    of its users. A crawler comes last, so it pairs up only items that have hardly anyone else.
+    """
+    sampled = sketches.selectExpr("item", "explode(users) AS user_id")
+    activity = materialize(sampled.groupBy("user_id").count(), "user-activity")
+    sampled_threshold = _SAMPLING_MARGIN * threshold
+
+    def needed(a: str, b: str | int) -> str:
+        exact = f"{threshold / (1 + threshold)} * ({a} + {b}) - 1e-9"
+        return f"if(greatest({a}, {b}) < {USER_SAMPLE_SIZE}, {exact}, {sampled_threshold * USER_SAMPLE_SIZE})"
+
+    members = materialize(
+        salted_join(sampled, activity, ["user_id"])
+        .groupBy("item")
+        .agg(F.expr("sort_array(collect_list(struct(count, user_id))).user_id AS users"))
+        .selectExpr("item", "size(users) AS n", "posexplode(users) AS (at, user_id)")
+        .selectExpr("item", "n", "user_id", "n - at AS room")
+        .where(f"room >= {sampled_threshold} * n")
+        # A member that lacks the room to be the smaller item of a pair can only be the larger.
+        .withColumn("passive", F.expr(f"room < least({needed('n', 'n')}, {needed('n', USER_SAMPLE_SIZE)})")),
+        "user-prefixes",
+    )
+    return (
+        member_pairs(members, ["passive", "item", "n", "room"], [], large_baskets(members))
+        .where(f"least(room_a, room_b) >= {needed('n_a', 'n_b')}")
+        .selectExpr("least(item_a, item_b) AS item_a", "greatest(item_a, item_b) AS item_b")
+        .distinct()
     )
 
 

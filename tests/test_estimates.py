@@ -12,6 +12,7 @@ from covisit.operators.segments import nearest_segment, segment_vectors
 from covisit.plans.models import ModelFolder
 from covisit.session import session_settings
 from tests.brute_force import Site
+from tests.sample_site import random_visits
 from tests.support import frame, rows_of, visit_frame
 
 
@@ -34,6 +35,22 @@ def test_large_audiences_are_compared_through_their_samples(spark):
     site.check_strong_pairs(rows_of(sketches.strongly_similar_pairs(visit_frame(spark, site.visits))))
 
 
+def test_a_crawler_adds_no_candidates_among_items_with_users_of_their_own(spark):
+    own = {(f"u{project}-{n}", 1, project) for project in range(3000) for n in range(5)}
+    twins = {(user, 2, project) for user, _, project in own if project < 10}
+    crawled = {("crawler", *visit[1:]) for visit in own | twins}
+    visits = visit_frame(spark, own | twins | crawled)
+    assert sketches.candidate_pairs(sketches.user_samples(visits), 0.25).count() == 10
+    assert rows_of(sketches.strongly_similar_pairs(visits)) == [(1, n, 2, n, 1.0) for n in range(10)]
+
+
+def test_no_strong_pair_of_small_audiences_is_missed(spark, any_limits):
+    site = Site(random_visits(seed=2))
+    found = rows_of(sketches.strongly_similar_pairs(visit_frame(spark, site.visits)))
+    similarities = ((*pair, site.jaccard(pair[:2], pair[2:])) for pair in sorted(site.pair_counts))
+    assert [row for row in found if row[4] >= 0.25] == [row for row in similarities if row[4] >= 0.25]
+
+
 def test_frequent_words_stand_out_from_a_vocabulary_larger_than_the_sketch(spark):
     word = "CASE WHEN id % 3 = 0 THEN '' WHEN id % 900 = 1 THEN 'barely' WHEN id % 2100 = 2 THEN 'rare' END"
     words = spark.range(630_000).selectExpr(f"coalesce({word}, string(id)) AS word")
