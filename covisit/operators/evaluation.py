@@ -32,6 +32,12 @@ def hits(lists: DataFrame, held_out: DataFrame, keep: Sequence[str] = ()) -> Dat
     )
 
 
+def shown_slots(lists: DataFrame, held_out: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """For each `list_rank`, `n_slots`: how many held-out visits would have been shown an entry there."""
+    shown = lists.join(visitor_counts(held_out), ITEM)
+    return shown.groupBy(*keep, "list_rank").agg(F.sum("visitors").alias("n_slots"))
+
+
 def count_cases(held_out: DataFrame) -> int:
     """The number of cases in all cities together."""
     sizes = held_out.groupBy("city", "user_id").agg(F.count("*").alias("n"))

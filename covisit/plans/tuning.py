@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from covisit.functions.ids import ITEM
 from covisit.operators.derived_lists import popularity_lists, two_hop_entries
-from covisit.operators.evaluation import count_cases, hits
+from covisit.operators.evaluation import count_cases, hits, shown_slots
 from covisit.operators.hybrid import Recommender, as_rows
 from covisit.operators.similarity import gather_lists
 from covisit.operators.visits import visit_table
@@ -35,8 +35,9 @@ def search_parameters(log: DataFrame, held_out: DayWindow, grid: Grid = Grid())
     """Score every combination on the `held_out` days, after training on the days just before.
 
     A lower rank is the leading part of a higher one, and a shorter list the start of a longer
-    one, so each window length is trained once. Longer lists always hit more, so the `place` of a
-    combination follows its `mrr`, which weighs late hits little; ties go to the cheaper one.
+    one, so each window length is trained once. Longer lists always hit more, but at a lower
+    `precision` per shown slot. The `place` of a combination follows `f1`, the harmonic mean of the
+    two; ties go to the cheaper one.
     """
     spark = log.sparkSession
     later, *replays = concurrently(
@@ -98,17 +99,21 @@ def _placed(variants: DataFrame, lists: DataFrame, later: DataFrame) -> DataFram
     """The few `variants` with the accuracy of their `lists`, cut to `list_length`, and their `place`."""
     labels = [column for column in variants.columns if column != "list_length"]
     n_cases = count_cases(later)
-    by_rank = hits(lists, later, labels).groupBy(*labels, "list_rank").agg(F.sum("n_hits").alias("n"))
+    by_rank = hits(lists, later, labels).groupBy(*labels, "list_rank").agg(F.sum("n_hits").alias("n_hits"))
     shown = "FILTER (WHERE list_rank <= list_length)"
-    best_first = Window.orderBy(F.round("mrr", 12).desc(), *variants.columns)
+    addends = {"n_hits": "n_hits", "n_slots": "n_slots", "reciprocal": "n_hits / list_rank"}
+    sums = (F.expr(f"coalesce(sum({addend}) {shown}, 0) AS {name}") for name, addend in addends.items())
+    ratios = {
+        "hit_rate": "n_hits, n_cases",
+        "mrr": "reciprocal, n_cases",
+        "precision": "n_hits, n_slots",
+        "f1": "2 * n_hits, n_cases + n_slots",
+    }
     return (
-        variants.join(by_rank, labels, "left")
+        variants.join(shown_slots(lists, later, labels).unionByName(by_rank, allowMissingColumns=True), labels, "left")
         .groupBy(*variants.columns)
-        .agg(
-            F.expr(f"{n_cases}L AS n_cases"),
-            F.expr(f"coalesce(sum(n) {shown}, 0) AS n_hits"),
-            F.expr(f"coalesce(try_divide(sum(n) {shown}, {n_cases}), 0) AS hit_rate"),
-            F.expr(f"coalesce(try_divide(sum(n / list_rank) {shown}, {n_cases}), 0) AS mrr"),
-        )
-        .withColumn("place", F.row_number().over(best_first))
+        .agg(F.expr(f"{n_cases}L AS n_cases"), *sums)
+        .withColumns({name: F.expr(f"coalesce(try_divide({terms}), 0)") for name, terms in ratios.items()})
+        .drop("reciprocal")
+        .withColumn("place", F.row_number().over(Window.orderBy(F.desc("f1"), *variants.columns)))
     )

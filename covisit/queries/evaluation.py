@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from covisit.operators import evaluation
@@ -27,11 +30,10 @@ from covisit.settings import DayWindow
 HELD_OUT_DAYS = DayWindow.ending(RUN_DATE, 2)
 
 
-def _night_and_next_day(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The run's co-visit lists, the visits behind them, and the visits of the day after."""
-    visits, held_out = concurrently(
-        spark, lambda: stored_visits(spark, folder, WINDOW), lambda: stored_visits(spark, folder, RUN_DAY)
-    )
+def _night_and_next_day(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> tuple[DataFrame, ...]:
+    """A run's co-visit lists, the visits behind them, and the visits of the day on which they are served."""
+    windows = DayWindow.before(run_date), DayWindow(run_date, run_date)
+    visits, held_out = concurrently(spark, *(partial(stored_visits, spark, folder, window) for window in windows))
     return materialize(covisit_lists(visits), "lists"), visits, held_out
 
 
@@ -95,10 +97,14 @@ def learned_rank_weights(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def learned_rank_lists(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The night's co-visit lists reordered by the saved weights, beside their order by similarity."""
-    lists, visits, held_out = _night_and_next_day(spark, sf_dir)
+    """The night's co-visit lists reordered by the weights that the night before taught, beside their old order."""
     models = ModelFolder(spark, new_path(spark, "models"))
-    _learn_weights(models, lists, visits, held_out)
+    visits = stored_visits(spark, sf_dir, WINDOW)
+    lists, _ = concurrently(
+        spark,
+        lambda: materialize(covisit_lists(visits), "lists"),
+        lambda: _learn_weights(models, *_night_and_next_day(spark, sf_dir, WINDOW.last)),
+    )
     return evaluation.reranked(lists, visits, models.load_rank_weights())
 
 
