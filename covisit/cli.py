@@ -3,25 +3,28 @@
 from __future__ import annotations
 
 import argparse
+import hashlib
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from covisit import queries
 from covisit.operators.visits import project_views
-from covisit.plans.backfill import backfill
+from covisit.plans.backfill import catch_up
+from covisit.plans.incremental import model_staleness, run_incremental
 from covisit.plans.ingest import CleanLog
 from covisit.plans.nightly import run_nightly
 from covisit.plans.publishing import expire_stale_keys
-from covisit.plans.word_count import count_lines_table, run_word_count
+from covisit.plans.store_sync import StoreSync
+from covisit.plans.word_count import counts_folder, run_word_count
 from covisit.session import build_session
 from covisit.settings import FACTOR_RANK, LIST_LENGTH, SIMILARITIES, WINDOW_DAYS, DayWindow, Settings
-from covisit.sources.key_value import redis_connector, send_to_server, store_table
+from covisit.sources.key_value import ServerStore, StoreTable, redis_connector
 from covisit.sources.log_folders import FOLDER_TEMPLATE, LogFolders, MissingLogFolders, folder_sizes, log_records
-from covisit.sources.tables import read_table
 from covisit.streaming.views import LogIngest
 
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
@@ -32,6 +35,7 @@ _OPTIONS = {
     "--input": {"required": True, "help": "text file, folder or glob"},
     "--output": {"required": True, "help": "folder for the results"},
     "--store": {"required": True, "help": "the key/value table, such as <nightly output>/store"},
+    "--model": {"required": True, "help": "the saved model, such as <nightly output>/model"},
     "--url": {"required": True, "help": "the Redis server, such as redis://host:6379/0"},
     "--run-date": {"required": True, "help": "the run uses the days before this one", **_DAY},
     "--run-dates": {"required": True, "nargs": 2, "help": "first and last run date", **_DAY},
@@ -46,15 +50,20 @@ _OPTIONS = {
     "name": {"choices": sorted(queries.by_name()), "metavar": "name", "help": "one of: %(choices)s"},
 }
 _LOG = ("--log-root", "--folder-template")
-_SETTINGS = ("--window-days", "--rank", "--list-length", "--similarity")
+_RANKING = ("--window-days", "--list-length", "--similarity")
+_SETTINGS = (*_RANKING, "--rank")
 
 
 def _folders(spark: SparkSession, args: argparse.Namespace) -> LogFolders:
     return LogFolders(spark, args.log_root, args.folder_template)
 
 
+def _window_log(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return log_records(_folders(spark, args).read_lines(DayWindow.before(args.run_date, args.window_days).days))
+
+
 def _settings(args: argparse.Namespace) -> Settings:
-    return Settings(args.window_days, args.rank, args.list_length, args.similarity)
+    return Settings(**{field.name: getattr(args, field.name, field.default) for field in fields(Settings)})
 
 
 def _audit_log(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -71,21 +80,53 @@ def _nightly(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps(run.counts))
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish the lists of a run date without training, from the model that a nightly run saved."""
+    run_incremental(_window_log(spark, args), args.run_date, args.model, args.output, _settings(args))
+
+
+def _staleness(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print, for each run date, how much of its visits a saved model explains, and how much a fresh one would."""
+    run_dates = DayWindow(*args.run_dates)
+    days = DayWindow.before(run_dates.last, args.window_days + len(run_dates.days) - 1).days
+    log = log_records(_folders(spark, args).read_lines(days))
+    for day in model_staleness(log, run_dates, args.model, _settings(args)).collect():
+        print(json.dumps(day.asDict(), default=str))
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write the lists of a range of past run dates, skipping finished ones."""
-    backfill(read_table(spark, args.tables, "access_log"), DayWindow(*args.run_dates), args.output, _settings(args))
+    """Write and publish the lists of past run dates. Print those that lack log folders, which are skipped."""
+    skipped = catch_up(_folders(spark, args), DayWindow(*args.run_dates).days, args.output, _settings(args)).skipped
+    for run_date, missing in skipped.items():
+        print(json.dumps({"skipped": str(run_date), "missing": missing}))
 
 
 def _expire(spark: SparkSession, args: argparse.Namespace) -> None:
     """Drop the lists of projects that nobody visited in a run's window."""
-    lines = _folders(spark, args).read_lines(DayWindow.before(args.run_date, args.window_days).days)
-    outcomes = expire_stale_keys(store_table(spark, args.store), project_views(log_records(lines)))
+    outcomes = expire_stale_keys(StoreTable(spark, args.store), project_views(_window_log(spark, args)))
     print(json.dumps(dict(outcomes.groupBy("outcome").count().collect())))
 
 
+def _server_sync(spark: SparkSession, root: str, url: str) -> StoreSync:
+    """The sync to one server, with its own folder below `root`. A URL may hold a password, so it is hashed."""
+    folder = f"{root}/_servers/{hashlib.sha256(url.encode()).hexdigest()[:16]}"
+    return StoreSync(spark, folder, ServerStore(redis_connector(url), StoreTable(spark, f"{folder}/sent")))
+
+
+def _print_changes(changes: DataFrame) -> None:
+    counts = changes.selectExpr("count(store_value) AS `set`", "count_if(store_value IS NULL) AS deleted")
+    print(json.dumps(counts.first().asDict()))
+
+
 def _send(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Set every key of the key/value table in a Redis server."""
-    send_to_server(store_table(spark, args.store).read(), redis_connector(args.url))
+    """Send a Redis server the keys of the key/value table that were set or expired since the last send."""
+    _print_changes(_server_sync(spark, args.store, args.url).send_table(StoreTable(spark, args.store).read()))
+
+
+def _sync(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Send a Redis server a run's new or changed co-visit lists, and delete its expired keys."""
+    sync = _server_sync(spark, args.output, args.url)
+    _print_changes(sync.send_night(_window_log(spark, args), args.run_date, args.window_days))
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -103,7 +144,7 @@ def _follow_log(spark: SparkSession, args: argparse.Namespace) -> None:
 def _word_count(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count the words of text files, and print the folder of word:count lines."""
     run_word_count(spark, args.input, args.output)
-    print(count_lines_table(spark, args.output).current()[0].path)
+    print(counts_folder(args.output))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -114,9 +155,12 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], Sequence[str]]] = {
     "audit-log": (_audit_log, ["--run-date", *_LOG, "--window-days"]),
     "nightly": (_nightly, ["--run-date", *_LOG, "--output", "--skip-missing", *_SETTINGS]),
-    "backfill": (_backfill, ["--run-dates", "--tables", "--output", *_SETTINGS]),
+    "refresh": (_refresh, ["--run-date", *_LOG, "--model", "--output", *_RANKING]),
+    "staleness": (_staleness, ["--run-dates", *_LOG, "--model", "--window-days", "--rank"]),
+    "backfill": (_backfill, ["--run-dates", *_LOG, "--output", *_SETTINGS]),
     "expire": (_expire, ["--run-date", *_LOG, "--store", "--window-days"]),
     "send": (_send, ["--store", "--url"]),
+    "sync": (_sync, ["--run-date", *_LOG, "--output", "--url", "--window-days"]),
     "ingest": (_ingest, [*_LOG, "--output", "--days"]),
     "follow-log": (_follow_log, [*_LOG, "--output", "--files-per-batch", "--every"]),
     "word-count": (_word_count, ["--input", "--output"]),

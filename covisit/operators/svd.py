@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covisit.functions.ids import ITEM
-from covisit.functions.vectors import aggregate_vector
+from covisit.functions.vectors import aggregate_vector, dot
 from covisit.operators.lanczos import CONVERGED, Accuracy, singular_vectors
 from covisit.operators.skew import salted_join
 from covisit.operators.visit_matrix import VisitMatrix
@@ -41,6 +41,10 @@ class FactorModel:
         factors = self.factors.withColumn("factors", F.slice("factors", 1, rank))
         return FactorModel(factors, self.singular_values[:rank])
 
+    def without_zeros(self) -> FactorModel:
+        """The components with a positive singular value; the directions of the others are arbitrary."""
+        return self.truncated(sum(value > 0 for value in self.singular_values))
+
 
 def truncated_svd(visits: DataFrame, rank: int = FACTOR_RANK, accuracy: Accuracy = CONVERGED) -> FactorModel:
     """Each item's entries in the top `min(rank, items)` right singular vectors; signs are free."""
@@ -63,12 +67,17 @@ def user_profiles(visits: DataFrame, model: FactorModel) -> DataFrame:
     be positive.
     """
     squares = F.lit([value**2 for value in model.singular_values]).cast("array<double>")
-    return (
-        salted_join(visits, model.factors, ITEM)
-        .groupBy("user_id")
-        .agg(aggregate_vector("sum", "factors", model.rank).alias("sums"))
-        .select("user_id", F.zip_with("sums", squares, lambda x, s: x / s).alias("profile"))
-    )
+    return _user_sums(visits, model).select("user_id", F.zip_with("sums", squares, lambda x, s: x / s).alias("profile"))
+
+
+def explained_energy(visits: DataFrame, model: FactorModel) -> float:
+    """The summed squares of the visit matrix times the model's factors; items that it lacks count as zeros."""
+    return _user_sums(visits, model).agg(F.sum(dot("sums", "sums", model.rank))).first()[0] or 0.0
+
+
+def _user_sums(visits: DataFrame, model: FactorModel) -> DataFrame:
+    sums = aggregate_vector("sum", "factors", model.rank).alias("sums")
+    return salted_join(visits, model.factors, ITEM).groupBy("user_id").agg(sums)
 
 
 def fold_in(visits: DataFrame, model: FactorModel, profiles: DataFrame) -> DataFrame:

@@ -3,17 +3,23 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from covisit.functions.ids import ITEM
+from covisit.functions.store_format import store_key, store_value
 from covisit.operators.hybrid import recommend
 from covisit.operators.visits import VISIT, project_views
 from covisit.scratch import materialize, short_lived
-from covisit.session import concurrently
+from covisit.session import concurrently, small_table
 from covisit.settings import DayWindow, Settings
+from covisit.sources.key_value import StoreTable
+from covisit.sources.log_folders import LogFolders, log_records
 from covisit.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
@@ -22,15 +28,15 @@ SNAPSHOT_SCHEMA = "city int, project int, entries array<struct<rec_project: int,
 
 
 def backfill(
-    log: DataFrame, run_dates: DayWindow, output: str, settings: Settings = Settings(), at_once: int = 3
+    log: DataFrame, run_dates: Sequence[date], output: str, settings: Settings = Settings(), at_once: int = 3
 ) -> DataFrame:
     """Write a recommendation table to `<output>/<run date>` for each date that has no finished one.
 
     The log is read once for all of them. Returns every date's table, with its `run_date`.
     """
     spark = log.sparkSession
-    snapshots = {day: VersionedTable(spark, f"{output}/{day}", SNAPSHOT_SCHEMA) for day in run_dates.days}
-    open_dates = [day for day, snapshot in snapshots.items() if not snapshot.versions()]
+    snapshots = {day: _snapshot(spark, output, day) for day in sorted(run_dates)}
+    open_dates = [day for day, snapshot in snapshots.items() if not snapshot.current()]
     windows = {day: DayWindow.before(day, settings.window_days) for day in open_dates}
 
     def run(run_date: date, dated_visits: DataFrame) -> None:
@@ -48,3 +54,40 @@ def backfill(
         concurrently(spark, *(partial(run, day, dated) for day in open_dates), at_once=at_once)
     tables = (table.read().select(F.lit(day).alias("run_date"), "*") for day, table in snapshots.items())
     return reduce(DataFrame.unionByName, tables)
+
+
+@dataclass(frozen=True)
+class CatchUp:
+    """Each item's `newest` list with its `run_date` and `n_runs`, and the folders that `skipped` run dates lack."""
+
+    newest: DataFrame
+    skipped: dict[date, list[str]]
+
+
+def catch_up(folders: LogFolders, run_dates: Sequence[date], output: str, settings: Settings = Settings()) -> CatchUp:
+    """`backfill` straight from the log folders, and set each item's newest list in `<output>/store`.
+
+    A run date is skipped if a day of its window has no lines; a later call takes it up. Only the
+    folders of unfinished run dates are read, and no list of a later run is overwritten.
+    """
+    spark = folders.spark
+    unfinished = (day for day in run_dates if not _snapshot(spark, output, day).current())
+    windows = {day: set(DayWindow.before(day, settings.window_days).days) for day in unfinished}
+    lacking = set(folders.without_lines(set().union(*windows.values())))
+    skipped = {day: [*map(folders.path, sorted(days & lacking))] for day, days in windows.items() if days & lacking}
+    for day, paths in skipped.items():
+        logger.warning("run of %s skipped for lack of %s", day, ", ".join(paths))
+
+    needed = sorted(set().union(*(days for day, days in windows.items() if day not in skipped)))
+    if possible := [day for day in run_dates if day not in skipped]:
+        lists = backfill(log_records(folders.read_lines(needed)), possible, output, settings)
+    else:
+        lists = small_table(spark, [], f"run_date date, {SNAPSHOT_SCHEMA}")
+    latest = F.count("*").cast("int"), F.max("run_date"), F.max_by("entries", "run_date")
+    newest = materialize(lists.groupBy(*ITEM).agg(*latest).toDF(*ITEM, "n_runs", "run_date", "entries"), "newest-lists")
+    StoreTable(spark, f"{output}/store").publish(newest.select(store_key(), store_value("score"), "run_date"))
+    return CatchUp(newest, skipped)
+
+
+def _snapshot(spark: SparkSession, output: str, run_date: date) -> VersionedTable:
+    return VersionedTable(spark, f"{output}/{run_date}", SNAPSHOT_SCHEMA)

@@ -38,7 +38,7 @@ class ModelFolder:
     def extend_dictionaries(self, visits: DataFrame) -> DataFrame:
         """Give the unknown users and items the next free indices, and return these new entries."""
         table = self.table("dictionaries")
-        entries = new_dictionary_entries(visits, table.read() if table.versions() else None)
+        entries = new_dictionary_entries(visits, table.read() if table.current() else None)
         table.append(entries)
         return entries
 
@@ -48,27 +48,37 @@ class ModelFolder:
         self.table("svd_factors").replace(model.factors.withColumn("singular_values", values), _edition(model))
 
     def load_svd(self) -> FactorModel:
-        """The saved decomposition."""
-        saved = self.table("svd_factors").read()
+        """The saved decomposition; a `LookupError` if none was saved in full."""
+        table = self.table("svd_factors")
+        if not table.current():
+            raise LookupError(f"there is no finished model at {self._root}")
+        saved = table.read()
         first = saved.select("singular_values").first()
         return FactorModel(saved.drop("singular_values"), first[0] if first else [])
 
     def train_for_fold_in(self, visits: DataFrame, rank: int = FACTOR_RANK) -> None:
+        """Decompose the visits, and `save_for_fold_in`."""
+        self.save_for_fold_in(visits, truncated_svd(visits, rank))
+
+    def save_for_fold_in(self, visits: DataFrame, model: FactorModel) -> None:
         """Save the components with a positive singular value, and the users' profiles in them."""
-        model = truncated_svd(visits, rank)
-        model = model.truncated(sum(value > 0 for value in model.singular_values))
+        model = model.without_zeros()
         concurrently(
             self._spark,
             lambda: self.save_svd(model),
             lambda: self.table("svd_user_profiles").replace(user_profiles(visits, model), _edition(model)),
         )
 
+    def load_for_fold_in(self) -> tuple[FactorModel, DataFrame]:
+        """The saved decomposition and its user profiles; a `LookupError` unless both stem from one training."""
+        model, profiles = self.load_svd(), self.table("svd_user_profiles")
+        if not profiles.ends_with(_edition(model)):
+            raise LookupError(f"the factors at {self._root} have no finished user profiles")
+        return model, profiles.read()
+
     def fold_in(self, visits: DataFrame) -> DataFrame:
         """Factors for the items that the saved decomposition lacks; the saved ones don't change."""
-        model, profiles = self.load_svd(), self.table("svd_user_profiles")
-        if [version.label for version in profiles.current()] != [_edition(model)]:
-            raise LookupError("the saved factors have no user profiles; run train_for_fold_in")
-        return fold_in(visits, model, profiles.read())
+        return fold_in(visits, *self.load_for_fold_in())
 
     def save_implicit(self, users: DataFrame, items: DataFrame) -> list[DataFrame]:
         """Save both factor tables of an implicit-feedback model, and return them as written."""

@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covisit.functions.store_format import store_key, store_value
-from covisit.operators.hybrid import recommend
+from covisit.operators.hybrid import Recommender
 from covisit.operators.similarity import partner_counts
 from covisit.operators.visits import ACCEPTED, OTHER_TYPE, REJECTIONS, VISIT
 from covisit.plans.ingest import BLANK, MALFORMED, classify_lines
+from covisit.plans.models import ModelFolder
 from covisit.scratch import materialize
 from covisit.session import concurrently
 from covisit.settings import DayWindow, Settings
-from covisit.sources.key_value import store_table
+from covisit.sources.key_value import StoreTable
 from covisit.sources.log_folders import LogFolders
 from covisit.sources.versioned import KeyedTable
 
@@ -76,25 +77,36 @@ def run_nightly(
     settings: Settings = Settings(),
     skip_missing: bool = False,
 ) -> NightlyRun:
-    """Set the lists of `run_date` in the table `<output>/store`, and its counts in `<output>/runs`.
+    """Read the folders of the run's window, and `train_and_publish`.
 
-    A missing day folder stops the run before anything is written, unless `skip_missing`. Keys of
-    earlier runs stay until they are set again or expired. Running a date again is harmless.
+    A missing day folder stops the run before anything is written, unless `skip_missing`.
     """
-    spark = folders.spark
     days = DayWindow.before(run_date, settings.window_days).days
-    tally = tally_rows(classify_lines(folders.read_lines(days, skip_missing)))
-    recommendations, counts = concurrently(
+    return train_and_publish(classify_lines(folders.read_lines(days, skip_missing)), run_date, output, settings)
+
+
+def train_and_publish(rows: DataFrame, run_date: date, output: str, settings: Settings = Settings()) -> NightlyRun:
+    """A full run on the log `rows` of its window, each with a `status`.
+
+    Below `output`, it saves the `model`, sets the lists in the table `store`, and records its counts
+    in `runs`. Keys of other runs stay until a later run sets them or they expire. Running a date
+    again is harmless.
+    """
+    spark, tally = rows.sparkSession, tally_rows(rows)
+    recommender, counts = concurrently(
+        spark, lambda: Recommender.train(visits_of(tally), settings), lambda: materialize(run_counts(tally), "counts")
+    )
+    recommendations, _ = concurrently(
         spark,
-        lambda: materialize(recommend(visits_of(tally), settings), "recommendations"),
-        lambda: materialize(run_counts(tally), "run-counts"),
+        lambda: materialize(recommender.recommendations(), "recommendations"),
+        lambda: ModelFolder(spark, f"{output}/model").save_for_fold_in(visits_of(tally), recommender.model),
     )
 
-    store = store_table(spark, f"{output}/store")
-    store.merge(recommendations.select(store_key(), store_value("score")), str(run_date))
+    store, dated = StoreTable(spark, f"{output}/store"), F.lit(run_date).alias("run_date")
+    store.publish(recommendations.select(store_key(), store_value("score"), dated), str(run_date))
     schema = ", ".join(["run_date date", *(f"{name} bigint" for name in COUNTS)])
     runs = KeyedTable(spark, f"{output}/runs", schema, ["run_date"])
-    runs.merge(counts.withColumn("run_date", F.lit(run_date)), str(run_date))
+    runs.merge(counts.select("*", dated), str(run_date))
     report = counts.first().asDict()
     logger.info("run of %s published: %s", run_date, report)
     return NightlyRun(store.read(), recommendations, report)

@@ -15,8 +15,8 @@ from covisit.operators.visits import item_pairing, visit_table
 from covisit.scratch import materialize, materialize_measured
 from covisit.session import concurrently
 from covisit.settings import DayWindow
-from covisit.sources.key_value import STORE_SCHEMA
-from covisit.sources.versioned import KeyedTable, VersionedTable
+from covisit.sources.key_value import STORE_SCHEMA, StoreTable
+from covisit.sources.versioned import VersionedTable
 
 # A store whose rows also name the listed projects plainly.
 COVISIT_STORE_SCHEMA = f"{STORE_SCHEMA}, recs array<int>"
@@ -28,18 +28,22 @@ def covisit_payload(gathered: DataFrame) -> DataFrame:
     return gathered.select(store_key(), store_value("jaccard"), *list_columns("recs"))
 
 
-def publish_covisit_snapshot(visits: DataFrame, output: str) -> DataFrame:
-    """Replace the snapshot at `output` with the co-visit list, possibly empty, of each paired item."""
-    lists = (
+def covisit_snapshot(visits: DataFrame) -> DataFrame:
+    """The `covisit_payload` of each paired item's list, which may be empty."""
+    return covisit_payload(
         item_pairing(visits)
         .where("paired")
         .join(gather_lists(covisit_lists(visits)), ITEM, "left")
         .withColumn("entries", F.expr("coalesce(entries, array())"))
     )
-    return VersionedTable(visits.sparkSession, output, COVISIT_STORE_SCHEMA).replace(covisit_payload(lists))
 
 
-def publish_lists(store: KeyedTable, recommendations: DataFrame) -> DataFrame:
+def publish_covisit_snapshot(visits: DataFrame, output: str) -> DataFrame:
+    """Replace the table at `output` with the `covisit_snapshot`."""
+    return VersionedTable(visits.sparkSession, output, COVISIT_STORE_SCHEMA).replace(covisit_snapshot(visits))
+
+
+def publish_lists(store: StoreTable, recommendations: DataFrame) -> DataFrame:
     """Set the key of every list and leave all others.
 
     Returns the store as written, with each key's `outcome` and the `n_recs` of its new list.
@@ -55,7 +59,7 @@ def publish_lists(store: KeyedTable, recommendations: DataFrame) -> DataFrame:
     )
 
 
-def expire_stale_keys(store: KeyedTable, views: DataFrame) -> DataFrame:
+def expire_stale_keys(store: StoreTable, views: DataFrame) -> DataFrame:
     """Drop the recommender's keys whose item has no view.
 
     Returns every earlier key with its `outcome` and the `store_value` that it has afterwards.
@@ -66,7 +70,7 @@ def expire_stale_keys(store: KeyedTable, views: DataFrame) -> DataFrame:
     )
     outcomes, n_expired = materialize_measured(outcomes, "expiry", F.count_if(~stays))
     if n_expired:
-        store.replace(outcomes.where(stays))
+        store.merge(outcomes.where(~stays))
     return outcomes
 
 

@@ -14,12 +14,13 @@ from covisit.operators.skew import salted_join
 from covisit.operators.visits import VISIT, project_views
 from covisit.scratch import materialize
 from covisit.settings import WINDOW_DAYS, DayWindow
-from covisit.sources.versioned import CountTable, VersionedTable
+from covisit.sources.versioned import N_BUCKETS, Buckets, CountTable, VersionedTable
 
 
-def pair_count_table(spark: SparkSession, root: str) -> CountTable:
-    """The table of each item pair's `n_common` at `root`."""
-    return CountTable(spark, root, ", ".join([*(f"{key} int" for key in PAIR), "n_common bigint"]), PAIR)
+def pair_count_table(spark: SparkSession, root: str, n_buckets: int = N_BUCKETS) -> CountTable:
+    """The table of each item pair's `n_common` at `root`, bucketed by pair."""
+    schema = ", ".join([*(f"{key} int" for key in PAIR), "n_common bigint"])
+    return CountTable(spark, root, schema, PAIR, Buckets(", ".join(PAIR), n_buckets))
 
 
 class VisitWindow:
@@ -72,9 +73,9 @@ class VisitWindow:
 class PairCountWindow(VisitWindow):
     """A visit window that also keeps the number of users that every two items share."""
 
-    def __init__(self, spark: SparkSession, root: str, days: int = WINDOW_DAYS):
+    def __init__(self, spark: SparkSession, root: str, days: int = WINDOW_DAYS, n_buckets: int = N_BUCKETS):
         super().__init__(spark, root, days)
-        self.pair_counts = pair_count_table(spark, f"{root}/pair_counts")
+        self.pair_counts = pair_count_table(spark, f"{root}/pair_counts", n_buckets)
 
     def start(self, log: DataFrame, last_day: date) -> DataFrame:
         visits = super().start(log, last_day)
@@ -98,14 +99,15 @@ class PairCountWindow(VisitWindow):
         return self._latest_changes()
 
     def _latest_changes(self) -> DataFrame:
+        """Only the buckets of the changed pairs are read, and only those pairs are summed."""
         table = self.pair_counts
-        latest = [version for version in table.versions() if not version.whole][-1:]
+        latest = next(version for version in table.history() if not version.whole)
+        changes = table.scan([latest]).withColumnRenamed("n_common", "change")
         return (
-            table.scan(latest)
-            .withColumnRenamed("n_common", "change")
-            .unionByName(table.scan(table.current()), allowMissingColumns=True)
+            table.scan(table.current(), near=changes)
+            .join(changes, PAIR, "left_semi")
+            .unionByName(changes, allowMissingColumns=True)
             .groupBy(*PAIR)
             .agg(F.sum("change").alias("change"), F.expr("coalesce(sum(n_common), 0) AS n_after"))
-            .where("change IS NOT NULL")
             .selectExpr(*PAIR, "n_after - change AS n_before", "n_after")
         )

@@ -2,27 +2,38 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from covisit.operators.text import word_counts
-from covisit.sources.text_files import read_text
-from covisit.sources.versioned import VersionedTable
+from covisit.sources import filesystem
+from covisit.sources.text_files import read_text, write_text
 
 
-def count_lines_table(spark: SparkSession, output: str) -> VersionedTable:
-    """The job's output: text files with one `output_line` per word."""
-    return VersionedTable(spark, output, "output_line string", "text")
+def counts_folder(output: str) -> str:
+    """Where the text files of the latest run are, for any reader."""
+    return f"{output}/counts"
 
 
 def run_word_count(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Count the words of the files at `source`, replacing earlier results at `output`.
+    """Count the words of the files at `source`, and make the result the content of `<output>/counts`.
+
+    The lines are written aside and then moved into place, so that folder is never half-written.
+    The lines that they replace are kept below `<output>/_earlier`.
 
     Returns `(word, n, output_line)` as read back. Words may hold colons, so the count is what
     follows the last one.
     """
-    lines = word_counts(read_text(spark, source)).select(F.concat_ws(":", "word", "n").alias("output_line"))
-    written = count_lines_table(spark, output).replace(lines)
+    run, current = uuid.uuid4().hex, counts_folder(output)
+    lines = word_counts(read_text(spark, source)).select(F.concat_ws(":", "word", "n").alias("line_text"))
+    write_text(lines, f"{output}/_incoming/{run}")
+    if filesystem.exists(spark, current):
+        filesystem.move(spark, current, f"{output}/_earlier/{run}")
+    filesystem.move(spark, f"{output}/_incoming/{run}", current)
+
     count = F.substring_index("output_line", ":", -1)
     word = F.left("output_line", F.length("output_line") - F.length(count) - 1)
+    written = read_text(spark, current).toDF("output_line")
     return written.select(word.alias("word"), count.cast("bigint").alias("n"), "output_line")

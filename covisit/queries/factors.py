@@ -16,6 +16,7 @@ from covisit.operators.lanczos import ROUGH, VALUES_ONLY
 from covisit.operators.similarity import similar_pairs
 from covisit.operators.svd import truncated_svd
 from covisit.operators.visits import visit_table
+from covisit.plans.incremental import model_staleness
 from covisit.plans.models import ModelFolder
 from covisit.queries.common import access_log, stored_visits
 from covisit.scratch import materialize, new_path
@@ -23,6 +24,7 @@ from covisit.session import concurrently, small_table
 from covisit.settings import DayWindow
 
 FOLD_IN_TRAINING = DayWindow.ending(date(2024, 3, 3))
+LATER_RUN_DATES = DayWindow(date(2024, 3, 5), date(2024, 3, 7))
 
 
 def svd_item_factors(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -80,6 +82,13 @@ def svd_fold_in_new_items(spark: SparkSession, sf_dir: str) -> DataFrame:
     return ModelFolder(spark, root).fold_in(later).withColumn("factor_length", vector_length("factors"))
 
 
+def saved_model_staleness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much a saved model loses against a fresh one on each of the next three nights."""
+    root = new_path(spark, "models")
+    ModelFolder(spark, root).save_svd(truncated_svd(stored_visits(spark, sf_dir, FOLD_IN_TRAINING)).without_zeros())
+    return model_staleness(access_log(spark, sf_dir), LATER_RUN_DATES, root)
+
+
 def implicit_feedback_factors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train and save user and project factors that weigh visits above non-visits."""
     trained = implicit_factors(stored_visits(spark, sf_dir))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +14,9 @@ from covisit.operators.hybrid import Recommender, as_rows, list_columns, recomme
 from covisit.operators.scoring import Search
 from covisit.operators.similarity import covisit_lists, gather_lists
 from covisit.operators.visits import distinct_visits, with_status
-from covisit.plans.backfill import backfill
-from covisit.plans.nightly import run_counts, run_nightly, tally_rows
+from covisit.plans.backfill import backfill, catch_up
+from covisit.plans.incremental import run_incremental
+from covisit.plans.nightly import run_counts, run_nightly, tally_rows, train_and_publish
 from covisit.queries.common import (
     COVISITS_SQL,
     RUN_DATE,
@@ -28,9 +31,11 @@ from covisit.queries.logs import raw_log_folders
 from covisit.scratch import materialize, new_path
 from covisit.session import concurrently
 from covisit.settings import LIST_LENGTH, DayWindow, Settings
+from covisit.sources.log_folders import LogFolders
 from covisit.sources.tables import read_table
 
 BACKFILL_DATES = DayWindow.ending(RUN_DATE, 3)
+CATCH_UP_DATES = DayWindow.ending(RUN_DATE + timedelta(2), 4)
 
 
 def nightly_recommendation_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -40,9 +45,25 @@ def nightly_recommendation_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return run.store.join(summaries, "store_key", "left")
 
 
+def incremental_recommendation_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The run after a full one: it loads the saved model, folds in new projects, ranks and publishes."""
+    output = new_path(spark, "recommender")
+    train_and_publish(with_status(access_log(spark, sf_dir, WINDOW)), RUN_DATE, output)
+    lists = run_incremental(access_log(spark, sf_dir), RUN_DATE + timedelta(1), f"{output}/model", output)
+    return lists.select(*ITEM, "is_new", *list_columns("recs", "scores", "n_recs", "jaccard_recs"))
+
+
+def log_folder_catch_up(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each project's newest list after four missed nights are run from the log folders, as far as these reach."""
+    folders = LogFolders(spark, new_path(spark, "log"))
+    folders.write_lines(read_table(spark, sf_dir, "raw_log_lines"))
+    newest = catch_up(folders, CATCH_UP_DATES.days, new_path(spark, "catch-up")).newest
+    return newest.select(*ITEM, "n_runs", "run_date", *list_columns("recs", "scores", "n_recs", "jaccard_recs"))
+
+
 def recommendation_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The lists of the last three run dates, each trained on its own window and saved."""
-    snapshots = backfill(access_log(spark, sf_dir), BACKFILL_DATES, new_path(spark, "backfill"))
+    snapshots = backfill(access_log(spark, sf_dir), BACKFILL_DATES.days, new_path(spark, "backfill"))
     return snapshots.select("run_date", *ITEM, *list_columns("recs", "n_recs", "jaccard_recs"))
 
 

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from covisit.functions.store_format import KEY_PREFIX
-from covisit.operators import store
+from covisit.operators import moves, store
 from covisit.operators.hybrid import recommend
 from covisit.operators.visits import project_views
 from covisit.plans import publishing
+from covisit.plans.store_sync import StoreSync
 from covisit.queries.common import (
     COVISITS_SQL,
     PREVIOUS_COVISITS_SQL,
     PREVIOUS_WINDOW,
+    RUN_DATE,
     STORE_KEY_SQL,
     WINDOW,
     WINDOW_COVISITS_SQL,
@@ -21,13 +24,15 @@ from covisit.queries.common import (
     stored_visits,
 )
 from covisit.scratch import new_path
-from covisit.sources.key_value import store_table
+from covisit.settings import DayWindow
+from covisit.sources.key_value import StoreTable
 from covisit.sources.tables import read_table
-from covisit.sources.versioned import KeyedTable
 
+SYNC_DATES = DayWindow.ending(RUN_DATE, 2)
 
-def _writable_store(spark: SparkSession, folder: str) -> KeyedTable:
-    table = store_table(spark, new_path(spark, "store"))
+
+def _writable_store(spark: SparkSession, folder: str) -> StoreTable:
+    table = StoreTable(spark, new_path(spark, "store"))
     table.replace(read_table(spark, folder, "rec_store"))
     return table
 
@@ -59,6 +64,16 @@ FULL JOIN ({WINDOW_COVISITS_SQL} {LISTED_PROJECTS_SQL}) later USING (city, proje
 WHERE old_recs <> new_recs"""
 
 
+def store_sync_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All that two nights in a row send to the store: their new or changed lists, and the keys to delete."""
+    sync = StoreSync(spark, new_path(spark, "sync"), _writable_store(spark, sf_dir))
+    action = F.expr("if(store_value IS NULL, 'delete', 'set') AS action")
+    first, second = (
+        sync.send_night(access_log(spark, sf_dir), day).withColumn("run_date", F.lit(day)) for day in SYNC_DATES.days
+    )
+    return first.unionByName(second).select("run_date", "store_key", action, "store_value", "recs")
+
+
 def store_expire_stale_keys(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Remove the lists of projects that nobody visited in the window; what became of each key."""
     views = project_views(access_log(spark, sf_dir, WINDOW))
@@ -141,3 +156,28 @@ SELECT log_date, city, count(*) AS n_views, count(*) FILTER (store_value IS NULL
        count(*) FILTER (store_value = '[]') AS n_empty,
        count(*) FILTER (store_value <> '[]') AS n_served, n_served / n_views AS served_share
 FROM views LEFT JOIN rec_store ON store_key = {STORE_KEY_SQL} GROUP BY 1, 2"""
+
+
+def store_follow_through(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per city, how often the project that a user views next is one that the store recommended."""
+    views = project_views(access_log(spark, sf_dir), "event_time")
+    return moves.follow_through(moves.count_moves(views), read_table(spark, sf_dir, "rec_store"))
+
+
+STORE_FOLLOW_THROUGH_SQL = f"""{COVISITS_SQL},
+served AS ({STORED_ENTRIES_SQL} SELECT city, project, entries FROM checked WHERE is_list_key AND is_readable),
+steps AS (
+    SELECT city, project, lead(city) OVER later AS next_city, lead(project) OVER later AS next_project,
+           lead(epoch_us(event_time)) OVER later - epoch_us(event_time) AS pause
+    FROM views WHERE event_time IS NOT NULL
+    WINDOW later AS (PARTITION BY user_id ORDER BY event_time, city, project)
+),
+moves AS (
+    SELECT city, [e.rec_city = next_city AND e.rec_project = next_project::VARCHAR FOR e IN entries] AS matches
+    FROM steps LEFT JOIN served USING (city, project)
+    WHERE pause <= 1800000000 AND (city <> next_city OR project <> next_project)
+)
+SELECT city, count(*) AS n_moves, count(*) FILTER (len(matches) > 0) AS n_covered,
+       count(*) FILTER (list_contains(matches, true)) AS n_followed, count(*) FILTER (matches[1]) AS n_first,
+       n_followed / nullif(n_covered, 0) AS follow_rate
+FROM moves GROUP BY city"""

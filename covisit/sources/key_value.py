@@ -1,33 +1,90 @@
-"""The key/value store: as a table, and as a server that executors write to."""
+"""The key/value store: as a table, and as a server that executors write to.
+
+A *change set* has rows `(store_key, store_value)` with distinct keys; a null value deletes its key.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing
+from dataclasses import dataclass
 from functools import partial
 from itertools import islice
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
+from pyspark.sql import functions as F
 
 from covisit.sources.versioned import KeyedTable
 
 STORE_SCHEMA = "store_key string, store_value string"
 
 
+class Store(Protocol):
+    """A store that takes change sets: a `ServerStore`, or a `StoreTable` that stands in for one."""
+
+    def read(self) -> DataFrame:
+        """All its `(store_key, store_value)`."""
+
+    def merge(self, changes: DataFrame, label: str) -> None:
+        """Apply a change set."""
+
+    def ends_with(self, label: str) -> bool:
+        """Whether the last change set that was applied in full had this label."""
+
+
 class StoreClient(Protocol):
-    """What `send_to_server` needs of a connection; common key/value clients have both methods."""
+    """What `send_to_server` needs of a connection; common key/value clients have these methods."""
 
     def mset(self, pairs: Mapping[str, str]) -> object:
         """Set several keys in one request."""
 
+    def delete(self, *keys: str) -> object:
+        """Delete several keys in one request."""
+
     def close(self) -> None:
         """Release the connection."""
 
 
-def store_table(spark: SparkSession, root: str) -> KeyedTable:
-    """The table of `(store_key, store_value)` at `root`."""
-    return KeyedTable(spark, root, STORE_SCHEMA, ["store_key"])
+class StoreTable(KeyedTable):
+    """The store as a table at `root`. It also remembers the `run_date` of each list that has one."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, f"{STORE_SCHEMA}, run_date date", ["store_key"])
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        return super().read(near).drop("run_date")
+
+    def publish(self, pairs: DataFrame, label: str = "") -> None:
+        """Set `(store_key, store_value, run_date)`, except where a later run has set the key."""
+        if self.current():
+            stored = self._contents().selectExpr("store_key", "run_date AS stored_date")
+            pairs = pairs.join(stored, "store_key", "left").where("(stored_date > run_date) IS NOT TRUE")
+        self.merge(pairs, label)
+
+    def _contents(self, near: DataFrame | None = None) -> DataFrame:
+        return super()._contents(near).where("store_value IS NOT NULL")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return super()._writer(rows if "run_date" in rows.columns else rows.withColumn("run_date", F.lit(None)))
+
+
+@dataclass(frozen=True)
+class ServerStore:
+    """A server, and the `mirror` table of what it has been sent, so that it never has to be scanned."""
+
+    connect: Callable[[], StoreClient]
+    mirror: StoreTable
+
+    def read(self) -> DataFrame:
+        return self.mirror.read()
+
+    def merge(self, changes: DataFrame, label: str) -> None:
+        send_to_server(changes, self.connect)
+        self.mirror.merge(changes, label)
+
+    def ends_with(self, label: str) -> bool:
+        return self.mirror.ends_with(label)
 
 
 def redis_connector(url: str) -> Callable[[], StoreClient]:
@@ -39,12 +96,15 @@ def redis_connector(url: str) -> Callable[[], StoreClient]:
     return partial(redis.from_url, url)
 
 
-def send_to_server(pairs: DataFrame, connect: Callable[[], StoreClient], keys_per_request: int = 1000) -> None:
-    """Set every key, over one connection per partition. A retried task sets the same values again."""
+def send_to_server(changes: DataFrame, connect: Callable[[], StoreClient], keys_per_request: int = 1000) -> None:
+    """Apply a change set, over one connection per partition. A retried task makes the same changes again."""
 
     def send(rows: Iterator[Row]) -> None:
         with closing(connect()) as client:
             while request := dict(islice(rows, keys_per_request)):
-                client.mset(request)
+                if pairs := {key: value for key, value in request.items() if value is not None}:
+                    client.mset(pairs)
+                if gone := request.keys() - pairs.keys():
+                    client.delete(*gone)
 
-    pairs.select("store_key", "store_value").foreachPartition(send)
+    changes.select("store_key", "store_value").foreachPartition(send)

@@ -9,11 +9,11 @@ that it is done. Each table has one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,6 +22,9 @@ from covisit.sources import filesystem
 # After this many change sets a table is written whole again, which keeps reading it cheap.
 MAX_CHANGE_SETS = 16
 
+# How many buckets jobs give their tables unless told otherwise. More let small batches read less.
+N_BUCKETS = 16
+
 _FOLDER = re.compile(r".*/version=(?P<number>\d+)-(?P<kind>whole|changes)-(?P<label>[\w.-]*)")
 
 
@@ -33,38 +36,67 @@ class Version(NamedTuple):
     label: str
 
 
+class Buckets(NamedTuple):
+    """Divides each write into subfolders by a hash of the SQL expressions `keys`, so that a lookup reads only some."""
+
+    keys: str
+    count: int
+
+    @property
+    def column(self) -> str:
+        """The name of the subfolders. It tells the count, so that a write with another count is read whole."""
+        return f"bucket_of_{self.count}"
+
+    def number(self) -> Column:
+        """A row's bucket."""
+        return F.expr(f"int(pmod(xxhash64({self.keys}), {self.count})) AS {self.column}")
+
+    def untouched_by(self, rows: DataFrame) -> set[str]:
+        """The subfolders to which none of the rows belongs."""
+        touched = {number for (number,) in rows.select(self.number()).distinct().collect()}
+        return {f"{self.column}={number}" for number in range(self.count) if number not in touched}
+
+
 class VersionedTable:
-    """A table that is replaced whole or appended to."""
+    """A table that is replaced whole or added to."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, schema: str, buckets: Buckets | None = None):
         self.spark = spark
         self.root = root
         self.schema = StructType.fromDDL(schema)
-        self._format = file_format
+        self._buckets = buckets
 
-    def versions(self) -> list[Version]:
-        """All finished writes, oldest first."""
-        markers = filesystem.matching(self.spark, f"{self.root}/version=*/_SUCCESS")
-        folders = (_FOLDER.match(marker) for marker in markers)
-        return [Version(folder[0], folder["kind"] == "whole", folder["label"]) for folder in folders]
+    def history(self) -> Iterator[Version]:
+        """The finished writes, newest first. Older folders are looked into only if they are asked for."""
+        for folder in self._folders():
+            if filesystem.exists(self.spark, f"{folder[0]}/_SUCCESS"):
+                yield Version(folder[0], folder["kind"] == "whole", folder["label"])
 
     def current(self) -> list[Version]:
-        """The writes that make up the table now. Retention rules may remove any older folder."""
-        versions = self.versions()
-        return versions[max((at for at, version in enumerate(versions) if version.whole), default=0) :]
-
-    def has(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
-        return any(version.label == label for version in self.versions())
-
-    def read(self) -> DataFrame:
-        """The table's rows as of now; none if it was never written."""
-        return self.scan(self.current())
-
-    def scan(self, versions: Iterable[Version]) -> DataFrame:
-        """The rows of some writes."""
+        """The writes that make up the table now, oldest first. Retention rules may remove any older folder."""
+        versions = []
+        for version in self.history():
+            versions.insert(0, version)
+            if version.whole:
+                break
+        return versions
+
+    def ends_with(self, label: str) -> bool:
+        """Whether the last finished write has this label."""
+        return next((version.label == label for version in self.history()), False)
+
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The table's rows as of now, or only those in the buckets of the rows `near`; none if it was never written."""
+        return self._contents(near)
+
+    def scan(self, versions: Iterable[Version], near: DataFrame | None = None) -> DataFrame:
+        """The rows of some writes, unmerged."""
         paths = [version.path for version in versions]
-        return self.spark.read.schema(self.schema).format(self._format).load(paths)
+        if near is not None and paths:
+            skipped = self._buckets.untouched_by(near)
+            parts = (part for path in paths for part in filesystem.matching(self.spark, f"{path}/[!_.]*"))
+            paths = [part for part in parts if part.rpartition("/")[2] not in skipped]
+        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths)
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make `rows` the whole table, and return it as written."""
@@ -76,9 +108,20 @@ class VersionedTable:
         """Add `rows` to the table."""
         self._writer(rows).save(self._next_folder("changes", label))
 
+    def merge(self, rows: DataFrame, label: str = "") -> None:
+        """Like `append`, for a table that is read often: it never consists of more than a few writes."""
+        self.append(rows, label)
+        if len(self.current()) > MAX_CHANGE_SETS:
+            self.replace(self._contents(), label)
+
+    def _contents(self, near: DataFrame | None = None) -> DataFrame:
+        return self.scan(self.current(), near)
+
+    def _folders(self) -> Iterator[re.Match]:
+        return map(_FOLDER.match, filesystem.matching_backwards(self.spark, f"{self.root}/version=*"))
+
     def _next_folder(self, kind: str, label: str) -> str:
-        started = filesystem.matching(self.spark, f"{self.root}/version=*")
-        number = max((int(_FOLDER.match(path)["number"]) for path in started), default=0) + 1
+        number = next((int(folder["number"]) for folder in self._folders()), 0) + 1
         path = f"{self.root}/version={number:09d}-{kind}-{label}"
         if not _FOLDER.fullmatch(path):
             raise ValueError(f"a label has only letters, digits, dots and dashes, unlike {label!r}")
@@ -86,31 +129,31 @@ class VersionedTable:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         typed = rows.selectExpr(*(f"cast({f.name} AS {f.dataType.simpleString()})" for f in self.schema))
-        writer = typed.write.format(self._format)
-        return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = typed.write
+        if self._buckets:
+            column = self._buckets.column
+            # Rebalancing gives few files for each bucket, yet splits a bucket that is too large for one task.
+            writer = typed.select("*", self._buckets.number()).hint("rebalance", column).write.partitionBy(column)
+        return writer.format("parquet").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
 class _MergedTable(VersionedTable):
-    """A table whose change sets are merged by non-null `keys` when it is read."""
+    """A table whose change sets, each with distinct non-null `keys`, are merged when it is read."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str]):
-        super().__init__(spark, root, schema)
+    def __init__(
+        self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], buckets: Buckets | None = None
+    ):
+        super().__init__(spark, root, schema, buckets)
         self.keys = list(keys)
         self._values = [name for name in self.schema.names if name not in keys]
 
-    def merge(self, rows: DataFrame, label: str = "") -> None:
-        """Merge in rows with distinct keys. The cost follows their number, not the table's size."""
-        self.append(rows, label)
-        if len(self.current()) > MAX_CHANGE_SETS:
-            self.replace(self.read(), label)
-
 
 class KeyedTable(_MergedTable):
     """A table in which a merged row takes the place of the one with the same key."""
 
-    def read(self) -> DataFrame:
+    def _contents(self, near: DataFrame | None = None) -> DataFrame:
         current = self.current()
-        base, changes = self.scan(current[:1]), self.scan(current[1:])
+        base, changes = self.scan(current[:1], near), self.scan(current[1:], near)
         if len(current) < 2:
             return base
         untouched = base.join(changes.select(*self.keys), self.keys, "left_anti")
@@ -123,12 +166,12 @@ class KeyedTable(_MergedTable):
 class CountTable(_MergedTable):
     """A table with one count per key, to which merged rows add. Keys that fall to 0 are gone."""
 
-    def read(self) -> DataFrame:
+    def _contents(self, near: DataFrame | None = None) -> DataFrame:
         current = self.current()
         if len(current) < 2:
-            return self.scan(current)
+            return self.scan(current, near)
         (count,) = self._values
-        totals = self.scan(current).groupBy(*self.keys).agg(F.sum(count).alias(count))
+        totals = self.scan(current, near).groupBy(*self.keys).agg(F.sum(count).alias(count))
         return totals.where(F.col(count) != 0)
 
 
@@ -143,8 +186,8 @@ class DailyTable(VersionedTable):
         chosen = rows.where(F.col("log_date").isin(list(days)))
         self._writer(chosen).mode("append").partitionBy("log_date").save(path)
 
-    def read(self) -> DataFrame:
-        finished = {version.path for version in self.versions()}
+    def _contents(self, near: DataFrame | None = None) -> DataFrame:
+        finished = {version.path for version in self.history()}
         written = filesystem.matching(self.spark, f"{self.root}/version=*/log_date=*")
         parts = (path.rpartition("/") for path in written)
         latest = {day: f"{version}/{day}" for version, _, day in parts if version in finished}

@@ -1,49 +1,49 @@
-"""Jobs that keep co-visit counts, and the lists ranked from them, current as views arrive.
+"""Jobs that keep co-visit counts, or co-visit lists, current as views arrive.
 
-Users' earlier visits live in a table rather than in one state value per user, so a crawler's
-pairs can be spread over tasks just as in the batch jobs. Every table write carries the batch's
-label, and a repeated batch does only the writes that it had not finished.
+Earlier visits live in a bucketed table rather than in one state value per user, so a crawler is
+dealt with just as in the batch jobs, and a batch reads only the buckets that it touches. Every
+write carries the batch's label, and a repeated batch does only the writes that it had not finished.
 """
 
 from __future__ import annotations
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from covisit.functions.ids import ITEM
-from covisit.operators.baskets import mirrored
-from covisit.operators.covisits import most_similar
-from covisit.operators.similarity import gather_lists, pair_count_changes
+from covisit.operators.similarity import covisit_lists, gather_lists, pair_count_changes
 from covisit.operators.skew import salted_join
-from covisit.operators.visits import VISIT, project_views, visitor_counts
+from covisit.operators.visits import VISIT, project_views
 from covisit.plans.publishing import COVISIT_STORE_SCHEMA, covisit_payload
 from covisit.plans.sliding_window import pair_count_table
 from covisit.scratch import materialize
-from covisit.session import concurrently
-from covisit.settings import LIST_LENGTH
-from covisit.sources.versioned import CountTable, KeyedTable, VersionedTable
+from covisit.sources.versioned import N_BUCKETS, Buckets, KeyedTable, VersionedTable
 from covisit.streaming.running import StreamJob, once_per_batch
 from covisit.streaming.views import VISIT_SCHEMA
 
 
-class PairCounts(StreamJob):
-    """Follows log rows and keeps the number of users that every two items share."""
-
-    same_city = False
+class _VisitFollower(StreamJob):
+    """Follows log rows and keeps all `visits`, bucketed by the column through which they affect each other."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, related_by: str, n_buckets: int):
         super().__init__(spark, root)
-        self._visits = VersionedTable(spark, f"{root}/visits", VISIT_SCHEMA)
-        self._pairs = pair_count_table(spark, f"{root}/pair_counts")
+        self._related_by = related_by
+        self.visits = VersionedTable(spark, f"{root}/visits", VISIT_SCHEMA, Buckets(related_by, n_buckets))
+
+    @abstractmethod
+    def _apply(self, moves: DataFrame, label: str) -> None:
+        """Take in a batch's new visits, whose `change` is 1, given the related earlier ones, whose `change` is 0."""
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return project_views(stream).writeStream.foreachBatch(once_per_batch(self._visits, self._absorb))
+        return project_views(stream).writeStream.foreachBatch(once_per_batch(self.visits, self._absorb))
 
     def _absorb(self, views: DataFrame, label: str) -> None:
         """The visits are saved last: until then, a repeated batch finds the same ones to be new."""
         arriving = materialize(views.distinct(), "arriving-visits")
-        known = salted_join(self._visits.read(), arriving.select("user_id").distinct(), ["user_id"], "left_semi")
+        touched = arriving.select(self._related_by).distinct()
+        known = salted_join(self.visits.read(near=arriving), touched, [self._related_by], "left_semi")
         moves = materialize(
             known.selectExpr("*", "0 AS change")
             .unionByName(arriving.selectExpr("*", "1 AS change"))
@@ -52,75 +52,48 @@ class PairCounts(StreamJob):
             "moves",
         )
         self._apply(moves, label)
-        self._visits.append(moves.where("change = 1"), label)
+        self.visits.merge(moves.where("change = 1"), label)
+
+
+class PairCounts(_VisitFollower):
+    """Follows log rows and keeps the number of users that every two items share."""
+
+    def __init__(self, spark: SparkSession, root: str, n_buckets: int = N_BUCKETS):
+        super().__init__(spark, root, "user_id", n_buckets)
+        self._pairs = pair_count_table(spark, f"{root}/pair_counts", n_buckets)
 
     def _apply(self, moves: DataFrame, label: str) -> None:
-        if not self._pairs.has(label):
-            self._pairs.merge(pair_count_changes(moves, self.same_city), label)
+        if not self._pairs.ends_with(label):
+            self._pairs.merge(pair_count_changes(moves), label)
 
     def result(self) -> DataFrame:
         return self._pairs.read()
 
 
-class StoreRefresh(PairCounts):
+class StoreRefresh(_VisitFollower):
     """Follows log rows and sets each co-visit list whose order or scores change.
 
-    The store starts as `initial`; its `recs` column is null until the job sets the key.
+    One new visitor changes the scores of all of a project's partners, and where there is a crawler
+    those are the whole city. So no pairs are kept: the cities that a batch touches are ranked anew
+    from their visits. The store starts as `initial`; its `recs` is null until the job sets the key.
     """
 
-    same_city = True
-
-    def __init__(self, spark: SparkSession, root: str, initial: DataFrame):
-        super().__init__(spark, root)
-        self._visitors = CountTable(spark, f"{root}/visitors", "city int, project int, visitors bigint", ITEM)
-        self._store = KeyedTable(spark, f"{root}/store", COVISIT_STORE_SCHEMA, ["store_key"])
+    def __init__(self, spark: SparkSession, root: str, initial: DataFrame, n_buckets: int = N_BUCKETS):
+        super().__init__(spark, root, "city", n_buckets)
+        by_city = Buckets("substring_index(store_key, '^', 2)", n_buckets)
+        self._store = KeyedTable(spark, f"{root}/store", COVISIT_STORE_SCHEMA, ["store_key"], by_city)
         self._initial = initial
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        if not self._store.versions():
+        if not self._store.current():
             self._store.replace(self._initial.withColumn("recs", F.lit(None)))
         return super()._writer(stream)
 
     def _apply(self, moves: DataFrame, label: str) -> None:
-        if self._store.has(label):
-            return
-        count_pairs = super()._apply
-        _, audiences = concurrently(
-            self.spark, lambda: count_pairs(moves, label), lambda: self._count_visitors(moves, label)
-        )
-        fresh = covisit_payload(gather_lists(self._reranked(audiences)))
-        already_set = self._store.read().where("recs IS NOT NULL")
-        self._store.merge(fresh.join(already_set, ["store_key", "store_value"], "left_anti"), label)
-
-    def _count_visitors(self, moves: DataFrame, label: str) -> DataFrame:
-        """Every item's `visitors` after the batch, and whether the batch `grew` them."""
-        gained = visitor_counts(moves.where("change = 1"))
-        if not self._visitors.has(label):
-            self._visitors.merge(gained, label)
-        marks = gained.selectExpr(*ITEM, "true AS grew")
-        return materialize(self._visitors.read().join(marks, ITEM, "left"), "audiences")
-
-    def _reranked(self, audiences: DataFrame) -> DataFrame:
-        """The lists of the items that gained a visitor and of their partners; no other can change."""
-        increments = self._pairs.scan(self._pairs.current())
-        partners = mirrored(increments, ["project"]).selectExpr(
-            "city_a AS city", "project_a AS project", "project_b AS rec_project", "n_common"
-        )
-        offered = audiences.selectExpr("city", "project AS rec_project", "visitors AS visitors_b", "grew")
-        touched = (
-            salted_join(partners, offered.where("grew"), ["city", "rec_project"], "left_semi")
-            .select(*ITEM)
-            .unionByName(audiences.where("grew").select(*ITEM))
-            .distinct()
-        )
-        stale = materialize(audiences.join(touched, ITEM).selectExpr(*ITEM, "visitors AS visitors_a"), "stale-lists")
-        counted = (
-            salted_join(partners, stale, ITEM)
-            .groupBy(*ITEM, "visitors_a", "rec_project")
-            .agg(F.sum("n_common").alias("n_common"))
-        )
-        pairs = salted_join(counted, offered, ["city", "rec_project"], like=partners)
-        return most_similar(pairs, ITEM, "rec_project", LIST_LENGTH)
+        if not self._store.ends_with(label):
+            fresh = materialize(covisit_payload(gather_lists(covisit_lists(moves))), "fresh-lists")
+            already_set = self._store.read(near=fresh).where("recs IS NOT NULL")
+            self._store.merge(fresh.join(already_set, ["store_key", "store_value"], "left_anti"), label)
 
     def result(self) -> DataFrame:
         return self._store.read()

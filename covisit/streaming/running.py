@@ -59,11 +59,11 @@ class StreamJob(ABC):
 
 
 def once_per_batch(table: VersionedTable, write: Callable[[DataFrame, str], None]) -> Callable[[DataFrame, int], None]:
-    """A `foreachBatch` function that calls `write(batch, label)` unless `table` has that label."""
+    """A `foreachBatch` function that calls `write(batch, label)` unless `table` ends with that label."""
 
     def handle(batch: DataFrame, number: int) -> None:
         label = f"batch-{number}"
-        if table.has(label):
+        if table.ends_with(label):
             # Running a repeated batch is what rebuilds Spark's own state for it.
             batch.write.format("noop").mode("append").save()
         else:

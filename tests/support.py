@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -13,10 +14,12 @@ from unittest.mock import patch
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from covisit import queries
 from covisit.session import small_table
 from covisit.sources.versioned import VersionedTable
+from tests.query_columns import COLUMNS
 from tests.sample_site import arrow_table
 
 # The SQL that stands beside a query, by the query's name.
@@ -48,6 +51,28 @@ def stopping_in(folder: str, after_writes: int = 0) -> Iterator[None]:
         yield
 
 
+def folder_client(folder: Path) -> type:
+    """A stand-in for a key/value server's client, which keeps each key as a file and can be sent to tasks."""
+    folder.mkdir()
+
+    class Client:
+        def mset(self, pairs: dict[str, str]) -> None:
+            for key, value in pairs.items():
+                (folder / key).write_text(value)
+
+        def delete(self, *keys: str) -> None:
+            for key in keys:
+                (folder / key).unlink(missing_ok=True)
+
+        def contents(self) -> dict[str, str]:
+            return {file.name: file.read_text() for file in folder.iterdir()}
+
+        def close(self) -> None:
+            """There is no connection."""
+
+    return Client
+
+
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     return small_table(spark, rows, schema)
 
@@ -66,25 +91,34 @@ def rows_of(result: DataFrame) -> list[tuple]:
 
 
 def run_queries(spark: SparkSession, folder: str, names: Iterable[str], fetch: str = "collect") -> dict[str, Future]:
-    """Run queries side by side. A failure shows only when that query's result is asked for."""
+    """Run queries side by side, and hold each to its columns, their types and its key.
+
+    A failure shows only when that query's result is asked for.
+    """
     available = queries.by_name()
 
     def run(name: str):
-        return getattr(available[name](spark, folder), fetch)()
+        result = available[name](spark, folder)
+        assert ", ".join(map(" ".join, result.dtypes)) == COLUMNS[name].replace("*", "")
+        fetched = getattr(result, fetch)()
+        if key := re.findall(r"\*(\w+)", COLUMNS[name]):
+            rows = fetched.select(key).to_pylist() if isinstance(fetched, pa.Table) else fetched
+            assert len({tuple(row[column] for column in key) for row in rows}) == len(rows)
+        return fetched
 
     with ThreadPoolExecutor(6) as pool:
         return {name: pool.submit(run, name) for name in names}
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
-    """Equal column names and rows in any order; doubles may differ in their last digits."""
+    """Equal column names, types and rows in any order; doubles may differ in their last digits."""
 
     def exact_part(row: dict) -> str:
         return repr([value for value in row.values() if not _holds_floats(value)])
 
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
-    expected = expected.cast(actual.schema)
+    assert from_arrow_schema(actual.schema).simpleString() == from_arrow_schema(expected.schema).simpleString()
     for found, wanted in zip(*(sorted(table.to_pylist(), key=exact_part) for table in (actual, expected))):
         close = {k: pytest.approx(v, rel=1e-11, abs=1e-13) if _holds_floats(v) else v for k, v in wanted.items()}
         assert found == close

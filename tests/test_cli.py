@@ -4,20 +4,21 @@ from __future__ import annotations
 
 import json
 import sys
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from covisit.cli import main
 from covisit.plans.ingest import CleanLog
-from covisit.sources.key_value import store_table
+from covisit.settings import DayWindow
+from covisit.sources.key_value import StoreTable
 from covisit.sources.log_folders import LogFolders
 from covisit.streaming.views import LogIngest
 from tests.brute_force import decode_store
 from tests.sample_site import DAY, FIRST_DAY, log_line, view, write_tables
-from tests.support import rows_of, table_frame
+from tests.support import folder_client, rows_of, table_frame
 
+URL = "redis://store.invalid"
 LOG = [view("a", 1, 1), view("a", 1, 2, FIRST_DAY), view("b", 1, 3)]
 VIEWS = [(FIRST_DAY, "a", 1, 2), (DAY, "a", 1, 1), (DAY, "b", 1, 3)]
 
@@ -25,7 +26,7 @@ VIEWS = [(FIRST_DAY, "a", 1, 2), (DAY, "a", 1, 1), (DAY, "b", 1, 3)]
 @pytest.fixture(scope="module")
 def log_root(spark, tmp_path_factory) -> str:
     folders = LogFolders(spark, str(tmp_path_factory.mktemp("log")))
-    folders.write_lines(table_frame(spark, "raw_log_lines", list(map(log_line, LOG))))
+    folders.write_lines(table_frame(spark, "raw_log_lines", list(map(log_line, LOG))), DayWindow(FIRST_DAY, DAY).days)
     return folders.root
 
 
@@ -47,7 +48,7 @@ def test_the_audit_shows_which_days_are_missing(run, log_root):
 
 
 def test_nightly_publishes_lists_that_expire_later(spark, run, log_root, tmp_path):
-    night, store = f"--run-date 2024-03-02 --log-root {log_root}", store_table(spark, f"{tmp_path}/store")
+    night, store = f"--run-date 2024-03-02 --log-root {log_root}", StoreTable(spark, f"{tmp_path}/store")
     assert json.loads(run(f"nightly {night} --output {tmp_path} --skip-missing --rank 1"))["n_lists"] == 2
     assert json.loads(run(f"expire {night} --store {store.root} --window-days 1")) == {"kept": 1, "expired": 1}
     assert decode_store(store.read().collect()) == {(1, 1): [(2, pytest.approx(0.5)), (3, 0)]}
@@ -59,20 +60,44 @@ def test_nightly_exits_with_an_error_that_names_the_missing_folders(run, log_roo
     assert "20240302/accesslog_20240302" in capsys.readouterr().err
 
 
-def test_send_passes_the_store_to_the_client_of_the_url(spark, run, tmp_path, monkeypatch):
-    def from_url(url: str) -> SimpleNamespace:
-        return SimpleNamespace(mset=lambda pairs: (tmp_path / "sent").write_text(f"{url} {pairs}"), close=lambda: None)
+@pytest.fixture
+def server(tmp_path, monkeypatch):
+    """Stands in for the server at the made-up `URL`."""
+    connect = folder_client(tmp_path / "server")
+    monkeypatch.setitem(sys.modules, "redis", SimpleNamespace(from_url=lambda url: {URL: connect}[url]()))
+    return connect()
 
-    monkeypatch.setitem(sys.modules, "redis", SimpleNamespace(from_url=from_url))
-    store_table(spark, f"{tmp_path}/store").replace(table_frame(spark, "rec_store", [("key", "[]")]))
-    run(f"send --store {tmp_path}/store --url redis://store.invalid")
-    assert (tmp_path / "sent").read_text() == "redis://store.invalid {'key': '[]'}"
 
+def test_send_passes_on_only_what_was_set_or_expired_since_the_last_time(spark, run, server, tmp_path):
+    store, send = StoreTable(spark, f"{tmp_path}/store"), f"send --store {tmp_path}/store --url {URL}"
+    store.replace(table_frame(spark, "rec_store", [("same", "[]"), ("changed", "[]"), ("expired", "[]")]))
+    assert json.loads(run(send)) == {"set": 3, "deleted": 0}
+    store.merge(table_frame(spark, "rec_store", [("same", "[]"), ("changed", "[1]"), ("expired", None)]))
+    assert json.loads(run(send)) == {"set": 1, "deleted": 1}
+    assert json.loads(run(send)) == {"set": 0, "deleted": 0}
+    assert server.contents() == {"same": "[]", "changed": "[1]"}
 
-def test_backfill_writes_a_snapshot_per_run_date(run, tmp_path):
-    tables = write_tables(tmp_path, {"access_log": LOG})
-    run(f"backfill --run-dates 2024-02-22 2024-02-23 --tables {tables} --output {tmp_path}/out")
-    assert sorted(path.parts[-3] for path in tmp_path.glob("out/*/*/_SUCCESS")) == ["2024-02-22", "2024-02-23"]
+
+def test_sync_sends_the_lists_of_a_night(run, server, log_root, tmp_path):
+    sync = f"sync --run-date 2024-03-02 --window-days 9 --log-root {log_root} --output {tmp_path} --url {URL}"
+    assert json.loads(run(sync)) == {"set": 2, "deleted": 0}
+    assert len(server.contents()) == 2
+
+
+def test_the_model_of_a_nightly_run_serves_later_commands(spark, run, log_root, tmp_path):
+    logs, model = f"--window-days 9 --log-root {log_root}", f"--model {tmp_path}/full/model"
+    run(f"nightly --run-date 2024-03-02 {logs} --output {tmp_path}/full --rank 1")
+    run(f"refresh --run-date 2024-03-02 {logs} {model} --output {tmp_path}/next")
+    assert set(decode_store(StoreTable(spark, f"{tmp_path}/next/store").read().collect())) == {(1, 1), (1, 2)}
+    shares = json.loads(run(f"staleness --run-dates 2024-03-02 2024-03-02 {logs} {model}"))
+    assert (shares["saved_share"], shares["fresh_share"]) == pytest.approx((2 / 3, 1))
+
+
+def test_backfill_writes_a_snapshot_per_run_date_and_names_what_it_skips(run, log_root, tmp_path):
+    nights = "--run-dates 2024-03-01 2024-03-03 --window-days 1"
+    printed = run(f"backfill {nights} --log-root {log_root} --output {tmp_path}")
+    assert [json.loads(line)["skipped"] for line in printed.splitlines()] == ["2024-03-01", "2024-03-03"]
+    assert sorted(path.parts[-3] for path in tmp_path.glob("*/*/_SUCCESS")) == ["2024-03-02", "store"]
 
 
 def test_batch_and_streaming_ingest_agree(spark, run, log_root, tmp_path):
@@ -82,12 +107,12 @@ def test_batch_and_streaming_ingest_agree(spark, run, log_root, tmp_path):
     assert rows_of(LogIngest(spark, f"{tmp_path}/stream").result()) == VIEWS
 
 
-def test_word_count_replaces_its_earlier_output(run, tmp_path):
+def test_word_count_replaces_its_earlier_output(spark, run, tmp_path):
     for text in ("gone\n", "a b:  a \n"):
         (tmp_path / "text").write_text(text)
-        folder = Path(run(f"word-count --input {tmp_path}/text --output {tmp_path}/out").removeprefix("file:"))
-    lines = [line for part in folder.glob("part-*") for line in part.read_text().splitlines()]
-    assert sorted(lines) == [":1", "a:2", "b::1"]
+        assert run(f"word-count --input {tmp_path}/text --output {tmp_path}") == f"{tmp_path}/counts"
+    assert rows_of(spark.read.text(f"{tmp_path}/counts")) == [(":1",), ("a:2",), ("b::1",)]
+    assert (tmp_path / "text").exists()
 
 
 def test_a_query_is_written_as_parquet(spark, run, tmp_path):

@@ -6,6 +6,7 @@ from collections import Counter
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import Row
 
 from covisit.functions.store_format import KEY_PREFIX
 from covisit.operators.derived_lists import apply_list_changes
@@ -14,12 +15,13 @@ from covisit.plans.ingest import CleanLog
 from covisit.plans.models import ModelFolder
 from covisit.plans.publishing import expire_stale_keys, publish_change_set, publish_covisit_snapshot, publish_lists
 from covisit.plans.sliding_window import PairCountWindow, VisitWindow
+from covisit.plans.store_sync import StoreSync
 from covisit.settings import DayWindow
-from covisit.sources.key_value import store_table
+from covisit.sources.key_value import ServerStore, StoreTable
 from covisit.sources.log_folders import LogFolders
-from tests.brute_force import Site, visits_in
+from tests.brute_force import Site, decode_store, visits_in
 from tests.sample_site import DAY, dated_views, log_line, random_visits, view
-from tests.support import frame, rows_of, stopping_in, table_frame, visit_frame
+from tests.support import folder_client, frame, rows_of, stopping_in, table_frame, visit_frame
 
 LOG = dated_views(random_visits(seed=6))
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 3, day) for day in (4, 5, 6))
@@ -94,7 +96,7 @@ def test_dictionaries_keep_their_indices_and_take_each_id_once(spark, tmp_path):
 
 @pytest.fixture
 def store(spark, tmp_path):
-    table = store_table(spark, str(tmp_path))
+    table = StoreTable(spark, str(tmp_path))
     pairs = [(f"{KEY_PREFIX}1^1", "old"), (f"{KEY_PREFIX}1^9", "stale"), ("basket^1", "not ours")]
     table.replace(table_frame(spark, "rec_store", pairs))
     return table
@@ -135,3 +137,27 @@ def test_the_change_set_turns_the_old_lists_into_the_new(spark, log, tmp_path):
     changes = publish_change_set(log, DayWindow.ending(MONDAY), DayWindow.ending(TUESDAY), str(tmp_path))
     old = frame(spark, "city int, project int, recs array<int>", lists_on(MONDAY))
     assert rows_of(apply_list_changes(old, changes)) == lists_on(TUESDAY)
+
+
+@pytest.mark.parametrize("resumed_on", [TUESDAY, WEDNESDAY], ids=["the same night", "the next night"])
+def test_a_send_that_stopped_midway_ends_with_the_right_store(spark, log, store, tmp_path, resumed_on):
+    client = folder_client(tmp_path / "server")
+    client().mset(dict(store.read().collect()) | {f"{KEY_PREFIX}7^7": "gone"})
+    store.merge(table_frame(spark, "rec_store", [(f"{KEY_PREFIX}7^7", "gone")]))
+
+    class Failing(client):
+        def mset(self, pairs):
+            super().mset(dict(list(pairs.items())[:5]))
+            raise ConnectionError("lost midway")
+
+    with pytest.raises(Exception, match="lost midway"):
+        StoreSync(spark, f"{tmp_path}/sync", ServerStore(Failing, store)).send_night(log, TUESDAY)
+    sync = StoreSync(spark, f"{tmp_path}/sync", ServerStore(client, store))
+    sync.send_night(log, resumed_on)
+    assert sync.send_night(log, resumed_on).isEmpty()
+
+    held, site = client().contents(), site_on(resumed_on - timedelta(1))
+    assert held == dict(store.read().collect()) and held.pop("basket^1") == "not ours"
+    assert held.keys() <= {f"{KEY_PREFIX}{city}^{project}" for city, project in site.items}
+    lists = decode_store(Row(store_key=key, store_value=value) for key, value in held.items() if value[0] == "[")
+    assert all(lists[item] == site.covisit_list(item) for item in site.paired)

@@ -6,10 +6,11 @@ from datetime import date, timedelta
 
 import pytest
 
-from covisit.plans.backfill import backfill
+from covisit.plans.backfill import backfill, catch_up
+from covisit.plans.incremental import run_incremental
 from covisit.plans.nightly import run_nightly
 from covisit.settings import DayWindow, Settings
-from covisit.sources.key_value import store_table
+from covisit.sources.key_value import StoreTable
 from covisit.sources.log_folders import LogFolders, MissingLogFolders
 from tests.brute_force import Site, decode_store, visits_in
 from tests.sample_site import DAY, dated_views, log_line, random_visits, view
@@ -46,7 +47,7 @@ def test_a_rerun_after_a_stop_publishes_every_key_once(spark, folders, tmp_path)
     run = run_nightly(folders, RUN_DATE, str(tmp_path), settings)
 
     site = Site(visits_in(LOG, WINDOW))
-    lists = decode_store(store_table(spark, f"{tmp_path}/store").read().collect())
+    lists = decode_store(StoreTable(spark, f"{tmp_path}/store").read().collect())
     assert set(lists) == site.paired
     for item, entries in lists.items():
         site.check_list(item, [project for project, _ in entries], [score for _, score in entries], n=3, rank=4)
@@ -76,9 +77,43 @@ def test_a_missing_folder_stops_the_run_before_it_writes(folders, tmp_path):
 def test_a_restarted_backfill_redoes_only_the_half_written_date(spark, tmp_path):
     log, dates = table_frame(spark, "access_log", LOG), DayWindow.ending(RUN_DATE, 2)
     with stopping_in(str(dates.last)):
-        backfill(log, dates, str(tmp_path))
-    rows = rows_of(backfill(log, dates, str(tmp_path)))
+        backfill(log, dates.days, str(tmp_path))
+    rows = rows_of(backfill(log, dates.days, str(tmp_path)))
 
     assert [len(list((tmp_path / str(day)).iterdir())) for day in dates.days] == [1, 2]
     paired = {day: Site(visits_in(LOG, DayWindow.before(day))).paired for day in dates.days}
     assert [row[:3] for row in rows] == sorted((day, *item) for day, items in paired.items() for item in items)
+
+
+def test_catching_up_skips_nights_without_folders_and_never_overwrites_newer_lists(spark, folders, tmp_path):
+    early, late, impossible = (RUN_DATE + timedelta(days) for days in (-1, 1, 2))
+    store = StoreTable(spark, f"{tmp_path}/store")
+    newer = set(rows_of(run_nightly(folders, late, str(tmp_path)).store))
+
+    result = catch_up(folders, [early, impossible], str(tmp_path))
+    assert result.skipped == {impossible: [folders.path(late)]}
+    paired = [Site(visits_in(LOG, DayWindow.before(day))).paired for day in (early, late)]
+    assert newer <= set(rows_of(store.read())) and set(decode_store(store.read().collect())) == paired[0] | paired[1]
+
+    # A finished night is not run again, so it no longer needs its folders.
+    again = catch_up(LogFolders(spark, f"{tmp_path}/nowhere"), [early], str(tmp_path))
+    assert (rows_of(again.newest), again.skipped) == (rows_of(result.newest), {})
+    assert [path.parent.name for path in tmp_path.glob("2024-*/*")] == [str(early)]
+
+
+def test_an_incremental_run_needs_a_whole_model_and_leaves_it_alone(spark, folders, tmp_path):
+    log, model, output = table_frame(spark, "access_log", LOG), f"{tmp_path}/full/model", f"{tmp_path}/next"
+    with pytest.raises(LookupError, match="no finished model"):
+        run_incremental(log, RUN_DATE, model, output)
+    with stopping_in("/svd_user_profiles"):
+        run_nightly(folders, RUN_DATE, f"{tmp_path}/full")
+    with pytest.raises(LookupError, match="no finished user profiles"):
+        run_incremental(log, RUN_DATE, model, output)
+    assert not (tmp_path / "next").exists()
+
+    trained = run_nightly(folders, RUN_DATE, f"{tmp_path}/full")
+    saved = sorted(tmp_path.glob("full/model/**/*"))
+    for _ in range(2):
+        run_incremental(log, RUN_DATE, model, output)
+    assert rows_of(StoreTable(spark, f"{output}/store").read()) == rows_of(trained.store)
+    assert sorted(tmp_path.glob("full/model/**/*")) == saved

@@ -16,7 +16,7 @@ from covisit.sources import filesystem, versioned
 from covisit.sources.key_value import send_to_server
 from covisit.sources.log_folders import LogFolders, MissingLogFolders
 from covisit.sources.text_files import read_text, write_text
-from covisit.sources.versioned import CountTable, KeyedTable, VersionedTable
+from covisit.sources.versioned import Buckets, CountTable, KeyedTable, VersionedTable
 from tests.sample_site import DAY
 from tests.support import frame, rows_of, stopping_in, table_frame
 
@@ -36,6 +36,15 @@ def test_only_the_folders_of_the_named_days_are_read(spark, tmp_path, template):
         folders.read_lines([DAY, MISSING_DAY])
 
 
+def test_a_line_keeps_its_byte_order_mark_wherever_it_stands_in_a_file(spark, tmp_path):
+    marked = "\N{ZERO WIDTH NO-BREAK SPACE}{}"
+    lines = [(DAY, marked), (NEXT_DAY, marked), (DAY, marked), (DAY, "{}")]
+    folders = LogFolders(spark, str(tmp_path))
+    folders.write_lines(table_frame(spark, "raw_log_lines", lines).coalesce(1), [QUIET_DAY])
+    assert rows_of(folders.read_lines([DAY, NEXT_DAY])) == sorted(lines)
+    assert folders.without_lines([DAY, NEXT_DAY, QUIET_DAY, MISSING_DAY]) == [QUIET_DAY, MISSING_DAY]
+
+
 def test_text_files_give_their_lines_back(spark, tmp_path):
     lines = [("\N{ZERO WIDTH NO-BREAK SPACE}a",), ("",), (' "b" \\ \t',), ("\x00\x85\N{LINE SEPARATOR}😀",), ("",)]
     write_text(frame(spark, "line_text string", lines).coalesce(1), f"{tmp_path}/text")
@@ -50,7 +59,27 @@ def test_a_half_written_version_is_not_seen(spark, tmp_path):
         table.replace(frame(spark, SCHEMA, [("b", 2)]), "second")
     table.append(table.read(), "third")
     assert rows_of(table.read()) == [("a", 1), ("a", 1)]
-    assert [table.has(label) for label in ("first", "second", "third")] == [True, False, True]
+    assert [version.label for version in table.history()] == ["third", "first"]
+    assert [table.ends_with(label) for label in ("first", "second", "third")] == [False, False, True]
+
+
+def test_a_lookup_reads_one_bucket_of_a_few_writes_however_many_there_were(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), SCHEMA, Buckets("key", 4))
+    for n in range(40):
+        table.merge(frame(spark, SCHEMA, [("a", n), (f"other {n}", n)]))
+    found = table.read(near=frame(spark, "key string", [("a",)]))
+    assert rows_of(found.where("key = 'a'")) == [("a", n) for n in range(40)]
+    assert len({Path(file).parent.name for file in found.inputFiles()}) == 1
+    assert len(found.inputFiles()) <= versioned.MAX_CHANGE_SETS
+    assert table.read().count() == 80
+
+
+def test_writes_with_other_buckets_or_none_are_read_whole(spark, tmp_path):
+    rows = frame(spark, SCHEMA, [(key, 1) for key in "abcdef"])
+    for buckets in (None, Buckets("key", 3), Buckets("key", 5)):
+        table = CountTable(spark, str(tmp_path), SCHEMA, ["key"], buckets)
+        table.merge(rows)
+    assert ("a", 3) in rows_of(table.read(near=rows.where("key = 'a'")))
 
 
 @pytest.mark.parametrize(

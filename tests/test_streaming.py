@@ -124,3 +124,24 @@ def test_a_new_visitor_refreshes_the_lists_of_all_partners_despite_a_stop(spark,
     lists = {item: entries for item in site.items if (entries := site.covisit_list(item))}
     assert decode_store(store.where("recs IS NOT NULL").collect()) == lists
     assert rows_of(store.where("recs IS NULL")) == [(f"{KEY_PREFIX}2^200", "old", None)]
+
+
+def test_a_crawler_leaves_only_its_visits_and_a_small_batch_reads_only_its_city(spark, tmp_path):
+    crawled = [view("crawler", 52, project) for project in range(20_000)]
+    inbox = Inbox(spark, tmp_path / "inbox", "access_log")
+    inbox.deliver([*crawled, view("a", 1, 1)])
+    job = StoreRefresh(spark, f"{tmp_path}/job", table_frame(spark, "rec_store", []))
+    lists = {(52, a): [(b, 1.0) for b in range(11) if b != a][:10] for a in range(20_000)}
+    assert decode_store(job.catch_up(inbox.stream).collect()) == lists
+    files = {file: pq.read_metadata(file).num_rows for file in Path(job.root).rglob("*.parquet")}
+    assert sum(files.values()) == len(crawled) + 1 + len(lists)
+
+    # While the crawled city's files are made unreadable, a batch for a city of another bucket goes through.
+    contents = {file: file.read_bytes() for file, n_rows in files.items() if n_rows > 1}
+    for file in contents:
+        file.write_bytes(b"not Parquet")
+    inbox.deliver([view("a", 1, 2)])
+    job.catch_up(inbox.stream)
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert decode_store(job.result().collect()) == lists | {(1, 1): [(2, 1.0)], (1, 2): [(1, 1.0)]}
