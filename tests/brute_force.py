@@ -114,6 +114,43 @@ class Site:
         scored = ((b[1], self.jaccard(a, b)) for b in others)
         return sorted((entry for entry in scored if entry[1]), key=lambda entry: (-entry[1], entry[0]))[:n]
 
+    def hybrid_lists(self, rank: int = 9, unit: bool = False) -> dict[Item, list[int]]:
+        factors = self.factors(rank)
+        lengths = {item: np.linalg.norm(x) for item, x in factors.items()}
+        factors = {b: 0 * x if lengths[b] < 1e-12 else x / lengths[b] ** unit for b, x in factors.items()}
+        lists = {}
+        for a in self.paired:
+            others = ((b, self.jaccard(a, b)) for b in self.items if b[0] == a[0] and b != a)
+            ranked = sorted((-j, 0 if j else -float(f"{factors[a] @ factors[b]:.9e}"), b[1]) for b, j in others)
+            lists[a] = [project for *_, project in ranked[:10]]
+        return lists
+
+    def two_hop_lists(self) -> dict[Item, list[int]]:
+        direct, lists = {item: dict(self.covisit_list(item)) for item in self.items}, {}
+        for a in self.items:
+            further = Counter()
+            for via, first in direct[a].items():
+                further.update({b: first * second for b, second in direct[a[0], via].items()})
+            new = sorted(further.keys() - {a[1], *direct[a]}, key=lambda b: (-round(further[b], 12), b))
+            lists[a] = [*direct[a], *new][:10]
+        return lists
+
+    def accuracy_of(self, lists: dict[Item, list[int]], length: int = 10) -> dict[str, float]:
+        """How the lists, cut to a length, do on this site's visits."""
+        cases, shown = self.cases(), {item: lists.get(item, [])[:length] for item in self.items}
+        places = [shown[item].index(other) + 1 for item, other in cases.elements() if other in shown[item]]
+        n_slots = sum(len(self.audience[item]) * len(shown[item]) for item in self.items)
+        recall, precision = len(places) / cases.total(), len(places) / n_slots
+        return {
+            "n_cases": cases.total(),
+            "n_hits": len(places),
+            "n_slots": n_slots,
+            "hit_rate": recall,
+            "mrr": sum(1 / place for place in places) / cases.total(),
+            "precision": precision,
+            "f1": 2 * precision * recall / (precision + recall),
+        }
+
     def components(self) -> list[tuple]:
         """Each item with the lowest item and the size of its component."""
         linked = {item: {item} for item in self.items}

@@ -9,7 +9,12 @@ from covisit import queries
 from tests.sample_site import SCHEMAS
 from tests.support import STATEMENTS, assert_same_table, run_queries
 
-FIXED_SIZES = {"learned_rank_weights": 4, "ranking_method_comparison": 4, "recommender_parameter_search": 16}
+FIXED_SIZES = {
+    "learned_rank_weights": 4,
+    "ranking_method_comparison": 4,
+    "recommender_parameter_search": 16,
+    "saved_model_staleness": 3,
+}
 
 
 def expected(folder: str, name: str):
