@@ -71,17 +71,23 @@ def into_lanes(
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", like: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
+    salt: Column | None = None,
 ) -> DataFrame:
     """Look up `table` for `rows` of which many may share a key, or be copies of each other.
 
     A table that Spark will broadcast needs no salt, since the rows then stay where they are.
     Otherwise the hot keys are found by reading `rows`, or `like`: a cheaper table with the same keys.
+    Their rows are dealt out by the partition that they come from, or more finely by a given `salt`.
     """
     if fits_broadcast(table):
         return rows.join(table, list(keys), how)
     hot = hot_keys(rows if like is None else like, keys, ROWS_PER_LANE)
-    dealt, copied = into_lanes(rows, table, keys, hot, F.spark_partition_id())
+    dealt, copied = into_lanes(rows, table, keys, hot, F.spark_partition_id() if salt is None else salt)
     return dealt.join(copied, [*keys, "lane"], how).drop("lane")
 
 

@@ -64,7 +64,8 @@ def model_staleness(
         with short_lived(spark):
             visits = visit_table(log.where(DayWindow.before(run_date, settings.window_days).holds()))
             items = visitor_counts(visits).join(saved.factors, ITEM, "left")
-            n_items, n_new, n_visits = items.selectExpr("count(*)", "count_if(factors IS NULL)", "sum(visitors)").first()
+            counts = items.selectExpr("count(*)", "count_if(factors IS NULL)", "sum(visitors)")
+            n_items, n_new, n_visits = counts.first()
             if not n_visits:
                 return run_date, 0, 0, 0, None, None
             fresh = sum(value**2 for value in truncated_svd(visits, settings.rank, VALUES_ONLY).singular_values)

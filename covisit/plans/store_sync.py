@@ -40,7 +40,8 @@ class StoreSync:
         def changes(held: DataFrame) -> DataFrame:
             visits = visit_table(log.where(DayWindow.before(run_date, window_days).holds()))
             expired = expiry_outcomes(held, visits).where("outcome = 'expired'").select("store_key")
-            return covisit_snapshot(visits).join(held, _PAIR, "left_anti").unionByName(expired, allowMissingColumns=True)
+            changed = covisit_snapshot(visits).join(held, _PAIR, "left_anti")
+            return changed.unionByName(expired, allowMissingColumns=True)
 
         return self._send(changes, str(run_date))
 
