@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from covisit.functions.once import evaluated_once
 from covisit.llm import shingles
 from covisit.llm.numeric import ragged
 from covisit.llm.prefixes import signatures
@@ -36,10 +37,13 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.
     """For each row: `doc_id`, its text's `digest`, `n_shingles` and `component_id`.
 
     Documents link if their sets of `width`-word shingles have a Jaccard similarity of `threshold`
-    or more, and `component_id` is the smallest id that links lead to. Shingles are compared by
-    64-bit hashes. A null or wordless text has an empty set and links with nothing. Repeated rows
-    each get their result, and rows that share only an id are separate documents. A row with a null
-    id links like any other; `component_id` is null if its whole group has no id.
+    or more, and `component_id` is the smallest id that links lead to. Shingles come from the whole
+    text however long it is, and are compared by 64-bit hashes.
+
+    A null or wordless text has an empty set and links with nothing. Repeated rows each get their
+    result, and rows that share only an id are separate documents. A row with a null id links like
+    any other; `component_id` is null if its whole group has no id. Other columns are ignored, and
+    an empty table gives no rows.
     """
 
     def group() -> DataFrame:
@@ -49,7 +53,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """One unchanged row of each group of `near_duplicate_groups`: that with the smallest id."""
+    """One row of each group of `near_duplicate_groups`, with all its columns unchanged.
+
+    That is the row with the smallest id, null counting as the largest; ties are broken by content.
+    Wordless texts link with nothing, so they all stay, except that a repeated row stays once.
+    """
 
     def choose() -> DataFrame:
         return _Index.build(docs, width, threshold).groups().select("first").distinct()
@@ -150,21 +158,20 @@ class _Index:
         """The links `(a, b, jaccard)` between pivots and those members of their signatures that have another leader."""
         others = pivots.selectExpr("signature", "struct(text_no, size, room, leader) AS pivot")
         candidates = materialize(
-            salted_join(members, others, ["signature"])
+            salted_join(members, others, ["signature"], salt=F.xxhash64("text_no"))
             .where("leader != pivot.leader")
             .where(self._suffices("least(room, pivot.room)", "size + pivot.size"))
             .selectExpr("least(text_no, pivot.text_no) AS a", "greatest(text_no, pivot.text_no) AS b")
             .distinct(),
             "candidates",
         )
-        compared = candidates
+        compared, sets = candidates, self.texts.where("size(tokens) > 0").select("text_no", "size", "tokens")
         for end in "ab":
-            sets = self.texts.where("size(tokens) > 0").select("text_no", "size", "tokens")
-            compared = salted_join(compared, sets.toDF(end, f"size_{end}", f"tokens_{end}"), [end], like=candidates)
-        # `explode` keeps Spark from intersecting the sets once for the filter and again for the result.
-        overlap = "explode(array(size(array_intersect(tokens_a, tokens_b)))) AS overlap"
+            side = sets.toDF(end, f"size_{end}", f"tokens_{end}")
+            compared = salted_join(compared, side, [end], like=candidates, salt=F.xxhash64("a", "b"))
+        overlap = evaluated_once(F.size(F.array_intersect("tokens_a", "tokens_b")))
         return (
-            compared.selectExpr("a", "b", "size_a + size_b AS sizes", overlap)
+            compared.select("a", "b", F.expr("size_a + size_b AS sizes"), overlap.alias("overlap"))
             .where(self._suffices("overlap", "sizes"))
             .selectExpr("a", "b", "overlap / (sizes - overlap) AS jaccard")
         )
