@@ -47,6 +47,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, scale: float = 1.5, max_copies
     at most half a document. Null is a source like any other, and a source without a positive
     weight gives nothing. A null or wordless text has size 0 and is not taken. Rows that repeat
     an id, source and text all count, and are decided together as if they were one long document.
+    A text of any length is taken whole or not at all. Other columns are ignored, and an empty table
+    gives an empty plan.
     """
     if scale < 0 or max_copies < 1:
         raise ValueError("scale must not be negative, and max_copies must be at least 1")
@@ -57,7 +59,8 @@ def plan_mix(docs: DataFrame, weights: DataFrame, scale: float = 1.5, max_copies
             document_key().alias("document"),
             F.regexp_count(whole_text(), F.lit(WORD)).cast("bigint").alias("size"),
         )
-        units = materialize(sized.groupBy(*sized.columns).agg(F.count("*").alias("repeats")), "sizes")
+        sized = materialize(sized, "sizes")
+        units = sized.groupBy(*sized.columns).agg(F.count("*").alias("repeats"))
         sources, height = _targets(units, weights, scale, max_copies)
         entrants = salted_join(units, sources, ["origin"]).selectExpr(
             "*",
@@ -66,10 +69,11 @@ def plan_mix(docs: DataFrame, weights: DataFrame, scale: float = 1.5, max_copies
             "(rate - floor(rate)) * size * repeats AS held",
             "true AS open",
         )
+        copies = "if(size = 0, 0, int(floor(rate)) + int(2 * held >= words)) AS copies"
+        decisions = _rounded(entrants, height).selectExpr("origin", "document", "source_size", "target", copies)
         return (
-            _rounded(entrants, height)
-            .selectExpr("*", "if(size = 0, 0, int(floor(rate)) + int(2 * held >= words)) AS copies")
-            .selectExpr("*", "size * copies AS taken", "explode(sequence(1, repeats))")
+            salted_join(sized, decisions, ["origin", "document"])
+            .withColumn("taken", F.col("size") * F.col("copies"))
             .select("document", "document.doc_id", "origin.source", "size", "source_size", "target", "copies", "taken")
         )
 
@@ -77,7 +81,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, scale: float = 1.5, max_copies
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each row of `docs` as many times as `plan` says."""
+    """Each row of `docs` as many times as `plan` says, with all its columns unchanged."""
     keys = {"origin": F.struct("source"), "document": document_key()}
     taken = plan.where("copies > 0").select(keys["origin"].alias("origin"), "document", "copies")
     chosen = salted_join(set_aside(docs, **keys), taken.distinct(), list(keys), like=taken)
