@@ -23,12 +23,14 @@ from covisit.operators.arrays import to_matrix
 from covisit.operators.components import connected_components, lowest_connected
 from covisit.operators.numbering import numbered
 from covisit.operators.skew import salted_join
-from covisit.scratch import materialize, result_only
+from covisit.scratch import materialize, materialize_measured, result_only
 from covisit.session import shuffle_partitions
 
 # Two tiles meet in a task, which compares one pair of blocks at a time.
 TILE_SIZE = 4096
 BLOCK_SIZE = 256
+_TILES_PER_TASK = 32
+_MAX_TASKS = 100_000
 
 # Bounds are taken after these shares of the dimensions, with a margin for rounding.
 _STAGES = (0.25, 0.5, 0.75)
@@ -46,6 +48,7 @@ def link_embeddings(embeddings: DataFrame, threshold: float = 0.9) -> DataFrame:
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     nor do vectors of different lengths link. Every row is a vector, so repeated rows link with each
     other. A row with a null id links like any other, and is kept only if its group has no id.
+    Other columns pass through unless they are named like a result; an empty table gives no rows.
     """
     if not -1 < threshold <= 1:
         raise ValueError("threshold must be above -1 and at most 1")
@@ -86,9 +89,8 @@ def _links_by_vector(rows: DataFrame, threshold: float) -> DataFrame:
     usual = distinct.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     # Vectors of any other size are compared without a rotation, which only prunes less.
     axes = principal_axes(distinct, usual["size"] if usual else 1)
-    along_first_axis = F.aggregate(
-        F.zip_with(unit_vector("vector"), F.lit(axes[:, 0]), lambda x, y: x * y), F.lit(0.0), lambda sum, x: sum + x
-    )
+    products = F.zip_with(unit_vector("vector"), F.lit(axes[:, 0]), lambda x, y: x * y)
+    along_first_axis = F.aggregate(products, F.lit(0.0), lambda total, x: total + x)
     leading = F.when(F.size("vector") == len(axes), along_first_axis).otherwise(0.0)
     ordered, _ = numbered(
         distinct.withColumns({"size": F.size("vector"), "leading": leading}), ["size", "leading", "id"], "node"
@@ -98,10 +100,11 @@ def _links_by_vector(rows: DataFrame, threshold: float) -> DataFrame:
     def compare(meeting: pa.Table) -> pa.Table:
         return _compare_tiles(meeting, axes, threshold)
 
-    n_tasks = shuffle_partitions(rows.sparkSession)
+    meetings, n_sides = materialize_measured(_meetings(tiled, threshold), "meetings", F.count("*"))
+    n_tasks = max(shuffle_partitions(rows.sparkSession), min(n_sides // _TILES_PER_TASK, _MAX_TASKS))
     found = materialize(
         tiled.repartition(n_tasks, "size", "tile")
-        .join(_meetings(tiled, threshold), ["size", "tile"])
+        .join(meetings, ["size", "tile"])
         .select("size", "low", "high", "tile", "node", "copies", "vector")
         .repartition(n_tasks, "low", "high", "size")
         .groupBy("low", "high", "size")
@@ -125,14 +128,13 @@ def _meetings(tiled: DataFrame, threshold: float) -> DataFrame:
     tiles = tiled.groupBy("size", "tile").agg(F.min("leading").alias("begins"), F.max("leading").alias("ends"))
     last = tiles.groupBy("size").agg(F.max("tile").alias("last"))
     greatest_distance = sqrt(2 - 2 * threshold + _MARGIN)
-    return materialize(
+    return (
         tiles.join(last, "size")
         .repartition(shuffle_partitions(tiled.sparkSession), "tile")
         .selectExpr("size", "tile AS low", "ends", "explode(sequence(tile, last)) AS high")
         .join(tiles.selectExpr("size", "tile AS high", "begins"), ["size", "high"])
         .where(F.col("begins") - F.col("ends") <= greatest_distance)
-        .selectExpr("size", "low", "high", "explode(array_distinct(array(low, high))) AS tile"),
-        "meetings",
+        .selectExpr("size", "low", "high", "explode(array_distinct(array(low, high))) AS tile")
     )
 
 
