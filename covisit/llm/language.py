@@ -81,7 +81,8 @@ def identify_languages(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
     """Add `lang_pred` and its `score`, a cosine from 0 to 1, judging each row by its whole text alone.
 
     A null text or one without a letter is `und` with score 0, as is every text if no language is
-    known. Of equally near languages the first by name wins.
+    known. Of equally near languages the first by name wins. Ids and repeats play no part.
+    Other columns pass through unless they are named like a result; an empty table gives no rows.
     """
     return restored(_identified(docs, prototypes), docs, "lang_pred", "score")
 

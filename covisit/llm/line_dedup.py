@@ -7,7 +7,8 @@ from string import ascii_lowercase, ascii_uppercase, whitespace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from covisit.llm.rows import bound, carried_column, document_key, restored, set_aside, text_digest, whole_text
+from covisit.functions.once import bound
+from covisit.llm.rows import carried_column, document_key, restored, set_aside, text_digest, whole_text
 from covisit.operators.skew import salted_join
 from covisit.scratch import materialize, result_only
 
@@ -20,7 +21,9 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 5, min_length: int
     everywhere but in the largest `doc_id` that holds it.
 
     Every row is returned. A null or empty text is one empty line, and stays as it is. Rows that
-    share a `doc_id` count as one document; so do all with a null id, which is the smallest.
+    share a `doc_id` count as one document; so do all with a null id, which is the smallest. Lines
+    and texts may be of any length.
+    Other columns pass through unless they are named like a result; an empty table gives no rows.
     """
     dropped = result_only(docs.sparkSession, "dropped-lines", lambda: _dropped(docs, min_documents, min_length))
     rows, text = set_aside(docs, document=document_key()), carried_column(docs, "text")

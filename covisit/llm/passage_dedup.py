@@ -15,7 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from covisit.llm.rows import bound, carried_column, mapped, restored, set_aside, text_digest, whole_text
+from covisit.functions.once import bound
+from covisit.llm.rows import carried_column, mapped, restored, set_aside, text_digest, whole_text
 from covisit.llm.stretches import Cutter, merged, repeated_parts
 from covisit.operators.skew import salted_join
 from covisit.scratch import materialize, materialize_measured, result_only
@@ -38,7 +39,8 @@ def drop_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     `begin` and an exclusive `end`. `kept` is binary, since a span may end within a character.
 
     A null text is empty. Every row is a document whatever its id, so a row that is repeated loses
-    its whole text, unless that is shorter than `length`.
+    its whole text, unless that is shorter than `length`. Long texts are searched to their end.
+    Other columns pass through unless they are named like a result; an empty table gives no rows.
     """
     if length < 1:
         raise ValueError("length must be at least 1")

@@ -29,11 +29,6 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
-def bound(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with the value computed once; Spark would redo it for every element that a lambda visits."""
-    return F.transform(F.array(value), body)[0]
-
-
 def carried(docs: DataFrame) -> list[str]:
     """The names under which `set_aside` keeps the columns of `docs`."""
     return [f"carried_{at}" for at in range(len(docs.columns))]

@@ -25,7 +25,8 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     Rows are treated one by one, so ids and repeats play no part. A null or empty text has no
     tokens. Only a text that holds the model's own mark for spaces, U+2581, does not come back as
-    it was. Equally good merges are made from the left.
+    it was. Equally good merges are made from the left, and a text of any length is encoded whole.
+    Other columns pass through unless they are named like a result; an empty table gives no rows.
     """
     # A Python worker keeps a broadcast from task to task, and with it the machine and the paths it has found.
     compiled = docs.sparkSession.sparkContext.broadcast({})
@@ -46,6 +47,7 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
 
     A null list gives a null text. Null ids, control ids and ids outside the vocabulary give
     nothing, and every byte that is not part of a UTF-8 character gives U+FFFD.
+    Other columns pass through unless they are named like a result; an empty table gives no rows.
     """
     known = F.filter("token_ids", lambda token: token.between(0, len(model.surfaces) - 1))
     texts = mapped(set_aside(rows, ids=known), "ids", lambda ids: [decoded(ids, model)], "text string")

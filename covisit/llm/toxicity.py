@@ -13,8 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from covisit.functions.once import bound
 from covisit.llm.crf import STEM_LENGTHS, Chains, Tagger
-from covisit.llm.rows import bound, mapped, restored, set_aside, whole_text
+from covisit.llm.rows import mapped, restored, set_aside, whole_text
 from covisit.scratch import materialize, materialize_measured, short_lived
 from covisit.session import small_table
 
@@ -56,7 +57,10 @@ def score_toxicity(docs: DataFrame, tagger: Tagger) -> DataFrame:
     A span is a run of words that are more likely toxic than not: its `begin` and exclusive `end`
     in code points, and its words' greatest `probability`. The score is 1 - exp(-n), where n sums
     the squared probabilities of all words; squares keep faint doubts from adding up in long texts.
-    One sure word thus gives 0.63, and two give 0.86. A null or wordless text scores 0.
+    One sure word thus gives 0.63, and two give 0.86.
+
+    A null or wordless text scores 0. Ids and repeats play no part.
+    Other columns pass through unless they are named like a result; an empty table gives no rows.
     """
 
     def score(column: pa.Array) -> tuple:
@@ -86,12 +90,12 @@ def _spans(text: str, marginals: np.ndarray) -> list[tuple[int, int, float]]:
 
 def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_characters: int) -> DataFrame:
     """Rows `(draw, toxic, text)`. They are chosen by hash and length, so that only their own texts are shuffled."""
-    verdicts = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     texts = docs.where("doc_id IS NOT NULL AND text != ''").select("doc_id", "text", F.xxhash64("text").alias("draw"))
     labelled = materialize(
         texts.select("doc_id", "draw", F.length("text").alias("size"))
         .distinct()
-        .join(verdicts, "doc_id")
+        .join(known, "doc_id")
         .groupBy("draw", "size")
         .agg(F.max("toxic").alias("toxic")),
         "labelled",

@@ -12,7 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from covisit.llm.rows import bound, restored, set_aside
+from covisit.functions.once import bound
+from covisit.llm.rows import restored, set_aside
 
 # Letters and digits; punctuation and spacing do not count. Scripts that are written without spaces
 # (Thai and Lao; kana and Chinese characters) give a token for each character.
@@ -28,7 +29,9 @@ def with_fingerprints(docs: DataFrame, k: int = 5, window: int = 4) -> DataFrame
     """Add each row's `marks` and their digest, the `fingerprint`.
 
     Rows are treated one by one, so ids and repeats play no part. A null text or one without
-    tokens has no marks, and one too short for a whole window has exactly one.
+    tokens has no marks, one too short for a whole window has exactly one, and a long one has marks
+    to its end.
+    Other columns pass through unless they are named like a result; an empty table gives no rows.
     """
     marked = set_aside(docs, marks=winnow(F.col("text"), k, window))
     return restored(marked, docs, "marks", fingerprint=fingerprint(F.col("marks")))

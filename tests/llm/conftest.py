@@ -4,7 +4,17 @@ from __future__ import annotations
 
 import pytest
 
-from covisit.llm import embedding_dedup, jaccard_join, mixing, passage_dedup, prefixes, rows, sharding, shingles, stretches
+from covisit.llm import (
+    embedding_dedup,
+    jaccard_join,
+    mixing,
+    passage_dedup,
+    prefixes,
+    rows,
+    sharding,
+    shingles,
+    stretches,
+)
 
 
 @pytest.fixture

@@ -21,7 +21,8 @@ def links(spark, rows, **options):
 
 def test_links_equal_brute_force(spark, any_limits):
     vectors = (np.random.default_rng(0).normal(size=(200, 8)) * SPREAD).tolist()
-    odd = [None, [], [0.0] * 8, [nan] * 8, [inf, *vectors[0][1:]], [None, *vectors[0][1:]], [1.0, 2.0], [2.0, 4.1], [3.0]]
+    odd = [None, [], [0.0] * 8, [nan] * 8, [inf, *vectors[0][1:]], [None, *vectors[0][1:]]]
+    odd += [[1.0, 2.0], [2.0, 4.1], [3.0]]
     scaled = [[x * factor for x in vectors[1]] for factor in (1e300, 1e-300, -1)]
     rows = list(enumerate(vectors + odd + odd + scaled + [vectors[2]] * 100))
     rows += [(3, vectors[3]), (3, vectors[4]), (None, vectors[5]), (None, None)]

@@ -51,11 +51,11 @@ def test_very_short_lengths(spark, length):
 
 @pytest.mark.parametrize("modulus", [suffix_sort.MODULUS, 1009])
 def test_suffixes_are_sorted_even_when_hashes_collide(monkeypatch, modulus):
-    verdicts, confirm = [], suffix_sort.Suffixes.confirm
+    outcomes, confirm = [], suffix_sort.Suffixes.confirm
 
     def recording(*arguments):
-        verdicts.append(confirm(*arguments))
-        return verdicts[-1]
+        outcomes.append(confirm(*arguments))
+        return outcomes[-1]
 
     monkeypatch.setattr(suffix_sort, "MODULUS", modulus)
     monkeypatch.setattr(suffix_sort.Suffixes, "confirm", recording)
@@ -69,4 +69,4 @@ def test_suffixes_are_sorted_even_when_hashes_collide(monkeypatch, modulus):
         assert [keys[at] for at in order] == (keys := sorted(keys))
         neighbours = zip([(None, b""), *keys], keys)
         assert shared.tolist() == [len(commonprefix([x, y])) if one == two else -1 for (one, x), (two, y) in neighbours]
-    assert all(verdicts) == (modulus > 1009)
+    assert all(outcomes) == (modulus > 1009)

@@ -13,6 +13,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from covisit.llm import queries
+from covisit.llm.__main__ import main
 from tests.llm import brute_force
 from tests.llm.corpus import tally
 
@@ -71,7 +72,8 @@ def test_near_duplicate_embeddings(spark, folder):
 
 def test_document_languages(spark, folder):
     schema = "doc_id bigint, held_out boolean, lang_pred string, score double"
-    rows, truth = rows_of(queries.document_languages, spark, folder, schema), column(folder, "documents", "doc_id", "lang")
+    rows = rows_of(queries.document_languages, spark, folder, schema)
+    truth = column(folder, "documents", "doc_id", "lang")
     assert tally(row[:2] for row in rows) == tally((n, crc32(str(n).encode()) % 4 == 2) for n in truth)
     right = [row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]
     assert sum(right) >= 0.98 * len(right)
@@ -102,3 +104,8 @@ def test_toxicity_scores(spark, folder, texts):
     assert tally(row[:2] for row in rows) == tally((n, crc32(str(n).encode()) % 3 == 1) for n in texts)
     outcomes = tally((truth[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in truth)
     assert outcomes[1, 1] >= 3 * outcomes[1, 0] and outcomes[0, 0] >= 30 * outcomes[0, 1]
+
+
+def test_the_command_line_writes_a_query_as_parquet(spark, folder, texts, tmp_path):
+    main(["repeated_lines", "--tables", folder, "--output", f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out").count() == len(texts)

@@ -34,7 +34,7 @@ def unigram_file() -> bytes:
     pieces = [("<unk>", 2), *((f"<0x{byte:02X}>", 6) for byte in range(256))]
     pieces += [(text, 1) for text in ["▁", "ing", *words, *(f"▁{word}" for word in words)]]
     listed = (
-        field(1, field(1, text.encode()) + b"\x15" + struct.pack("<f", -random.randint(64, 640) / 64) + bytes([24, kind]))
+        field(1, field(1, text.encode()) + b"\x15" + struct.pack("<fBB", -random.randint(64, 640) / 64, 24, kind))
         for text, kind in pieces
     )
     with_byte_fallback, keeping_spaces = b"\x98\x02\x01", b"\x20\x00"
@@ -73,7 +73,8 @@ def test_tables_make_the_round_trip(spark, bpe_file, any_limits):
 
 def test_any_ids_decode_as_in_the_library(spark, bpe_file):
     model, library, random = PieceModel.parse(bpe_file), SentencePieceProcessor(model_proto=bpe_file), Random(0)
-    choices = [0, 1, 2, model.ids["▁"], model.ids["▁the"], model.ids["ing"], *(model.byte_ids[b] for b in " é梦".encode())]
+    choices = [0, 1, 2, model.ids["▁"], model.ids["▁the"], model.ids["ing"]]
+    choices += [model.byte_ids[byte] for byte in " é梦".encode()]
     rows = [(random.choices(choices, k=random.randrange(6)),) for _ in range(600)]
     for ids, text in decode(frame(spark, "token_ids array<int>", rows), model).collect():
         assert text == library.decode(ids), ids
