@@ -2,7 +2,8 @@
 
     python corpus_pipeline.py --tables /data/tables --output /data/training-ids
 
-Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept.
+Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. Texts of
+any length are read whole, further columns pass through, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -25,28 +26,44 @@ from covisit.session import build_session
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or resemble none of the languages that `lang` names."""
+    """Drop the documents that have no letter, or resemble none of the languages that `lang` names.
+
+    A null text has no letter. A row with a null `lang` is judged like any other, but teaches
+    nothing; if no row has a language, none is known and nothing stays. Repeated rows all stay or go.
+    """
     return keep_known_languages(docs, learn_prototypes(docs))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many documents share, and count the characters anew."""
+    """Remove the lines that many documents share, and count the characters anew.
+
+    Every row stays, even if its text is null or becomes empty. Rows that share an id count as one document.
+    """
     cleaned = drop_repeated_lines(set_aside(docs, doc_id=F.col("doc_id"), text=F.col("text")))
     return restored(cleaned, docs, "text", n_chars=F.length("text").cast("bigint"))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies.
+
+    The smallest id wins, and a null id loses. A repeated row stays once; wordless texts form no groups.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents until each source has its share of the words."""
+    """Drop or repeat documents until each source has its share of the words.
+
+    Null is a source too. Wordless texts go, and repeated rows are taken equally often.
+    """
     return apply_mix(docs, plan_mix(docs, cycled_weights(docs, SOURCE_WEIGHTS)))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its SentencePiece ids, checked by decoding them."""
+    """Replace each text by its SentencePiece ids, checked by decoding them.
+
+    A null or empty text gets no ids. Columns named `token_ids`, `n_tokens` or `round_trip` are replaced.
+    """
     return encode(docs, piece_model()).drop("text")
 
 
