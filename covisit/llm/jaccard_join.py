@@ -125,14 +125,14 @@ class _Index:
                 hashes, rooms = signatures(tokens, levels, exact)
                 # Only shared tokens can be in an intersection, and only signed texts are compared.
                 signed.append((tokens[(levels > 0) & bool(len(hashes))].view(np.int64), hashes, rooms))
-            numbers = (chunk["chunk"].to_numpy() << 32) + np.arange(len(chunk))
+            numbers = (chunk["node"].to_numpy() << 32) + np.arange(len(chunk))
             columns = chunk["digest"], numbers, [len(tokens) for tokens in sets], *map(ragged, zip(*signed))
             return pa.table(list(columns), ["digest", "text_no", "size", "tokens", "signatures", "rooms"])
 
         n_chunks = (n_bytes or 0) // shingles.CHUNK_BYTES + 1
         chunks = shingles.in_chunks(keyed.select("digest", "text"), n_chunks)
         replies = shingles.frequency_replies(chunks, n_chunks, width)
-        texts = chunks.groupBy("chunk").cogroup(replies.groupBy("chunk")).applyInArrow(sign, _TEXT_SCHEMA)
+        texts = chunks.groupBy("node").cogroup(replies.groupBy("node")).applyInArrow(sign, _TEXT_SCHEMA)
         return cls(documents.drop("n_bytes"), materialize(texts, "signed-texts"), exact)
 
     def members(self) -> DataFrame:
@@ -200,7 +200,7 @@ class _Index:
             led = members.drop("leader").join(leaders.toDF("text_no", "leader"), "text_no", "left")
             members = materialize(led.withColumn("leader", F.coalesce("leader", "text_no")), "members")
             outsiders, n_outsiders, n_waiting = materialize_measured(
-                _outsiders(members, n_pivots), "outsiders", F.count("*"), F.count_if(~F.col("is_pivot"))
+                self._outsiders(members, n_pivots), "outsiders", F.count("*"), F.count_if(~F.col("is_pivot"))
             )
             pivots = outsiders.where("is_pivot")
             if n_outsiders:
@@ -211,19 +211,23 @@ class _Index:
             members = salted_join(members, unfinished, ["signature"], "left_semi")
             members = members.join(pivots, ["signature", "text_no"], "left_anti")
 
+    def _outsiders(self, members: DataFrame, n_pivots: int) -> DataFrame:
+        """The members outside their signature's largest group that have room for at least its smallest set.
 
-def _outsiders(members: DataFrame, n_pivots: int) -> DataFrame:
-    """The members outside their signature's largest group; about `n_pivots` of each signature are marked `is_pivot`.
-
-    The draw goes by text, so that a text is done with in all its signatures at once.
-    """
-    divided = (
-        members.groupBy("signature", "leader")
-        .count()
-        .groupBy("signature")
-        .agg(F.max_by("leader", "count").alias("largest"), F.expr("sum(count) - max(count) AS n_outside"))
-        .where("n_outside > 0")
-    )
-    drawn = F.expr(f"pmod(xxhash64(text_no, {n_pivots}), {2**32}) / {2**32} * n_outside < {n_pivots}")
-    outside = salted_join(members, materialize(divided, "divided"), ["signature"]).where("leader != largest")
-    return outside.select(*members.columns, drawn.alias("is_pivot"))
+        About `n_pivots` of each signature are marked `is_pivot`. The draw goes by text, so that a
+        text is done with in all its signatures at once.
+        """
+        divided = (
+            members.groupBy("signature", "leader")
+            .agg(F.count("*").alias("n"), F.min("size").alias("smallest"))
+            .groupBy("signature")
+            .agg(F.max_by("leader", "n"), F.expr("sum(n) - max(n)"), F.min("smallest"))
+            .toDF("signature", "largest", "n_outside", "smallest")
+            .where("n_outside > 0")
+        )
+        drawn = F.expr(f"pmod(xxhash64(text_no, {n_pivots}), {2**32}) / {2**32} * n_outside < {n_pivots}")
+        return (
+            salted_join(members, materialize(divided, "divided"), ["signature"])
+            .where(f"leader != largest AND {self._suffices('room', 'size + smallest')}")
+            .select(*members.columns, drawn.alias("is_pivot"))
+        )

@@ -2,12 +2,15 @@
 
 Shingles outnumber everything else, so they never become rows. Texts are dealt into chunks of a few
 megabytes. A chunk sends each of its distinct shingles once, in arrays, to the bucket that counts
-it, and gets one byte back. A shingle that a third of the corpus shares is thus one entry per chunk.
+it, and gets one byte back. Where there are so many buckets that the arrays would be short, they
+travel in several hops, and each node on the way adds up what it relays. So even a shingle that a
+third of the corpus shares reaches no node more than `FAN_OUT` times.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -21,10 +24,14 @@ from covisit.llm.rows import slices
 from covisit.session import shuffle_partitions
 
 CHUNK_BYTES = 6 << 20
+FAN_OUT = 4096
+_MAX_TASKS = 200_000
 
 # Counts within a chunk are sent as 16 bits; beyond that, shingles are simply all very frequent.
 _MOST_SENT = 2**15 - 1
 
+_REPLY = "node bigint, sender bigint, levels array<tinyint>"
+
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """Each text's distinct runs of `width` words, as sorted 64-bit hashes.
@@ -51,7 +58,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def in_chunks(texts: DataFrame, n_chunks: int) -> DataFrame:
-    """Deal rows `(digest, text)` into chunks by digest; each task sends a repeated text only once."""
+    """Deal rows `(digest, text)` into chunks by digest, one for each `node`; a task sends a repeated text only once."""
 
     def unseen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
@@ -62,8 +69,8 @@ def in_chunks(texts: DataFrame, n_chunks: int) -> DataFrame:
 
     return (
         texts.mapInArrow(unseen, texts.schema)
-        .withColumn("chunk", F.pmod(F.xxhash64("digest"), F.lit(n_chunks)))
-        .repartition(_n_tasks(texts, n_chunks), "chunk")
+        .withColumn("node", F.pmod(F.xxhash64("digest"), F.lit(n_chunks)))
+        .repartition(_n_tasks(texts, n_chunks), "node")
     )
 
 
@@ -74,50 +81,81 @@ def distinct_texts(chunk: pa.Table) -> pa.Table:
 
 
 def frequency_replies(chunks: DataFrame, n_chunks: int, width: int) -> DataFrame:
-    """Rows `(chunk, bucket, levels)` that `frequency_levels` can read beside the chunk itself."""
+    """Rows `(node, sender, levels)` that `frequency_levels` can read beside the chunk of that `node`."""
+    n_hops = next(hops for hops in count(1) if FAN_OUT**hops >= n_chunks)
+    fan = next(fan for fan in count(1) if fan**n_hops >= n_chunks)
 
-    def ask(chunk: pa.Table) -> pa.Table:
+    def tally(chunk: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         sets = shingle_sets(distinct_texts(chunk)["text"].combine_chunks(), width)
         shingles, counts = np.unique(np.concatenate(sets), return_counts=True)
-        # The high half of a hash picks the bucket, and the low half is sent. The rare shingles that
+        # A key is the bucket that the high half of a hash picks, and the low half. The rare shingles that
         # this confuses seem more frequent to all their texts alike, which costs work but no link.
-        buckets = ((shingles >> 32) * n_chunks >> 32).astype(np.int64)
-        starts = run_starts(buckets)
-        bounds = np.append(starts, len(buckets))
+        return ((shingles >> 32) * fan**n_hops >> 32 << 32 | shingles & 0xFFFFFFFF).view(np.int64), counts
+
+    return _replies(chunks, tally, fan, n_hops, _n_tasks(chunks, n_chunks))
+
+
+def frequency_levels(sets: list[np.ndarray], replies: pa.Table) -> list[np.ndarray]:
+    """For each shingle of a chunk's `sets`, log2 of the number of texts that hold it, rounded up."""
+    _, places = np.unique(np.concatenate(sets), return_inverse=True)
+    return np.split(_levels(replies)[places], np.cumsum([len(shingles) for shingles in sets[:-1]], dtype=int))
+
+
+def _replies(nodes: DataFrame, tally: Callable[[pa.Table], tuple], fan: int, n_hops: int, n_tasks: int) -> DataFrame:
+    """The replies that each `node` gets for the keys and counts that `tally` finds in its rows, ordered by bucket.
+
+    Nodes and buckets are numbered in base `fan`. Each hop makes one more digit of the node that of the bucket.
+    """
+    digit_value, is_last = fan ** (n_hops - 1), n_hops == 1
+
+    def ask(rows: pa.Table) -> pa.Table:
+        node, (keys, counts, *_) = rows["node"][0].as_py(), tally(rows)
+        digits = (keys >> 32) // digit_value % fan
+        starts = run_starts(digits)
+        bounds = np.append(starts, len(keys))
         return pa.table(
             {
-                "chunk": pa.repeat(chunk["chunk"][0], len(starts)),
-                "bucket": buckets[starts],
-                "shingles": pa.ListArray.from_arrays(bounds, shingles.astype(np.int32)),
+                "node": node + (digits[starts] - node // digit_value % fan) * digit_value,
+                "sender": np.full(len(starts), node),
+                "keys": pa.ListArray.from_arrays(bounds, keys.astype(np.int32) if is_last else keys),
                 "counts": pa.ListArray.from_arrays(bounds, np.minimum(counts, _MOST_SENT).astype(np.int16)),
             }
         )
 
-    return (
-        chunks.groupBy("chunk")
-        .applyInArrow(ask, "chunk bigint, bucket bigint, shingles array<int>, counts array<smallint>")
-        .repartition(_n_tasks(chunks, n_chunks), "bucket")
-        .groupBy("bucket")
-        .applyInArrow(_reply, "chunk bigint, bucket bigint, levels array<tinyint>")
-        .repartition(_n_tasks(chunks, n_chunks), "chunk")
-    )
+    def answer(asked: pa.Table) -> pa.Table:
+        _, totals, places = _added_up(asked)
+        return _addressed(asked, np.ceil(np.log2(totals)).astype(np.int8)[places])
 
+    def pass_back(asked: pa.Table, replies: pa.Table) -> pa.Table:
+        return _addressed(asked, _levels(replies)[_added_up(asked)[2]])
 
-def frequency_levels(sets: list[np.ndarray], replies: pa.Table) -> list[np.ndarray]:
-    """For each shingle of a chunk's `sets`, log2 of the number of texts that hold it, rounded up."""
-    levels = replies.sort_by("bucket")["levels"].combine_chunks().flatten().to_numpy()
-    _, places = np.unique(np.concatenate(sets), return_inverse=True)
-    return np.split(levels[places], np.cumsum([len(shingles) for shingles in sets[:-1]], dtype=int))
+    schema = f"node bigint, sender bigint, keys array<{'int' if is_last else 'bigint'}>, counts array<smallint>"
+    asked = nodes.groupBy("node").applyInArrow(ask, schema).repartition(n_tasks, "node")
+    if is_last:
+        replies = asked.groupBy("node").applyInArrow(answer, _REPLY)
+    else:
+        further = _replies(asked, _added_up, fan, n_hops - 1, n_tasks)
+        replies = asked.groupBy("node").cogroup(further.groupBy("node")).applyInArrow(pass_back, _REPLY)
+    return replies.repartition(n_tasks, "node")
+
+
+def _added_up(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys that a node was asked for, their total counts, and each asked key's place among them."""
+    keys, counts = (asked[name].combine_chunks().flatten().to_numpy() for name in ("keys", "counts"))
+    keys, places = np.unique(keys, return_inverse=True)
+    return keys, np.bincount(places, counts), places
+
+
+def _addressed(asked: pa.Table, levels: np.ndarray) -> pa.Table:
+    """The `levels` of the asked keys, as replies to those who asked."""
+    parts = pa.ListArray.from_arrays(np.r_[0, np.cumsum(pc.list_value_length(asked["keys"]))], levels)
+    return pa.table({"node": asked["sender"], "sender": asked["node"], "levels": parts})
 
 
-def _reply(asked: pa.Table) -> pa.Table:
-    shingles, counts = (asked[name].combine_chunks() for name in ("shingles", "counts"))
-    places, _ = pd.factorize(shingles.flatten().to_numpy())
-    levels = np.ceil(np.log2(np.bincount(places, counts.flatten().to_numpy()))).astype(np.int8)
-    bounds = np.r_[0, np.cumsum(shingles.value_lengths())]
-    return asked.select(["chunk", "bucket"]).append_column("levels", pa.ListArray.from_arrays(bounds, levels[places]))
+def _levels(replies: pa.Table) -> np.ndarray:
+    return replies.sort_by("sender")["levels"].combine_chunks().flatten().to_numpy()
 
 
 def _n_tasks(rows: DataFrame, n_chunks: int) -> int:
     """Enough tasks that each sorts only a few chunks."""
-    return min(max(shuffle_partitions(rows.sparkSession), n_chunks // 2), 2 * n_chunks)
+    return min(max(shuffle_partitions(rows.sparkSession), n_chunks // 2), 2 * n_chunks, _MAX_TASKS)

@@ -17,7 +17,7 @@ from covisit.llm.rows import restored, set_aside
 
 # Letters and digits; punctuation and spacing do not count. Scripts that are written without spaces
 # (Thai and Lao; kana and Chinese characters) give a token for each character.
-_UNSPACED = r"฀-໿぀-鿿"
+_UNSPACED = r"\x{0E00}-\x{0EFF}\x{3040}-\x{9FFF}"
 TOKEN = rf"[\p{{L}}\p{{N}}\p{{M}}&&[^{_UNSPACED}]]{{1,32}}|[{_UNSPACED}]"
 
 # Base and prime modulus of the rolling hash; their product leaves room in a bigint.

@@ -23,7 +23,8 @@ def tiny_limits(tiny_limits, monkeypatch):
         (rows, "SLICE_BYTES", 2_000),
         (mixing, "LEVELS_PER_TASK", 3),
         (sharding, "PAGE_BITS", 3),
-        (shingles, "CHUNK_BYTES", 10_000),
+        (shingles, "CHUNK_BYTES", 5_000),
+        (shingles, "FAN_OUT", 3),
         (prefixes, "CLASS_LEVELS", (1, 3)),
         (jaccard_join, "PIVOT_GROWTH", 4),
         (embedding_dedup, "TILE_SIZE", 40),

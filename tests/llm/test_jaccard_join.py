@@ -7,11 +7,13 @@ from fractions import Fraction
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from covisit.llm import jaccard_join
+from covisit.llm import jaccard_join, shingles
 from covisit.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from covisit.llm.prefixes import signatures
+from covisit.llm.rows import text_digest
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose, tally
 from tests.support import frame
@@ -40,6 +42,21 @@ def test_groups_equal_brute_force(spark, any_limits):
     assert groups(spark, rows) == tally(brute_force.near_duplicate_groups(rows))
 
 
+def test_shingles_are_counted_over_all_chunks_through_several_hops(spark, tiny_limits):
+    def levels(chunk: pa.Table, replies: pa.Table) -> pa.Table:
+        texts = shingles.distinct_texts(chunk)["text"].combine_chunks()
+        found = shingles.frequency_levels(shingles.shingle_sets(texts, 5), replies)
+        return pa.table({"text": texts, "levels": [sorted(map(int, of_text)) for of_text in found]})
+
+    chunks = shingles.in_chunks(documents(spark, families(0)).select(text_digest("text").alias("digest"), "text"), 20)
+    replies = shingles.frequency_replies(chunks, 20, 5)
+    answered = chunks.groupBy("node").cogroup(replies.groupBy("node"))
+    found = answered.applyInArrow(levels, "text string, levels array<long>")
+    sets = {text: brute_force.shingle_set(text) for _, text in families(0)}
+    holders = Counter(shingle for members in sets.values() for shingle in members)
+    assert dict(found.collect()) == {text: sorted((holders[s] - 1).bit_length() for s in sets[text]) for text in sets}
+
+
 def test_other_widths_and_thresholds(spark):
     rows = families(1)
     assert groups(spark, rows, width=2, threshold=0.55) == tally(
