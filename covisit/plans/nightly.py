@@ -15,8 +15,8 @@ from covisit.operators.similarity import partner_counts
 from covisit.operators.visits import ACCEPTED, OTHER_TYPE, REJECTIONS, VISIT
 from covisit.plans.ingest import BLANK, MALFORMED, classify_lines
 from covisit.plans.models import ModelFolder
-from covisit.scratch import materialize
-from covisit.session import concurrently
+from covisit.scratch import materialize, short_lived
+from covisit.session import concurrently, small_table
 from covisit.settings import DayWindow, Settings
 from covisit.sources.key_value import StoreTable
 from covisit.sources.log_folders import LogFolders
@@ -92,21 +92,22 @@ def train_and_publish(rows: DataFrame, run_date: date, output: str, settings: Se
     in `runs`. Keys of other runs stay until a later run sets them or they expire. Running a date
     again is harmless.
     """
-    spark, tally = rows.sparkSession, tally_rows(rows)
-    recommender, counts = concurrently(
-        spark, lambda: Recommender.train(visits_of(tally), settings), lambda: materialize(run_counts(tally), "counts")
-    )
-    recommendations, _ = concurrently(
-        spark,
-        lambda: materialize(recommender.recommendations(), "recommendations"),
-        lambda: ModelFolder(spark, f"{output}/model").save_for_fold_in(visits_of(tally), recommender.model),
-    )
+    spark = rows.sparkSession
+    with short_lived(spark) as keep:
+        tally = tally_rows(rows)
+        recommender, counts = concurrently(
+            spark, lambda: Recommender.train(visits_of(tally), settings), lambda: run_counts(tally).first()
+        )
+        recommendations, _ = concurrently(
+            spark,
+            lambda: keep(recommender.recommendations(), "recommendations"),
+            lambda: ModelFolder(spark, f"{output}/model").save_for_fold_in(visits_of(tally), recommender.model),
+        )
 
     store, dated = StoreTable(spark, f"{output}/store"), F.lit(run_date).alias("run_date")
     store.publish(recommendations.select(store_key(), store_value("score"), dated), str(run_date))
     schema = ", ".join(["run_date date", *(f"{name} bigint" for name in COUNTS)])
     runs = KeyedTable(spark, f"{output}/runs", schema, ["run_date"])
-    runs.merge(counts.select("*", dated), str(run_date))
-    report = counts.first().asDict()
-    logger.info("run of %s published: %s", run_date, report)
-    return NightlyRun(store.read(), recommendations, report)
+    runs.merge(small_table(spark, [(run_date, *counts)], schema), str(run_date))
+    logger.info("run of %s published: %s", run_date, counts)
+    return NightlyRun(store.read(), recommendations, counts.asDict())

@@ -67,12 +67,15 @@ def new_path(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def short_lived(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch tables of a step when it ends, so that a job of many steps does not pile them up."""
-    folder = new_path(spark, "step")
+def short_lived(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Free the scratch tables of a step when it ends, so that a job of many steps does not pile them up.
+
+    Gives a function like `materialize` for the tables that have to outlast the step.
+    """
+    folder, results = new_path(spark, "step"), new_path(spark, "results")
     outer = _step_folder.set(folder)
     try:
-        yield
+        yield lambda rows, purpose: _stored(rows, f"{results}/{purpose}")
     finally:
         _step_folder.reset(outer)
         _remove(spark, folder)
@@ -80,9 +83,8 @@ def short_lived(spark: SparkSession) -> Iterator[None]:
 
 def result_only(spark: SparkSession, purpose: str, step: Callable[[], DataFrame]) -> DataFrame:
     """Store what a step returns, and free the other scratch tables and the shuffle files that it made."""
-    path = new_path(spark, purpose)
-    with short_lived(spark), session_settings(spark, _PROMPT_SHUFFLE_CLEANUP):
-        return _stored(step(), path)
+    with short_lived(spark) as keep, session_settings(spark, _PROMPT_SHUFFLE_CLEANUP):
+        return keep(step(), purpose)
 
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:

@@ -84,6 +84,16 @@ def test_pair_counts_follow_the_window_through_stops_and_repeats(spark, log, tmp
     assert rows_of(changes) == sorted((*p, before[p], after[p]) for p in before | after if before[p] != after[p])
 
 
+def test_a_day_that_changes_one_pair_reads_one_bucket_of_the_counts(spark, tmp_path):
+    earlier = [view("a", 1, project) for project in range(40)]
+    log = table_frame(spark, "access_log", [*earlier, view("b", 1, 1, TUESDAY), view("b", 1, 2, TUESDAY)])
+    window = PairCountWindow(spark, str(tmp_path))
+    window.start(log, MONDAY)
+    changes = window.advance(log, TUESDAY)
+    assert rows_of(changes) == [(1, 1, 1, 2, 1, 2)]
+    assert len({file.split("/")[-2] for file in changes.inputFiles()}) == 1
+
+
 def test_dictionaries_keep_their_indices_and_take_each_id_once(spark, tmp_path):
     models = ModelFolder(spark, str(tmp_path))
     later = visit_frame(spark, [("a", 1, 10), ("z", 1, 9)])

@@ -142,7 +142,9 @@ def test_a_loop_keeps_only_its_latest_state(spark):
 
 def test_a_short_lived_step_frees_its_own_tables_and_no_others(spark):
     earlier = materialize(spark.range(3), "numbers")
-    with short_lived(spark):
+    with short_lived(spark) as keep:
         (own,) = concurrently(spark, lambda: materialize(earlier, "numbers"))
+        kept = keep(own, "result")
+    assert rows_of(kept) == rows_of(earlier)
     later = materialize(earlier, "numbers")
     assert [filesystem.exists(spark, table.inputFiles()[0]) for table in (earlier, own, later)] == [True, False, True]
