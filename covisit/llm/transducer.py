@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from functools import lru_cache
+from collections.abc import Callable, Hashable
 from itertools import pairwise
 from math import inf
 
@@ -21,8 +21,8 @@ from covisit.llm.piece_model import SPACE_MARK, PieceModel
 from covisit.operators.components import lowest_connected
 
 # How many paths and arc weights a Python worker remembers.
-CACHED_PATHS = 400_000
-CACHED_WEIGHTS = 200_000
+CACHED_PATHS = 600_000
+CACHED_WEIGHTS = 300_000
 
 # In a unigram model, a character outside the vocabulary costs this much more than the rarest piece.
 _FALLBACK_PENALTY = 10.0
@@ -39,13 +39,14 @@ class Transducer:
         self._start = _compiled(model)
         self._segments = _segment_pattern(model)
         self._fallback_score = min(model.scores.values(), default=0) - _FALLBACK_PENALTY
-        self._weight = lru_cache(CACHED_WEIGHTS)(self._merge_weight if model.is_bpe else self._unigram_weight)
-        self._output = lru_cache(CACHED_PATHS)(self._packed_ids)
+        weight = self._merge_weight if model.is_bpe else self._unigram_weight
+        self._weights = _Memo(lambda pieces: weight(*pieces), CACHED_WEIGHTS)
+        self._outputs = _Memo(self._packed_ids, CACHED_PATHS)
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text."""
         prefixed = " " + text if text and self._model.dummy_prefix else text
-        return np.frombuffer(b"".join(map(self._output, self._segments.findall(prefixed))), np.int32)
+        return np.frombuffer(b"".join(map(self._outputs.__getitem__, self._segments.findall(prefixed))), np.int32)
 
     def shortest_path(self, segment: str) -> list[str]:
         """Compose the machine with an input, and return the labels of the cheapest path.
@@ -54,14 +55,15 @@ class Transducer:
         input position is enough: unigram weights ignore the last piece, and under BPE only one
         path of finite weight reaches a position.
         """
-        size, start_state, weight = len(segment), self._start, self._weight
+        size, start_state, weights = len(segment), self._start, self._weights
         costs, labels = [0.0] + [inf] * size, [""] * (size + 1)
         for begin in range(size):
             cost, previous = costs[begin], labels[begin]
             state, end = start_state.get(segment[begin]) or {_EMIT: segment[begin]}, begin + 1
             while state:
-                piece = state.get(_EMIT)
-                if piece and (total := cost + weight(previous, piece)) < costs[end]:
+                # No weight is negative, so an arc that cannot improve its end is not even weighed.
+                piece = cost < costs[end] and state.get(_EMIT)
+                if piece and (total := cost + weights[previous, piece]) < costs[end]:
                     costs[end], labels[end] = total, piece
                 state, end = end < size and state.get(segment[end]), end + 1
         path = []
@@ -80,7 +82,7 @@ class Transducer:
         return -self._model.scores.get(piece, self._fallback_score)
 
     def _merge_weight(self, previous: str, piece: str) -> float:
-        """1 if merging the characters of both pieces, best score first and then leftmost, gives them back."""
+        """0 if merging the characters of both pieces, best score first and then leftmost, gives them back."""
         scores, symbols = self._model.scores, list(previous + piece)
         while len(symbols) > 1:
             offers = [scores.get(left + right, -inf) for left, right in pairwise(symbols)]
@@ -88,7 +90,21 @@ class Transducer:
             if offers[at] == -inf:
                 break
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return 1.0 if symbols == ([previous, piece] if previous else [piece]) else inf
+        return 0.0 if symbols == ([previous, piece] if previous else [piece]) else inf
+
+
+class _Memo(dict):
+    """The results of a function by argument. It starts afresh when full, which is quicker than tracking their use."""
+
+    def __init__(self, function: Callable, capacity: int):
+        super().__init__()
+        self._function, self._capacity = function, capacity
+
+    def __missing__(self, argument: Hashable) -> object:
+        if len(self) >= self._capacity:
+            self.clear()
+        self[argument] = result = self._function(argument)
+        return result
 
 
 def _compiled(model: PieceModel) -> dict:
