@@ -25,7 +25,9 @@ from covisit.operators.components import connected_components
 from covisit.operators.skew import salted_join
 from covisit.scratch import materialize, materialize_measured, result_only
 
-# Each step compares this many times more of a signature's unconnected texts with the rest of it.
+# How many of a text's signatures the first step tries, and how many times more of a signature's unconnected
+# texts each later step compares with the rest of it. Results depend on neither.
+FIRST_SIGNATURES = 4
 PIVOT_GROWTH = 64
 
 _TEXT_SCHEMA = (
@@ -82,7 +84,7 @@ def similar_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Da
 
     def link() -> DataFrame:
         index = _Index.build(docs, width, threshold)
-        members = index.members()
+        members = _members(index.signed)
         links = materialize(index.verified(members, members), "links")
         names = index.documents.groupBy("digest").agg(F.min("doc_id").alias("id")).join(index.texts, "digest")
         names = materialize(names.select("text_no", "id"), "names")
@@ -135,11 +137,10 @@ class _Index:
         texts = chunks.groupBy("node").cogroup(replies.groupBy("node")).applyInArrow(sign, _TEXT_SCHEMA)
         return cls(documents.drop("n_bytes"), materialize(texts, "signed-texts"), exact)
 
-    def members(self) -> DataFrame:
-        """A row for each signature of each text, which as yet is its own `leader`."""
-        return self.texts.selectExpr(
-            "inline(arrays_zip(signatures, rooms)) AS (signature, room)", "text_no", "size", "text_no AS leader"
-        )
+    @property
+    def signed(self) -> DataFrame:
+        """The texts that could have a partner, each as yet its own `leader`."""
+        return self.texts.where("size(signatures) > 0").drop("digest", "tokens").withColumn("leader", F.col("text_no"))
 
     def groups(self) -> DataFrame:
         """Each document with its group's `component_id` and the rank of the group's `first` document."""
@@ -184,38 +185,44 @@ class _Index:
     def _leaders(self) -> DataFrame:
         """The `leader` of each linked `text_no`.
 
-        First each signature's texts are compared with its most typical one, which has the fewest
-        rarer tokens. Any link that is still missing has an end outside the signature's largest
-        group. Such texts become pivots in growing numbers, and then leave the signature.
+        After `_likely_links`, any link that is still missing has an end outside the largest group
+        of some signature. Such texts become pivots in growing numbers, until none is left waiting.
         """
-        members = self.members()
-        centres = (
-            members.groupBy("signature")
-            .agg(F.expr("min(struct(size - room, text_no, size, room, leader)) AS centre"), F.count("*").alias("n"))
-            .where("n > 1")
-            .selectExpr("signature", "centre.text_no", "centre.size", "centre.room", "centre.leader")
-        )
-        leaders = connected_components(self.verified(members, materialize(centres, "centres")))
+        leaders, unfinished = connected_components(self._likely_links()), None
         for n_pivots in (PIVOT_GROWTH**step for step in count(1)):
-            led = members.drop("leader").join(leaders.toDF("text_no", "leader"), "text_no", "left")
-            members = materialize(led.withColumn("leader", F.coalesce("leader", "text_no")), "members")
+            led = self.signed.drop("leader").join(leaders.toDF("text_no", "leader"), "text_no", "left")
+            members = _members(materialize(led.withColumn("leader", F.coalesce("leader", "text_no")), "led-signatures"))
             outsiders, n_outsiders, n_waiting = materialize_measured(
-                self._outsiders(members, n_pivots), "outsiders", F.count("*"), F.count_if(~F.col("is_pivot"))
+                self._outsiders(members, unfinished, n_pivots), "outsiders", F.count("*"), F.count_if("is_waiting")
             )
-            pivots = outsiders.where("is_pivot")
             if n_outsiders:
-                leaders = connected_components(self.verified(members, pivots).select("a", "b").union(leaders))
+                links = self.verified(members, outsiders.where("NOT is_waiting"))
+                leaders = connected_components(links.select("a", "b").union(leaders))
             if not n_waiting:
                 return leaders.toDF("text_no", "leader")
-            unfinished = outsiders.where("NOT is_pivot").select("signature").distinct()
-            members = salted_join(members, unfinished, ["signature"], "left_semi")
-            members = members.join(pivots, ["signature", "text_no"], "left_anti")
+            unfinished = outsiders.where("is_waiting").select("signature").distinct()
+
+    def _likely_links(self) -> DataFrame:
+        """Most groups, from a few comparisons for each text.
+
+        Near copies share most of their signatures, and so their lowest few. At each of those, texts
+        are compared with the most typical one, which has the fewest rarer tokens.
+        """
+        lowest = _members(self.signed, FIRST_SIGNATURES)
+        centres = (
+            lowest.groupBy("signature")
+            .agg(F.expr("min(struct(size - room, text_no, size, leader)) AS centre"), F.count("*").alias("n"))
+            .where("n > 1")
+            .selectExpr("signature", "centre.text_no", "centre.size", "centre.size AS room", "centre.leader")
+        )
+        # Two texts need not first meet at one of these signatures, so only their sizes bound their overlap.
+        return self.verified(lowest.withColumn("room", F.col("size")), materialize(centres, "centres"))
 
-    def _outsiders(self, members: DataFrame, n_pivots: int) -> DataFrame:
+    def _outsiders(self, members: DataFrame, among: DataFrame | None, n_pivots: int) -> DataFrame:
         """The members outside their signature's largest group that have room for at least its smallest set.
 
-        About `n_pivots` of each signature are marked `is_pivot`. The draw goes by text, so that a
-        text is done with in all its signatures at once.
+        Only the signatures `among` are looked at, if given. All but about `n_pivots` of each are
+        marked `is_waiting`. The draw goes by text, so that a text is done with in all its signatures at once.
         """
         divided = (
             members.groupBy("signature", "leader")
@@ -225,9 +232,18 @@ class _Index:
             .toDF("signature", "largest", "n_outside", "smallest")
             .where("n_outside > 0")
         )
-        drawn = F.expr(f"pmod(xxhash64(text_no, {n_pivots}), {2**32}) / {2**32} * n_outside < {n_pivots}")
+        if among is not None:
+            divided = divided.join(among, "signature", "left_semi")
+        is_waiting = F.expr(f"pmod(xxhash64(text_no, {n_pivots}), {2**32}) / {2**32} * n_outside >= {n_pivots}")
         return (
             salted_join(members, materialize(divided, "divided"), ["signature"])
             .where(f"leader != largest AND {self._suffices('room', 'size + smallest')}")
-            .select(*members.columns, drawn.alias("is_pivot"))
+            .select(*members.columns, is_waiting.alias("is_waiting"))
         )
+
+
+def _members(signed: DataFrame, n_lowest: int | None = None) -> DataFrame:
+    """A row for each signature of each text, or for its `n_lowest` only."""
+    pairs = F.arrays_zip("signatures", "rooms")
+    chosen = pairs if n_lowest is None else F.slice(F.sort_array(pairs), 1, n_lowest)
+    return signed.select(F.inline(chosen).alias("signature", "room"), "text_no", "size", "leader")

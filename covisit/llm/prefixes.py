@@ -31,9 +31,12 @@ def signatures(tokens: np.ndarray, levels: np.ndarray, threshold: Fraction) -> t
     if not 0 < least_overlap <= n_shared:
         return np.empty(0, np.int64), np.empty(0, np.int32)
     rare_first = np.argsort(levels, kind="stable")[size - n_shared :]
-    # The number of groups follows the size, by powers of two. A pair meets at the scale of its smaller set.
-    scales = range(least_overlap.bit_length() - 1, size.bit_length())
-    found = [_at_scale(tokens[rare_first], levels[rare_first], least_overlap, scale, threshold) for scale in scales]
+    tokens, levels, found = tokens[rare_first], levels[rare_first], []
+    # The number of groups follows the size, by powers of two, and a pair meets at the scale of its larger
+    # set. Partners of a greater scale need a greater overlap, so the prefix for them is shorter.
+    for scale in range(size.bit_length() - 1, int(size / threshold).bit_length()):
+        overlap = ceil(threshold * (size + 2**scale) / (1 + threshold)) if 2**scale > size else least_overlap
+        found.append(_at_scale(tokens, levels, overlap, scale, threshold))
     hashes, rooms = map(np.concatenate, zip(*found))
     return hashes.view(np.int64), rooms.astype(np.int32)
 
