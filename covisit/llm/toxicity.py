@@ -136,13 +136,18 @@ def _toxic_cues(sample: DataFrame, usual_share: float) -> list[str]:
     )
     found = (
         sample.selectExpr("draw", "toxic", f"inline(transform(words, {in_context}))")
-        .groupBy("context", "word", "toxic")
+        .repartition("word")
+        .groupBy("word", "context", "toxic")
         .agg(F.min("draw").alias("draw"))
-        .select("draw", "toxic", F.explode(F.array_distinct(_cues(F.col("word")))).alias("cue"))
+        .groupBy("word", "draw", "toxic")
+        .count()
+        .withColumn("cue", F.explode(F.array_distinct(_cues(F.col("word")))))
+        # Nearly all these rows differ, so summing them before the shuffle would only fill memory.
+        .repartition("cue")
         .groupBy("cue", "draw", "toxic")
-        .agg(F.expr("decimal(10 + 10 * ln(count(*))) / 10 AS weight"))
+        .agg(F.expr("bigint(round(10 + 10 * ln(sum(count)))) AS tenths"))
         .groupBy("cue")
-        .agg(F.expr("double(sum(weight)) AS n"), F.expr("double(sum(weight * toxic)) / double(sum(weight)) AS share"))
+        .agg(F.expr("sum(tenths) / 10 AS n"), F.expr("sum(tenths * toxic) / sum(tenths) AS share"))
         .where(f"share >= {max(MIN_PRECISION, usual_share)} AND {evidence} >= {MIN_EVIDENCE}")
     )
     return [row.cue for row in found.collect()]
