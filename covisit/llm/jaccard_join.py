@@ -1,8 +1,9 @@
 """An exact Jaccard self-join of documents on word shingles, and the groups that its links form.
 
-Exact copies are one text. Texts that share a signature (see `prefixes`) are candidates, and their
-sets are then compared. To find the groups, texts that are known to be connected are never
-compared, so a thousand near copies cost about a thousand comparisons and not half a million.
+Exact copies are one text. Texts that share a signature (see `prefixes`) are candidates unless their
+bitmaps rule a link out, and their sets are then compared. To find the groups, texts that are known to
+be connected are never compared, so a thousand near copies cost a few thousand comparisons and not
+half a million.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from covisit.functions.once import evaluated_once
 from covisit.llm import shingles
 from covisit.llm.numeric import ragged
-from covisit.llm.prefixes import signatures
+from covisit.llm.prefixes import BITMAP_WORDS, bitmap, signatures
 from covisit.llm.rows import carried, restored, set_aside, text_digest, whole_text
 from covisit.operators.components import connected_components
 from covisit.operators.skew import salted_join
@@ -30,9 +31,17 @@ from covisit.scratch import materialize, materialize_measured, result_only
 FIRST_SIGNATURES = 4
 PIVOT_GROWTH = 64
 
-_TEXT_SCHEMA = (
-    "digest binary, text_no bigint, size bigint, tokens array<bigint>, signatures array<bigint>, rooms array<int>"
-)
+_TEXT_COLUMNS = {
+    "digest": "binary",
+    "text_no": "bigint",
+    "size": "bigint",
+    "n_shared": "int",
+    "tokens": "array<bigint>",
+    "bitmap": "array<bigint>",
+    "signatures": "array<bigint>",
+    "rooms": "array<int>",
+}
+_MEMBER = ["text_no", "size", "n_shared", "bitmap", "leader"]
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -101,6 +110,22 @@ def _rank(doc_id: Column, digest: Column) -> Column:
     return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), digest.alias("digest"))
 
 
+def _signed_texts(chunk: pa.Table, replies: pa.Table, width: int, threshold: Fraction) -> pa.Table:
+    """The `_TEXT_COLUMNS` of a chunk. Only texts with signatures keep tokens, and only those that they share."""
+    sets, described = shingles.shingle_sets(chunk["text"].combine_chunks(), width), []
+    for tokens, levels in zip(sets, shingles.frequency_levels(sets, replies)):
+        hashes, rooms = signatures(tokens, levels, threshold)
+        shared = bits = np.empty(0, np.int64)
+        if len(hashes):
+            shared = tokens[levels > 0].view(np.int64)
+            bits = bitmap(shared)
+        described.append((shared, bits, hashes, rooms))
+    kept, *others = map(ragged, zip(*described))
+    numbers = (chunk["node"].to_numpy() << 32) + np.arange(len(chunk))
+    columns = [chunk["digest"], numbers, list(map(len, sets)), kept.value_lengths(), kept, *others]
+    return pa.table(columns, list(_TEXT_COLUMNS))
+
+
 @dataclass(frozen=True)
 class _Index:
     """`documents` as `(doc_id, digest)`, and their distinct `texts` with tokens and signatures."""
@@ -120,21 +145,13 @@ class _Index:
         )
 
         def sign(chunk: pa.Table, replies: pa.Table) -> pa.Table:
-            chunk = shingles.distinct_texts(chunk)
-            sets = shingles.shingle_sets(chunk["text"].combine_chunks(), width)
-            signed = []
-            for tokens, levels in zip(sets, shingles.frequency_levels(sets, replies)):
-                hashes, rooms = signatures(tokens, levels, exact)
-                # Only shared tokens can be in an intersection, and only signed texts are compared.
-                signed.append((tokens[(levels > 0) & bool(len(hashes))].view(np.int64), hashes, rooms))
-            numbers = (chunk["node"].to_numpy() << 32) + np.arange(len(chunk))
-            columns = chunk["digest"], numbers, [len(tokens) for tokens in sets], *map(ragged, zip(*signed))
-            return pa.table(list(columns), ["digest", "text_no", "size", "tokens", "signatures", "rooms"])
+            return _signed_texts(shingles.distinct_texts(chunk), replies, width, exact)
 
         n_chunks = (n_bytes or 0) // shingles.CHUNK_BYTES + 1
         chunks = shingles.in_chunks(keyed.select("digest", "text"), n_chunks)
         replies = shingles.frequency_replies(chunks, n_chunks, width)
-        texts = chunks.groupBy("node").cogroup(replies.groupBy("node")).applyInArrow(sign, _TEXT_SCHEMA)
+        schema = ", ".join(map(" ".join, _TEXT_COLUMNS.items()))
+        texts = chunks.groupBy("node").cogroup(replies.groupBy("node")).applyInArrow(sign, schema)
         return cls(documents.drop("n_bytes"), materialize(texts, "signed-texts"), exact)
 
     @property
@@ -157,11 +174,13 @@ class _Index:
 
     def verified(self, members: DataFrame, pivots: DataFrame) -> DataFrame:
         """The links `(a, b, jaccard)` between pivots and those members of their signatures that have another leader."""
-        others = pivots.selectExpr("signature", "struct(text_no, size, room, leader) AS pivot")
+        others = pivots.select("signature", F.struct(*_MEMBER, "room").alias("pivot"))
+        differing = " + ".join(f"bit_count(bitmap[{at}] ^ pivot.bitmap[{at}])" for at in range(BITMAP_WORDS))
         candidates = materialize(
             salted_join(members, others, ["signature"], salt=F.xxhash64("text_no"))
             .where("leader != pivot.leader")
             .where(self._suffices("least(room, pivot.room)", "size + pivot.size"))
+            .where(self._suffices(f"(n_shared + pivot.n_shared - ({differing})) DIV 2", "size + pivot.size"))
             .selectExpr("least(text_no, pivot.text_no) AS a", "greatest(text_no, pivot.text_no) AS b")
             .distinct(),
             "candidates",
@@ -211,9 +230,9 @@ class _Index:
         lowest = _members(self.signed, FIRST_SIGNATURES)
         centres = (
             lowest.groupBy("signature")
-            .agg(F.expr("min(struct(size - room, text_no, size, leader)) AS centre"), F.count("*").alias("n"))
+            .agg(F.min(F.struct(F.expr("size - room"), *_MEMBER)).alias("centre"), F.count("*").alias("n"))
             .where("n > 1")
-            .selectExpr("signature", "centre.text_no", "centre.size", "centre.size AS room", "centre.leader")
+            .selectExpr("signature", *(f"centre.{name}" for name in _MEMBER), "centre.size AS room")
         )
         # Two texts need not first meet at one of these signatures, so only their sizes bound their overlap.
         return self.verified(lowest.withColumn("room", F.col("size")), materialize(centres, "centres"))
@@ -246,4 +265,4 @@ def _members(signed: DataFrame, n_lowest: int | None = None) -> DataFrame:
     """A row for each signature of each text, or for its `n_lowest` only."""
     pairs = F.arrays_zip("signatures", "rooms")
     chosen = pairs if n_lowest is None else F.slice(F.sort_array(pairs), 1, n_lowest)
-    return signed.select(F.inline(chosen).alias("signature", "room"), "text_no", "size", "leader")
+    return signed.select(F.inline(chosen).alias("signature", "room"), *_MEMBER)

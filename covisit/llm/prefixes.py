@@ -19,6 +19,8 @@ from covisit.llm.numeric import places_in_runs, ranges, scrambled
 # The frequency levels (log2 of the number of texts) beyond which tokens are combined in twos, and in threes.
 CLASS_LEVELS = (5, 9)
 
+BITMAP_WORDS = 4
+
 
 def signatures(tokens: np.ndarray, levels: np.ndarray, threshold: Fraction) -> tuple[np.ndarray, np.ndarray]:
     """The signatures of a sorted set of tokens, and the `room` of each.
@@ -41,6 +43,12 @@ def signatures(tokens: np.ndarray, levels: np.ndarray, threshold: Fraction) -> t
     return hashes.view(np.int64), rooms.astype(np.int32)
 
 
+def bitmap(tokens: np.ndarray) -> np.ndarray:
+    """A few bigints in which each token flips one bit. Two sets differ in at least as many tokens as these in bits."""
+    n_bits = 64 * BITMAP_WORDS
+    return np.packbits(np.bincount((tokens % n_bits).astype(np.int64), minlength=n_bits) % 2).view(np.int64)
+
+
 def _at_scale(
     tokens: np.ndarray, levels: np.ndarray, least_overlap: int, scale: int, threshold: Fraction
 ) -> tuple[np.ndarray, np.ndarray]:

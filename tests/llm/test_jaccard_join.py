@@ -12,7 +12,7 @@ import pytest
 
 from covisit.llm import jaccard_join, shingles
 from covisit.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
-from covisit.llm.prefixes import signatures
+from covisit.llm.prefixes import bitmap, signatures
 from covisit.llm.rows import text_digest
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, documents, edited, prose, tally
@@ -86,6 +86,12 @@ def test_linked_sets_share_a_signature_with_room_for_their_overlap(threshold):
         assert max(min(a[shared], b[shared]) for shared in a.keys() & b.keys()) >= size - len(differing)
 
 
+def test_bitmaps_never_overstate_how_much_sets_differ():
+    tokens = np.random.default_rng(0).integers(-(2**63), 2**63, 3000)
+    bounds = [np.bitwise_count((bitmap(tokens) ^ bitmap(tokens[n:])).view(np.uint64)).sum() for n in range(300)]
+    assert all(bound <= n for n, bound in enumerate(bounds)) and bounds[20] >= 16
+
+
 def test_a_large_group_costs_few_comparisons_for_each_text(spark, monkeypatch):
     random, sizes, materialize = Random(3), Counter(), jaccard_join.materialize
 
