@@ -18,6 +18,11 @@ MAX_STEPS = 320
 # Steps that run as one query, and share one shuffle of the edges.
 STEPS_PER_JOB = 8
 
+# Similarity is symmetric, so the walk's eigenvalues are nearly real, and this momentum saves two steps in
+# three. Should lists run in circles instead, the plain steps that follow still converge.
+_MOMENTUM = 2 / (1 + (1 - DAMPING**2) ** 0.5) - 1
+STEPS_WITH_MOMENTUM = 56
+
 
 def item_components(visits: DataFrame) -> DataFrame:
     """Each item with the lowest item and the size of its component; shared users link items.
@@ -44,12 +49,13 @@ def pagerank(items: DataFrame, lists: DataFrame, tolerance: float = 5e-7) -> Dat
     walking = materialize(
         items.join(lists, ITEM, "left")
         .selectExpr("*", "aggregate(entries, 0D, (total, e) -> total + e.jaccard) AS total")
-        .selectExpr(*ITEM, f"coalesce({links}, array()) AS links", f"{1 / (1 - DAMPING)}D AS score"),
+        .selectExpr(*ITEM, f"coalesce({links}, array()) AS links", "1D AS guess", "1D AS last_guess"),
         "walk",
     )
     settled = []
-    for _ in range(0, MAX_STEPS, STEPS_PER_JOB):
-        state, error = materialize_measured(_walked(walking), "walk", F.expr("coalesce(max(error), 0)"))
+    for step in range(0, MAX_STEPS, STEPS_PER_JOB):
+        walked = _walked(walking, _MOMENTUM if step < STEPS_WITH_MOMENTUM else 0.0)
+        state, error = materialize_measured(walked, "walk", F.expr("coalesce(max(error), 0)"))
         if error <= tolerance:
             all_cities = reduce(DataFrame.unionByName, settled, state).select(*ITEM, "score")
             scores, mean = materialize_measured(all_cities, "scores", F.avg("score"))
@@ -60,16 +66,18 @@ def pagerank(items: DataFrame, lists: DataFrame, tolerance: float = 5e-7) -> Dat
     raise ArithmeticError(f"the walk did not converge in {MAX_STEPS} steps")
 
 
-def _walked(nodes: DataFrame) -> DataFrame:
-    """The nodes a few steps later, with the `error` that the last step corrected."""
-    # A link to itself that carries nothing keeps every node in the sums, and tells its score before the step.
+def _walked(nodes: DataFrame, momentum: float) -> DataFrame:
+    """The nodes a few steps later. `score` is the last guess substituted once, and `error` what that changed."""
+    # A link to itself that carries nothing keeps every node in the sums, and tells its own earlier guesses.
     edges = nodes.selectExpr(*ITEM, "inline(array_append(links, struct(project AS target, 0D AS share)))")
-    scores = nodes
+    own = [F.expr(f"max({name}) FILTER (WHERE project = target)") for name in ("guess", "last_guess")]
+    guesses = nodes
     for _ in range(STEPS_PER_JOB):
-        scores = (
-            edges.join(scores.select(*ITEM, "score"), ITEM)
+        guesses = (
+            edges.join(guesses.select(*ITEM, "guess", "last_guess"), ITEM)
             .groupBy("city", "target")
-            .agg(F.expr("1 + sum(share * score)"), F.expr("max(score) FILTER (WHERE project = target)"))
-            .toDF(*ITEM, "score", "before")
+            .agg(F.expr("1 + sum(share * guess)"), *own)
+            .toDF(*ITEM, "score", "last_guess", "earlier")
+            .withColumn("guess", F.col("score") + momentum * (F.col("score") - F.col("earlier")))
         )
-    return nodes.select(*ITEM, "links").join(scores.selectExpr(*ITEM, "score", "abs(score - before) AS error"), ITEM)
+    return nodes.select(*ITEM, "links").join(guesses, ITEM).selectExpr("*", "abs(score - last_guess) AS error")

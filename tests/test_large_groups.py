@@ -88,6 +88,14 @@ def test_pagerank_is_the_same_under_usual_and_tiny_limits(spark, request):
     assert pagerank_of(spark, SITE) == pytest.approx(usual, rel=1e-12)
 
 
+def test_pagerank_converges_on_lists_that_run_in_a_circle(spark, monkeypatch):
+    monkeypatch.setattr(graph, "STEPS_WITH_MOMENTUM", 8)
+    entries = [(1, project, 1, (project + 1) % 3, 0.5) for project in range(4)]
+    lists = frame(spark, "city int, project int, list_rank int, rec_project int, jaccard double", entries)
+    scores = graph.pagerank(lists.select("city", "project"), gather_lists(lists), tolerance=0.01)
+    assert [row[2] for row in rows_of(scores)] == pytest.approx([1.2387, 1.3304, 1.2809, 0.15], rel=0.01)
+
+
 def test_pagerank_fails_rather_than_stop_early(spark, monkeypatch):
     monkeypatch.setattr(graph, "MAX_STEPS", 1)
     with pytest.raises(ArithmeticError):
