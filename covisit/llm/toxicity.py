@@ -136,14 +136,11 @@ def _toxic_cues(sample: DataFrame, usual_share: float) -> list[str]:
     )
     found = (
         sample.selectExpr("draw", "toxic", f"inline(transform(words, {in_context}))")
-        .repartition("word")
         .groupBy("word", "context", "toxic")
         .agg(F.min("draw").alias("draw"))
         .groupBy("word", "draw", "toxic")
         .count()
         .withColumn("cue", F.explode(F.array_distinct(_cues(F.col("word")))))
-        # Nearly all these rows differ, so summing them before the shuffle would only fill memory.
-        .repartition("cue")
         .groupBy("cue", "draw", "toxic")
         .agg(F.expr("bigint(round(10 + 10 * ln(sum(count)))) AS tenths"))
         .groupBy("cue")
