@@ -18,8 +18,8 @@ MAX_STEPS = 320
 # Steps that run as one query, and share one shuffle of the edges.
 STEPS_PER_JOB = 8
 
-# Similarity is symmetric, so the walk's eigenvalues are nearly real, and this momentum saves two steps in
-# three. Should lists run in circles instead, the plain steps that follow still converge.
+# Similarity is symmetric, so the walk's eigenvalues are nearly real, and this momentum saves most
+# steps. Should lists run in circles instead, the plain steps that follow still converge.
 _MOMENTUM = 2 / (1 + (1 - DAMPING**2) ** 0.5) - 1
 STEPS_WITH_MOMENTUM = 56
 
