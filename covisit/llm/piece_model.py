@@ -10,7 +10,7 @@ from pathlib import Path
 SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 
 # Field numbers and enumeration values of the file's protocol buffer messages.
-_PIECES, _TRAINER, _NORMALISER = 1, 2, 3
+_PIECES, _TRAINER, _NORMALISER, _DENORMALISER = 1, 2, 3, 5
 _TEXT, _SCORE, _KIND = 1, 2, 3
 _MODEL_TYPE, _SPACE_AS_SUFFIX, _UNKNOWN_SURFACE = 3, 24, 44
 _CHARACTER_MAP, _DUMMY_PREFIX, _SQUEEZE_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
@@ -20,14 +20,20 @@ _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A vocabulary. `ids` and `scores` are by piece, `byte_ids` by byte, and the decoded `surfaces` by id."""
+    """A vocabulary. `ids` and `scores` are by piece, `byte_ids` by byte, and the decoded `surfaces` by id.
+
+    Without byte fallback, every byte has the `unknown_id`. The last three fields are the normaliser's rules.
+    """
 
     ids: dict[str, int]
     scores: dict[str, float]
     byte_ids: list[int]
+    unknown_id: int
     surfaces: list[bytes]
     is_bpe: bool
+    character_map: bytes
     dummy_prefix: bool
+    squeezes_spaces: bool
 
     @classmethod
     def load(cls, path: str | Path) -> PieceModel:
@@ -36,26 +42,27 @@ class PieceModel:
 
     @classmethod
     def parse(cls, content: bytes) -> PieceModel:
-        """Accept a lossless BPE or unigram model: one with byte fallback that rewrites only spaces."""
+        """Read a BPE or unigram model; one with a feature that would give other ids or texts is refused."""
         parts = list(_fields(content))
-        trainer, normaliser = (
+        trainer, normaliser, denormaliser = (
             dict(_fields(b"".join(value for number, value in parts if number == wanted)))
-            for wanted in (_TRAINER, _NORMALISER)
+            for wanted in (_TRAINER, _NORMALISER, _DENORMALISER)
         )
         pieces = [dict(_fields(value)) for number, value in parts if number == _PIECES]
         kinds = [piece.get(_KIND, _NORMAL) for piece in pieces]
         unsupported = {
             "a type other than BPE or unigram": trainer.get(_MODEL_TYPE, _UNIGRAM) not in (_UNIGRAM, _BPE),
-            "no byte fallback": kinds.count(_BYTE) != 256,
+            "no piece for unknown text": _UNKNOWN not in kinds,
+            "pieces for only some bytes": kinds.count(_BYTE) not in (0, 256),
             "user-defined or unused pieces": not set(kinds) <= {_NORMAL, _UNKNOWN, _CONTROL, _BYTE},
-            "a character map": normaliser.get(_CHARACTER_MAP),
-            "a rule that removes spaces": normaliser.get(_SQUEEZE_SPACES, True),
+            "a character map for decoding": denormaliser.get(_CHARACTER_MAP),
             "spaces that do not open a piece": trainer.get(_SPACE_AS_SUFFIX) or not normaliser.get(_ESCAPE_SPACES, 1),
         }
         if reasons := [reason for reason, applies in unsupported.items() if applies]:
             raise ValueError(f"cannot use a model with {' and '.join(reasons)}")
 
-        ids, scores, byte_ids, surfaces = {}, {}, [0] * 256, [b""] * len(pieces)
+        unknown_id = kinds.index(_UNKNOWN)
+        ids, scores, byte_ids, surfaces = {}, {}, [unknown_id] * 256, [b""] * len(pieces)
         for piece_id, (piece, kind) in enumerate(zip(pieces, kinds)):
             text = piece[_TEXT].decode()
             if kind == _NORMAL:
@@ -66,8 +73,17 @@ class PieceModel:
                 byte_ids[byte], surfaces[piece_id] = piece_id, bytes([byte])
             elif kind == _UNKNOWN:
                 surfaces[piece_id] = trainer.get(_UNKNOWN_SURFACE, " \N{DOUBLE QUESTION MARK} ".encode())
-        is_bpe = trainer.get(_MODEL_TYPE) == _BPE
-        return cls(ids, scores, byte_ids, surfaces, is_bpe, bool(normaliser.get(_DUMMY_PREFIX, True)))
+        return cls(
+            ids,
+            scores,
+            byte_ids,
+            unknown_id,
+            surfaces,
+            is_bpe=trainer.get(_MODEL_TYPE) == _BPE,
+            character_map=normaliser.get(_CHARACTER_MAP, b""),
+            dummy_prefix=bool(normaliser.get(_DUMMY_PREFIX, True)),
+            squeezes_spaces=bool(normaliser.get(_SQUEEZE_SPACES, True)),
+        )
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

@@ -24,8 +24,9 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Add each row's `token_ids`, their number `n_tokens`, and whether they make the `round_trip` to its text.
 
     Rows are treated one by one, so ids and repeats play no part. A null or empty text has no
-    tokens. Only a text that holds the model's own mark for spaces, U+2581, does not come back as
-    it was. Equally good merges are made from the left, and a text of any length is encoded whole.
+    tokens. A text comes back as it was unless the model's normaliser rewrites it, it holds the
+    model's own mark for spaces, U+2581, or it has unknown characters and the model no byte
+    fallback. Equally good merges are made from the left, and a text of any length is encoded whole.
     Other columns pass through unless they are named like a result; an empty table gives no rows.
     """
     # A Python worker keeps a broadcast from task to task, and with it the machine and the paths it has found.
@@ -63,14 +64,24 @@ def decoded(ids: pa.Array, model: PieceModel) -> list[str | None]:
     runs = list(map(_as_text, pc.binary_join(pa.ListArray.from_arrays(cuts, surfaces), b"").to_pylist()))
     piece_ids, texts = set(model.ids.values()), []
     for (first, after), is_null in zip(pairwise(np.searchsorted(cuts, bounds)), ids.is_null().to_pylist()):
-        text = "".join(runs[first:after])
-        if model.dummy_prefix and text.startswith(" "):
-            opening = next(token for token in flat[cuts[first] :] if model.surfaces[token])
-            text = text[1:] if opening in piece_ids else text
-        texts.append(None if is_null else text)
+        n_spaces = _n_opening_spaces(flat[cuts[first] : cuts[after]], piece_ids, model)
+        texts.append(None if is_null else "".join(runs[first:after])[n_spaces:])
     return texts
 
 
+def _n_opening_spaces(ids: np.ndarray, piece_ids: set[int], model: PieceModel) -> int:
+    """How many spaces go at the start: the first piece's, and if spaces are squeezed, each one's until text begins."""
+    n_spaces = 0
+    if model.dummy_prefix or model.squeezes_spaces:
+        for token in filter(model.surfaces.__getitem__, ids):
+            if token not in piece_ids:
+                break
+            n_spaces += model.surfaces[token].startswith(b" ")
+            if not model.squeezes_spaces or model.surfaces[token] != b" ":
+                break
+    return n_spaces
+
+
 def _as_text(content: bytes) -> str:
     try:
         return content.decode()

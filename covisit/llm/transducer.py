@@ -17,6 +17,7 @@ from math import inf
 
 import numpy as np
 
+from covisit.llm.normaliser import Normaliser
 from covisit.llm.piece_model import SPACE_MARK, PieceModel
 from covisit.operators.components import lowest_connected
 
@@ -32,10 +33,11 @@ _EMIT = ""
 
 
 class Transducer:
-    """The normaliser, the pieces and the byte fallback, compiled into one machine."""
+    """The normaliser (see `normaliser`), followed by one machine for the pieces and the byte fallback."""
 
     def __init__(self, model: PieceModel):
         self._model = model
+        self._normalised = Normaliser(model)
         self._start = _compiled(model)
         self._segments = _segment_pattern(model)
         self._fallback_score = min(model.scores.values(), default=0) - _FALLBACK_PENALTY
@@ -44,9 +46,11 @@ class Transducer:
         self._outputs = _Memo(self._packed_ids, CACHED_PATHS)
 
     def encode(self, text: str) -> np.ndarray:
-        """The ids of a whole text."""
-        prefixed = " " + text if text and self._model.dummy_prefix else text
-        return np.frombuffer(b"".join(map(self._outputs.__getitem__, self._segments.findall(prefixed))), np.int32)
+        """The ids of a whole text. Without byte fallback, a run of unknown characters is one id."""
+        segments = self._segments.findall(self._normalised(text))
+        ids = np.frombuffer(b"".join(map(self._outputs.__getitem__, segments)), np.int32)
+        is_unknown = ids == self._model.unknown_id
+        return np.delete(ids, np.flatnonzero(is_unknown[1:] & is_unknown[:-1])) if is_unknown.any() else ids
 
     def shortest_path(self, segment: str) -> list[str]:
         """Compose the machine with an input, and return the labels of the cheapest path.

@@ -8,37 +8,53 @@ from itertools import product
 from pathlib import Path
 from random import Random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
+from covisit.llm.normaliser import Normaliser
 from covisit.llm.piece_model import PieceModel
 from covisit.llm.queries import PIECE_MODEL_FILE
-from covisit.llm.sentence_pieces import decode, encode
+from covisit.llm.sentence_pieces import decode, decoded, encode
 from covisit.llm.transducer import Transducer
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import frame
 
-TEXTS = st.text() | st.lists(st.sampled_from([*"ab.-=\n\r▁ 梦é", "the", "ing", " " * 7, "====", "<s>"])).map("".join)
+PLAIN = [*"ab.-=\n\r▁ 梦é", "the", "ing", " " * 7, "====", "<s>"]
+# A character map composes, expands, lower-cases or drops these, or turns them into spaces.
+REWRITTEN = [*"e\u0301\u0323\u1100\u1161\u11a8ｶﾞﬁ½¨AＴ\x00\x01\t\u3000\u200b▁ "]
+TEXTS = st.text() | st.one_of(st.lists(st.sampled_from(parts)).map("".join) for parts in (PLAIN, PLAIN + REWRITTEN))
+
+# Settings of the normaliser's message.
+WITHOUT_DUMMY_PREFIX, SQUEEZING_SPACES = b"\x18\x00", b"\x20\x01"
+
+
+def varint(value: int) -> bytes:
+    return bytes([value]) if value < 128 else bytes([128 + value % 128]) + varint(value // 128)
 
 
 def field(number: int, content: bytes) -> bytes:
-    return bytes([8 * number + 2, len(content)]) + content
+    return varint(8 * number + 2) + varint(len(content)) + content
+
 
+def character_map(**rules: str) -> bytes:
+    return field(3, SentencePieceNormalizer(**rules).serialized_normalizer_spec() + b"\x18\x01\x20\x00\x28\x01")
 
-def unigram_file() -> bytes:
+
+def unigram_file(byte_fallback: bool = True) -> bytes:
     """A model file whose pieces and scores are made up for the test."""
     random = Random(0)
     words = ["".join(letters) for size in (1, 2, 3) for letters in product("abt", repeat=size)]
-    pieces = [("<unk>", 2), *((f"<0x{byte:02X}>", 6) for byte in range(256))]
+    pieces = [("<unk>", 2), *((f"<0x{byte:02X}>", 6) for byte in range(256 * byte_fallback))]
     pieces += [(text, 1) for text in ["▁", "ing", *words, *(f"▁{word}" for word in words)]]
     listed = (
         field(1, field(1, text.encode()) + b"\x15" + struct.pack("<fBB", -random.randint(64, 640) / 64, 24, kind))
         for text, kind in pieces
     )
     with_byte_fallback, keeping_spaces = b"\x98\x02\x01", b"\x20\x00"
-    return b"".join(listed) + field(2, with_byte_fallback) + field(3, keeping_spaces)
+    return b"".join(listed) + field(2, with_byte_fallback * byte_fallback) + field(3, keeping_spaces)
 
 
 @pytest.fixture(scope="module")
@@ -46,10 +62,26 @@ def bpe_file() -> bytes:
     return Path(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE).read_bytes()
 
 
-@pytest.fixture(scope="module", params=["BPE", "BPE without a dummy prefix", "unigram"])
-def both(request, bpe_file) -> tuple[Transducer, SentencePieceProcessor]:
-    content = {"BPE": bpe_file, "unigram": unigram_file()}.get(request.param, bpe_file + field(3, b"\x18\x00"))
-    return Transducer(PieceModel.parse(content)), SentencePieceProcessor(model_proto=content)
+VARIANTS = {
+    "BPE": lambda bpe: bpe,
+    "BPE without a dummy prefix": lambda bpe: bpe + field(3, WITHOUT_DUMMY_PREFIX),
+    "BPE that only squeezes spaces": lambda bpe: bpe + field(3, WITHOUT_DUMMY_PREFIX + SQUEEZING_SPACES),
+    "BPE with NFKC and case folding": lambda bpe: bpe + character_map(rule_name="nmt_nfkc_cf"),
+    "unigram": lambda _: unigram_file(),
+    "unigram with NFKC, squeezing and no byte fallback": lambda _: (
+        unigram_file(byte_fallback=False) + character_map(rule_name="nmt_nfkc") + field(3, SQUEEZING_SPACES)
+    ),
+}
+
+
+@pytest.fixture(scope="module", params=VARIANTS)
+def model_file(request, bpe_file) -> bytes:
+    return VARIANTS[request.param](bpe_file)
+
+
+@pytest.fixture(scope="module")
+def both(model_file) -> tuple[Transducer, SentencePieceProcessor]:
+    return Transducer(PieceModel.parse(model_file)), SentencePieceProcessor(model_proto=model_file)
 
 
 @settings(max_examples=400, deadline=None, database=None)
@@ -86,6 +118,27 @@ def test_null_and_foreign_ids_decode_to_nothing(spark, bpe_file):
     assert [row.text for row in decode(rows, model).collect()] == [None, "", "the"]
 
 
-def test_a_model_that_rewrites_text_is_refused(bpe_file):
-    with pytest.raises(ValueError, match="removes spaces"):
-        PieceModel.parse(bpe_file + field(3, b"\x20\x01"))
+def test_opening_spaces_decode_as_in_the_library_under_every_normaliser(model_file):
+    model, library = PieceModel.parse(model_file), SentencePieceProcessor(model_proto=model_file)
+    choices = {library.piece_to_id(piece) for piece in ["<unk>", "<s>", "▁", "▁▁", "▁a", "ing", "<0x20>"]}
+    lists = [list(ids) for size in range(4) for ids in product(choices, repeat=size)]
+    assert decoded(pa.array(lists, pa.list_(pa.int32())), model) == [library.decode(ids) for ids in lists]
+
+
+def test_tables_are_normalised_on_the_executors(spark, bpe_file):
+    content = bpe_file + character_map(rule_name="nmt_nfkc") + field(3, SQUEEZING_SPACES)
+    library, rows = SentencePieceProcessor(model_proto=content), [*ODD_ROWS, (1, " ﬁne  cafe\u0301 " * 5000)]
+    for row in encode(documents(spark, rows), PieceModel.parse(content)).collect():
+        assert row.token_ids == library.encode(row.text or "")
+        assert row.round_trip == (library.decode(row.token_ids) == (row.text or ""))
+
+
+def test_the_longest_rule_wins_even_across_words(bpe_file, tmp_path):
+    (rules := tmp_path / "rules.tsv").write_text("61\t78\n61 20 62\t79 20 20 7A\n")
+    model = PieceModel.parse(bpe_file + character_map(rule_tsv=str(rules)) + field(3, SQUEEZING_SPACES))
+    assert Normaliser(model)("  a b  a c a ") == " y  z x c x"
+
+
+def test_a_model_that_would_give_other_ids_is_refused(bpe_file):
+    with pytest.raises(ValueError, match="user-defined"):
+        PieceModel.parse(bpe_file + field(1, field(1, b"<mask>") + b"\x18\x04"))
