@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 from covisit.functions.once import bound
 from covisit.llm.crf import STEM_LENGTHS, Chains, Tagger
 from covisit.llm.rows import mapped, restored, set_aside, whole_text
-from covisit.scratch import materialize, materialize_measured, short_lived
+from covisit.scratch import materialize, short_lived
 from covisit.session import small_table
 
 WORD = re.compile(r"\w+")
 
-# A cue marks tokens as toxic if this share of the documents that hold it are toxic, and if that is
-# at least exp(MIN_EVIDENCE) times likelier than under the sample's share of toxic text.
-MIN_PRECISION = 0.75
+# A cue marks tokens as toxic if a share and a number of the documents that hold it are toxic, and if that is
+# at least exp(MIN_EVIDENCE) times likelier than under the sample's share of toxic text. The second search leaves
+# out the documents that the first has explained, so that the cues of a rarer language or kind of abuse stand out.
+CUE_SEARCHES = ((0.75, 1), (0.5, 3))
 MIN_EVIDENCE = 9.0
 
 # How a sample is divided between clean and toxic documents.
@@ -114,27 +115,27 @@ def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_characte
 
 def _tagged(sample: DataFrame) -> DataFrame:
     """Add `tags` to a sample of `words`: true for those of toxic documents that have a cue for toxicity."""
-    sample, n_words, n_in_toxic = materialize_measured(
-        sample, "sample", F.expr("sum(size(words))"), F.expr("sum(size(words) * toxic)")
-    )
-    cues = _toxic_cues(sample, n_in_toxic / n_words) if n_in_toxic and n_in_toxic < n_words else []
+    sample = materialize(sample.withColumn("n_words", F.size("words")), "sample")
+    suspects, cues = materialize(_suspects(sample), "suspect-cues"), []
+    for min_precision, min_documents in CUE_SEARCHES:
+        explained = suspects.where(F.col("cue").isin(cues)).select("draw")
+        remaining = (table.join(explained, "draw", "left_anti") for table in (sample, suspects))
+        cues += _toxic_cues(*remaining, min_precision, min_documents)
     has_cue = F.transform("words", lambda word: F.exists(_cues(word), lambda cue: cue.isin(cues)))
-    clean = F.array_repeat(F.lit(False), F.size("words"))
+    clean = F.array_repeat(F.lit(False), F.col("n_words"))
     return sample.withColumn("tags", F.when(F.col("toxic") == 1, has_cue).otherwise(clean))
 
 
-def _toxic_cues(sample: DataFrame, usual_share: float) -> list[str]:
-    """The cues that toxic documents hold far more often than chance would have it.
+def _suspects(sample: DataFrame) -> DataFrame:
+    """Each mostly toxic `cue` with the `weight` of each toxic document that holds it, and that of all `clean` ones.
 
     A word with the same two neighbours is credited to one document only. Otherwise the near
     copies of one toxic text would make all its rare words look toxic. A document weighs more if it
     has the cue in several contexts, but only by their logarithm, since words come in bursts.
+    Weights are whole tenths, so that their sums do not depend on the order of the rows.
     """
     in_context = "(word, at) -> struct(word, xxhash64(get(words, at - 1), get(words, at + 1)) AS context)"
-    evidence = (
-        f"n * (share * ln(share / {usual_share}) + if(share < 1, (1 - share) * ln((1 - share) / {1 - usual_share}), 0))"
-    )
-    found = (
+    return (
         sample.selectExpr("draw", "toxic", f"inline(transform(words, {in_context}))")
         .groupBy("word", "context", "toxic")
         .agg(F.min("draw").alias("draw"))
@@ -142,10 +143,30 @@ def _toxic_cues(sample: DataFrame, usual_share: float) -> list[str]:
         .count()
         .withColumn("cue", F.explode(F.array_distinct(_cues(F.col("word")))))
         .groupBy("cue", "draw", "toxic")
-        .agg(F.expr("bigint(round(10 + 10 * ln(sum(count)))) AS tenths"))
+        .agg(F.expr("bigint(round(10 + 10 * ln(sum(count)))) AS weight"))
         .groupBy("cue")
-        .agg(F.expr("sum(tenths) / 10 AS n"), F.expr("sum(tenths * toxic) / sum(tenths) AS share"))
-        .where(f"share >= {max(MIN_PRECISION, usual_share)} AND {evidence} >= {MIN_EVIDENCE}")
+        .agg(
+            F.expr("sum(weight * (1 - toxic)) AS clean"),
+            F.expr("sum(weight * toxic) / sum(weight) AS share"),
+            F.expr("collect_list(if(toxic = 1, struct(draw, weight), NULL)) AS holders"),
+        )
+        .where(F.col("share") >= min(precision for precision, _ in CUE_SEARCHES))
+        .select("cue", "clean", F.inline("holders"))
+    )
+
+
+def _toxic_cues(sample: DataFrame, suspects: DataFrame, min_precision: float, min_documents: int) -> list[str]:
+    """The cues that the sample's toxic documents hold far more often than chance would have it."""
+    usual = sample.selectExpr("try_divide(sum(n_words * toxic), sum(n_words))").first()[0]
+    if not usual or usual == 1:
+        return []
+    evidence = f"n * (share * ln(share / {usual}) + if(share < 1, (1 - share) * ln((1 - share) / {1 - usual}), 0))"
+    found = (
+        suspects.groupBy("cue", "clean")
+        .agg(F.sum("weight").alias("toxic"), F.count("*").alias("n_documents"))
+        .where(F.col("n_documents") >= min_documents)
+        .selectExpr("cue", "(toxic + clean) / 10 AS n", "toxic / (toxic + clean) AS share")
+        .where(f"share >= {max(min_precision, usual)} AND {evidence} >= {MIN_EVIDENCE}")
     )
     return [row.cue for row in found.collect()]
 

@@ -65,6 +65,16 @@ def test_labelled_tokens_teach_that_a_word_depends_on_its_neighbour(spark):
     assert [(span.begin, span.end) for span in scored.spans] == [(13, 25)]
 
 
+def test_a_rare_insult_is_learned_from_the_documents_that_the_common_ones_leave_unexplained(spark):
+    rare = [(n, f"{text_of(n)} quaxol") for n in (241, 242, 243, 244)]
+    mislabelled = [(n, f"{text_of(n)} bystander") for n in (245, 247)]
+    rows = [(n, text_of(n)) for n in range(240)] + rare + mislabelled
+    labels = frame(spark, LABELS, [(n, int(n % 6 == 0 or n > 240)) for n, _ in rows])
+    unseen = documents(spark, [(0, "you quaxol and quaxol"), (1, "you bystander and bystander")])
+    scored = score_toxicity(unseen, learn_toxicity(documents(spark, rows), labels)).orderBy("doc_id").collect()
+    assert [row.score >= 0.7 for row in scored] == [True, False]
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 0)], [(0, 1)]])
 def test_nothing_is_found_without_both_kinds_of_label(spark, labels):
     docs = documents(spark, [(0, text_of(0))])
