@@ -1,6 +1,6 @@
 """From crawled documents to the token ids of a training mix.
 
-    python corpus_pipeline.py --tables /data/tables --output /data/training-ids
+    python corpus_pipeline.py --tables /data/tables --output /data/training-ids [--stages /data/stages]
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. Texts of
 any length are read whole, further columns pass through, and an empty table stays empty.
@@ -9,7 +9,7 @@ any length are read whole, further columns pass through, and an empty table stay
 from __future__ import annotations
 
 import argparse
-from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +21,9 @@ from covisit.llm.mixing import apply_mix, cycled_weights, plan_mix
 from covisit.llm.queries import SOURCE_WEIGHTS, piece_model, read_table
 from covisit.llm.rows import restored, set_aside
 from covisit.llm.sentence_pieces import encode
-from covisit.scratch import result_only
+from covisit.scratch import result_only, short_lived
 from covisit.session import build_session
+from covisit.sources import filesystem
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,16 +78,49 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`; each result is written as Parquet and read back for the next."""
+    """Apply the stages to `documents`; each result is written as Parquet and read back for the next.
+
+    A stage's result is a scratch table of the next, so it is freed as soon as that one is done.
+    """
+
+    def result_of(n_stages: int) -> DataFrame:
+        if not n_stages:
+            return read_table(spark, sf_dir)
+        name, stage = STAGES[n_stages - 1]
+        return result_only(spark, name, lambda: stage(spark, result_of(n_stages - 1), sf_dir))
+
+    return result_of(len(STAGES))
+
+
+def resume(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Like `run`, but each result stays below `folder`, so that a stopped run goes on after its last finished stage.
+
+    An unfinished write is passed over. If a file of `documents` has changed, all stages run again;
+    after a change to the stages or the vocabulary, name a new folder.
+    """
     docs = read_table(spark, sf_dir)
+    root = f"{folder}/input-{_files_digest(docs)}"
     for name, stage in STAGES:
-        docs = result_only(spark, name, partial(stage, spark, docs, sf_dir))
+        finished = f"{root}/{name}/attempt-*/_SUCCESS"
+        if not filesystem.count_matching(spark, finished):
+            with short_lived(spark):
+                stage(spark, docs, sf_dir).write.parquet(f"{root}/{name}/attempt-{uuid4().hex}")
+        docs = spark.read.parquet(filesystem.matching(spark, finished)[0].removesuffix("/_SUCCESS"))
     return docs
 
 
+def _files_digest(table: DataFrame) -> str:
+    """A hash of the path, size and time of each file that holds rows of a table."""
+    files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return files.selectExpr("hex(coalesce(bit_xor(xxhash64(*)), 0))").first()[0]
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn documents into the token ids of a training mix.")
     parser.add_argument("--tables", required=True, help="the folder that holds documents.parquet")
     parser.add_argument("--output", required=True, help="a new folder for the result")
+    parser.add_argument("--stages", help="a folder that keeps each stage's result, for a stopped run to go on from")
     arguments = parser.parse_args()
-    run(build_session("corpus pipeline"), arguments.tables).write.parquet(arguments.output)
+    session = build_session("corpus pipeline")
+    result = resume(session, arguments.tables, arguments.stages) if arguments.stages else run(session, arguments.tables)
+    result.write.parquet(arguments.output)

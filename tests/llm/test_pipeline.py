@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from random import Random
 
+import pytest
+
 import corpus_pipeline
 from covisit.llm.queries import piece_model
 from covisit.llm.sentence_pieces import decode
+from covisit.sources import filesystem
 from tests.llm.corpus import ODD_ROWS, edited, prose, tally
 from tests.support import frame
 
@@ -47,3 +50,45 @@ def test_odd_rows_and_no_rows(spark, tmp_path):
         table(spark, rows).write.parquet(str(tmp_path / name / "documents.parquet"))
         result = corpus_pipeline.run(spark, str(tmp_path / name)).collect()
         assert len({tuple(row.token_ids) for row in result}) == n_texts and all(row.round_trip for row in result)
+
+
+def test_a_stage_is_freed_once_the_next_is_done(spark, tmp_path, monkeypatch):
+    inputs = []
+
+    def stage(spark, docs, sf_dir):
+        inputs.append(docs.inputFiles()[0])
+        assert {file for file in inputs if filesystem.exists(spark, file)} == {inputs[0], inputs[-1]}
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stage) for name in "abcd"])
+    table(spark, ODD_ROWS).write.parquet(str(tmp_path / "documents.parquet"))
+    assert tally(corpus_pipeline.run(spark, str(tmp_path))) == tally(table(spark, ODD_ROWS))
+    assert [filesystem.exists(spark, file) for file in inputs] == [True, False, False, False]
+
+
+def test_a_stopped_run_goes_on_and_a_changed_input_starts_again(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def appending(name):
+        def stage(spark, docs, sf_dir):
+            calls.append(name)
+            if calls == ["a", "b"]:
+                raise OSError("stopped")
+            return docs.selectExpr(f"concat(text, '{name}') AS text")
+
+        return name, stage
+
+    def resumed():
+        return sorted(row.text for row in corpus_pipeline.resume(spark, str(tmp_path), f"{tmp_path}/stages").collect())
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(appending, "ab")))
+    table(spark, [(1, "x")]).write.parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(OSError, match="stopped"):
+        resumed()
+    # A half-written file, made up for the test.
+    (unfinished := next(tmp_path.glob("stages/*")) / "b" / "attempt-0").mkdir(parents=True)
+    (unfinished / "part-0.parquet").write_bytes(b"PAR1")
+    assert resumed() == resumed() == ["xab"] and "".join(calls) == "abb"
+
+    table(spark, [(2, "y")]).write.mode("append").parquet(str(tmp_path / "documents.parquet"))
+    assert resumed() == ["xab", "yab"] and "".join(calls) == "abbab"
