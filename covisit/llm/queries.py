@@ -22,6 +22,7 @@ from covisit.llm.piece_model import PieceModel
 from covisit.llm.sentence_pieces import encode
 from covisit.llm.sharding import write_shards
 from covisit.llm.toxicity import learn_toxicity, score_toxicity
+from covisit.llm.winnowing import with_fingerprints
 from covisit.scratch import new_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -51,6 +52,11 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def document_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's fingerprint, and marks by which any eight tokens that it shares with another are found."""
+    return with_fingerprints(read_table(spark, sf_dir)).select("doc_id", "fingerprint", "marks")
+
+
 def piece_encoding(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     docs = read_table(spark, sf_dir).select("doc_id", "text")

@@ -91,6 +91,23 @@ def likeness(marks: Column, other: Column) -> Column:
     return F.coalesce(bound(sets, ratio), F.lit(1.0))
 
 
+def matches(marks: Column, other: Column) -> Column:
+    """Where two texts agree: the first `position` and `other_position` of each hash that they share, in order."""
+
+    def meetings(ordered: Column) -> Column:
+        def meeting(mark: Column, at: Column) -> Column:
+            following = F.get(ordered, at + 1)
+            positions = F.struct(F.bitwise_not(mark.place).alias("position"), following.place.alias("other_position"))
+            return F.when((mark.hash == following.hash) & (mark.place < 0) & (following.place >= 0), positions)
+
+        return F.sort_array(F.array_compact(F.transform(ordered, meeting)))
+
+    # With its positions inverted, a text's first mark of a hash sorts right before the other text's first.
+    ours = F.transform(marks, lambda mark: F.struct(mark.hash, F.bitwise_not(mark.position).alias("place")))
+    theirs = F.transform(other, lambda mark: F.struct(mark.hash, mark.position.alias("place")))
+    return bound(F.sort_array(F.concat(ours, theirs)), meetings)
+
+
 def _n_runs(size: Column, length: int) -> Column:
     """How many runs of `length` an array has; a shorter array is one run unless it is empty."""
     return F.greatest(size - (length - 1), F.least(size, F.lit(1)))

@@ -46,6 +46,12 @@ def test_source_mix(spark, folder, texts):
     assert all(row.taken <= 2 * row.size for row in rows)
 
 
+def test_document_fingerprints(spark, folder, texts):
+    rows = rows_of(queries.document_fingerprints, spark, folder, "doc_id bigint, fingerprint string, marks array")
+    assert sorted(row.doc_id for row in rows) == sorted(texts)
+    assert len({(texts[row.doc_id], row.fingerprint) for row in rows}) == len(set(texts.values()))
+
+
 def test_piece_encoding(spark, folder, texts):
     library = SentencePieceProcessor(model_file=str(Path(os.environ["TOKENIZER_DIR"], queries.PIECE_MODEL_FILE)))
     rows = rows_of(queries.piece_encoding, spark, folder, "doc_id bigint, n_tokens bigint, token_ids array<int>")

@@ -7,7 +7,16 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from covisit.llm.winnowing import BASE, MODULUS, gram_hashes, likeness, window_minima, winnow, with_fingerprints
+from covisit.llm.winnowing import (
+    BASE,
+    MODULUS,
+    gram_hashes,
+    likeness,
+    matches,
+    window_minima,
+    winnow,
+    with_fingerprints,
+)
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, documents, runs_python
 from tests.support import frame
@@ -41,6 +50,16 @@ def test_long_matches_are_always_found_in_place_and_short_ones_never(spark, n_sh
         assert shifts == ({3} if is_found else set())
 
 
+def test_matches_are_the_first_places_of_the_shared_hashes(spark):
+    random = Random(0)
+    rows = [tuple(" ".join(random.choices("xy", k=random.randrange(60))) for _ in "ab") for _ in range(100)]
+    pairs = frame(spark, "a string, b string", [*rows, (None, "x"), ("", None)])
+    marked = pairs.select(*(winnow(F.col(side)).alias(side) for side in "ab"))
+    for a, b, found in marked.select("a", "b", matches(F.col("a"), F.col("b"))).collect():
+        in_a, in_b = ({mark.hash: mark.position for mark in reversed(marks)} for marks in (a, b))
+        assert list(map(tuple, found)) == sorted((in_a[shared], in_b[shared]) for shared in in_a.keys() & in_b.keys())
+
+
 def test_likeness_ignores_case_and_punctuation_and_needs_no_spaces(spark):
     unspaced = "".join(chr(0x4E00 + 7 * at) for at in range(400))
     rows = [
