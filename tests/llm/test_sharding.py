@@ -31,6 +31,15 @@ def test_only_oversized_buckets_split(spark, any_limits, limit):
     assert not runs_python(sharded)
 
 
+def test_added_documents_move_only_those_of_the_shards_that_overflow(spark):
+    before, after = (assign_shards(documents(spark, ROWS[:n]), 2_000).collect() for n in (250, 300))
+    shards = {row.doc_id: row.shard for row in after}
+    for row in before:
+        overflows = sum(other.n_bytes for other in after if other.shard.startswith(row.shard)) > 2_000
+        assert shards[row.doc_id].startswith(row.shard) and (shards[row.doc_id] != row.shard) == overflows
+    assert 0 < sum(shards[row.doc_id] != row.shard for row in before) < len(before)
+
+
 def test_repeated_rows_overflow_into_shards_that_fit(spark):
     rows = ROWS[:50] + [(7, "thirty bytes of the same text.")] * 100 + [(8, "x" * 1001)] * 2
     sharded = assign_shards(documents(spark, rows), 1000).collect()
