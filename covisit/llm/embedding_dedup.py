@@ -149,6 +149,8 @@ def _compare_tiles(meeting: pa.Table, axes: np.ndarray, threshold: float) -> pa.
     lengths = np.linalg.norm(vectors, axis=1)
     rotated = (vectors @ axes if vectors.shape[1] == len(axes) else vectors) / lengths[:, None]
     remaining = np.sqrt(np.cumsum(rotated[:, ::-1] ** 2, axis=1))[:, ::-1]
+    # Bounds only rule pairs out, so single precision will do for them; cosines are taken in double.
+    rotated, remaining = rotated.astype(np.float32), remaining.astype(np.float32)
 
     n_links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     for block in _blocks(low):
@@ -171,10 +173,12 @@ def still_possible(
 
     `remaining[row, at]` is the length of a unit vector's coordinates from `at` on.
     """
-    sums = np.zeros((len(a), len(b)))
+    # Rounding takes less from a bound than half an epsilon for each coordinate and each further operation.
+    least = threshold - _MARGIN - (rotated.shape[1] + 10) * float(np.finfo(rotated.dtype).eps)
+    sums = np.zeros((len(a), len(b)), rotated.dtype)
     for begin, end in pairwise([0, *(int(share * rotated.shape[1]) for share in _STAGES)]):
         sums += rotated[a, begin:end] @ rotated[b, begin:end].T
-        possible = sums + np.outer(remaining[a, end], remaining[b, end]) >= threshold - _MARGIN
+        possible = sums + np.outer(remaining[a, end], remaining[b, end]) >= least
         in_a, in_b = possible.any(axis=1), possible.any(axis=0)
         a, b, sums = a[in_a], b[in_b], sums[in_a][:, in_b]
         if not sums.size:

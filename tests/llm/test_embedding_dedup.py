@@ -49,3 +49,16 @@ def test_bounds_dismiss_strangers_before_their_last_coordinates_are_read():
     units[:, 48:] = nan
     a, b = still_possible(units, remaining, np.arange(100), np.arange(100, 200), 0.9)
     assert (a.tolist(), b.tolist()) == ([7], [150])
+
+
+def test_single_precision_bounds_keep_pairs_right_at_the_threshold():
+    generator = np.random.default_rng(3)
+    for size in [8, 64, 1536] * 100:
+        # The two differ in their first coordinate only, so every bound is as tight as it can be.
+        units = np.tile(generator.normal(size=size), (2, 1))
+        units[1, 0] *= -1
+        units /= np.linalg.norm(units, axis=1, keepdims=True)
+        remaining = np.sqrt(np.cumsum(units[:, ::-1] ** 2, axis=1))[:, ::-1]
+        rounded = units.astype(np.float32), remaining.astype(np.float32)
+        a, b = still_possible(*rounded, np.array([0]), np.array([1]), float(units[0] @ units[1]))
+        assert len(a) == len(b) == 1
