@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import RDD
 from pyspark.sql import DataFrame
 
 from covisit.operators.lanczos import ROUGH, singular_vectors
@@ -98,7 +99,7 @@ def implicit_factors(
     raise ArithmeticError(f"the factors did not settle in {MAX_SWEEPS} sweeps")
 
 
-def _start(matrix: VisitMatrix, rank: int) -> tuple[DataFrame, _Sweep]:
+def _start(matrix: VisitMatrix, rank: int) -> tuple[RDD, _Sweep]:
     """Rough singular vectors as the first item factors, padded with zeros if there are too few."""
     vectors, coefficients, values = singular_vectors(matrix, rank, ROUGH)
     padded = np.pad(coefficients, ((0, 0), (0, rank - len(values))))
@@ -106,7 +107,7 @@ def _start(matrix: VisitMatrix, rank: int) -> tuple[DataFrame, _Sweep]:
     return vectors, _Sweep(lambda rows: rows @ padded, _LeastSquares(gram))
 
 
-def _fit_items(matrix: VisitMatrix, reports: DataFrame, user_gram: np.ndarray) -> tuple[_Sweep, float]:
+def _fit_items(matrix: VisitMatrix, reports: RDD, user_gram: np.ndarray) -> tuple[_Sweep, float]:
     """The next sweep from the users' summed reports, and the share of the loss that is explained."""
     rank, items = len(user_gram), _LeastSquares(user_gram).solve
 

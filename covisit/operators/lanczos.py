@@ -2,7 +2,7 @@
 
 The method is block Lanczos with thick restarts (Wu and Simon, 2000; Zhou and Saad, 2008). MLlib's
 `computeSVD` keeps all factors in one process and reads the data once per vector. Here the factors
-stay in a table, a pass advances a whole block of vectors, and only the small matrix of their inner
+stay spread out, a pass advances a whole block of vectors, and only the small matrix of their inner
 products is collected.
 
 After a pass, each item's row is `[best vectors so far | new block | A'A new block]`. The first two
@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark import RDD
 
 from covisit.operators.visit_matrix import VisitMatrix, unchanged
 
@@ -49,10 +49,10 @@ _ROUNDING = 1e-13
 _ZERO_EIGENVALUE = 1e-12
 
 
-def singular_vectors(matrix: VisitMatrix, rank: int, accuracy: Accuracy) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+def singular_vectors(matrix: VisitMatrix, rank: int, accuracy: Accuracy) -> tuple[RDD, np.ndarray, np.ndarray]:
     """Item vectors X, coefficients C such that XC are the factors, and the singular values."""
     width = rank + SPARE_VECTORS
-    vectors, estimate = _iterate(matrix, matrix.random_vectors(width), np.eye(width), rank, accuracy)
+    vectors, estimate = _iterate(matrix, matrix.placed(matrix.random_vectors(width)), np.eye(width), rank, accuracy)
     if estimate.is_drowned(rank, accuracy):
         # The first pass mixed the dominant vector into all others, and its rounding errors stayed.
         # Starting again from vectors that are already apart sheds them.
@@ -61,8 +61,8 @@ def singular_vectors(matrix: VisitMatrix, rank: int, accuracy: Accuracy) -> tupl
 
 
 def _iterate(
-    matrix: VisitMatrix, vectors: DataFrame, first_block: np.ndarray, rank: int, accuracy: Accuracy
-) -> tuple[DataFrame, _Estimate]:
+    matrix: VisitMatrix, vectors: RDD, first_block: np.ndarray, rank: int, accuracy: Accuracy
+) -> tuple[RDD, _Estimate]:
     estimate = _Estimate(np.zeros(0), np.zeros(0), best=first_block[:, :0], next_block=first_block)
     for passes in range(1, MAX_PASSES + 1):
         vectors, inner = _next_pass(matrix, vectors, estimate.best, estimate.next_block)
@@ -74,8 +74,8 @@ def _iterate(
 
 
 def _next_pass(
-    matrix: VisitMatrix, vectors: DataFrame, best: np.ndarray, next_block: np.ndarray
-) -> tuple[DataFrame, np.ndarray]:
+    matrix: VisitMatrix, vectors: RDD, best: np.ndarray, next_block: np.ndarray
+) -> tuple[RDD, np.ndarray]:
     """The items' next rows, and the inner products of their columns."""
     return matrix.sweep(
         vectors,

@@ -6,11 +6,15 @@
 * A *message* carries vectors from a block to a shard or back. It names no items, because both ends
   list them in the same order: by the number of the other end, their `peers`, and then by item.
   A block's `routes` are the positions of its items in that order.
+
+Shards and blocks are built as rows of tables, and then `loaded` as *parts* that hold numpy arrays.
 """
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from types import SimpleNamespace
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +22,17 @@ import pyarrow as pa
 from covisit.operators.arrays import as_one_list
 
 SHARD = "users array<string>, lengths array<int>, columns array<int>, items array<bigint>, peers array<bigint>"
-BLOCK = "id bigint, items array<bigint>, peers array<bigint>, routes array<int>, width int, vectors binary"
-MESSAGE = "sender bigint, recipient bigint, vectors binary"
+BLOCK = "id bigint, items array<bigint>, peers array<bigint>, routes array<int>, width int, row_sums binary"
+INTRODUCTION = "sender bigint, recipient bigint, vectors binary, items array<bigint>"
+
+Part = SimpleNamespace
+# The sender, the recipient and the vectors.
+Message = tuple[int, int, np.ndarray]
+
+# A task holds the vectors of this many users at a time, however many its shard has.
+USERS_AT_ONCE = 8192
+
+_ARRAY_TYPES = {"lengths": np.int32, "columns": np.int32, "routes": np.int32, "items": np.int64, "peers": np.int64}
 
 # 2^64 over the golden ratio, for multiplicative hashing.
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -58,86 +71,90 @@ def new_shard(baskets: pa.Table, layout: BlockLayout) -> pa.Table:
     return pa.table({name: as_one_list(values) for name, values in fields.items()})
 
 
-def introductions(shard: pa.Table) -> pa.Table:
+def introductions(shard: Part) -> Iterator[tuple]:
     """A shard's first messages. They do name their items, and carry its part of their row sums in A'A."""
-    _, starts = np.unique(field(shard, "peers"), return_index=True)
-    items = pa.array(np.split(field(shard, "items"), starts[1:]))
-    return to_blocks(shard, field(shard, "lengths")[:, None]).append_column("items", items)
+    _, starts = np.unique(shard.peers, return_index=True)
+    messages = to_blocks(shard, [shard.lengths[:, None]])
+    for (sender, recipient, sums), items in zip(messages, np.split(shard.items, starts[1:])):
+        yield sender, recipient, sums.tobytes(), items.tolist()
 
 
 def new_block(messages: pa.Table, width: int) -> pa.Table:
-    """A block from the `introductions` that it gets, with reproducible random vectors.
-
-    These are longer for the well-connected items on which leading factors rest. Their columns are
-    made orthonormal: a dominant item would leave them all but parallel, and the rounding errors of
-    such a start are never made up for.
-    """
+    """A block from the `introductions` that it gets, with all that `with_random_vectors` needs."""
     messages = messages.sort_by("sender")
     named = messages["items"].combine_chunks()
     items, routes = np.unique(named.flatten().to_numpy(), return_inverse=True)
     peers = np.repeat(messages["sender"].to_numpy(), named.value_lengths())
     lists = {"items": items, "peers": peers, "routes": routes.astype(np.int32)}
     block = pa.table({"id": messages["recipient"][:1]} | {name: as_one_list(values) for name, values in lists.items()})
-    uniform = np.random.default_rng(block["id"][0].as_py()).uniform(-1, 1, (len(items), width))
-    left, _, right = np.linalg.svd(uniform * item_sums(block, messages), full_matrices=False)
-    return with_vectors(block, left @ right)
-
-
-def field(row: pa.Table, name: str) -> np.ndarray:
-    """One of the arrays of a shard or block."""
-    return row[name][0].values.to_numpy().astype(np.int64, copy=False)
-
-
-def vectors_of(block: pa.Table) -> np.ndarray:
-    """A block's vectors, one row per item."""
-    return np.frombuffer(block["vectors"][0].as_buffer()).reshape(-1, block["width"][0].as_py())
+    row_sums = np.bincount(routes, np.frombuffer(b"".join(messages["vectors"].to_pylist())))
+    return block.append_column("width", pa.array([width], pa.int32())).append_column("row_sums", [[row_sums.tobytes()]])
 
 
-def with_vectors(block: pa.Table, vectors: np.ndarray) -> pa.Table:
-    """The block with other vectors."""
-    packed = {"width": pa.array([vectors.shape[1]], pa.int32()), "vectors": [vectors.tobytes()]}
-    return pa.table(dict(zip(block.column_names, block.columns)) | packed)
+def loaded(row: Mapping[str, Any]) -> Part:
+    """A shard or block with numpy arrays."""
+    arrays = {name: np.array(row[name], kind) for name, kind in _ARRAY_TYPES.items() if name in row}
+    return Part(**{**row, **arrays})
 
 
-def to_shards(block: pa.Table, vectors: np.ndarray) -> pa.Table:
-    """The messages that bring each item's vector to the shards that use it."""
-    return _messages(block, vectors[field(block, "routes")])
-
+def with_random_vectors(block: Part) -> Part:
+    """The block with reproducible random vectors.
 
-def user_sums(shard: pa.Table, messages: pa.Table) -> np.ndarray:
-    """For each user of a shard, the sum of the vectors that their items sent."""
-    return _per_user(shard, _contents(shard, messages))
+    These are longer for the well-connected items on which leading factors rest. Their columns are
+    made orthonormal: a dominant item would leave them all but parallel, and the rounding errors of
+    such a start are never made up for.
+    """
+    uniform = np.random.default_rng(block.id).uniform(-1, 1, (len(block.items), block.width))
+    left, _, right = np.linalg.svd(uniform * np.frombuffer(block.row_sums)[:, None], full_matrices=False)
+    return with_vectors(block, left @ right)
 
 
-def to_blocks(shard: pa.Table, responses: np.ndarray) -> pa.Table:
-    """The messages that bring each item the summed `responses` of its users in this shard."""
-    return _messages(shard, _per_item(shard, responses))
+def with_vectors(block: Part, vectors: np.ndarray) -> Part:
+    """The block with other `vectors`, one row per item."""
+    return Part(id=block.id, items=block.items, peers=block.peers, routes=block.routes, vectors=vectors)
 
 
-def item_sums(block: pa.Table, messages: pa.Table) -> np.ndarray:
+def to_shards(block: Part, vectors: np.ndarray) -> Iterator[Message]:
+    """The messages that bring each item's vector to the shards that use it."""
+    return ((sender, recipient, vectors[routes]) for sender, recipient, routes in _messages(block, block.routes))
+
+
+def user_sums(shard: Part, received: list[np.ndarray]) -> Iterator[np.ndarray]:
+    """For each user of a shard, the sum of the vectors that their items sent; some users at a time."""
+    by_position = np.concatenate(received).T.copy()
+    done = 0
+    for first in range(0, len(shard.lengths), USERS_AT_ONCE):
+        lengths = shard.lengths[first : first + USERS_AT_ONCE]
+        columns = shard.columns[done : done + lengths.sum()].astype(np.intp)
+        starts = np.cumsum(lengths) - lengths
+        yield np.array([np.add.reduceat(x[columns], starts) for x in by_position]).T
+        done += len(columns)
+
+
+def to_blocks(shard: Part, responses: Iterable[np.ndarray]) -> Iterator[Message]:
+    """The messages that bring each item the summed `responses` of its users, given for some users at a time."""
+    sums, first, done = None, 0, 0
+    for some in responses:
+        lengths = shard.lengths[first : first + len(some)]
+        columns = shard.columns[done : done + lengths.sum()].astype(np.intp)
+        if sums is None:
+            sums = np.zeros((some.shape[1], len(shard.peers)))
+        for total, y in zip(sums, some.T):
+            total += np.bincount(columns, np.repeat(y, lengths), len(total))
+        first, done = first + len(some), done + len(columns)
+    return _messages(shard, sums.T)
+
+
+def item_sums(block: Part, received: list[np.ndarray]) -> np.ndarray:
     """For each item of a block, the sum of what the shards sent it."""
-    routes = field(block, "routes")
-    return np.array([np.bincount(routes, y) for y in _contents(block, messages).T]).T
-
-
-def _per_user(shard: pa.Table, item_vectors: np.ndarray) -> np.ndarray:
-    lengths, columns = field(shard, "lengths"), field(shard, "columns")
-    starts = np.cumsum(lengths) - lengths
-    return np.array([np.add.reduceat(x[columns], starts) for x in item_vectors.T.copy()]).T
-
-
-def _per_item(shard: pa.Table, user_vectors: np.ndarray) -> np.ndarray:
-    lengths, columns = field(shard, "lengths"), field(shard, "columns")
-    return np.array([np.bincount(columns, np.repeat(y, lengths)) for y in user_vectors.T]).T
-
-
-def _messages(sender: pa.Table, vectors: np.ndarray) -> pa.Table:
-    recipients, starts = np.unique(field(sender, "peers"), return_index=True)
-    contents = [part.tobytes() for part in np.split(vectors, starts[1:])]
-    senders = pa.repeat(sender["id"][0], len(recipients))
-    return pa.table({"sender": senders, "recipient": recipients, "vectors": contents})
+    sums, done = np.zeros((len(block.items), received[0].shape[1])), 0
+    for vectors in received:
+        sums[block.routes[done : done + len(vectors)]] += vectors
+        done += len(vectors)
+    return sums
 
 
-def _contents(recipient: pa.Table, messages: pa.Table) -> np.ndarray:
-    joined = b"".join(messages.sort_by("sender")["vectors"].to_pylist())
-    return np.frombuffer(joined).reshape(len(recipient["peers"][0]), -1)
+def _messages(sender: Part, rows: np.ndarray) -> Iterator[Message]:
+    recipients, starts = np.unique(sender.peers, return_index=True)
+    for recipient, part in zip(recipients.tolist(), np.split(rows, starts[1:])):
+        yield sender.id, recipient, np.ascontiguousarray(part)

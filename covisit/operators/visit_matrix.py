@@ -1,14 +1,16 @@
 """The 0/1 user-by-item matrix A, laid out for repeated products with tables of item vectors.
 
 Factor models need the same *sweep* again and again: add up the vectors of each user's items, let
-the user respond with a vector, and add up the responses of each item's users. Here a sweep takes
-two shuffles of vectors, while the matrix stays in place. Neither users nor items ever have to fit
-one machine:
+the user respond with a vector, and add up the responses of each item's users. Here the matrix and
+the item vectors both stay in place during a sweep. Neither users nor items ever have to fit one
+machine:
 
 * Users are packed into shards of bounded size, those of the same city together, and items into
   blocks by sorted ranges, so a shard deals with few blocks. An item's vector goes once to each shard
   that needs it, and one partial sum comes back. So a project with a third of all visits costs one
   vector per shard.
+* A block lives in the partition of the shard that uses most of its items, and only messages between
+  partitions are shuffled. Sweeps run on RDDs, which keep their partitioning through a checkpoint.
 * A user with too many items for one shard is split over several, whose sums are added up in an
   extra step that involves only those shards.
 """
@@ -16,35 +18,40 @@ one machine:
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from typing import Self
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from covisit.functions.ids import city_and_project, item_key
-from covisit.operators.arrays import as_lists, rebatched, single_rows, to_matrix
+from covisit.operators.arrays import rebatched, single_rows
 from covisit.operators.baskets import baskets
 from covisit.operators.matrix_parts import (
     BLOCK,
-    MESSAGE,
+    INTRODUCTION,
     SHARD,
     BlockLayout,
-    field,
+    Message,
+    Part,
     introductions,
     item_sums,
+    loaded,
     new_block,
     new_shard,
     to_blocks,
     to_shards,
     user_sums,
-    vectors_of,
+    with_random_vectors,
     with_vectors,
 )
-from covisit.operators.skew import oversized_groups
-from covisit.scratch import Iterate, materialize, materialize_measured, measured
+from covisit.operators.skew import rare_oversized_groups, top_per_group
+from covisit.scratch import Iterate, materialize, materialize_measured
 
 VISITS_PER_SHARD = 500_000
 VISITS_PER_BLOCK = 125_000
@@ -53,6 +60,8 @@ MAX_COLLECTED_SUMS = 128
 MAX_ITEM_RANGES = 50_000
 _SAMPLES_PER_RANGE = 16
 _VISITS_WORTH_A_TASK = 50_000
+# How far apart `monotonically_increasing_id` starts the partitions.
+_IDS_PER_PARTITION = 2**33
 
 # Maps a matrix to one with as many rows, treating each row on its own.
 RowMap = Callable[[np.ndarray], np.ndarray]
@@ -65,14 +74,31 @@ def unchanged(rows: np.ndarray) -> np.ndarray:
     return rows
 
 
+class _Placement(NamedTuple):
+    """The partition of each shard and block; `homes` has one for each range of items."""
+
+    n_partitions: int
+    blocks_per_range: int
+    homes: np.ndarray
+
+    def of_shard(self, shard: int) -> int:
+        """The partition that packed it; further shards of that partition go to the next ones."""
+        return sum(divmod(abs(shard), _IDS_PER_PARTITION)) % self.n_partitions
+
+    def of_block(self, block: int) -> int:
+        """The home of its range; further blocks of that range go to the next partitions."""
+        item_range, number = divmod(block, self.blocks_per_range)
+        return (int(self.homes[item_range]) + number) % self.n_partitions
+
+
 class VisitMatrix:
     """The matrix of a table of distinct visits; use it in a `with` block.
 
-    Its methods pass around *item vectors*: a DataFrame of blocks, as `matrix_parts` defines them.
+    Its methods pass around *item vectors*: an RDD of `placed` blocks, as `matrix_parts` defines them.
     """
 
     def __init__(self, visits: DataFrame):
-        large = oversized_groups(visits, ["user_id"], ITEMS_PER_USER_PIECE)
+        large = rare_oversized_groups(visits, ["user_id"], ITEMS_PER_USER_PIECE)
         users = baskets(visits, ["user_id"], item_key(), large, ITEMS_PER_USER_PIECE)
         users, self.n_visits = materialize_measured(users, "baskets", F.expr("coalesce(sum(size(members)), 0)"))
         cores = visits.sparkSession.sparkContext.defaultParallelism
@@ -81,12 +107,15 @@ class VisitMatrix:
         self._layout = _block_layout(users, self.n_visits, max(busy_cores, math.ceil(self.n_visits / VISITS_PER_BLOCK)))
         self._has_split_users = large is not None
         self._shards = materialize(self._packed(users, n_partitions), "visit-matrix")
+        self._spark = visits.sparkSession
+        self._placement = _Placement(n_partitions, self._layout.blocks_per_range, self._homes(n_partitions))
         # What sweeps need of the shards. Should an executor lose its part, it is read again from the table.
-        self._resident = self._shards.select("id", "lengths", "columns", "peers").repartition(n_partitions, "id")
+        needed = self._shards.selectExpr("id", "lengths", "columns", "peers", "if(id < 0, users, NULL) AS users")
+        self._resident = self._dealt(needed, self._placement.of_shard)
         self._state = Iterate("item-vectors")
 
     def __enter__(self) -> Self:
-        self._resident.persist()
+        self._resident.persist(StorageLevel.MEMORY_AND_DISK)
         return self
 
     def __exit__(self, *failure: object) -> None:
@@ -112,79 +141,131 @@ class VisitMatrix:
         pieces = _map_rows(users.where("n_tiles > 1"), lambda piece: new_shard(piece, layout), SHARD)
         return shards.unionByName(pieces.withColumn("id", -1 - F.monotonically_increasing_id()))
 
+    def _homes(self, n_partitions: int) -> np.ndarray:
+        """For each range of items, the partition that uses most of them, unless that has twice its share."""
+        n_ranges = len(self._layout.cuts) + 1
+        homes = np.arange(n_ranges) * n_partitions // n_ranges
+        if n_partitions > 1:
+            wishes = (
+                self._shards.where("id >= 0")
+                .selectExpr(f"id div {_IDS_PER_PARTITION} AS home", "explode(peers) AS block")
+                .groupBy("home", F.expr(f"block div {self._layout.blocks_per_range} AS item_range"))
+                .count()
+                .groupBy("item_range")
+                .agg(F.expr("max(struct(count, home)).home AS home"), F.max("count").alias("count"))
+            )
+            granted = top_per_group(wishes, ["home"], [F.desc("count"), "item_range"], 2 * n_ranges // n_partitions)
+            for row in granted.collect():
+                homes[row.item_range] = row.home
+        return homes
+
+    def _dealt(self, rows: DataFrame, partition_of: Callable[[int], int]) -> RDD:
+        """The rows of shards or blocks as parts, each in its partition."""
+        addressed = _parts(rows).keyBy(lambda part: partition_of(part.id))
+        return _sent_off(addressed, self._placement.n_partitions)
+
     def random_vectors(self, width: int) -> DataFrame:
-        """Item vectors to start an iteration from."""
-        messages = _map_rows(self._shards, introductions, f"{MESSAGE}, items array<bigint>")
-        return messages.groupBy("recipient").applyInArrow(lambda received: new_block(received, width), BLOCK)
+        """A table of blocks to start an iteration from. Their vectors are drawn once they are `placed`."""
+        messages = _parts(self._shards.drop("users")).flatMap(introductions)
+        by_block = self._spark.createDataFrame(messages, INTRODUCTION, verifySchema=False).groupBy("recipient")
+        return by_block.applyInArrow(lambda received: new_block(received, width), BLOCK)
+
+    def placed(self, blocks: DataFrame) -> RDD:
+        """Item vectors from a table of blocks. This is the only time that blocks are shuffled."""
+        return self._dealt(blocks, self._placement.of_block).map(with_random_vectors, preservesPartitioning=True)
 
     def sweep(
         self,
-        vectors: DataFrame,
+        vectors: RDD,
         send: RowMap,
         respond: RowMap,
         update: Callable[[np.ndarray, np.ndarray], np.ndarray],
         measure: Measure,
-    ) -> tuple[DataFrame, np.ndarray]:
+    ) -> tuple[RDD, np.ndarray]:
         """The item vectors `update(X, A' respond(A send(X)))`, and the `total` of `measure` over them.
 
         The result is checkpointed, and takes the place of the previous sweep's.
         """
 
-        def through_users(shard: pa.Table, messages: pa.Table) -> pa.Table:
-            return to_blocks(shard, respond(user_sums(shard, messages)))
-
-        def through_piece(shard: pa.Table, response: pa.Table) -> pa.Table:
-            return to_blocks(shard, to_matrix(response["factors"]))
+        def through_users(shard: Part, received: list[np.ndarray]) -> Iterator[Message]:
+            return to_blocks(shard, map(respond, user_sums(shard, received)))
 
-        def receive(block: pa.Table, messages: pa.Table) -> pa.Table:
-            updated = update(vectors_of(block), item_sums(block, messages))
-            return with_vectors(block, updated).append_column("measure", [[measure(updated).tobytes()]])
+        def receive(block: Part, received: list[np.ndarray]) -> list[Part]:
+            return [with_vectors(block, update(block.vectors, item_sums(block, received)))]
 
-        sent = _sent(vectors, send)
-        returned = _deliver(*_of_whole_users(sent, self._resident), through_users, MESSAGE)
+        sent = self._sent(vectors, send)
+        returned = _deliver(sent, self._resident, through_users, _has_whole_users)
         if self._has_split_users:
-            responses, pieces = self._split_responses(sent, respond), self._resident.where("id < 0")
-            returned = returned.unionByName(_deliver(responses, pieces, through_piece, MESSAGE))
-        swept = _deliver(returned, vectors, receive, f"{BLOCK}, measure binary")
-        if self._layout.n_blocks > MAX_COLLECTED_SUMS:
-            swept = self._state.checkpoint(swept.drop("measure"))
-            return swept, self.total(swept, measure)
-        swept, measures = measured(self._state.checkpoint, swept, F.collect_list("measure"))
-        return swept.drop("measure"), sum(map(np.frombuffer, sorted(measures)))
-
-    def total(self, vectors: DataFrame, measure: Measure) -> np.ndarray:
-        """The sum of a `measure` over all blocks of item vectors, flattened."""
-        sums = _sum_per_partition(vectors, measure)
-        if self._layout.n_blocks > MAX_COLLECTED_SUMS:
-            regrouped = sums.repartition(MAX_COLLECTED_SUMS, F.spark_partition_id())
-            sums = _sum_per_partition(regrouped, unchanged)
-        return sum(np.frombuffer(row.vectors) for row in sums.collect())
-
-    def item_factors(self, vectors: DataFrame, finish: RowMap) -> DataFrame:
+            responses = self._split_responses(sent, self._resident, respond)
+            to_pieces = responses.flatMap(lambda user: ((piece, piece, user[1]) for piece in user[2]))
+            addressed = to_pieces.keyBy(lambda message, where=self._placement.of_shard: where(message[1]))
+            arrived = _sent_off(addressed, self._placement.n_partitions)
+            returned = returned.union(_deliver(arrived, self._resident, to_blocks, _is_piece))
+        returned.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            swept = _deliver(self._routed(returned, self._placement.of_block), vectors, receive)
+            return swept, self._state.checkpoint(self._spark, swept, lambda: self.total(swept, measure))
+        finally:
+            returned.unpersist()
+
+    def total(self, vectors: RDD, measure: Measure) -> np.ndarray:
+        """The sum of a `measure` over all blocks of item vectors, flattened. The order of summing is fixed."""
+        sums, n_groups = vectors.map(lambda block: (block.id, measure(block.vectors).ravel())), MAX_COLLECTED_SUMS
+        if self._layout.n_blocks > n_groups:
+            n_tasks = min(n_groups, self._spark.sparkContext.defaultParallelism)
+            sums = sums.groupBy(lambda numbered: numbered[0] % n_groups, n_tasks).mapValues(_ordered_sum)
+        return _ordered_sum(sums.collect())
+
+    def item_factors(self, vectors: RDD, finish: RowMap) -> DataFrame:
         """`finish(X)` as a table `(city, project, factors)`."""
+        rows = vectors.flatMap(lambda block: zip(block.items.tolist(), map(np.ndarray.tolist, finish(block.vectors))))
+        table = self._spark.createDataFrame(rows, "item bigint, factors array<double>", verifySchema=False)
+        return table.select(*city_and_project(), "factors")
 
-        def unpack(block: pa.Table) -> pa.Table:
-            return pa.table({"item": field(block, "items"), "factors": as_lists(finish(vectors_of(block)))})
+    def user_factors(self, vectors: RDD, send: RowMap, respond: RowMap) -> DataFrame:
+        """`respond(A send(X))` as a table `(user_id, factors)`."""
 
-        return _map_rows(vectors, unpack, "item bigint, factors array<double>").select(*city_and_project(), "factors")
+        def per_user(shard: Part, received: list[np.ndarray]) -> Iterator[tuple]:
+            factors = chain.from_iterable(map(respond, user_sums(shard, received)))
+            return zip(shard.users, map(np.ndarray.tolist, factors))
 
-    def user_factors(self, vectors: DataFrame, send: RowMap, respond: RowMap) -> DataFrame:
-        """`respond(A send(X))` as a table `(user_id, factors)`."""
-        sent = _sent(vectors, send)
-        users = _responses(*_of_whole_users(sent, self._shards), respond)
+        sent, shards = self._sent(vectors, send), self._dealt(self._shards.drop("items"), self._placement.of_shard)
+        users = _deliver(sent, shards, per_user, _has_whole_users)
         if self._has_split_users:
-            users = users.unionByName(self._split_responses(sent, respond).dropDuplicates(["user_id"]))
-        return users.select("user_id", "factors")
+            responses = self._split_responses(sent, shards, respond)
+            users = users.union(responses.map(lambda user: (user[0], user[1][0].tolist())))
+        return self._spark.createDataFrame(users, "user_id string, factors array<double>", verifySchema=False)
+
+    def _sent(self, vectors: RDD, send: RowMap) -> RDD:
+        messages = vectors.flatMap(lambda block: to_shards(block, send(block.vectors)), preservesPartitioning=True)
+        return self._routed(messages, self._placement.of_shard)
 
-    def _split_responses(self, sent: DataFrame, respond: RowMap) -> DataFrame:
-        """The response of each split user, addressed to each of the user's shards."""
+    def _routed(self, messages: RDD, partition_of: Callable[[int], int]) -> RDD:
+        """The messages in the partitions of their recipients; those that are there already stay."""
+        if self._placement.n_partitions == 1:
+            return messages
 
-        def combine(pieces: pa.Table) -> pa.Table:
-            response = respond(to_matrix(pieces.sort_by("recipient")["factors"]).sum(axis=0, keepdims=True))
-            return pieces.drop_columns("factors").append_column("factors", as_lists(response.repeat(len(pieces), 0)))
+        def staying(here: int, some: Iterable[Message]) -> Iterator[Message]:
+            return (message for message in some if partition_of(message[1]) == here)
 
-        sums = _responses(sent.where("recipient < 0"), self._shards.where("id < 0"), unchanged)
-        return sums.groupBy("user_id").applyInArrow(combine, sums.schema)
+        def leaving(here: int, some: Iterable[Message]) -> Iterator[tuple[int, Message]]:
+            return ((there, message) for message in some if (there := partition_of(message[1])) != here)
+
+        arrived = _sent_off(messages.mapPartitionsWithIndex(leaving), self._placement.n_partitions)
+        return messages.mapPartitionsWithIndex(staying, preservesPartitioning=True).union(arrived)
+
+    def _split_responses(self, sent: RDD, shards: RDD, respond: RowMap) -> RDD:
+        """Each split user's id, response and shards."""
+
+        def partial_sum(piece: Part, received: list[np.ndarray]) -> list[tuple]:
+            return [(piece.users[0], (piece.id, next(user_sums(piece, received))))]
+
+        def combine(user: tuple[str, Iterable[tuple[int, np.ndarray]]]) -> tuple:
+            user_id, sums = user
+            return user_id, respond(_ordered_sum(sums)), [piece for piece, _ in sums]
+
+        n_tasks = math.isqrt(self._placement.n_partitions)
+        return _deliver(sent, shards, partial_sum, _is_piece).groupByKey(n_tasks).map(combine)
 
 
 def _block_layout(users: DataFrame, n_visits: int, n_blocks: int) -> BlockLayout:
@@ -207,35 +288,49 @@ def _map_rows(rows: DataFrame, expand: Callable[[pa.Table], pa.Table], schema: s
     return rows.mapInArrow(apply, schema)
 
 
-def _sent(vectors: DataFrame, send: RowMap) -> DataFrame:
-    return _map_rows(vectors, lambda block: to_shards(block, send(vectors_of(block))), MESSAGE)
+def _parts(rows: DataFrame) -> RDD:
+    return rows.rdd.map(lambda row: loaded(row.asDict()))
 
 
-def _of_whole_users(sent: DataFrame, shards: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return sent.where("recipient >= 0"), shards.where("id >= 0")
+def _has_whole_users(shard: Part) -> bool:
+    return shard.id >= 0
+
+
+def _is_piece(shard: Part) -> bool:
+    return shard.id < 0
+
+
+def _sent_off(addressed: RDD, n_partitions: int) -> RDD:
+    """The values of pairs `(partition, value)`, each in its partition."""
+    return addressed.partitionBy(n_partitions, int).map(lambda pair: pair[1], preservesPartitioning=True)
 
 
 def _deliver(
-    messages: DataFrame, recipients: DataFrame, handle: Callable[[pa.Table, pa.Table], pa.Table], schema: str
-) -> DataFrame:
-    """Call `handle` with each shard or block and the messages that are addressed to it."""
-    by_id = recipients.alias("recipients").groupBy("id")
-    return by_id.cogroup(messages.groupBy("recipient")).applyInArrow(handle, schema)
+    messages: RDD,
+    recipients: RDD,
+    handle: Callable[[Part, list[np.ndarray]], Iterable],
+    is_meant: Callable[[Part], bool] = lambda part: True,
+) -> RDD:
+    """Call `handle` with each shard or block and the vectors that were sent to it, in the order of their senders.
+
+    The union of equally partitioned RDDs chains their partitions, so a task meets its messages first.
+    """
 
+    def deliver(arrivals: Iterable[Message | Part]) -> Iterator:
+        inbox = defaultdict(list)
+        for arrival in arrivals:
+            if not isinstance(arrival, Part):
+                sender, recipient, vectors = arrival
+                inbox[recipient].append((sender, vectors))
+            elif is_meant(arrival):
+                yield from handle(arrival, _in_order(inbox.pop(arrival.id)))
 
-def _responses(sent: DataFrame, shards: DataFrame, respond: RowMap) -> DataFrame:
-    def per_user(shard: pa.Table, messages: pa.Table) -> pa.Table:
-        factors = as_lists(respond(user_sums(shard, messages)))
-        home = pa.repeat(shard["id"][0], len(factors))
-        return pa.table({"recipient": home, "user_id": shard["users"][0].values, "factors": factors})
+    return messages.union(recipients).mapPartitions(deliver, preservesPartitioning=True)
 
-    return _deliver(sent, shards, per_user, "recipient bigint, user_id string, factors array<double>")
 
+def _in_order(numbered: Iterable[tuple[int, np.ndarray]]) -> list[np.ndarray]:
+    return [values for _, values in sorted(numbered, key=lambda pair: pair[0])]
 
-def _sum_per_partition(blocks: DataFrame, measure: Measure) -> DataFrame:
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(measure(vectors_of(block)) for block in single_rows(batches))
-        if isinstance(total, np.ndarray):
-            yield from with_vectors(pa.table({}), total.reshape(1, -1)).to_batches()
 
-    return blocks.select("width", "vectors").mapInArrow(add_up, "width int, vectors binary")
+def _ordered_sum(numbered: Iterable[tuple[int, np.ndarray]]) -> np.ndarray:
+    return sum(_in_order(numbered))
