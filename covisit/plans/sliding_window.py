@@ -20,7 +20,7 @@ from covisit.sources.versioned import N_BUCKETS, Buckets, CountTable, VersionedT
 def pair_count_table(spark: SparkSession, root: str, n_buckets: int = N_BUCKETS) -> CountTable:
     """The table of each item pair's `n_common` at `root`, bucketed by pair."""
     schema = ", ".join([*(f"{key} int" for key in PAIR), "n_common bigint"])
-    return CountTable(spark, root, schema, PAIR, Buckets(", ".join(PAIR), n_buckets))
+    return CountTable(spark, root, schema, PAIR, Buckets(", ".join(PAIR), n_buckets, rebalanced=False))
 
 
 class VisitWindow:

@@ -37,10 +37,15 @@ class Version(NamedTuple):
 
 
 class Buckets(NamedTuple):
-    """Divides each write into subfolders by a hash of the SQL expressions `keys`, so that a lookup reads only some."""
+    """Divides each write into subfolders by a hash of the SQL expressions `keys`, so that a lookup reads only some.
+
+    Rows are `rebalanced` into few files by a shuffle. Rows that come straight from a shuffle are in
+    few and even partitions already; they are only sorted, which makes their files smaller.
+    """
 
     keys: str
     count: int
+    rebalanced: bool = True
 
     @property
     def column(self) -> str:
@@ -132,8 +137,13 @@ class VersionedTable:
         writer = typed.write
         if self._buckets:
             column = self._buckets.column
-            # Rebalancing gives few files for each bucket, yet splits a bucket that is too large for one task.
-            writer = typed.select("*", self._buckets.number()).hint("rebalance", column).write.partitionBy(column)
+            numbered = typed.select("*", self._buckets.number())
+            if self._buckets.rebalanced:
+                # Rebalancing gives few files for each bucket, yet splits a bucket that is too large for one task.
+                numbered = numbered.hint("rebalance", column)
+            else:
+                numbered = numbered.sortWithinPartitions(column, *self.schema.names)
+            writer = numbered.write.partitionBy(column)
         return writer.format("parquet").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
