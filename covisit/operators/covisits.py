@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from covisit.functions.ids import item_key
@@ -41,6 +41,29 @@ def most_similar(pairs: DataFrame, owner: Sequence[str], partner: str, n: int) -
     return top_per_group(pairs.withColumn("jaccard", jaccard()), owner, [F.desc("jaccard"), partner], n)
 
 
+def best_partners_in_place(visits: DataFrame, scope: Sequence[str], n: int, n_tasks: int) -> DataFrame:
+    """Like `CoVisits.best_partners`, for scopes that fit a task and have no large users.
+
+    The visits are shuffled once, by scope. Their pairs are formed, counted and ranked where they are.
+    """
+    members = (
+        visits.select(*scope, "user_id", "project")
+        .repartition(n_tasks, *scope)
+        .select(*scope, "user_id", item_key())
+        .withColumn("visitors", F.count("*").over(Window.partitionBy("item", *scope)))
+        .groupBy("user_id", *scope)
+        .agg(F.collect_list(F.struct(*_MEMBER)).alias("members"))
+    )
+    pairs = (
+        members.selectExpr(*scope, "members", "inline(members) AS (item_a, visitors_a)")
+        .selectExpr(*scope, "item_a", "visitors_a", "inline(members) AS (item_b, visitors_b)")
+        .where("item_a < item_b")
+        .groupBy(*scope, *_PAIR)
+        .agg(F.count("*").alias("n_common"))
+    )
+    return most_similar(mirrored(pairs, _MEMBER), [*scope, "item_a"], "item_b", n)
+
+
 @dataclass(frozen=True)
 class CoVisits:
     """The links between the items of each scope.

@@ -6,7 +6,8 @@ import re
 import sys
 from collections.abc import Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
@@ -90,6 +91,14 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return sorted(tuple(row) for row in result.collect())
 
 
+def shuffles(result: DataFrame) -> list[list[str]]:
+    """The columns that each shuffle of a result's plan carries."""
+    with redirect_stdout(StringIO()) as plan:
+        result.explain("formatted")
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue(), re.MULTILINE)
+    return [re.findall(r"(\w+)#", columns) for columns in inputs]
+
+
 def run_queries(spark: SparkSession, folder: str, names: Iterable[str], fetch: str = "collect") -> dict[str, Future]:
     """Run queries side by side, and hold each to its columns, their types and its key.
 
