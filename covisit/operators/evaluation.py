@@ -21,20 +21,39 @@ RANK_FEATURES = ["intercept", "jaccard", "log_users_a", "log_users_b"]
 
 
 def hits(lists: DataFrame, held_out: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The list entries that some case hits, with their `n_hits`."""
-    entry = [*keep, *ITEM, "list_rank", "rec_project"]
+    """The list entries that some case hits, with their `n_hits`.
+
+    An item may have a list for each value of `keep`. A project that several of them name is looked for once.
+    """
+    packed = materialize(_packed(lists, keep), "packed-lists")
+    named = packed.groupBy("project", "city").agg(F.expr("array_distinct(flatten(collect_list(recs))) AS recs"))
     targets = held_out.select(*VISIT).withColumnRenamed("project", "rec_project")
-    return (
-        salted_join(held_out, lists.select(*entry), ITEM)
+    found = (
+        salted_join(held_out.select(*VISIT), materialize(named, "named-projects"), ITEM)
+        .select(*VISIT, F.explode("recs").alias("rec_project"))
         .join(targets, targets.columns, "left_semi")
-        .groupBy(*entry)
-        .agg(F.count("*").alias("n_hits"))
+        .groupBy(*ITEM, "rec_project")
+        .count()
+        .groupBy(*ITEM)
+        .agg(F.expr("map_from_entries(collect_list(struct(rec_project, count))) AS found"))
+    )
+    return (
+        packed.join(found, ITEM)
+        .selectExpr(*keep, *ITEM, "found", "inline(arrays_zip(ranks, recs)) AS (list_rank, rec_project)")
+        .selectExpr(*keep, *ITEM, "list_rank", "rec_project", "try_element_at(found, rec_project) AS n_hits")
+        .where("n_hits > 0")
     )
 
 
+def _packed(lists: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per list, with the parallel arrays `ranks` and `recs`."""
+    arrays = F.collect_list("list_rank").alias("ranks"), F.collect_list("rec_project").alias("recs")
+    return lists.groupBy("project", "city", *keep).agg(*arrays)
+
+
 def shown_slots(lists: DataFrame, held_out: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """For each `list_rank`, `n_slots`: how many held-out visits would have been shown an entry there."""
-    shown = lists.join(visitor_counts(held_out), ITEM)
+    shown = _packed(lists, keep).join(visitor_counts(held_out), ITEM).withColumn("list_rank", F.explode("ranks"))
     return shown.groupBy(*keep, "list_rank").agg(F.sum("visitors").alias("n_slots"))
 
 
