@@ -6,10 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covisit.functions.ids import ITEM
-from covisit.operators.skew import salted_join, top_per_group
+from covisit.operators.skew import rare_oversized_groups, salted_join, tasks_for, top_per_group
 from covisit.operators.visits import VISIT, visitor_counts
+from covisit.scratch import materialize
+from covisit.session import concurrently
 from covisit.settings import LIST_LENGTH
 
+# The offers for about this many visits are ranked in one task. Results don't depend on it.
+VISITS_PER_TASK = 150_000
+
 
 def _best_first(decimals: int) -> Column:
     """Descending `score`, rounded so that the order of summing cannot break a tie."""
@@ -18,9 +23,13 @@ def _best_first(decimals: int) -> Column:
 
 def _sum_unless_barred(offers: DataFrame, barred: DataFrame) -> DataFrame:
     """Sum the offers' `score` per key, less the `barred` keys, in one shuffle."""
+    return _sum_unless_null(offers.unionByName(barred, allowMissingColumns=True), barred.columns)
+
+
+def _sum_unless_null(offers: DataFrame, key: list[str]) -> DataFrame:
+    """Sum the offers' `score` per key, less the keys that have a null among them."""
     return (
-        offers.unionByName(barred, allowMissingColumns=True)
-        .groupBy(*barred.columns)
+        offers.groupBy(*key)
         .agg(F.sum("score").alias("score"), F.expr("every(score IS NOT NULL) AS allowed"))
         .where("allowed")
         .drop("allowed")
@@ -28,13 +37,33 @@ def _sum_unless_barred(offers: DataFrame, barred: DataFrame) -> DataFrame:
 
 
 def user_lists(visits: DataFrame, lists: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
-    """Each user's `n` best unseen items, by summed similarity in the lists of the seen ones."""
-    offers = salted_join(visits, lists, ITEM).selectExpr(
-        "user_id", "city", "rec_project AS project", "jaccard AS score"
+    """Each user's `n` best unseen items, by summed similarity in the lists of the seen ones.
+
+    A list travels to its visitors whole, and is unpacked only in the task that ranks for them.
+    Single offers are shuffled just for users who have too many visits for one task.
+    """
+    gathered = lists.groupBy("project", "city").agg(F.expr("collect_list(struct(rec_project, jaccard)) AS entries"))
+    packed, large, n_tasks = concurrently(
+        visits.sparkSession,
+        lambda: materialize(gathered.select(*ITEM, "entries.rec_project", "entries.jaccard"), "packed-lists"),
+        lambda: rare_oversized_groups(visits, ["user_id"], VISITS_PER_TASK),
+        lambda: tasks_for(visits, VISITS_PER_TASK),
     )
-    unseen = _sum_unless_barred(offers, visits.select(*VISIT))
-    ranked = top_per_group(unseen, ["user_id"], [_best_first(9), *ITEM], n)
-    return ranked.select("user_id", "list_rank", *ITEM, "score")
+
+    def with_lists(some: DataFrame) -> DataFrame:
+        return salted_join(some.select(*VISIT), packed, ITEM, "left")
+
+    def ranked(seen: DataFrame) -> DataFrame:
+        # The visited project comes last and finds no score to be zipped with, which bars it.
+        offered = "arrays_zip(array_append(coalesce(rec_project, array()), project), coalesce(jaccard, array()))"
+        offers = seen.selectExpr("user_id", "city", f"inline({offered}) AS (project, score)")
+        best = top_per_group(_sum_unless_null(offers, VISIT), ["user_id"], [_best_first(9), *ITEM], n)
+        return best.select("user_id", "list_rank", *ITEM, "score")
+
+    if large is None:
+        return ranked(with_lists(visits).repartition(n_tasks, "user_id"))
+    ordinary, crawled = (with_lists(salted_join(visits, large, ["user_id"], how)) for how in ("left_anti", "left_semi"))
+    return ranked(ordinary.repartition(n_tasks, "user_id")).unionByName(ranked(crawled))
 
 
 def two_hop_entries(lists: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
