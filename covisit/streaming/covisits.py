@@ -42,7 +42,7 @@ class _VisitFollower(StreamJob):
     def _absorb(self, views: DataFrame, label: str) -> None:
         """The visits are saved last: until then, a repeated batch finds the same ones to be new."""
         arriving = materialize(views.distinct(), "arriving-visits")
-        touched = arriving.select(self._related_by).distinct()
+        touched = materialize(arriving.select(self._related_by).distinct(), "touched")
         known = salted_join(self.visits.read(near=arriving), touched, [self._related_by], "left_semi")
         moves = materialize(
             known.selectExpr("*", "0 AS change")
@@ -80,7 +80,7 @@ class StoreRefresh(_VisitFollower):
 
     def __init__(self, spark: SparkSession, root: str, initial: DataFrame, n_buckets: int = N_BUCKETS):
         super().__init__(spark, root, "city", n_buckets)
-        by_city = Buckets("substring_index(store_key, '^', 2)", n_buckets)
+        by_city = Buckets("substring_index(store_key, '^', 2)", n_buckets, rebalanced=False)
         self._store = KeyedTable(spark, f"{root}/store", COVISIT_STORE_SCHEMA, ["store_key"], by_city)
         self._initial = initial
 
