@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from covisit.functions.ids import ITEM
@@ -17,13 +17,16 @@ from covisit.functions.vectors import dot, unit_vector
 from covisit.operators.neighbours import best_matches, large_groups
 from covisit.operators.scoring import Search
 from covisit.operators.similarity import covisit_lists
-from covisit.operators.skew import finest_first, salted_join
+from covisit.operators.skew import finest_first, oversized_groups, salted_join, tasks_for
 from covisit.operators.svd import FactorModel, truncated_svd
 from covisit.operators.visits import item_pairing
 from covisit.scratch import materialize
-from covisit.session import concurrently
+from covisit.session import concurrently, fits_broadcast
 from covisit.settings import Settings
 
+# About this many pairs get their factor scores in one task. Results don't depend on it.
+PAIRS_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class Candidates:
@@ -148,13 +151,45 @@ def with_factor_score(
     pairs: DataFrame, factors: DataFrame, size: int, a: str = "project", b: str = "rec_project"
 ) -> DataFrame:
     """Add the dot product of the factors of two projects of a city to stored `pairs`, as `score`."""
-    scored = pairs
-    for project in (b, a):
-        side = factors.selectExpr("city", f"project AS {project}", f"factors AS {project}_factors")
-        scored = salted_join(scored, side, ["city", project], like=pairs)
+    if fits_broadcast(factors):
+        scored = pairs
+        for project in (b, a):
+            side = factors.selectExpr("city", f"project AS {project}", f"factors AS {project}_factors")
+            scored = salted_join(scored, side, ["city", project], like=pairs)
+    else:
+        scored = _with_both_factors(pairs, factors, a, b)
     return scored.select(*pairs.columns, dot(f"{a}_factors", f"{b}_factors", size).alias("score"))
 
 
+def _with_both_factors(pairs: DataFrame, factors: DataFrame, a: str, b: str) -> DataFrame:
+    """Look up both projects after one shuffle, where two joins would shuffle a vector with every pair.
+
+    A city with many pairs is cut into a square of cells, by a hash of either project. A project's
+    factors go to the cells of its row and its column, and there lead the pairs that name it.
+    """
+    rows = pairs.unionByName(
+        factors.selectExpr("city", f"project AS {a}", f"project AS {b}", "factors", "true AS leads"),
+        allowMissingColumns=True,
+    )
+    cell = ["city"]
+    large = oversized_groups(rows, cell, PAIRS_PER_TASK)
+    n_tasks = tasks_for(rows, PAIRS_PER_TASK)
+    if large is not None:
+        cross = "array_union(sequence(y * side, y * side + side - 1), sequence(x, side * side - 1, side))"
+        rows = (
+            salted_join(rows, large, cell, "left")
+            .selectExpr("*", f"coalesce(ceil(sqrt(n_rows / {PAIRS_PER_TASK})), 1) AS side")
+            .selectExpr("*", f"pmod(xxhash64({a}), side) AS y", f"pmod(xxhash64({b}), side) AS x")
+            .selectExpr(*rows.columns, f"explode(if(leads, {cross}, array(y * side + x))) AS cell")
+        )
+        cell = ["city", "cell"]
+    rows = rows.repartition(n_tasks, *cell)
+    for project in (b, a):
+        led = Window.partitionBy(project, *cell).orderBy(F.desc("leads")).rowsBetween(Window.unboundedPreceding, 0)
+        rows = rows.withColumn(f"{project}_factors", F.first("factors").over(led))
+    return rows.where(f"leads IS NULL AND {a}_factors IS NOT NULL AND {b}_factors IS NOT NULL")
+
+
 def as_rows(recommendations: DataFrame) -> DataFrame:
     """One row per entry: `(city, project, list_rank, rec_project, jaccard, score)`."""
     placed = recommendations.selectExpr(*ITEM, "posexplode(entries) AS (at, entry)")
