@@ -1,7 +1,8 @@
 """The rows of a `VisitMatrix`, and the arithmetic that a task does on one of them.
 
 * A *shard* is some users' rows of the matrix in compressed sparse row form: each user has the
-  next `lengths` of the `columns`, which are positions among the shard's `items`.
+  next `lengths` of the `columns`, which are positions among the shard's `items`. Both are stored
+  as bytes, since an array would reach a task as one Python object per visit.
 * A *block* holds one vector of `width` numbers for each of its `items`.
 * A *message* carries vectors from a block to a shard or back. It names no items, because both ends
   list them in the same order: by the number of the other end, their `peers`, and then by item.
@@ -21,7 +22,7 @@ import pyarrow as pa
 
 from covisit.operators.arrays import as_one_list
 
-SHARD = "users array<string>, lengths array<int>, columns array<int>, items array<bigint>, peers array<bigint>"
+SHARD = "users array<string>, lengths binary, columns binary, items array<bigint>, peers array<bigint>"
 BLOCK = "id bigint, items array<bigint>, peers array<bigint>, routes array<int>, width int, row_sums binary"
 INTRODUCTION = "sender bigint, recipient bigint, vectors binary, items array<bigint>"
 
@@ -62,13 +63,13 @@ def new_shard(baskets: pa.Table, layout: BlockLayout) -> pa.Table:
     blocks = layout.blocks_of(items)
     order = np.argsort(blocks, kind="stable")
     fields = {
-        "users": baskets["user_id"].combine_chunks(),
-        "lengths": members.value_lengths(),
-        "columns": np.argsort(order).astype(np.int32)[columns],
-        "items": items[order],
-        "peers": blocks[order],
+        "users": as_one_list(baskets["user_id"].combine_chunks()),
+        "lengths": [members.value_lengths().to_numpy().astype(np.int32).tobytes()],
+        "columns": [np.argsort(order).astype(np.int32)[columns].tobytes()],
+        "items": as_one_list(items[order]),
+        "peers": as_one_list(blocks[order]),
     }
-    return pa.table({name: as_one_list(values) for name, values in fields.items()})
+    return pa.table(fields)
 
 
 def introductions(shard: Part) -> Iterator[tuple]:
@@ -93,10 +94,14 @@ def new_block(messages: pa.Table, width: int) -> pa.Table:
 
 def loaded(row: Mapping[str, Any]) -> Part:
     """A shard or block with numpy arrays."""
-    arrays = {name: np.array(row[name], kind) for name, kind in _ARRAY_TYPES.items() if name in row}
+    arrays = {name: _array(row[name], kind) for name, kind in _ARRAY_TYPES.items() if name in row}
     return Part(**{**row, **arrays})
 
 
+def _array(stored: list | bytes, kind: type) -> np.ndarray:
+    return np.array(stored, kind) if isinstance(stored, list) else np.frombuffer(stored, kind)
+
+
 def with_random_vectors(block: Part) -> Part:
     """The block with reproducible random vectors.
 

@@ -160,9 +160,14 @@ class VisitMatrix:
         return homes
 
     def _dealt(self, rows: DataFrame, partition_of: Callable[[int], int]) -> RDD:
-        """The rows of shards or blocks as parts, each in its partition."""
-        addressed = _parts(rows).keyBy(lambda part: partition_of(part.id))
-        return _sent_off(addressed, self._placement.n_partitions)
+        """The rows of shards or blocks as parts, each in its partition.
+
+        A Python task holds all that it shuffles, and a scan gives it more rows the larger the table
+        is. So the rows are spread out first.
+        """
+        n_partitions = self._placement.n_partitions
+        spread = rows.repartition(n_partitions, "id") if n_partitions > 1 else rows
+        return _sent_off(_parts(spread).keyBy(lambda part: partition_of(part.id)), n_partitions)
 
     def random_vectors(self, width: int) -> DataFrame:
         """A table of blocks to start an iteration from. Their vectors are drawn once they are `placed`."""

@@ -7,6 +7,7 @@ import pytest
 
 from covisit.operators import visit_matrix
 from covisit.operators.visit_matrix import VisitMatrix, unchanged
+from covisit.session import session_settings
 
 
 def sweep_ones(matrix: VisitMatrix, respond=unchanged):
@@ -44,3 +45,19 @@ def test_most_item_vectors_reach_their_users_without_a_shuffle(spark, monkeypatc
         _, total = matrix.sweep(vectors, np.ones_like, unchanged, lambda _, sums: sums, lambda rows: rows.sum(axis=0))
     assert total == pytest.approx([2000 * 4**2])
     assert sum(shuffled) < 100 * 23 / 2
+
+
+def test_no_python_task_holds_most_shards_while_they_are_dealt_out(spark, monkeypatch):
+    held, sent_off = [], visit_matrix._sent_off
+
+    def recording(addressed, n_partitions):
+        held.extend(addressed.glom().map(len).collect())
+        return sent_off(addressed, n_partitions)
+
+    monkeypatch.setattr(visit_matrix, "VISITS_PER_SHARD", 100)
+    monkeypatch.setattr(visit_matrix, "_sent_off", recording)
+    visits = spark.range(1600).selectExpr("string(id DIV 2) AS user_id", "1 AS city", "int(id % 97) AS project")
+    with session_settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        VisitMatrix(visits)
+    assert sum(held) == 16
+    assert max(held) <= 5
