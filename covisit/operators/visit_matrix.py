@@ -55,6 +55,9 @@ from covisit.scratch import Iterate, materialize, materialize_measured
 
 VISITS_PER_SHARD = 500_000
 VISITS_PER_BLOCK = 125_000
+# Tasks hold a vector for each item, so in a log with few visits per item these set the sizes.
+ITEMS_PER_SHARD = 24_000
+ITEMS_PER_BLOCK = 6_000
 ITEMS_PER_USER_PIECE = 100_000
 MAX_COLLECTED_SUMS = 128
 MAX_ITEM_RANGES = 50_000
@@ -103,8 +106,10 @@ class VisitMatrix:
         users, self.n_visits = materialize_measured(users, "baskets", F.expr("coalesce(sum(size(members)), 0)"))
         cores = visits.sparkSession.sparkContext.defaultParallelism
         busy_cores = min(cores, 1 + self.n_visits // _VISITS_WORTH_A_TASK)
-        n_partitions = max(busy_cores, math.ceil(self.n_visits / VISITS_PER_SHARD))
-        self._layout = _block_layout(users, self.n_visits, max(busy_cores, math.ceil(self.n_visits / VISITS_PER_BLOCK)))
+        n_items = users.selectExpr("explode(members) AS item").agg(F.approx_count_distinct("item")).first()[0]
+        n_partitions = math.ceil(max(busy_cores, self.n_visits / VISITS_PER_SHARD, n_items / ITEMS_PER_SHARD))
+        n_blocks = math.ceil(max(busy_cores, self.n_visits / VISITS_PER_BLOCK, n_items / ITEMS_PER_BLOCK))
+        self._layout = _block_layout(users, self.n_visits, n_blocks)
         self._has_split_users = large is not None
         self._shards = materialize(self._packed(users, n_partitions), "visit-matrix")
         self._spark = visits.sparkSession

@@ -61,3 +61,11 @@ def test_no_python_task_holds_most_shards_while_they_are_dealt_out(spark, monkey
         VisitMatrix(visits)
     assert sum(held) == 16
     assert max(held) <= 5
+
+
+def test_a_log_with_few_visits_per_item_gets_small_blocks(spark):
+    visits = spark.range(30_000).selectExpr("string(id DIV 2) AS user_id", "1 AS city", "int(id) AS project")
+    with VisitMatrix(visits) as matrix:
+        vectors, total = sweep_ones(matrix)
+        assert vectors.map(lambda block: len(block.items)).max() < 12_000
+    assert total == pytest.approx([15_000 * 2**2])
