@@ -125,8 +125,13 @@ def to_shards(block: Part, vectors: np.ndarray) -> Iterator[Message]:
 
 
 def user_sums(shard: Part, received: list[np.ndarray]) -> Iterator[np.ndarray]:
-    """For each user of a shard, the sum of the vectors that their items sent; some users at a time."""
-    by_position = np.concatenate(received).T.copy()
+    """For each user of a shard, the sum of the vectors that their items sent; some users at a time.
+
+    Empties `received`, so that the vectors are held only once while the users respond.
+    """
+    by_position = np.empty((received[0].shape[1], len(shard.peers)))
+    np.concatenate(received, out=by_position.T)
+    received.clear()
     done = 0
     for first in range(0, len(shard.lengths), USERS_AT_ONCE):
         lengths = shard.lengths[first : first + USERS_AT_ONCE]
