@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from covisit.functions.ids import item_key
-from covisit.operators.baskets import common_users, large_baskets, mirrored
-from covisit.operators.skew import oversized_groups, salted_join, top_per_group
+from covisit.operators.baskets import common_users, large_baskets, member_pairs, mirrored
+from covisit.operators.skew import distinct_in_runs, oversized_groups, salted_join, top_per_group
 from covisit.operators.visits import visitor_counts
 from covisit.scratch import materialize, materialize_measured
 from covisit.session import concurrently, fits_broadcast
@@ -95,6 +95,15 @@ class CoVisits:
         pairs = common_users(salted_join(keyed, items, item), _MEMBER, scope, None)
         return cls(scope, mirrored(pairs.withColumn("n_heavy", F.lit(0)), _MEMBER))
 
+    @classmethod
+    def unweighted(cls, visits: DataFrame, heavy_above: int) -> CoVisits:
+        """The links of a whole log for `partner_counts`, which needs no numbers of users on direct pairs."""
+        keyed = visits.select("user_id", item_key())
+        if (large := oversized_groups(keyed, ["user_id"], heavy_above)) is not None:
+            return cls._by_cohorts(keyed, materialize(visitor_counts(keyed, ["item"]), "visitor-counts"), large, [])
+        pairs = distinct_in_runs(member_pairs(keyed, ["item"], [], None), "item_b")
+        return cls([], mirrored(pairs.withColumn("n_heavy", F.lit(0)), ["item"]))
+
     @classmethod
     def _by_cohorts(cls, visits: DataFrame, items: DataFrame, large: DataFrame, scope: list[str]) -> CoVisits:
         owner = [*scope, "user_id"]

@@ -20,11 +20,12 @@ from typing import Any, NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from covisit.operators.arrays import as_one_list
+from covisit.operators.arrays import as_one_list, to_matrix
 
 SHARD = "users array<string>, lengths binary, columns binary, items array<bigint>, peers array<bigint>"
 BLOCK = "id bigint, items array<bigint>, peers array<bigint>, routes array<int>, width int, row_sums binary"
 INTRODUCTION = "sender bigint, recipient bigint, vectors binary, items array<bigint>"
+GIVEN = "id bigint, items array<bigint>, vectors binary"
 
 Part = SimpleNamespace
 # The sender, the recipient and the vectors.
@@ -114,6 +115,24 @@ def with_random_vectors(block: Part) -> Part:
     return with_vectors(block, left @ right)
 
 
+def by_block(rows: pa.Table, layout: BlockLayout) -> pa.Table:
+    """Pack rows `(item, factors)` into one for each block that they belong to."""
+    rows = rows.append_column("id", [layout.blocks_of(rows["item"].to_numpy())]).sort_by("id")
+    ids, starts = np.unique(rows["id"].to_numpy(), return_index=True)
+    vectors = [part.tobytes() for part in np.split(to_matrix(rows["factors"]), starts[1:])]
+    return pa.table({"id": ids, "items": np.split(rows["item"].to_numpy(), starts[1:]), "vectors": vectors})
+
+
+def with_given_vectors(block: Part, given: Iterable[Part], width: int) -> Part:
+    """The block with the vectors that `by_block` packed for its items, and zeros for the rest."""
+    vectors = np.zeros((len(block.items), width))
+    for some in given:
+        at = np.minimum(np.searchsorted(block.items, some.items), len(block.items) - 1)
+        is_held = block.items[at] == some.items
+        vectors[at[is_held]] = np.frombuffer(some.vectors).reshape(-1, width)[is_held]
+    return with_vectors(block, vectors)
+
+
 def with_vectors(block: Part, vectors: np.ndarray) -> Part:
     """The block with other `vectors`, one row per item."""
     return Part(id=block.id, items=block.items, peers=block.peers, routes=block.routes, vectors=vectors)

@@ -86,7 +86,7 @@ def gather_lists(lists: DataFrame) -> DataFrame:
 
 def partner_counts(visits: DataFrame) -> DataFrame:
     """Per item that shares a user with another: its `partners` and `same_city_partners`."""
-    counts = CoVisits.of(visits, [], baskets.BASKET_SIZE).partner_counts()
+    counts = CoVisits.unweighted(visits, baskets.BASKET_SIZE).partner_counts()
     return counts.select(*city_and_project(), "partners", "same_city_partners")
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -11,8 +14,8 @@ from pyspark.sql import functions as F
 from covisit.functions.ids import ITEM
 from covisit.functions.vectors import aggregate_vector, dot
 from covisit.operators.lanczos import CONVERGED, Accuracy, singular_vectors
-from covisit.operators.skew import salted_join
-from covisit.operators.visit_matrix import VisitMatrix
+from covisit.operators.skew import possible_matches, salted_join
+from covisit.operators.visit_matrix import VisitMatrix, unchanged
 from covisit.scratch import materialize
 from covisit.session import small_table
 from covisit.settings import FACTOR_RANK
@@ -24,12 +27,24 @@ FACTOR_SCHEMA = "city int, project int, factors array<double>"
 _NOISE_LENGTH = 1e-12
 
 
+class Training(NamedTuple):
+    """The `visits` that a model was trained on, and products with their matrix as `(user_id, factors)`.
+
+    `own_sums` takes the model's factors, `other_sums` any table of factors and its rank.
+    """
+
+    visits: DataFrame
+    own_sums: Callable[[], DataFrame]
+    other_sums: Callable[[DataFrame, int], DataFrame]
+
+
 @dataclass(frozen=True)
 class FactorModel:
     """A table `(city, project, factors)` and the singular values, largest first."""
 
     factors: DataFrame
     singular_values: list[float]
+    training: Training | None = None
 
     @property
     def rank(self) -> int:
@@ -39,7 +54,7 @@ class FactorModel:
     def truncated(self, rank: int) -> FactorModel:
         """The model of a lower rank, which is the leading part of this one."""
         factors = self.factors.withColumn("factors", F.slice("factors", 1, rank))
-        return FactorModel(factors, self.singular_values[:rank])
+        return FactorModel(factors, self.singular_values[:rank], self.training)
 
     def without_zeros(self) -> FactorModel:
         """The components with a positive singular value; the directions of the others are arbitrary."""
@@ -57,7 +72,9 @@ def truncated_svd(visits: DataFrame, rank: int = FACTOR_RANK, accuracy: Accuracy
         factors = rows @ coefficients
         return np.where(np.linalg.norm(factors, axis=1, keepdims=True) < _NOISE_LENGTH, 0, factors)
 
-    return FactorModel(materialize(matrix.item_factors(vectors, finish), "factors"), values.tolist())
+    own_sums = partial(matrix.user_factors, vectors, finish, unchanged)
+    training = Training(visits, own_sums, partial(matrix.times, vectors))
+    return FactorModel(materialize(matrix.item_factors(vectors, finish), "factors"), values.tolist(), training)
 
 
 def user_profiles(visits: DataFrame, model: FactorModel) -> DataFrame:
@@ -70,21 +87,30 @@ def user_profiles(visits: DataFrame, model: FactorModel) -> DataFrame:
     return _user_sums(visits, model).select("user_id", F.zip_with("sums", squares, lambda x, s: x / s).alias("profile"))
 
 
-def explained_energy(visits: DataFrame, model: FactorModel) -> float:
-    """The summed squares of the visit matrix times the model's factors; items that it lacks count as zeros."""
-    return _user_sums(visits, model).agg(F.sum(dot("sums", "sums", model.rank))).first()[0] or 0.0
+def explained_energy(visits: DataFrame, model: FactorModel, training: Training | None = None) -> float:
+    """The summed squares of the visit matrix times the model's factors; items that it lacks count as zeros.
+
+    Another model's `training` on these visits lends its matrix, which saves a join.
+    """
+    return _user_sums(visits, model, training).agg(F.sum(dot("sums", "sums", model.rank))).first()[0] or 0.0
 
 
-def _user_sums(visits: DataFrame, model: FactorModel) -> DataFrame:
+def _user_sums(visits: DataFrame, model: FactorModel, training: Training | None = None) -> DataFrame:
+    """Visits that are already laid out as a matrix need no join, which would shuffle a vector with each."""
+    if model.training and model.training.visits is visits:
+        return model.training.own_sums().select("user_id", F.slice("factors", 1, model.rank).alias("sums"))
+    if training and training.visits is visits and model.rank:
+        return training.other_sums(model.factors, model.rank).toDF("user_id", "sums")
     sums = aggregate_vector("sum", "factors", model.rank).alias("sums")
     return salted_join(visits, model.factors, ITEM).groupBy("user_id").agg(sums)
 
 
 def fold_in(visits: DataFrame, model: FactorModel, profiles: DataFrame) -> DataFrame:
     """`factors` for the visited items that the model lacks, from their `known_users`."""
-    new = materialize(salted_join(visits, model.factors.select(*ITEM), ITEM, "left_anti"), "new-items")
+    unknown = materialize(visits.select(*ITEM).distinct().exceptAll(model.factors.select(*ITEM)), "new-items")
+    new = materialize(salted_join(possible_matches(visits, unknown, ITEM), unknown, ITEM, "left_semi"), "new-visits")
     return (
-        salted_join(new, profiles, ["user_id"], "left")
+        salted_join(new, possible_matches(profiles, new, ["user_id"]), ["user_id"], "left")
         .groupBy(*ITEM)
         .agg(
             F.count("profile").alias("known_users"),

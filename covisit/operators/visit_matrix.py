@@ -34,11 +34,13 @@ from covisit.operators.arrays import rebatched, single_rows
 from covisit.operators.baskets import baskets
 from covisit.operators.matrix_parts import (
     BLOCK,
+    GIVEN,
     INTRODUCTION,
     SHARD,
     BlockLayout,
     Message,
     Part,
+    by_block,
     introductions,
     item_sums,
     loaded,
@@ -47,6 +49,7 @@ from covisit.operators.matrix_parts import (
     to_blocks,
     to_shards,
     user_sums,
+    with_given_vectors,
     with_random_vectors,
     with_vectors,
 )
@@ -177,8 +180,8 @@ class VisitMatrix:
     def random_vectors(self, width: int) -> DataFrame:
         """A table of blocks to start an iteration from. Their vectors are drawn once they are `placed`."""
         messages = _parts(self._shards.drop("users")).flatMap(introductions)
-        by_block = self._spark.createDataFrame(messages, INTRODUCTION, verifySchema=False).groupBy("recipient")
-        return by_block.applyInArrow(lambda received: new_block(received, width), BLOCK)
+        grouped = self._spark.createDataFrame(messages, INTRODUCTION, verifySchema=False).groupBy("recipient")
+        return grouped.applyInArrow(lambda received: new_block(received, width), BLOCK)
 
     def placed(self, blocks: DataFrame) -> RDD:
         """Item vectors from a table of blocks. This is the only time that blocks are shuffled."""
@@ -246,6 +249,23 @@ class VisitMatrix:
             users = users.union(responses.map(lambda user: (user[0], user[1][0].tolist())))
         return self._spark.createDataFrame(users, "user_id string, factors array<double>", verifySchema=False)
 
+    def times(self, blocks: RDD, factors: DataFrame, width: int) -> DataFrame:
+        """A times a table `(city, project, factors)`, as `(user_id, factors)`; items that it lacks count as zeros.
+
+        The factors are put in the place of the vectors of `blocks`, which may be any item vectors.
+        """
+        layout = self._layout
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for some in rebatched(batches, ITEMS_PER_SHARD):
+                yield from by_block(some, layout).to_batches()
+
+        given = self._dealt(factors.select(item_key(), "factors").mapInArrow(pack, GIVEN), self._placement.of_block)
+        messages = given.map(lambda some: (0, some.id, some), preservesPartitioning=True)
+        vectors = _deliver(messages, blocks, lambda block, received: [with_given_vectors(block, received, width)])
+        Iterate("given-vectors").checkpoint(self._spark, vectors, vectors.count)
+        return self.user_factors(vectors, unchanged, unchanged)
+
     def _sent(self, vectors: RDD, send: RowMap) -> RDD:
         messages = vectors.flatMap(lambda block: to_shards(block, send(block.vectors)), preservesPartitioning=True)
         return self._routed(messages, self._placement.of_shard)
@@ -333,7 +353,7 @@ def _deliver(
                 sender, recipient, vectors = arrival
                 inbox[recipient].append((sender, vectors))
             elif is_meant(arrival):
-                yield from handle(arrival, _in_order(inbox.pop(arrival.id)))
+                yield from handle(arrival, _in_order(inbox.pop(arrival.id, ())))
 
     return messages.union(recipients).mapPartitions(deliver, preservesPartitioning=True)
 

@@ -68,7 +68,8 @@ def model_staleness(
             n_items, n_new, n_visits = counts.first()
             if not n_visits:
                 return run_date, 0, 0, 0, None, None
-            fresh = sum(value**2 for value in truncated_svd(visits, settings.rank, VALUES_ONLY).singular_values)
-            return run_date, n_items, n_new, n_visits, explained_energy(visits, saved) / n_visits, fresh / n_visits
+            fresh = truncated_svd(visits, settings.rank, VALUES_ONLY)
+            energies = explained_energy(visits, saved, fresh.training), sum(value**2 for value in fresh.singular_values)
+            return run_date, n_items, n_new, n_visits, *(energy / n_visits for energy in energies)
 
     return small_table(spark, concurrently(spark, *(partial(compare, day) for day in run_dates.days)), STALENESS_SCHEMA)

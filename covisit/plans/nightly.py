@@ -95,13 +95,14 @@ def train_and_publish(rows: DataFrame, run_date: date, output: str, settings: Se
     spark = rows.sparkSession
     with short_lived(spark) as keep:
         tally = tally_rows(rows)
+        visits = visits_of(tally)
         recommender, counts = concurrently(
-            spark, lambda: Recommender.train(visits_of(tally), settings), lambda: run_counts(tally).first()
+            spark, lambda: Recommender.train(visits, settings), lambda: run_counts(tally).first()
         )
         recommendations, _ = concurrently(
             spark,
             lambda: keep(recommender.recommendations(), "recommendations"),
-            lambda: ModelFolder(spark, f"{output}/model").save_for_fold_in(visits_of(tally), recommender.model),
+            lambda: ModelFolder(spark, f"{output}/model").save_for_fold_in(visits, recommender.model),
         )
 
     store, dated = StoreTable(spark, f"{output}/store"), F.lit(run_date).alias("run_date")

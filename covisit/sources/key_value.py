@@ -57,11 +57,16 @@ class StoreTable(KeyedTable):
 
     def publish(self, pairs: DataFrame, label: str = "") -> None:
         """Set `(store_key, store_value, run_date)`, except where a later run has set the key."""
-        if self.current():
+        if self.current() and self._has_later_run(pairs):
             stored = self._contents().selectExpr("store_key", "run_date AS stored_date")
             pairs = pairs.join(stored, "store_key", "left").where("(stored_date > run_date) IS NOT TRUE")
         self.merge(pairs, label)
 
+    def _has_later_run(self, pairs: DataFrame) -> bool:
+        """Whether any stored list is newer than one of the pairs. If none is, they need not be shuffled."""
+        latest = self.scan(self.current()).agg(F.max("run_date")).first()[0]
+        return latest is not None and not pairs.where(F.col("run_date") < latest).isEmpty()
+
     def _contents(self, near: DataFrame | None = None) -> DataFrame:
         return super()._contents(near).where("store_value IS NOT NULL")
 
