@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from covisit.operators.lanczos import ROUGH, singular_vectors
 from covisit.operators.svd import FACTOR_SCHEMA
-from covisit.operators.visit_matrix import RowMap, VisitMatrix
+from covisit.operators.visit_matrix import RowMap, VisitMatrix, unchanged
 from covisit.session import small_table
 from covisit.settings import FACTOR_RANK
 
@@ -94,8 +94,9 @@ def implicit_factors(
             before = explained
             sweep, explained = _fit_items(matrix, vectors, _symmetric(user_gram, rank))
             if explained - before < tolerance:
-                users = matrix.user_factors(vectors, sweep.send, sweep.users.solve)
-                return users, matrix.item_factors(vectors, sweep.items)
+                items = matrix.settled(vectors, sweep.items)
+                users = matrix.user_factors(items, _Sweep(unchanged, sweep.users).send, sweep.users.solve)
+                return users, matrix.item_factors(items)
     raise ArithmeticError(f"the factors did not settle in {MAX_SWEEPS} sweeps")
 
 

@@ -67,14 +67,14 @@ def truncated_svd(visits: DataFrame, rank: int = FACTOR_RANK, accuracy: Accuracy
         if not matrix.n_visits:
             return FactorModel(small_table(visits.sparkSession, [], FACTOR_SCHEMA), [])
         vectors, coefficients, values = singular_vectors(matrix, rank, accuracy)
+        factors = matrix.settled(vectors, lambda rows: _without_noise(rows @ coefficients))
+    own_sums = partial(matrix.user_factors, factors, unchanged, unchanged)
+    training = Training(visits, own_sums, partial(matrix.times, factors))
+    return FactorModel(materialize(matrix.item_factors(factors), "factors"), values.tolist(), training)
 
-    def finish(rows: np.ndarray) -> np.ndarray:
-        factors = rows @ coefficients
-        return np.where(np.linalg.norm(factors, axis=1, keepdims=True) < _NOISE_LENGTH, 0, factors)
 
-    own_sums = partial(matrix.user_factors, vectors, finish, unchanged)
-    training = Training(visits, own_sums, partial(matrix.times, vectors))
-    return FactorModel(materialize(matrix.item_factors(vectors, finish), "factors"), values.tolist(), training)
+def _without_noise(factors: np.ndarray) -> np.ndarray:
+    return np.where(np.linalg.norm(factors, axis=1, keepdims=True) < _NOISE_LENGTH, 0, factors)
 
 
 def user_profiles(visits: DataFrame, model: FactorModel) -> DataFrame:

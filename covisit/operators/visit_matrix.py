@@ -62,6 +62,7 @@ VISITS_PER_BLOCK = 125_000
 ITEMS_PER_SHARD = 24_000
 ITEMS_PER_BLOCK = 6_000
 ITEMS_PER_USER_PIECE = 100_000
+SWEEPS_PER_CHECKPOINT = 4
 MAX_COLLECTED_SUMS = 128
 MAX_ITEM_RANGES = 50_000
 _SAMPLES_PER_RANGE = 16
@@ -121,6 +122,7 @@ class VisitMatrix:
         needed = self._shards.selectExpr("id", "lengths", "columns", "peers", "if(id < 0, users, NULL) AS users")
         self._resident = self._dealt(needed, self._placement.of_shard)
         self._state = Iterate("item-vectors")
+        self._n_sweeps = 0
 
     def __enter__(self) -> Self:
         self._resident.persist(StorageLevel.MEMORY_AND_DISK)
@@ -128,6 +130,7 @@ class VisitMatrix:
 
     def __exit__(self, *failure: object) -> None:
         self._resident.unpersist()
+        self._state.release()
 
     def _packed(self, users: DataFrame, n_partitions: int) -> DataFrame:
         """The shards. Each piece of a split user is a shard of its own, with a negative `id`."""
@@ -197,7 +200,8 @@ class VisitMatrix:
     ) -> tuple[RDD, np.ndarray]:
         """The item vectors `update(X, A' respond(A send(X)))`, and the `total` of `measure` over them.
 
-        The result is checkpointed, and takes the place of the previous sweep's.
+        The result takes the place of the previous sweep's. It is cached, and only now and then written
+        to a checkpoint; vectors that are needed after the `with` block should be `settled`.
         """
 
         def through_users(shard: Part, received: list[np.ndarray]) -> Iterator[Message]:
@@ -217,10 +221,19 @@ class VisitMatrix:
         returned.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             swept = _deliver(self._routed(returned, self._placement.of_block), vectors, receive)
+            self._n_sweeps += 1
+            if self._n_sweeps % SWEEPS_PER_CHECKPOINT:
+                return swept, self._state.cache(swept, lambda: self.total(swept, measure))
             return swept, self._state.checkpoint(self._spark, swept, lambda: self.total(swept, measure))
         finally:
             returned.unpersist()
 
+    def settled(self, vectors: RDD, finish: RowMap) -> RDD:
+        """The item vectors `finish(X)` as a checkpoint, which takes the place of the last sweep's result."""
+        final = vectors.map(lambda block: with_vectors(block, finish(block.vectors)), preservesPartitioning=True)
+        self._state.checkpoint(self._spark, final, final.count)
+        return final
+
     def total(self, vectors: RDD, measure: Measure) -> np.ndarray:
         """The sum of a `measure` over all blocks of item vectors, flattened. The order of summing is fixed."""
         sums, n_groups = vectors.map(lambda block: (block.id, measure(block.vectors).ravel())), MAX_COLLECTED_SUMS
@@ -229,9 +242,9 @@ class VisitMatrix:
             sums = sums.groupBy(lambda numbered: numbered[0] % n_groups, n_tasks).mapValues(_ordered_sum)
         return _ordered_sum(sums.collect())
 
-    def item_factors(self, vectors: RDD, finish: RowMap) -> DataFrame:
-        """`finish(X)` as a table `(city, project, factors)`."""
-        rows = vectors.flatMap(lambda block: zip(block.items.tolist(), map(np.ndarray.tolist, finish(block.vectors))))
+    def item_factors(self, vectors: RDD) -> DataFrame:
+        """The item vectors as a table `(city, project, factors)`."""
+        rows = vectors.flatMap(lambda block: zip(block.items.tolist(), map(np.ndarray.tolist, block.vectors)))
         table = self._spark.createDataFrame(rows, "item bigint, factors array<double>", verifySchema=False)
         return table.select(*city_and_project(), "factors")
 

@@ -69,3 +69,17 @@ def test_a_log_with_few_visits_per_item_gets_small_blocks(spark):
         vectors, total = sweep_ones(matrix)
         assert vectors.map(lambda block: len(block.items)).max() < 12_000
     assert total == pytest.approx([15_000 * 2**2])
+
+
+def test_few_sweeps_are_written_and_lost_ones_are_redone(spark, monkeypatch):
+    monkeypatch.setattr(visit_matrix, "VISITS_PER_SHARD", 10)
+    visits = spark.range(20).selectExpr("string(id DIV 2) AS user_id", "1 AS city", "int(id % 10) AS project")
+    with VisitMatrix(visits) as matrix:
+        vectors, _ = sweep_ones(matrix)
+        n_written = vectors.isCheckpointed()
+        for _ in range(6):
+            vectors, total = matrix.sweep(vectors, unchanged, unchanged, lambda _, sums: sums, np.sum)
+            n_written += vectors.isCheckpointed()
+    assert n_written == 1
+    assert not vectors.is_cached
+    assert matrix.total(vectors, np.sum) == total == [10 * 4**7]
