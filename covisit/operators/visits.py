@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from covisit.functions.ids import ITEM, is_new_project, is_whole_number, project_digits
-from covisit.operators.skew import salted_join
+from covisit.operators.skew import distinct_in_runs, salted_join
 from covisit.scratch import materialize
 
 VISIT = ["user_id", *ITEM]
@@ -61,11 +61,14 @@ def project_views(log: DataFrame, *keep: str) -> DataFrame:
 
 def distinct_visits(log: DataFrame, *keep: str) -> DataFrame:
     """The visits among log rows, kept apart by the columns in `keep`."""
-    return project_views(log, *keep).distinct()
+    return distinct_in_runs(project_views(log, *keep), "project")
 
 
 def visit_table(log: DataFrame, *keep: str) -> DataFrame:
-    """`distinct_visits` as a scratch table, for operators that read the visits several times."""
+    """`distinct_visits` as a scratch table, for operators that read the visits several times.
+
+    A user's visits within a city lie side by side, so later steps add them up before they shuffle.
+    """
     return materialize(distinct_visits(log, *keep), "visits")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from covisit.functions.store_format import store_key, store_value
 from covisit.operators.hybrid import Recommender
 from covisit.operators.similarity import partner_counts
+from covisit.operators.skew import band
 from covisit.operators.visits import ACCEPTED, OTHER_TYPE, REJECTIONS, VISIT
 from covisit.plans.ingest import BLANK, MALFORMED, classify_lines
 from covisit.plans.models import ModelFolder
@@ -44,11 +45,16 @@ class NightlyRun:
 
 
 def tally_rows(rows: DataFrame) -> DataFrame:
-    """Reduce rows with a `status` to a table with the `n_rows` of each visit and each other status.
+    """Reduce rows with a `status` to one for each visit and each other status; `n_rows` add up by status.
 
-    This is a run's only pass over the log: the visits and all counts come from the tally.
+    This is a run's only pass over the log: the visits and all counts come from the tally. As in a
+    `visit_table`, a user's visits within a city lie side by side.
     """
-    return materialize(rows.groupBy("status", *VISIT).agg(F.count("*").alias("n_rows")), "tally")
+    runs = rows.groupBy("user_id", "city", band("project"), "status").agg(
+        F.sort_array(F.collect_set("project")).alias("run"), F.count("*").alias("n_rows")
+    )
+    visits = runs.selectExpr("*", "posexplode_outer(run) AS (at, project)")
+    return materialize(visits.selectExpr("status", *VISIT, "if(at > 0, 0, n_rows) AS n_rows"), "tally")
 
 
 def visits_of(tally: DataFrame) -> DataFrame:
