@@ -48,13 +48,14 @@ def publish_lists(store: StoreTable, recommendations: DataFrame) -> DataFrame:
 
     Returns the store as written, with each key's `outcome` and the `n_recs` of its new list.
     """
-    payload = recommendations.select(store_key(), store_value("score"), *list_columns("n_recs"))
+    lists = materialize(recommendations, "recommendations")
+    keys = lists.select(store_key(), *list_columns("n_recs"))
     known = store.read().selectExpr("store_key", "'overwritten' AS outcome")
-    published = materialize(payload.join(known, "store_key", "left").fillna({"outcome": "inserted"}), "published")
-    store.merge(published)
+    outcomes = materialize(keys.join(known, "store_key", "left").fillna({"outcome": "inserted"}), "outcomes")
+    store.merge(lists.select(store_key(), store_value("score")))
     return (
         store.read()
-        .join(published.select("store_key", "outcome", "n_recs"), "store_key", "left")
+        .join(outcomes.select("store_key", "outcome", "n_recs"), "store_key", "left")
         .fillna({"outcome": "kept"})
     )
 
