@@ -61,7 +61,7 @@ def project_views(log: DataFrame, *keep: str) -> DataFrame:
 
 def distinct_visits(log: DataFrame, *keep: str) -> DataFrame:
     """The visits among log rows, kept apart by the columns in `keep`."""
-    return distinct_in_runs(project_views(log, *keep), "project")
+    return project_views(log, *keep).distinct()
 
 
 def visit_table(log: DataFrame, *keep: str) -> DataFrame:
@@ -69,7 +69,7 @@ def visit_table(log: DataFrame, *keep: str) -> DataFrame:
 
     A user's visits within a city lie side by side, so later steps add them up before they shuffle.
     """
-    return materialize(distinct_visits(log, *keep), "visits")
+    return materialize(distinct_in_runs(project_views(log, *keep), "project"), "visits")
 
 
 def rejected_values(log: DataFrame) -> DataFrame:
